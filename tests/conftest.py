@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.hostile_tables import hostile_tables, write_tables
 from txnlens.session import build_session
 
 
@@ -35,3 +36,32 @@ def tiny_dir(data_root):
 @pytest.fixture(scope="session")
 def sample_dir(data_root):
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Stored trees, but no transactions."""
+    trees = {"tree_nodes": hostile_tables()["tree_nodes"]}
+    return write_tables(tmp_path_factory.mktemp("empty"), trees)
+
+
+@pytest.fixture(scope="session")
+def treeless_dir(tmp_path_factory):
+    """Transactions, but no stored trees."""
+    return write_tables(tmp_path_factory.mktemp("treeless"), {**hostile_tables(), "tree_nodes": []})
+
+
+@pytest.fixture
+def tight_limits(monkeypatch):
+    """Shrink every size limit, so that small tables take the paths meant for huge ones."""
+    monkeypatch.setattr("txnlens.operators.frames.MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr("txnlens.operators.histogram.CELL_BUDGET", 100)
+    monkeypatch.setattr("txnlens.operators.splits.MAX_BOUNDARY_ROWS", 0)
+    monkeypatch.setattr("txnlens.trees.nodes.MAX_LOCAL_NODES", 3)
+    monkeypatch.setattr("txnlens.trees.scoring.MAX_INLINE_NODES", 3)
+    monkeypatch.setattr("txnlens.sources.keyed.UPSERTS_PER_SNAPSHOT", 1)

@@ -7,14 +7,55 @@ import pytest
 from tests.helpers import assert_matches_sql
 from txnlens.plans.catalog import all_queries
 
-
-def _sql_of(query):
-    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
-
-
-EXACT_QUERIES = [pytest.param(q, id=name) for name, q in all_queries().items() if _sql_of(q)]
-
-
-@pytest.mark.parametrize("query", EXACT_QUERIES)
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), _sql_of(query), sample_dir)
+QUERIES = all_queries()
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := vars(importlib.import_module(f"{query.__module__}_sql")).get(name.upper()))
+}
+ON_STORED_TREES = [name for name, sql in SQL.items() if "tree_nodes" in sql]
+WITH_SIZE_LIMITS = [
+    "holdout_split",
+    "feed_upsert",
+    "bucket_ranges_by_type",
+    "best_binary_thresholds",
+    "best_threshold",
+    "multiway_tree_holdout",
+    "binary_tree_fit",
+    "score_and_evaluate_trees",
+    "score_forest",
+    "tree_node_traffic",
+    "unscored_rows_report",
+    "alert_decision_paths",
+    "stream_hourly_alerts",
+]
+
+
+def check(spark, name, data_dir):
+    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_the_sample_tables(spark, sample_dir, name):
+    check(spark, name, sample_dir)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_hostile_tables(spark, hostile_dir, name):
+    check(spark, name, hostile_dir)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_without_transactions(spark, empty_dir, name):
+    check(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize("name", ON_STORED_TREES)
+def test_without_stored_trees(spark, treeless_dir, name):
+    check(spark, name, treeless_dir)
+
+
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize("name", WITH_SIZE_LIMITS)
+def test_beyond_the_size_limits(spark, hostile_dir, name):
+    check(spark, name, hostile_dir)

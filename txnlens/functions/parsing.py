@@ -4,7 +4,7 @@ Spark's casts also accept forms such as ``77d``, ``NaN`` or a tab before the dig
 these mark a damaged field, so the text has to match a pattern first.
 """
 
-from txnlens.functions.values import finite
+from txnlens.functions.values import array_of, finite
 
 _INTEGER = r"r'^[+-]?[0-9]++\z'"
 _DECIMAL = r"r'^[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)(?:[eE][+-]?[0-9]++)?\z'"
@@ -37,5 +37,4 @@ def narrowest_type(text: str) -> str:
 
 def type_name(index: str) -> str:
     """The name behind a result of ``narrowest_type``. A field without values is a string."""
-    names = ", ".join(f"'{name}'" for name in WIDENING_TYPES)
-    return f"coalesce(array({names})[{index}], 'string')"
+    return f"{array_of(WIDENING_TYPES)}[coalesce({index}, {WIDENING_TYPES.index('string')})]"

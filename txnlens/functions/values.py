@@ -17,6 +17,11 @@ def literal(value: str | float | None) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
+def array_of(texts: Iterable[str | None]) -> str:
+    """A constant array of strings."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)"
+
+
 def finite(value: str) -> str:
     """True for a finite number, false for NaN and the infinities, null for null."""
     return f"(abs(double({value})) < double('inf'))"
@@ -56,7 +61,7 @@ def bucket_number(value: str, cuts: Iterable[float]) -> str:
 
 def position_in(name: str, names: Sequence[str]) -> str:
     """Where the text in ``name`` stands in ``names``, counting from 1."""
-    return f"array_position(array({', '.join(map(literal, names))}), {name})"
+    return f"array_position({array_of(names)}, {name})"
 
 
 def column_named(name: str, columns: Iterable[str]) -> str:

@@ -37,10 +37,12 @@ def read_subset(spark: SparkSession, output: str, value: str | None) -> DataFram
 
 
 def _folder_name(value: str) -> str:
-    """A readable stem and a digest.
+    """The value itself if it is a plain upper-case word, and otherwise a digest of it.
 
     Spark's own partition folders would merge null with the empty string, fail on very long values,
     and mix up values that differ in case or accents on some file systems.
     """
-    stem = f"regexp_replace(left({value}, 24), '[^A-Za-z0-9]', '_')"
-    return f"coalesce(concat({stem}, '-', sha2({value}, 224)), 'missing')"
+    return rf"""CASE
+        WHEN {value} IS NULL THEN 'no-value'
+        WHEN {value} RLIKE r'^[A-Z][A-Z_]{{0,63}}\z' THEN {value}
+        ELSE concat('value-', sha2({value}, 224)) END"""

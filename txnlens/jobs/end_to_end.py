@@ -24,7 +24,7 @@ from txnlens.schema import LABEL, NUMERIC_FEATURES, TREE_FEATURES, Features
 from txnlens.session import new_run_folder
 from txnlens.sources.exports import labelled_records, read_export_lines
 from txnlens.sources.published import PublishedTable
-from txnlens.trees.mllib import binary_tree, random_forest
+from txnlens.trees.mllib import binary_tree, fit_classifiers, random_forest
 from txnlens.trees.multiway import TreeSettings, fit_multiway_tree
 from txnlens.trees.nodes import Ranges, node_table
 from txnlens.trees.scoring import TreeScorer
@@ -101,10 +101,8 @@ def run_tree_and_forest(
     usable = publish("rows", _usable_rows(spark, source, NUMERIC_FEATURES))
     rows = holdout_split(usable, "line_id", test_fraction)
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-    models = {
-        "binary_tree": binary_tree(train, NUMERIC_FEATURES, "line_id"),
-        "random_forest": random_forest(train, NUMERIC_FEATURES, "line_id"),
-    }
+    fitted = fit_classifiers(train, NUMERIC_FEATURES, "line_id", [binary_tree(), random_forest()])
+    models = dict(zip(("binary_tree", "random_forest"), fitted))
     scores = [
         project(model.score(test), "line_id", LABEL, "prediction", "probability", model=f"'{name}'")
         for name, model in models.items()

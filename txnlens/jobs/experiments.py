@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame
 from txnlens.functions.sampling import fold_number, in_training
 from txnlens.functions.values import HOURS_PER_WEEK, period_number
 from txnlens.operators.evaluation import OUTCOMES, outcomes_per_model, with_metrics
-from txnlens.operators.frames import aggregate, local_frame, project, spread, union_all
+from txnlens.operators.frames import aggregate, local_frame, project, union_all
 from txnlens.operators.prepare import select_features, trainable_rows
-from txnlens.operators.profile import distinct_values
-from txnlens.operators.roc import area_under_roc
+from txnlens.operators.profile import distinct_values, fraud_counts
+from txnlens.operators.roc import area_of_counts, area_under_roc
 from txnlens.schema import LABEL, MONEY_FEATURES, TREE_FEATURES
 from txnlens.session import checkpoint
 from txnlens.sources.published import PublishedTable
 from txnlens.trees.binary import fit_binary_trees
-from txnlens.trees.mllib import binary_tree, random_forest
+from txnlens.trees.mllib import binary_tree, fit_classifiers, random_forest
 from txnlens.trees.multiway import TreeSettings, fit_multiway_tree, fit_multiway_trees
 from txnlens.trees.nodes import node_table
 from txnlens.trees.scoring import TreeScorer
@@ -94,10 +94,11 @@ def compare_models(
     trains = in_training("txn_id", train_fraction)
     train, test = rows.where(trains), rows.where(f"NOT {trains}")
     multiway = {"multiway_tree": fit_multiway_tree(train, TREE_FEATURES, settings)}
+    tree, forest = fit_classifiers(train, TREE_FEATURES, "txn_id", [binary_tree(), random_forest()])
     models = {
         "multiway_tree": TreeScorer.trained(log.sparkSession, multiway),
-        "binary_tree": binary_tree(train, TREE_FEATURES, "txn_id"),
-        "random_forest": random_forest(train, TREE_FEATURES, "txn_id"),
+        "binary_tree": tree,
+        "random_forest": forest,
     }
     scores = [
         project(model.score(test), LABEL, "prediction", "probability", model=f"'{name}'")
@@ -126,10 +127,17 @@ def cross_validate(
     ]
     models = local_frame(spark, described, "model string, node_limit int, fold int, nodes long")
 
-    scored = TreeScorer.trained(spark, trees).score(spread(rows)).join(models, "model")
-    sides = project(scored, "model", LABEL, "probability", is_test="row_fold = fold")
+    scorer = TreeScorer.trained(spark, trees)
+    own_fold = {name: f"row_fold = {fold}" for name, (_, fold) in trials.items()}
+    tested = checkpoint(fraud_counts(scorer.route(rows, only=own_fold), ["node_id"]))
+    # Training rows need no scoring: the leaves already hold their counts.
+    trained = node_table(spark, trees).where("stop_reason IS NOT NULL")
+    counts = ("model", "probability", "n", "frauds")
+    sides = project(trained, *counts, is_test="false").union(
+        project(scorer.look_up(tested, "model", "probability"), *counts, is_test="true")
+    )
     areas = aggregate(
-        area_under_roc(sides, "probability", ["model", "is_test"], slices=1),
+        area_of_counts(sides, "probability", ["model", "is_test"]),
         ["model"],
         train_rows="sum(if(is_test, 0, frauds + honest))",
         test_rows="sum(if(is_test, frauds + honest, 0))",

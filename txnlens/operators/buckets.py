@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame
 
 from txnlens.functions.metrics import ratio
 from txnlens.functions.values import bucket_number, finite, finite_or_null, is_class, literal
-from txnlens.operators.frames import aggregate, over, project, running_sum, stack_columns
-from txnlens.operators.histogram import refined_histogram
+from txnlens.operators.frames import (
+    aggregate,
+    name_features,
+    over,
+    project,
+    running_sum,
+    stack_columns,
+)
+from txnlens.operators.histogram import COARSE_GRID, FINE_GRID, refined_histogram
 from txnlens.schema import LABEL
 
 Cuts = Mapping[str, Sequence[float]]
@@ -22,36 +29,36 @@ Cuts = Mapping[str, Sequence[float]]
 def finite_values(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), label: str | None = None
 ) -> DataFrame:
-    """The columns' finite values as rows of (``by``, is_fraud, feature, value)."""
+    """The columns' finite values as rows of (``by``, is_fraud, position, value)."""
     is_fraud = f"{label} <=> 1" if label else "false"
-    return stack_columns(df, columns, [*by, f"{is_fraud} AS is_fraud"]).where(finite("value"))
+    doubles = [f"double({name})" for name in columns]
+    return stack_columns(df, doubles, [*by, f"{is_fraud} AS is_fraud"]).where(finite("value"))
 
 
-def quantile_cells(
-    values: DataFrame,
-    by: Sequence[str],
-    bucket_counts: Sequence[int | str],
-    relative_error: float = 0.0,
-    largest_group: int | None = None,
-) -> DataFrame:
-    """A histogram in which every cut, for each of the ``bucket_counts``, starts a cell.
+def cuts_reached(k: int | str) -> str:
+    """For a histogram cell: how many of the ``k - 1`` cut ranks lie in it or below it.
 
-    A bucket count is a number or the name of a ``by`` column. With a ``relative_error``, a cut may
-    lie up to that share of the group's rows too low, which saves passes on large groups.
+    Once every cut starts a cell, the cells that agree in this number make up one bucket.
     """
-    holds_cut = " OR ".join(_holds_cut(k) for k in bucket_counts)
-    undecided = f"({holds_cut}) AND n > {literal(relative_error)} * total_rows"
-    return refined_histogram(
-        values, by, lambda cells: project(cells, "*", undecided=undecided), largest_group
-    )
+    if isinstance(k, int) and k < 2:
+        raise ValueError(f"need at least two buckets, got {k}")
+    return f"least((rows_below + n) * {k} div total_rows, {k} - 1)"
+
+
+def hides_cut(k: int | str, relative_error: float = 0.0) -> str:
+    """For a histogram cell: whether it holds a cut for which its lowest value cannot stand in.
+
+    With a ``relative_error``, a cut may lie up to that share of the group's rows too low.
+    """
+    holds_cut = f"{cuts_reached(k)} > rows_below * {k} div total_rows"
+    return f"({holds_cut} AND n > {literal(relative_error)} * total_rows)"
 
 
-def merge_into_buckets(cells: DataFrame, by: Sequence[str], k: int | str) -> DataFrame:
-    """Sum the result of ``quantile_cells`` into one row per group and non-empty bucket."""
-    bucket = running_sum(f"int({_holds_cut(k)})", by, "low")
+def merge_cells(cells: DataFrame, by: Sequence[str], branch: str) -> DataFrame:
+    """Sum the histogram cells that agree in ``branch`` into one row each."""
     return aggregate(
-        project(cells, "*", bucket=f"int({bucket})"),
-        [*by, "bucket"],
+        project(cells, "*", branch=branch),
+        [*by, "branch"],
         observed_min="min(low)",
         observed_max="max(high)",
         n="sum(n)",
@@ -60,13 +67,6 @@ def merge_into_buckets(cells: DataFrame, by: Sequence[str], k: int | str) -> Dat
     )
 
 
-def _holds_cut(k: int | str) -> str:
-    if isinstance(k, int) and k < 2:
-        raise ValueError(f"need at least two buckets, got {k}")
-    cuts_up_to_end = f"least((rows_below + n) * {k} div total_rows, {k} - 1)"
-    return f"{cuts_up_to_end} > rows_below * {k} div total_rows"
-
-
 def bucket_ranges(
     df: DataFrame,
     columns: Sequence[str],
@@ -80,9 +80,17 @@ def bucket_ranges(
     Gives ``by``, feature, bucket, observed_min, observed_max, n, frauds and rows_below. Each column
     is judged alone, over its finite values. From bucket 1 on, observed_min is the cut itself.
     """
-    groups = [*by, "feature"]
-    cells = quantile_cells(finite_values(df, columns, by, label), groups, [k], relative_error)
-    return merge_into_buckets(cells, groups, k)
+    groups = [*by, "position"]
+    cells = refined_histogram(
+        finite_values(df, columns, by, label),
+        groups,
+        lambda cells: project(cells, "*", undecided=hides_cut(k, relative_error)),
+        COARSE_GRID if by else FINE_GRID,
+    )
+    bucket = f"int({running_sum('int(branch > 0)', groups, 'branch')}) AS bucket"
+    described = ("observed_min", "observed_max", "n", "frauds", "rows_below")
+    buckets = project(merge_cells(cells, groups, cuts_reached(k)), *groups, bucket, *described)
+    return name_features(buckets, columns)
 
 
 def bucket_label_counts(
@@ -122,12 +130,9 @@ def sketch_cuts(
 
 def apply_cuts(df: DataFrame, cuts: Cuts, keep: Sequence[str] = ()) -> DataFrame:
     """One row of (``keep``, feature, bucket) for each finite value of the columns in ``cuts``."""
-    buckets = {
-        name: f"if({finite(name)}, {bucket_number(name, points)}, NULL)"
-        for name, points in cuts.items()
-    }
-    stacked = stack_columns(project(df, *keep, **buckets), list(cuts), keep, "int")
-    return project(stacked.where("value IS NOT NULL"), *keep, "feature", bucket="value")
+    buckets = [f"if({finite(c)}, {bucket_number(c, points)}, NULL)" for c, points in cuts.items()]
+    stacked = stack_columns(df, buckets, keep).where("value IS NOT NULL")
+    return name_features(stacked, list(cuts)).withColumnRenamed("value", "bucket")
 
 
 def quantile_buckets(

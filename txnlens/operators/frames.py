@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from txnlens.functions.values import literal
+from txnlens.functions.values import array_of
 
 # The most rows of a few narrow columns that are ever sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -48,12 +48,18 @@ def running_sum(value: str, by: Sequence[str], order: str) -> str:
     return f"sum({value}) {over(by, f'{order} ROWS UNBOUNDED PRECEDING')}"
 
 
-def stack_columns(
-    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), dtype: str = "double"
-) -> DataFrame:
-    """One row of (``keep``, feature, value) per row and column, so that one scan serves all."""
-    pairs = ", ".join(f"{literal(name)}, CAST({name} AS {dtype})" for name in columns)
-    return df.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS (feature, value)")
+def stack_columns(df: DataFrame, values: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row of (``keep``, position, value) per row and expression, so one scan serves them all.
+
+    Aggregating by ``position`` is about twice as fast as by a name; ``name_features`` adds that.
+    """
+    return df.selectExpr(*keep, f"posexplode(array({', '.join(values)})) AS (position, value)")
+
+
+def name_features(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the ``position`` of ``stack_columns`` by the ``feature`` of that place in ``names``."""
+    feature = f"{array_of(names)}[position] AS feature"
+    return project(df, *(feature if column == "position" else column for column in df.columns))
 
 
 def join_groups(

@@ -16,22 +16,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Row
 
 from txnlens.functions.values import round_to_bits
-from txnlens.operators.frames import (
-    aggregate,
-    broadcast_if_small,
-    join_groups,
-    over,
-    project,
-    running_sum,
-)
+from txnlens.operators.frames import aggregate, broadcast_if_small, over, project, running_sum
 from txnlens.session import checkpoint
 
 # About how many cells a pass may add to one group.
-CELL_BUDGET = 65_536
+CELL_BUDGET = 200_000
 
-# Significant bits of the first grid (32 cells per doubling of the value) and of a double.
-_FIRST_BITS = 6
-_ALL_BITS = 53
+# Up to this many values in all, shuffling them costs less than a second pass.
+_FEW_VALUES = 2_000_000
+
+# With more cells than this in all groups each time the value doubles, tasks would combine little.
+_MAX_CELLS_PER_DOUBLING = 30_000
+
+# A grid is named by the significant bits that it keeps of a value: with 6 there are 32 cells each
+# time the value doubles. A fine first grid saves passes; a coarse one suits many groups.
+COARSE_GRID = 6
+FINE_GRID = 10
+EXACT_GRID = 53
 
 _COUNTS = ("low", "high", "n", "frauds")
 _POSITIONS = ("rows_below", "frauds_below", "total_rows", "total_frauds")
@@ -41,7 +42,7 @@ def refined_histogram(
     values: DataFrame,
     by: Sequence[str],
     mark_undecided: Callable[[DataFrame], DataFrame],
-    largest_group: int | None = None,
+    grid: int = FINE_GRID,
 ) -> DataFrame:
     """Count each group's values in disjoint cells, dividing cells until none is undecided.
 
@@ -52,44 +53,55 @@ def refined_histogram(
     group's ``rows_below``, ``frauds_below``, ``total_rows`` and ``total_frauds``.
     ``mark_undecided`` gets such cells and adds a boolean column ``undecided``. A cell that it once
     lets pass is never divided.
-
-    A caller that knows the row count of the ``largest_group`` saves small inputs a pass.
     """
-    small = largest_group is not None and largest_group <= CELL_BUDGET
-    bits = _ALL_BITS if small else _FIRST_BITS
-    cells = _count_cells(values, by, bits)
-    while bits < _ALL_BITS:
+    cells = _count_cells(values, by, grid)
+    while grid < EXACT_GRID:
         marked = mark_undecided(_with_positions(cells, by))
         divide = "cell IS NOT NULL AND low < high AND undecided IS TRUE"
         marked = checkpoint(project(marked, *by, "cell", *_COUNTS, *_POSITIONS, divide=divide))
         open_cells = marked.where("divide")
         load = _measure(open_cells, by)
         if not load.cells:
-            return project(marked, *by, *_COUNTS, *_POSITIONS)
-        inside = _values_inside(values, open_cells, by, bits, load.cells)
-        bits = _finer_bits(bits, load)
+            return marked.drop("cell", "divide")
+        inside = _values_inside(values, open_cells, by, grid, load.cells)
+        grid = _finer_grid(grid, load)
         settled = project(marked.where("NOT divide"), *by, *_COUNTS, cell="double(NULL)")
-        cells = settled.unionByName(_count_cells(inside, [*by, "parent"], bits).drop("parent"))
-    return project(_with_positions(cells, by), *by, *_COUNTS, *_POSITIONS)
+        cells = settled.unionByName(_count_cells(inside, [*by, "parent"], grid).drop("parent"))
+    return _with_positions(cells, by).drop("cell")
+
+
+def grid_for(group_sizes: Sequence[int]) -> int:
+    """The first grid that costs least, for callers that know how many values each group has.
+
+    A finer grid makes more cells in the first pass and leaves fewer values for the second. The two
+    balance at about the square root of a group's size.
+    """
+    groups, values = len(group_sizes), sum(group_sizes)
+    if values <= _FEW_VALUES and max(group_sizes) <= CELL_BUDGET:
+        return EXACT_GRID
+    cells_per_doubling = min(math.sqrt(values / groups) / 6, _MAX_CELLS_PER_DOUBLING / groups)
+    return max(1 + round(math.log2(cells_per_doubling)), 2)
 
 
-def _count_cells(values: DataFrame, by: Sequence[str], bits: int) -> DataFrame:
+def _count_cells(values: DataFrame, by: Sequence[str], grid: int) -> DataFrame:
     counts = {"n": "count(*)", "frauds": "count_if(is_fraud)"}
-    if bits == _ALL_BITS:
+    if grid == EXACT_GRID:
         distinct = aggregate(values, [*by, "value"], **counts)
         return project(distinct, *by, *counts, cell="value", low="value", high="value")
-    on_grid = project(values, *by, "value", "is_fraud", cell=round_to_bits("value", bits))
+    on_grid = project(values, "*", cell=round_to_bits("value", grid))
     return aggregate(on_grid, [*by, "cell"], low="min(value)", high="max(value)", **counts)
 
 
 def _with_positions(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    # With the same order as the running sums, the totals share their window operator.
+    whole = over(by, "low ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     return project(
         cells,
         "*",
         rows_below=f"{running_sum('n', by, 'low')} - n",
         frauds_below=f"{running_sum('frauds', by, 'low')} - frauds",
-        total_rows=f"sum(n) {over(by)}",
-        total_frauds=f"sum(frauds) {over(by)}",
+        total_rows=f"sum(n) {whole}",
+        total_frauds=f"sum(frauds) {whole}",
     )
 
 
@@ -101,17 +113,26 @@ def _measure(open_cells: DataFrame, by: Sequence[str]) -> Row:
 
 
 def _values_inside(
-    values: DataFrame, open_cells: DataFrame, by: Sequence[str], bits: int, cell_count: int
+    values: DataFrame, open_cells: DataFrame, by: Sequence[str], grid: int, cell_count: int
 ) -> DataFrame:
-    """The values in open cells, each with its cell's lowest value as ``parent``."""
-    ranges = project(open_cells, *by, "cell", parent="low", parent_high="high")
-    on_grid = project(values, *by, "value", "is_fraud", cell=round_to_bits("value", bits))
-    matched = join_groups(on_grid, broadcast_if_small(ranges, cell_count), [*by, "cell"])
-    return matched.where("value BETWEEN parent AND parent_high")
+    """The values in open cells, each with its cell's lowest value as ``parent``.
+
+    Most values find no partner, and Spark sees that several times faster on a single long than on
+    a compound key. So the join is on a hash, and its matches are then checked exactly.
+    """
+    groups = {f"_cell_{name}": name for name in by}
+    cell_key, value_key = (", ".join([*by, x]) for x in ("cell", round_to_bits("value", grid)))
+    ranges = project(
+        open_cells, _key=f"xxhash64({cell_key})", parent="low", parent_high="high", **groups
+    )
+    keyed = project(values, "*", _key=f"xxhash64({value_key})")
+    checks = ["value BETWEEN parent AND parent_high", *(f"{a} <=> {b}" for a, b in groups.items())]
+    matched = keyed.join(broadcast_if_small(ranges, cell_count), "_key")
+    return matched.where(f"({' AND '.join(checks)}) IS TRUE")
 
 
-def _finer_bits(bits: int, load: Row) -> int:
+def _finer_grid(grid: int, load: Row) -> int:
     if load.group_rows <= CELL_BUDGET:
-        return _ALL_BITS
-    affordable = math.floor(math.log2(CELL_BUDGET / load.group_cells))
-    return min(bits + max(affordable, 1), _ALL_BITS)
+        return EXACT_GRID
+    parts = min(math.sqrt(load.group_rows / load.group_cells), CELL_BUDGET / load.group_cells)
+    return min(grid + max(math.floor(math.log2(parts)), 1), EXACT_GRID)

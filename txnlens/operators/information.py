@@ -9,11 +9,20 @@ from txnlens.functions.values import bucket_number, position_in
 from txnlens.operators.buckets import (
     Cuts,
     bucket_ranges,
+    cuts_reached,
     finite_values,
-    merge_into_buckets,
-    quantile_cells,
+    hides_cut,
+    merge_cells,
 )
-from txnlens.operators.frames import aggregate, over, project, stack_columns, union_all
+from txnlens.operators.frames import (
+    aggregate,
+    name_features,
+    over,
+    project,
+    stack_columns,
+    union_all,
+)
+from txnlens.operators.histogram import refined_histogram
 from txnlens.operators.prepare import trainable_rows
 from txnlens.operators.profile import fraud_counts
 from txnlens.schema import LABEL, Features
@@ -62,9 +71,9 @@ def category_branches(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), label: str = LABEL
 ) -> DataFrame:
     """n and frauds per group, feature and ``category``. Null is a category of its own."""
-    stacked = stack_columns(df, columns, [*by, label], "string")
-    counts = fraud_counts(stacked, [*by, "feature", "value"], label)
-    return counts.withColumnRenamed("value", "category")
+    stacked = stack_columns(df, [f"string({name})" for name in columns], [*by, label])
+    counts = fraud_counts(stacked, [*by, "position", "value"], label)
+    return name_features(counts, columns).withColumnRenamed("value", "category")
 
 
 def categorical_entropy(df: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
@@ -76,9 +85,11 @@ def numeric_entropy(df: DataFrame, features: Features, bucket_counts: Sequence[i
     """``gain_of_branches`` per numeric feature and number of buckets ``k``, from shared scans."""
     rows = trainable_rows(df, features)
     values = finite_values(rows, features.numeric, label=features.label)
-    cells = quantile_cells(values, ["feature"], bucket_counts)
+    undecided = " OR ".join(hides_cut(k) for k in bucket_counts)
+    cells = refined_histogram(values, ["position"], lambda c: project(c, "*", undecided=undecided))
     per_k = project(cells, "*", k=f"explode(array({', '.join(map(str, set(bucket_counts)))}))")
-    return gain_of_branches(merge_into_buckets(per_k, ["feature", "k"], "k"), ["feature", "k"])
+    buckets = merge_cells(per_k, ["position", "k"], cuts_reached("k"))
+    return name_features(gain_of_branches(buckets, ["position", "k"]), features.numeric)
 
 
 def information_gain(
@@ -107,16 +118,18 @@ def branches_at_cuts(df: DataFrame, features: Features, cuts: Cuts, weight: str
 
     Results for different rows add up. A row counts ``weight`` times, so -1 takes it back.
     """
-    branch = {name: bucket_number(name, cuts.get(name, ())) for name in features.numeric}
+    branches = [
+        f"string({name if name in features.categorical else bucket_number(name, cuts[name])})"
+        for name in features.names
+    ]
     rows = trainable_rows(df, features)
-    placed = project(rows, features.label, *features.categorical, weight=weight, **branch)
-    stacked = stack_columns(placed, features.names, [features.label, "weight"], "string")
-    return aggregate(
-        stacked.withColumnRenamed("value", "branch"),
-        ["feature", "branch"],
+    counts = aggregate(
+        stack_columns(rows, branches, [features.label, f"{weight} AS weight"]),
+        ["position", "value"],
         n="sum(weight)",
         frauds=f"sum(if({features.label} = 1, weight, 0))",
     )
+    return name_features(counts, features.names).withColumnRenamed("value", "branch")
 
 
 def rank_features(gains: DataFrame, features: Features, by: Sequence[str] = ()) -> DataFrame:

@@ -17,30 +17,23 @@ from txnlens.operators.frames import aggregate, join_groups, over, project, runn
 from txnlens.operators.histogram import refined_histogram
 from txnlens.schema import LABEL
 
+_CLASS_COUNTS = {"frauds": "count_if(is_fraud)", "honest": "count_if(NOT is_fraud)"}
+
 
 def labelled_scores(
     scored: DataFrame, score: str, by: Sequence[str] = (), label: str = LABEL
 ) -> DataFrame:
     """The rows that count, as (``by``, value, is_fraud)."""
-    usable = scored.where(f"{is_class(label)} AND {finite(score)}")
+    usable = scored.where(_counts(score, label))
     return project(usable, *by, value=f"double({score})", is_fraud=f"{label} = 1")
 
 
-def roc_curve(
-    scored: DataFrame,
-    score: str,
-    by: Sequence[str] = (),
-    label: str = LABEL,
-    slices: int | None = None,
-) -> DataFrame:
-    """One point per group and distinct score: threshold, tp, fp, tpr, fpr and precision.
-
-    ``slices`` defaults to the session's number of shuffle partitions.
-    """
-    counts = _sliced_counts(labelled_scores(scored, score, by, label), by, slices)
+def roc_curve(scored: DataFrame, score: str, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:
+    """One point per group and distinct score: threshold, tp, fp, tpr, fpr and precision."""
+    values = _in_slices(labelled_scores(scored, score, by, label))
     part = [*by, "slice"]
     offsets = project(
-        aggregate(counts, part, frauds="sum(frauds)", honest="sum(honest)"),
+        aggregate(values, part, **_CLASS_COUNTS),
         *part,
         frauds_above=f"{running_sum('frauds', by, 'slice DESC')} - frauds",
         honest_above=f"{running_sum('honest', by, 'slice DESC')} - honest",
@@ -48,7 +41,7 @@ def roc_curve(
         total_honest=f"sum(honest) {over(by)}",
     )
     points = project(
-        join_groups(counts, offsets, part),
+        join_groups(aggregate(values, [*part, "value"], **_CLASS_COUNTS), offsets, part),
         *by,
         "total_frauds",
         "total_honest",
@@ -69,20 +62,27 @@ def roc_curve(
 
 
 def area_under_roc(
-    scored: DataFrame,
-    score: str,
-    by: Sequence[str] = (),
-    label: str = LABEL,
-    slices: int | None = None,
+    scored: DataFrame, score: str, by: Sequence[str] = (), label: str = LABEL
 ) -> DataFrame:
     """Every group's frauds, honest rows and exact roc_area, which is null if a class is absent.
 
     The area is the share of (fraud, honest) pairs in which the fraud scores higher, ties counting
-    half. Pass ``slices=1`` to save a scan when scores are known to be few, as those of one tree.
+    half.
     """
-    counts = _sliced_counts(labelled_scores(scored, score, by, label), by, slices)
-    within_slices = _count_wins(project(counts, "*", wins="0D"), [*by, "slice"], "value")
-    return _areas(_count_wins(within_slices, by, "slice"), scored, by)
+    # Rows that do not count stay in as nulls, so that their group is still reported.
+    value, is_fraud = (f"if({_counts(score, label)}, {x}, NULL)" for x in (score, f"{label} = 1"))
+    values = _in_slices(project(scored, *by, value=f"double({value})", is_fraud=is_fraud))
+    counts = aggregate(values, [*by, "slice", "value"], wins="0D", **_CLASS_COUNTS)
+    within_slices = _merge_in_order(counts, [*by, "slice"], "value")
+    return _areas(_merge_in_order(within_slices, by, "slice"), by)
+
+
+def area_of_counts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """``area_under_roc`` from a few rows of (score, n, frauds) per group, such as a tree's leaves."""
+    distinct = aggregate(
+        counts, [*by, score], frauds="sum(frauds)", honest="sum(n - frauds)", wins="0D"
+    )
+    return _areas(_merge_in_order(distinct, by, score), by)
 
 
 def estimate_area_under_roc(
@@ -105,26 +105,26 @@ def estimate_area_under_roc(
     cells = refined_histogram(
         labelled_scores(scored, score, by, label), by, lambda c: project(c, "*", undecided=undecided)
     )
-    counts = project(cells, *by, "low", "frauds", honest="n - frauds", wins="0D")
-    return _areas(_count_wins(counts, by, "low"), scored, by)
+    every_group = [project(scored, *by, n="0L", frauds="0L")] if by else []
+    return area_of_counts(union_all([cells, *every_group]), "low", by)
 
 
-def _sliced_counts(values: DataFrame, by: Sequence[str], slices: int | None) -> DataFrame:
-    """frauds and honest per group and distinct value, in slices of about equally many rows."""
-    counts = aggregate(
-        values, [*by, "value"], frauds="count_if(is_fraud)", honest="count_if(NOT is_fraud)"
-    )
-    slices = slices or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / slices for i in range(1, slices)]
-    edges = values.approxQuantile("value", shares, 0.1 / slices) if shares else []
-    if not edges:
-        return project(counts, "*", slice="0")
-    splits = [-math.inf, *sorted(set(edges)), math.inf]
-    sliced = Bucketizer(splits=splits, inputCol="value", outputCol="slice").transform(counts)
-    return project(sliced, *by, "value", "frauds", "honest", slice="int(slice)")
+def _counts(score: str, label: str) -> str:
+    return f"{is_class(label)} AND {finite(score)}"
 
 
-def _count_wins(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+def _in_slices(values: DataFrame) -> DataFrame:
+    """Add ``slice``: one range of about equally many values for each shuffle partition."""
+    slices = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = values.approxQuantile("value", [i / slices for i in range(slices)], 0.1 / slices)
+    splits = [-math.inf, *sorted({0.0, *edges}), math.inf]
+    # The bucketizer would tell -0.0 from 0.0; adding zero makes them one value.
+    unsigned_zeros = project(values, "*", point="value + 0D")
+    sliced = Bucketizer(splits=splits, inputCol="point", outputCol="range").transform(unsigned_zeros)
+    return project(sliced, *values.columns, slice="int(range)")
+
+
+def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Merge ordered parts of (frauds, honest, wins) into one such row per group.
 
     ``wins`` is the number of pairs that the fraud wins minus the number that it loses.
@@ -132,20 +132,10 @@ def _count_wins(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     honest_below = f"({running_sum('honest', by, order)} - honest)"
     frauds_below = f"({running_sum('frauds', by, order)} - frauds)"
     wins = f"wins + double(frauds) * {honest_below} - double(honest) * {frauds_below}"
-    with_wins = project(parts, *by, "frauds", "honest", wins=wins)
-    return aggregate(with_wins, by, frauds="sum(frauds)", honest="sum(honest)", wins="sum(wins)")
-
-
-def _areas(totals: DataFrame, scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Turn wins into areas, and bring back the groups in which no row counted."""
-    groups = [project(scored, *by).distinct()] if by else []
-    complete = aggregate(
-        union_all([totals, *groups]),
-        by,
-        frauds="coalesce(sum(frauds), 0)",
-        honest="coalesce(sum(honest), 0)",
-        wins="sum(wins)",
-    )
+    sums = {name: f"coalesce(sum({name}), 0)" for name in ("frauds", "honest", "wins")}
+    return aggregate(project(parts, *by, "frauds", "honest", wins=wins), by, **sums)
+
+
+def _areas(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     pairs = "double(frauds) * honest"
-    area = ratio(f"{pairs} + wins", f"2 * {pairs}")
-    return project(complete, *by, "frauds", "honest", roc_area=area)
+    return project(totals, *by, "frauds", "honest", roc_area=ratio(f"{pairs} + wins", f"2 * {pairs}"))

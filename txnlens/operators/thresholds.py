@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 
 from txnlens.functions.entropy import GAIN_DIGITS, binary_gain
 from txnlens.functions.metrics import f1_score
-from txnlens.functions.values import position_in
 from txnlens.operators.buckets import finite_values
-from txnlens.operators.frames import over, project
-from txnlens.operators.histogram import refined_histogram
+from txnlens.operators.frames import name_features, over, project
+from txnlens.operators.histogram import FINE_GRID, refined_histogram
 from txnlens.operators.prepare import trainable_rows
 from txnlens.operators.roc import labelled_scores
 from txnlens.schema import LABEL, Features
@@ -28,7 +27,7 @@ def best_binary_splits(
     features: Features,
     by: Sequence[str] = (),
     per_feature: bool = False,
-    largest_group: int | None = None,
+    grid: int = FINE_GRID,
 ) -> DataFrame:
     """Each group's two-way split with the highest information gain, or each feature's best one.
 
@@ -36,9 +35,9 @@ def best_binary_splits(
     between neighbouring distinct values, and values up to a threshold go left. Ties go to the
     earlier feature, then to the lower threshold. A constant feature offers no split.
     """
-    columns = [*by, "feature"]
+    columns = [*by, "position"]
     rivals = columns if per_feature else list(by)
-    order = f"{position_in('feature', features.names)}, low"
+    order = "position, low"
 
     def gain_at(left_frauds: str, left_rows: str) -> str:
         return binary_gain(left_frauds, left_rows, "total_frauds", "total_rows")
@@ -57,13 +56,13 @@ def best_binary_splits(
 
     values = finite_values(trainable_rows(df, features), features.numeric, by, features.label)
     cells = refined_histogram(
-        values, columns, lambda c: _mark_contenders(c, rivals, gain, bound, order), largest_group
+        values, columns, lambda c: _mark_contenders(c, rivals, gain, bound, order), grid
     )
     candidates = project(cells, "*", gain=gain, next_value=f"lead(low) {over(columns, 'low')}")
     best = _first(candidates.where("next_value IS NOT NULL"), rivals, f"gain DESC, {order}")
     # Between neighbouring doubles the midpoint may land on the upper one, which has to go right.
     midpoint = "high / 2 + next_value / 2"
-    return project(
+    splits = project(
         best,
         *columns,
         threshold=f"if({midpoint} < next_value, {midpoint}, high)",
@@ -71,6 +70,7 @@ def best_binary_splits(
         left_rows="rows_below + n",
         left_frauds="frauds_below + frauds",
     )
+    return name_features(splits, features.numeric)
 
 
 def best_f1_threshold(

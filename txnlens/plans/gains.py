@@ -24,9 +24,10 @@ def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_ranking_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the six features in two scans, under sketched cuts that the result also shows."""
     rows = trainable_rows(read_table(spark, data_dir, "txn_log"), TREE_FEATURES)
-    cuts = {row.feature: row.cuts for row in sketch_cuts(rows, MONEY).collect()}
+    sketched = {row.feature: row.cuts for row in sketch_cuts(rows, MONEY).collect()}
+    cuts = {name: sketched.get(name, []) for name in TREE_FEATURES.names}
     branches = information.branches_at_cuts(rows, TREE_FEATURES, cuts)
-    listed = [{"feature": name, "cuts": cuts.get(name, [])} for name in TREE_FEATURES.names]
+    listed = [{"feature": name, "cuts": points} for name, points in cuts.items()]
     gains = information.gain_of_branches(branches, ["feature"]).join(
         local_frame(spark, listed, "feature string, cuts array<double>"), "feature"
     )

@@ -14,10 +14,10 @@ from txnlens.plans.shared_sql import (
 )
 
 _NODES = """
-    WITH RECURSIVE nodes AS (
+    WITH RECURSIVE nodes AS MATERIALIZED (
         SELECT *, NOT EXISTS (FROM tree_nodes c WHERE c.parent_id = n.node_id) AS is_leaf
         FROM tree_nodes n),
-    paths AS (
+    paths AS MATERIALIZED (
         SELECT node_id, [node_id] AS path FROM tree_nodes WHERE parent_id IS NULL
         UNION ALL
         SELECT c.node_id, list_append(path, c.node_id)
@@ -33,7 +33,7 @@ TREE_LEAF_RULES = f"""{_NODES}
     FROM (SELECT node_id AS leaf_id, model, prediction, unnest(path) AS step_id,
                  unnest(range(len(path))) AS depth
           FROM nodes JOIN paths USING (node_id) WHERE is_leaf) s
-    LEFT JOIN tree_nodes c ON c.node_id = step_id AND c.parent_id IS NOT NULL
+    LEFT JOIN tree_nodes c ON c.node_id = if(depth > 0, step_id, NULL)
     LEFT JOIN tree_nodes p ON p.node_id = c.parent_id"""
 
 TREE_EDGES = f"""{_NODES}

@@ -1,19 +1,17 @@
 """Queries that train models on ``txn_log``, singly or in experiments."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.jobs import experiments
 from txnlens.operators.frames import local_frame, project
 from txnlens.operators.prepare import trainable_rows
 from txnlens.operators.splits import holdout_split, random_split
-from txnlens.schema import LABEL, NUMERIC_FEATURES, TREE_FEATURES, Features
+from txnlens.schema import LABEL, NUMERIC_FEATURES, TREE_FEATURES
 from txnlens.session import new_run_folder
 from txnlens.sources.published import PublishedTable
 from txnlens.sources.tables import read_table
 from txnlens.trees.binary import fit_binary_tree
-from txnlens.trees.mllib import Classifier, binary_tree, random_forest
+from txnlens.trees.mllib import Learner, binary_tree, fit_classifiers, random_forest
 from txnlens.trees.multiway import fit_multiway_tree
 from txnlens.trees.nodes import node_table
 from txnlens.trees.scoring import TreeScorer
@@ -55,17 +53,18 @@ def binary_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a held-out tenth of the log with a depth-4 entropy tree trained on the rest."""
-    return _holdout_predictions(read_table(spark, data_dir, "txn_log"), binary_tree)
+    return _holdout_predictions(read_table(spark, data_dir, "txn_log"), binary_tree())
 
 
 def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a held-out tenth of the log with a forest of 100 trees trained on the rest."""
-    return _holdout_predictions(read_table(spark, data_dir, "txn_log"), random_forest)
+    return _holdout_predictions(read_table(spark, data_dir, "txn_log"), random_forest())
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the seven numeric fields by their weight in a forest, as a check on the gain ranking."""
-    forest = random_forest(read_table(spark, data_dir, "txn_log"), NUMERIC_FEATURES, "txn_id")
+    log = read_table(spark, data_dir, "txn_log")
+    (forest,) = fit_classifiers(log, NUMERIC_FEATURES, "txn_id", [random_forest()])
     ranked = sorted(forest.importances().items(), key=lambda item: item[1], reverse=True)
     rows = [
         {"feature": name, "n": forest.train_rows, "importance": share, "feature_rank": rank}
@@ -100,10 +99,8 @@ def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.weekly_backtest(read_table(spark, data_dir, "txn_log"))
 
 
-def _holdout_predictions(
-    log: DataFrame, fit: Callable[[DataFrame, Features, str], Classifier]
-) -> DataFrame:
+def _holdout_predictions(log: DataFrame, learner: Learner) -> DataFrame:
     rows = holdout_split(trainable_rows(log, NUMERIC_FEATURES), "txn_id")
-    model = fit(rows.where("split = 'train'"), NUMERIC_FEATURES, "txn_id")
+    (model,) = fit_classifiers(rows.where("split = 'train'"), NUMERIC_FEATURES, "txn_id", [learner])
     scored = model.score(rows.where("split = 'test'"))
     return project(scored, "txn_id", LABEL, "prediction", "probability")

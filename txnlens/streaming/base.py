@@ -1,13 +1,13 @@
 """What all streaming jobs share: starting, resuming and dropping redeliveries."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txnlens.operators.frames import aggregate, project
+from txnlens.operators.frames import aggregate, cached, project
 
 # No message is ever too late, so state cannot expire and must be able to outgrow the heap.
 _STATE_SETTINGS = {
@@ -61,6 +61,23 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return sightings.where("is_new").drop("is_new")
 
 
+def for_each_stateful_batch(
+    stream: DataFrame, output_mode: str, handle: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    """A ``foreachBatch`` sink for a stream that keeps state.
+
+    Spark saves the state only while it computes all of a batch. ``handle`` might not make it do so,
+    for instance when it finds a repeated batch already published.
+    """
+
+    def compute_and_handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            batch.write.format("noop").mode("append").save()
+            handle(batch, batch_id)
+
+    return stream.writeStream.outputMode(output_mode).foreachBatch(compute_and_handle)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the user has not chosen. A query copies them when it starts."""

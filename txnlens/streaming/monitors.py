@@ -15,7 +15,7 @@ from txnlens.operators.messages import MESSAGE_ORDER, newest_messages
 from txnlens.schema import LABEL, TREE_FEATURES
 from txnlens.sources.keyed import KeyedTable
 from txnlens.sources.published import PublishedTable
-from txnlens.streaming.base import StreamJob
+from txnlens.streaming.base import StreamJob, for_each_stateful_batch
 from txnlens.streaming.totals import RunningTotals
 from txnlens.trees.scoring import TreeScorer
 
@@ -33,7 +33,7 @@ class ModelMetrics(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         report = with_metrics(outcome_counts(stream, ["model"], "predictedfraud"))
         current = project(report, "model", "left_out", *OUTCOMES, "accuracy", "f1")
-        return current.writeStream.outputMode("complete").foreachBatch(self._metrics.publish)
+        return for_each_stateful_batch(current, "complete", self._metrics.publish)
 
 
 class TransactionMonitor(StreamJob):

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from txnlens.operators.frames import aggregate, project
 from txnlens.schema import TREE_FEATURES
 from txnlens.sources.published import PublishedTable
-from txnlens.streaming.base import StreamJob, first_deliveries
+from txnlens.streaming.base import StreamJob, first_deliveries, for_each_stateful_batch
 from txnlens.streaming.totals import RunningTotals
 from txnlens.trees.scoring import TreeScorer
 
@@ -26,7 +26,7 @@ class FeedScorer(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         messages = first_deliveries(project(stream, "msg_id", "txn_id", *TREE_FEATURES.names))
-        return messages.writeStream.outputMode("update").foreachBatch(self._append)
+        return for_each_stateful_batch(messages, "update", self._append)
 
     def _append(self, messages: DataFrame, batch_id: int) -> None:
         self._scores.publish(self._score(messages), batch_id)
@@ -59,7 +59,7 @@ class HourlyAlerts(StreamJob):
             "stack(3, 0, msg_id, 1, txn_id, 2, if(prediction = 1, txn_id, NULL)) AS (kind, id)",
         )
         new_facts = first_deliveries(facts.where("id IS NOT NULL"))
-        return new_facts.writeStream.outputMode("update").foreachBatch(self._add)
+        return for_each_stateful_batch(new_facts, "update", self._add)
 
     def _add(self, facts: DataFrame, batch_id: int) -> None:
         counts = {name: f"count_if(kind = {kind})" for kind, name in enumerate(self._COUNTS)}

@@ -35,9 +35,8 @@ def fit_binary_trees(
     with training_set(df, features, subsets) as training:
         level = training.roots
         while nodes := _splittable(level, max_depth):
-            rows, largest = training.rows_at(nodes), max(node.n for node in nodes)
-            splits = best_binary_splits(rows, features, ["node_id"], largest_group=largest)
-            for split in splits.collect():
+            rows, grid = training.rows_at(nodes), training.grid_at(nodes)
+            for split in best_binary_splits(rows, features, ["node_id"], grid=grid).collect():
                 _attach_sides(nodes[split.node_id], split)
             level = [child for node in nodes for child in node.children]
         return list(training.roots)

@@ -1,18 +1,19 @@
 """MLlib's binary tree and random forest, trained so that the same rows give the same model."""
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from txnlens.operators.frames import aggregate, cached, project
+from txnlens.operators.frames import cached, project
 from txnlens.operators.prepare import trainable_rows
 from txnlens.schema import Features
-from txnlens.trees.training import check_categories
+from txnlens.trees.training import take_census
 
 # Fraud sits in the tails of the money columns, which MLlib's default of 32 bins resolves poorly.
 THRESHOLD_BINS = 128
@@ -21,6 +22,8 @@ _MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 250_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+Learner = DecisionTreeClassifier | RandomForestClassifier
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -46,66 +49,62 @@ class Classifier:
         return dict(zip(self.features.names, shares.tolist()))
 
 
-def binary_tree(
-    train: DataFrame, features: Features, key: str, max_depth: int = 4, seed: int = 0
-) -> Classifier:
-    """Fit one entropy tree on the trainable rows, whose ``key`` must be unique."""
-    tree = DecisionTreeClassifier(impurity="entropy", maxDepth=max_depth, seed=seed)
-    return _fit(tree, train, features, key)
+def binary_tree(max_depth: int = 4, seed: int = 0) -> Learner:
+    """One tree that splits by entropy."""
+    return DecisionTreeClassifier(impurity="entropy", maxDepth=max_depth, seed=seed)
 
 
-def random_forest(
-    train: DataFrame, features: Features, key: str, max_depth: int = 4, trees: int = 100, seed: int = 0
-) -> Classifier:
-    """Fit Gini trees on bootstrap samples, trying the square root of the features at each split."""
-    forest = RandomForestClassifier(
+def random_forest(max_depth: int = 4, trees: int = 100, seed: int = 0) -> Learner:
+    """Gini trees on bootstrap samples, trying the square root of the features at each split."""
+    return RandomForestClassifier(
         numTrees=trees, impurity="gini", featureSubsetStrategy="sqrt", maxDepth=max_depth, seed=seed
     )
-    return _fit(forest, train, features, key)
 
 
-def _fit(
-    learner: DecisionTreeClassifier | RandomForestClassifier,
-    train: DataFrame,
-    features: Features,
-    key: str,
-) -> Classifier:
+def fit_classifiers(
+    train: DataFrame, features: Features, key: str, learners: Sequence[Learner]
+) -> list[Classifier]:
+    """Fit each learner on one shared copy of the trainable rows, whose ``key`` must be unique."""
     rows = project(trainable_rows(train, features), key, *features.columns)
-    distinct = ", ".join(f"count(DISTINCT struct({name}))" for name in features.categorical)
-    summary = aggregate(rows, (), n="count(*)", kinds=f"array({distinct})").collect()[0]
-    if summary.n == 0:
-        return Classifier(features, None, 0)
-    for name, count in zip(features.categorical, summary.kinds):
-        check_categories(name, count)
-
+    census = take_census(rows, features)
+    (size,) = census.sizes
+    if size == 0:
+        return [Classifier(features, None, 0) for _ in learners]
+
+    encoders = _encoders(features, census.categories)
+    settings = {
+        "featuresCol": "_features",
+        "labelCol": features.label,
+        "rawPredictionCol": "",
+        "predictionCol": "",
+        "probabilityCol": "_probability",
+        "maxBins": max([THRESHOLD_BINS, *(len(v) + 1 for v in census.categories.values())]),
+    }
+    # MLlib draws its samples by position. Placing rows by key makes them independent of the file
+    # layout, and lets a lost partition be rebuilt with the very same bootstrap weights.
+    partitions = max(_MIN_PARTITIONS, math.ceil(size / _ROWS_PER_PARTITION))
+    with cached(rows.repartition(partitions, key).sortWithinPartitions(key).drop(key)) as placed:
+        labelled = _with_category_keys(placed.withMetadata(features.label, _TWO_CLASSES), features)
+        encoded = PipelineModel(encoders).transform(labelled)
+        models = [learner.copy().setParams(**settings).fit(encoded) for learner in learners]
+    return [Classifier(features, PipelineModel([*encoders, model]), size) for model in models]
+
+
+def _encoders(
+    features: Features, categories: Mapping[str, Sequence[str | None]]
+) -> list[Transformer]:
+    """The stages that number the categories, unseen ones included, and build the vector."""
     indexers = [
-        StringIndexer(
+        StringIndexerModel.from_labels(
+            ["null" if value is None else f"={value}" for value in values],
             inputCol=f"_key_{name}",
             outputCol=f"_index_{name}",
-            stringOrderType="alphabetAsc",
             handleInvalid="keep",
         )
-        for name in features.categorical
+        for name, values in categories.items()
     ]
-    inputs = [f"_index_{c}" if c in features.categorical else c for c in features.names]
-    learner.setParams(
-        featuresCol="_features",
-        labelCol=features.label,
-        rawPredictionCol="",
-        predictionCol="",
-        probabilityCol="_probability",
-        maxBins=max([THRESHOLD_BINS, *(count + 1 for count in summary.kinds)]),
-    )
-    stages = [*indexers, VectorAssembler(inputCols=inputs, outputCol="_features"), learner]
-
-    # MLlib draws its samples by position. Placing rows by key makes them independent of the file
-    # layout, and lets a lost partition be rebuilt with the very same bootstrap weights.
-    partitions = max(_MIN_PARTITIONS, math.ceil(summary.n / _ROWS_PER_PARTITION))
-    placed = rows.repartition(partitions, key).sortWithinPartitions(key).drop(key)
-    with cached(placed):
-        labelled = placed.withMetadata(features.label, _TWO_CLASSES)
-        pipeline = Pipeline(stages=stages).fit(_with_category_keys(labelled, features))
-    return Classifier(features, pipeline, summary.n)
+    inputs = [f"_index_{name}" if name in categories else name for name in features.names]
+    return [*indexers, VectorAssembler(inputCols=inputs, outputCol="_features")]
 
 
 def _with_category_keys(rows: DataFrame, features: Features) -> DataFrame:

@@ -5,18 +5,27 @@ et al., 2009): the same few scans serve all nodes and features of a level, and a
 grown together. Only the branches of each node's best split leave the cluster.
 """
 
-from collections.abc import Sequence
+import math
+from collections import deque
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame, Row
 
-from txnlens.operators.buckets import finite_values, merge_into_buckets, quantile_cells
-from txnlens.operators.frames import project, union_all
-from txnlens.operators.information import best_feature, category_branches, gain_of_branches
+from txnlens.functions.values import array_of
+from txnlens.operators.buckets import cuts_reached, finite_values, hides_cut, merge_cells
+from txnlens.operators.frames import name_features, project
+from txnlens.operators.histogram import refined_histogram
+from txnlens.operators.information import best_feature, gain_of_branches
 from txnlens.schema import TREE_FEATURES, Features
 from txnlens.trees.nodes import Node
 from txnlens.trees.training import TrainingSet, training_set
 
+# A node's split depends only on its tree's rows, the number of buckets and the node's name. So
+# trees that differ in nothing but their limits share their splits.
+_SplitKey = tuple[str, int, str]
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -57,40 +66,43 @@ def fit_multiway_trees(
 
 
 class _GrowingTree:
-    """Applies the stop rules and the node budget to one tree."""
-
-    def __init__(self, root: Node, subset: str, settings: TreeSettings, features: Features) -> None:
-        self.subset = subset
-        self.settings = settings
-        self._features = features
-        self._size = 1
-        self.candidates = self._splittable([root])
-
-    def split_key(self, node: Node) -> tuple[str, int, str]:
-        """Trees that differ only in their limits have the same split under the same key."""
-        return self.subset, self.settings.buckets, node.name
-
-    def add_level(self, splits: Sequence[Row]) -> None:
-        """Split the candidates in order, while the budget lasts."""
-        for node, split in zip(self.candidates, splits):
-            if self._size <= self.settings.max_nodes:
-                _attach_branches(node, split, split.feature in self._features.categorical)
-                self._size += len(node.children)
-        self.candidates = self._splittable([c for node in self.candidates for c in node.children])
-
-    def _splittable(self, level: Sequence[Node]) -> list[Node]:
-        for node in level:
-            if node.is_pure:
-                node.stop_reason = "pure"
-            elif node.depth >= self.settings.max_depth:
-                node.stop_reason = "max_depth"
-            elif node.depth == len(self._features.names):
-                node.stop_reason = "no_features"
-            else:
-                node.stop_reason = "max_nodes"
-        # Every split adds a node, so no more than this many can still fit the budget.
-        room = max(self.settings.max_nodes - self._size + 1, 0)
-        return [node for node in level if node.stop_reason == "max_nodes"][:room]
+    """Visits one tree's nodes in order, and applies the stop rules and the node budget."""
+
+    def __init__(self, root: Node, subset: str, settings: TreeSettings, data: TrainingSet) -> None:
+        self._subset = subset
+        self._settings = settings
+        self._data = data
+        self._room = settings.max_nodes
+        self._waiting: deque[Node] = deque()
+        self._admit(root)
+
+    def next_nodes(self) -> dict[_SplitKey, Node]:
+        """The waiting nodes that the budget may reach, even if their splits are rather narrow."""
+        likely = math.ceil(2.5 * self._room / self._settings.buckets) + 4
+        return {self._key(node): node for node in islice(self._waiting, min(likely, self._room))}
+
+    def grow(self, splits: Mapping[_SplitKey, Row]) -> None:
+        """Split waiting nodes until the budget is used up or the next split is not yet known."""
+        while self._waiting and self._room and self._key(self._waiting[0]) in splits:
+            node = self._waiting.popleft()
+            _attach_branches(node, splits[self._key(node)], self._data.categories)
+            self._room = max(self._room - len(node.children), 0)
+            for child in node.children:
+                self._admit(child)
+
+    def _admit(self, node: Node) -> None:
+        if node.is_pure:
+            node.stop_reason = "pure"
+        elif node.depth >= self._settings.max_depth:
+            node.stop_reason = "max_depth"
+        elif node.depth == len(self._data.features.names):
+            node.stop_reason = "no_features"
+        else:
+            node.stop_reason = "max_nodes"
+            self._waiting.append(node)
+
+    def _key(self, node: Node) -> _SplitKey:
+        return self._subset, self._settings.buckets, node.name
 
 
 def _grow(
@@ -99,59 +111,69 @@ def _grow(
     variants: Sequence[tuple[str, TreeSettings]],
     relative_error: float,
 ) -> list[Node]:
-    with training_set(df, features, [subset for subset, _ in variants]) as training:
-        trees = [_GrowingTree(root, *v, features) for root, v in zip(training.roots, variants)]
-        while wanted := {t.split_key(node): node for t in trees for node in t.candidates}:
+    with training_set(df, features, [subset for subset, _ in variants]) as data:
+        trees = [_GrowingTree(root, *variant, data) for root, variant in zip(data.roots, variants)]
+        splits: dict[_SplitKey, Row] = {}
+        while wanted := {key: node for tree in trees for key, node in tree.next_nodes().items()}:
             buckets = [k for _, k, _ in wanted]
-            found = _best_splits(training, list(wanted.values()), buckets, relative_error)
-            splits = dict(zip(wanted, found, strict=True))
+            found = _best_splits(data, list(wanted.values()), buckets, relative_error)
+            splits.update(zip(wanted, found, strict=True))
             for tree in trees:
-                tree.add_level([splits[tree.split_key(node)] for node in tree.candidates])
-        return list(training.roots)
+                tree.grow(splits)
+        return list(data.roots)
 
 
 def _best_splits(
-    training: TrainingSet, nodes: Sequence[Node], buckets: Sequence[int], relative_error: float
+    data: TrainingSet, nodes: Sequence[Node], buckets: Sequence[int], relative_error: float
 ) -> list[Row]:
-    """For each node in turn: its best ``feature``, the ``gain`` and the ``children``'s counts."""
-    features, rows = training.features, training.rows_at(nodes)
-    used = [{step.split_feature for step in node.path()} for node in nodes]
+    """For each node in turn: its best ``feature``, the ``gain`` and the ``children``'s counts.
 
-    def per_node(values: Sequence[object]) -> str:
-        return f"array({', '.join(map(str, values))})[node_id]"
-
-    def is_unused(name: str) -> str:
-        return per_node([name not in names for names in used])
-
-    branches = []
-    for name in set(features.categorical) - set.intersection(*used):
-        counts = category_branches(rows.where(is_unused(name)), [name], ["node_id"], features.label)
-        branches.append(project(counts, "*", observed_min="0D", observed_max="0D"))
-    if features.numeric:
-        unused = {name: f"if({is_unused(name)}, {name}, NULL)" for name in features.numeric}
-        masked = project(rows, "node_id", features.label, **unused)
-        values = finite_values(masked, features.numeric, ["node_id"], features.label)
-        groups, k, largest = ["node_id", "feature"], per_node(buckets), max(n.n for n in nodes)
-        cells = quantile_cells(values, groups, [k], relative_error, largest)
-        branches.append(project(merge_into_buckets(cells, groups, k), "*", category="string(NULL)"))
-
-    gains = gain_of_branches(
-        union_all(branches).repartition("node_id"),
-        ["node_id", "feature"],
-        children="collect_list(struct(category, observed_min, observed_max, n, frauds))",
+    A category enters the histogram as a number, its index among the feature's categories, so that
+    one scan counts the branches of all features.
+    """
+    features, groups = data.features, ["node_id", "position"]
+    used = [{step.split_feature for step in node.path()} for node in nodes]
+    k = _lookup(buckets, "node_id")
+    is_category = _lookup([name in features.categorical for name in features.names], "position")
+
+    def unused_value(name: str) -> str:
+        value = _category_index(name, data.categories[name]) if name in data.categories else name
+        return f"if({_lookup([name in names for names in used], 'node_id')}, NULL, {value})"
+
+    columns = [unused_value(name) for name in features.names]
+    undecided = f"{is_category} OR {hides_cut(k, relative_error)}"
+    cells = refined_histogram(
+        finite_values(data.rows_at(nodes), columns, ["node_id"], features.label),
+        groups,
+        lambda cells: project(cells, "*", undecided=undecided),
+        data.grid_at(nodes),
     )
+    branches = merge_cells(cells, groups, f"if({is_category}, low, {cuts_reached(k)})")
+    children = "sort_array(collect_list(struct(observed_min, observed_max, n, frauds)))"
+    gains = name_features(gain_of_branches(branches, groups, children=children), features.names)
     return sorted(best_feature(gains, features, ["node_id"]).collect(), key=lambda row: row.node_id)
 
 
-def _attach_branches(node: Node, split: Row, by_category: bool) -> None:
+def _lookup(constants: Sequence[int], index: str) -> str:
+    return f"get(array({', '.join(map(str, constants))}), int({index}))"
+
+
+def _category_index(column: str, categories: Sequence[str | None]) -> str:
+    if_null = categories.index(None) if None in categories else "NULL"
+    return f"coalesce(array_position({array_of(categories)}, string({column})) - 1, {if_null})"
+
+
+def _attach_branches(node: Node, split: Row, categories: Mapping[str, Sequence[str | None]]) -> None:
     node.split_feature, node.gain, node.stop_reason = split.feature, split.gain, None
-    if by_category:
-        ordered = sorted(split.children, key=lambda b: (b.category is None, b.category))
-        children = [Node.from_counts(b.n, b.frauds, category=b.category) for b in ordered]
+    if values := categories.get(split.feature):
+        children = [
+            Node.from_counts(branch.n, branch.frauds, category=values[int(branch.observed_min)])
+            for branch in split.children
+        ]
+        children.sort(key=lambda child: (child.category is None, child.category))
     else:
-        ordered = sorted(split.children, key=lambda b: b.observed_min)
-        children = [Node.from_counts(**branch.asDict()) for branch in ordered]
-        for lower, upper in zip(children, children[1:]):
+        children = [Node.from_counts(**branch.asDict()) for branch in split.children]
+        for lower, upper in pairwise(children):
             lower.upper_bound = upper.lower_bound = upper.observed_min
     for index, child in enumerate(children):
         node.add_child(child, f".{index:04d}")

@@ -4,11 +4,13 @@ A row keeps entering the first child whose category equals its own, or whose ran
 value. It stops where no child matches: at a leaf, an unseen category or a missing number.
 """
 
+import math
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from txnlens.functions.values import column_named, finite, literal
+from txnlens.functions.values import array_of, column_named, finite, literal
 from txnlens.operators.frames import aggregate, broadcast_if_small, join_groups, project
 from txnlens.schema import Features
 from txnlens.session import checkpoint
@@ -37,29 +39,29 @@ def route_by_expression(
     cases = " ".join(f"WHEN {i} THEN {branches[root]}" for i, root in enumerate(roots))
     # Inside a lambda the CASE is evaluated along the row's path only. As generated code it would be
     # one method too long for the JIT compiler, and run several times slower.
-    stop_ids = f"transform(array({entered}), _tree -> CASE _tree {cases} END)"
-    return project(rows, "*", node_id=f"explode({stop_ids})").where("node_id IS NOT NULL")
+    routed = project(rows, "*", _stops=f"transform(array({entered}), _t -> CASE _t {cases} END)")
+    # A plain explode would make Spark infer a filter, and so evaluate the CASE three times.
+    return project(routed, *rows.columns, node_id="explode_outer(_stops)").where("node_id IS NOT NULL")
 
 
 def _descend(node: Node, stops: Mapping[Node, int], features: Features, ranges: Ranges) -> str | None:
     """A nested CASE for the id at which a row stops, or None if no stop lies at or below here."""
-    here = f"{stops[node]}L" if node in stops else None
-    if node.split_feature not in features.names:
+    here, column = f"{stops[node]}L" if node in stops else None, node.split_feature
+    below = {c: case for c in node.children if (case := _descend(c, stops, features, ranges))}
+    if not below or column not in features.names:
         return here
-    moves = [
-        f"WHEN {_enters(child, features, ranges)} THEN {below}"
-        for child in node.children
-        if (below := _descend(child, stops, features, ranges))
-    ]
-    return f"CASE {' '.join(moves)} {f'ELSE {here} ' if here else ''}END" if moves else here
-
-
-def _enters(child: Node, features: Features, ranges: Ranges) -> str:
-    column = child.parent.split_feature
+    stay = here or "NULL"
     if column in features.categorical:
-        return f"string({column}) <=> {literal(child.category)}"
-    low, high = map(literal, child.interval(ranges))
-    return f"{column} < {high} AND {column} > {low}"
+        moves = [(f"string({column}) <=> {literal(c.category)}", case) for c, case in below.items()]
+    else:
+        # Values under ``taken`` have gone to an earlier child, which spares most lower bounds.
+        moves, taken = [(f"{column} = {literal(-math.inf)}", stay)], -sys.float_info.max
+        for child, case in below.items():
+            low, high = child.interval(ranges)
+            above_low = "" if low < taken else f" AND {column} > {literal(low)}"
+            moves.append((f"{column} < {literal(high)}{above_low}", case))
+            taken = max(taken, high) if low < taken else taken
+    return f"CASE {' '.join(f'WHEN {test} THEN {case}' for test, case in moves)} ELSE {stay} END"
 
 
 def route_by_joins(
@@ -98,8 +100,7 @@ def _branches(nodes: DataFrame, features: Features, ranges: Ranges) -> DataFrame
     low, high = ranges.value
     if ranges is Ranges.GAPLESS:
         low, high = f"coalesce({low}, double('-inf'))", f"coalesce({high}, double('inf'))"
-    categorical = f"array({', '.join(map(literal, features.categorical))})"
-    by_category = f"array_contains(CAST({categorical} AS array<string>), split_feature)"
+    by_category = f"array_contains({array_of(features.categorical)}, split_feature)"
     parents = project(nodes, parent_id="node_id", _by_category=by_category)
     children = project(
         nodes.join(parents, "parent_id"),

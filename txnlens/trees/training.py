@@ -1,12 +1,20 @@
 """The cached rows that several trees are grown on at once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from txnlens.operators.frames import aggregate, cached, project, spread
+from txnlens.operators.frames import (
+    aggregate,
+    cached,
+    collect_if_small,
+    project,
+    spread,
+    stack_columns,
+)
+from txnlens.operators.histogram import grid_for
 from txnlens.operators.prepare import trainable_rows
 from txnlens.schema import Features
 from txnlens.trees.nodes import Node
@@ -17,12 +25,22 @@ from txnlens.trees.routing import route_by_expression
 MAX_CATEGORIES = 10_000
 
 
+@dataclass(frozen=True)
+class Census:
+    """Rows and frauds of each subset, and each categorical feature's values, commonest first."""
+
+    sizes: Sequence[int]
+    frauds: Sequence[int]
+    categories: Mapping[str, Sequence[str | None]]
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Trainable rows and the root of each tree, which holds that tree's class counts."""
 
     rows: DataFrame
     features: Features
+    categories: Mapping[str, Sequence[str | None]]
     roots: Sequence[Node]
 
     def rows_at(self, nodes: Sequence[Node]) -> DataFrame:
@@ -34,6 +52,10 @@ class TrainingSet:
         stops = {node: i for i, node in enumerate(nodes)}
         return route_by_expression(self.rows, entries, stops, self.features)
 
+    def grid_at(self, nodes: Sequence[Node]) -> int:
+        """The histogram grid to start with for the features of these nodes."""
+        return grid_for([node.n for node in nodes for _ in self.features.names])
+
 
 @contextmanager
 def training_set(df: DataFrame, features: Features, subsets: Sequence[str]) -> Iterator[TrainingSet]:
@@ -43,20 +65,29 @@ def training_set(df: DataFrame, features: Features, subsets: Sequence[str]) -> I
     usable = trainable_rows(df, features)
     narrow = project(usable, *features.categorical, features.label, **numbers, **flags)
     with cached(spread(narrow)) as rows:
-        sizes = ", ".join(f"count_if({flag})" for flag in flags)
-        frauds = ", ".join(f"count_if({flag} AND {features.label} = 1)" for flag in flags)
-        distinct = ", ".join(f"count(DISTINCT struct({name}))" for name in features.categorical)
-        summary = aggregate(
-            rows, (), sizes=f"array({sizes})", frauds=f"array({frauds})", kinds=f"array({distinct})"
-        ).collect()[0]
-        for name, count in zip(features.categorical, summary.kinds):
-            check_categories(name, count)
-        roots = [Node.from_counts(*counts) for counts in zip(summary.sizes, summary.frauds)]
-        yield TrainingSet(rows, features, roots)
-
-
-def check_categories(column: str, count: int) -> None:
-    if count > MAX_CATEGORIES:
-        raise ValueError(
-            f"{column} has {count} categories; a categorical feature may have {MAX_CATEGORIES}"
-        )
+        census = take_census(rows, features, list(flags))
+        roots = [Node.from_counts(*counts) for counts in zip(census.sizes, census.frauds)]
+        yield TrainingSet(rows, features, census.categories, roots)
+
+
+def take_census(rows: DataFrame, features: Features, subsets: Sequence[str] = ("true",)) -> Census:
+    """Count trainable rows in one scan, refusing features with too many categories for a tree."""
+    # The constant in position 0 puts all rows into one group, which gives the totals.
+    values = ["string(NULL)", *(f"string({name})" for name in features.categorical)]
+    counts = aggregate(
+        stack_columns(rows, values, ["*"]),
+        ["position", "value"],
+        n="count(*)",
+        sizes=f"array({', '.join(f'count_if({s})' for s in subsets)})",
+        frauds=f"array({', '.join(f'count_if({s} AND {features.label} = 1)' for s in subsets)})",
+    )
+    groups = collect_if_small(counts, 1 + MAX_CATEGORIES)
+    if groups is None:
+        raise ValueError(f"{features.categorical} have over {MAX_CATEGORIES} categories in all")
+    groups.sort(key=lambda g: (g["position"], -g["n"], g["value"] is None, g["value"]))
+    categories = {
+        name: [group["value"] for group in groups if group["position"] == position]
+        for position, name in enumerate(features.categorical, start=1)
+    }
+    totals = groups[0] if groups else dict.fromkeys(("sizes", "frauds"), [0] * len(subsets))
+    return Census(totals["sizes"], totals["frauds"], categories)
