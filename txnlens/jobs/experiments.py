@@ -35,6 +35,10 @@ STANDARD_SETTINGS = {
 WEEKS_PER_PASS = 16
 
 _TEST_SIZES = ("tp + fp + tn + fn AS test_rows", "tp + fn AS test_frauds")
+_BACKTEST_SCHEMA = (
+    "week_no int, train_rows long, test_rows long, test_frauds long, "
+    "tp long, fp long, tn long, fn long, f1 double"
+)
 
 
 def parameter_sweep(
@@ -155,8 +159,8 @@ def weekly_backtest(log: DataFrame, max_depth: int = 4) -> DataFrame:
     dated = trainable_rows(log, MONEY_FEATURES).where("step >= 1")
     rows = project(dated, *MONEY_FEATURES.columns, week_no=period_number("step", HOURS_PER_WEEK))
     weeks = sorted(row.week_no for row in distinct_values(rows, "week_no").collect())
-    passes = list(batched(weeks[1:], WEEKS_PER_PASS)) or [()]
-    return union_all([_backtest_weeks(rows, some_weeks, max_depth) for some_weeks in passes])
+    reports = [_backtest_weeks(rows, some, max_depth) for some in batched(weeks[1:], WEEKS_PER_PASS)]
+    return union_all([local_frame(log.sparkSession, [], _BACKTEST_SCHEMA), *reports])
 
 
 def _backtest_weeks(rows: DataFrame, weeks: Sequence[int], max_depth: int) -> DataFrame:

@@ -103,7 +103,8 @@ def spread(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block. Its lineage stays, so lost blocks are recomputed."""
-    if df.is_cached:
+    level = df.storageLevel
+    if level.useMemory or level.useDisk:
         yield df
         return
     df.persist()
