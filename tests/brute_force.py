@@ -11,9 +11,12 @@ def draw(key, seed):
     return int(md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16)
 
 
+def is_finite(value):
+    return value is not None and math.isfinite(value)
+
+
 def is_trainable(row, features):
-    numbers = [row[name] for name in features.numeric]
-    return row[features.label] in (0, 1) and all(x is not None and math.isfinite(x) for x in numbers)
+    return row[features.label] in (0, 1) and all(is_finite(row[name]) for name in features.numeric)
 
 
 def cuts(values, k):

@@ -27,12 +27,12 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _TYPES = ["TRANSFER", "CASH_OUT", "PAYMENT"]
-_ODD_TEXT = [None, "", " ", "transfer", "DÉBIT", "it's", "a\\b", "${x}", "null", "～", "\U0001f4b8"]
-_ODD_TEXT += ["__HIVE_DEFAULT_PARTITION__", "a/b=c", "X" * 3000]
+_ODD_TEXT = [None, "", " ", "transfer", "DÉBIT", "it's", "a\\b", "${x}", "null"]
+_ODD_TEXT += ["__HIVE_DEFAULT_PARTITION__", "a/b=c", "X" * 3000, "～", "\U0001f4b8"]
 _ODD_MONEY = [None, math.nan, math.inf, -math.inf, -0.0, -5.0, 1e-300, 999999999999.99]
-_ODD_FIELDS = ["", " ", " 7 ", "\t7", "+1", "01", "1.0", "2", "-.5", "5.", ".", "1e3", "1e", "1E-400"]
+_ODD_FIELDS = ["", " ", " 7 ", "\t7", "+1", "01", "1.0", "2", "-.5", "5.", ".", "1e3", "1e"]
 _ODD_FIELDS += ["1e999", "NaN", "Infinity", "77d", "0x1p3", "１２", "true", '"1"', "1\n", "step"]
-_ODD_FIELDS += ["2147483648", "-2147483648", "9223372036854775808", "1" * 400]
+_ODD_FIELDS += ["2147483648", "-2147483648", "9223372036854775808", "1" * 400, "1E-400"]
 _ODD_LINES = ["", "   ", "\t", ",", HEADER, " step ,x", "connection reset", "," * 10, "," * 500]
 
 
@@ -68,7 +68,7 @@ def _mostly(rng: random.Random, usual: object, odd: list, rate: float = 0.04) ->
 
 
 def _transaction(rng: random.Random) -> dict:
-    money = {name: rng.choice([0.0, rng.randrange(11) * 10.0, rng.random() * 100]) for name in MONEY}
+    money = {c: rng.choice([0.0, rng.randrange(11) * 10.0, rng.random() * 100]) for c in MONEY}
     fraud = rng.random() < (0.7 if money["amount"] > 60 else 0.1)
     return {
         "step": _mostly(rng, rng.randrange(1, 600), [None, 0, -30, 2**31 - 1, -(2**31)]),
@@ -116,8 +116,13 @@ def _scores(rng: random.Random, size: int) -> list[dict]:
         "constant": lambda fraud: 0.25,
         "négatif": lambda fraud: -rng.random() - fraud,
     }
-    rows = [(1, "unscored", None, None, None), (2, "no_fraud", 0, 1.0, 0.5)]
-    rows += [(3, "no_fraud", 0, 0.0, 0.5001), (4, "all_wrong", 1, 0.0, 0.1), (5, "all_wrong", 0, 1.0, 1)]
+    rows = [
+        (1, "unscored", None, None, None),
+        (2, "no_fraud", 0, 1.0, 0.5),
+        (3, "no_fraud", 0, 0.0, 0.5001),
+        (4, "all_wrong", 1, 0.0, 0.1),
+        (5, "all_wrong", 0, 1.0, 1.0),
+    ]
     for _ in range(2 * size):
         model, fraud = rng.choice(list(scorers)), rng.random() < 0.2
         score = scorers[model](fraud)

@@ -35,7 +35,8 @@ def test_list_describes_every_query(capsys):
 
 def test_query_publishes_its_result(spark, tiny_dir, tmp_path):
     main(["query", "class_counts", tiny_dir, "--output", str(tmp_path)])
-    assert_matches_sql(PublishedTable(spark, str(tmp_path)).read(), profiles_sql.CLASS_COUNTS, tiny_dir)
+    published = PublishedTable(spark, str(tmp_path)).read()
+    assert_matches_sql(published, profiles_sql.CLASS_COUNTS, tiny_dir)
 
 
 def test_files_give_the_same_results_as_their_table_of_lines(spark, tiny_dir, csv_dir, tmp_path):
@@ -50,7 +51,8 @@ def test_files_give_the_same_results_as_their_table_of_lines(spark, tiny_dir, cs
 def test_fraud_tree_takes_its_settings_and_repeats_its_result(spark, csv_dir, tmp_path):
     for _ in range(2):
         main(["fraud-tree", csv_dir, f"{tmp_path}/out", "--buckets", "3", "--max-depth", "1"])
-    nodes, reports = (PublishedTable(spark, f"{tmp_path}/out/{name}") for name in ("nodes", "report"))
+    nodes = PublishedTable(spark, f"{tmp_path}/out/nodes")
+    reports = PublishedTable(spark, f"{tmp_path}/out/report")
     assert {row.depth for row in nodes.read().collect()} == {0, 1}
     assert reports.read(0).collect() == reports.read(1).collect()
 

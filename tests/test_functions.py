@@ -55,7 +55,8 @@ def test_numbers_are_read_strictly(spark):
         *((text, None, None, "string") for text in ("", ".", "77d", "NaN", "１", "1\n", "\t1")),
     ]
     texts = frame(spark, "t string", [case[:1] for case in cases])
-    read = texts.selectExpr("t", parse_integer("t"), parse_decimal("t"), type_name(narrowest_type("t")))
+    dtype = type_name(narrowest_type("t"))
+    read = texts.selectExpr("t", parse_integer("t"), parse_decimal("t"), dtype)
     assert list(map(tuple, read.collect())) == cases
 
 
@@ -69,7 +70,8 @@ def test_entropy_is_exact_at_its_ends_and_symmetric(spark):
 
 def test_draws_can_be_repeated_without_spark(spark):
     keys = frame(spark, "k long", [(-1,), (0,), (2**62,)])
-    assert all(got == brute_force.draw(k, 7) for k, got in keys.selectExpr("k", draw("k", 7)).collect())
+    for key, drawn in keys.selectExpr("k", draw("k", 7)).collect():
+        assert drawn == brute_force.draw(key, 7)
 
 
 def test_periods_start_at_step_one(spark):

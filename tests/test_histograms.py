@@ -126,7 +126,8 @@ def test_roc_areas_for_every_shape(shapes, samples):
 
 def test_cells_stay_few_when_rows_are_many_and_crowded(spark, monkeypatch):
     monkeypatch.setattr(histogram, "CELL_BUDGET", 1000)
-    values = project(spark.range(600_000), value="if(id % 3 = 0, 1D, 1 + id * 1e-12D)", is_fraud="false")
+    crowded = "if(id % 3 = 0, 1D, 1 + id * 1e-12D)"
+    values = project(spark.range(600_000), value=crowded, is_fraud="false")
     cells = histogram.refined_histogram(
         values, [], lambda cells: project(cells, "*", undecided=buckets.hides_cut(10))
     )

@@ -45,7 +45,7 @@ def assert_close_deciles(values, cuts):
 def test_approximate_cuts(spark, data_dir):
     found = rows_of(quantiles.quantile_cuts_approx(spark, data_dir))
     for name in MONEY:
-        values = [r[name] for r in log_rows(data_dir) if r[name] is not None and math.isfinite(r[name])]
+        values = [r[name] for r in log_rows(data_dir) if brute_force.is_finite(r[name])]
         rows = [row for row in found if row[0] == name]
         assert [row[1:3] for row in rows] == [(j, len(values)) for j in range(1, 10)]
         assert_close_deciles(values, [row[3] for row in rows])
@@ -65,7 +65,8 @@ def test_approximate_ranking_is_exact_under_its_own_cuts(spark, data_dir):
 
 
 def test_approximate_cardinalities(spark, data_dir):
-    found = {row.feature: row for row in profiles.category_cardinality_approx(spark, data_dir).collect()}
+    estimates = profiles.category_cardinality_approx(spark, data_dir).collect()
+    found = {row.feature: row for row in estimates}
     for name in TEXT:
         values = [row[name] for row in log_rows(data_dir)]
         distinct, nulls = len(set(values) - {None}), values.count(None)
@@ -107,7 +108,10 @@ def test_the_approximate_tree_describes_its_rows_exactly(spark, sample_dir, monk
 
 @pytest.mark.parametrize(
     ("query", "min_f1", "min_area"),
-    [(training.binary_tree_predictions, 0.45, 0.65), (training.random_forest_predictions, 0.25, 0.8)],
+    [
+        (training.binary_tree_predictions, 0.45, 0.65),
+        (training.random_forest_predictions, 0.25, 0.8),
+    ],
 )
 def test_holdout_predictions(spark, sample_dir, query, min_f1, min_area):
     scored = query(spark, sample_dir).collect()
@@ -120,7 +124,9 @@ def test_holdout_predictions(spark, sample_dir, query, min_f1, min_area):
     assert brute_force.roc_area([(row.probability, row.isfraud) for row in scored]) >= min_area
 
 
-@pytest.mark.parametrize("query", [training.random_forest_predictions, training.multiway_tree_holdout])
+@pytest.mark.parametrize(
+    "query", [training.random_forest_predictions, training.multiway_tree_holdout]
+)
 def test_test_labels_never_affect_predictions(spark, hostile_dir, tmp_path, query):
     before = dict(rows_of(query(spark, hostile_dir), "txn_id", "probability"))
     log = hostile_tables()["txn_log"]
@@ -157,7 +163,8 @@ def test_the_tree_and_forest_workflow(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.1"
     run = run_tree_and_forest(spark, table_path(data_dir, "txn_csv"), str(tmp_path))
     numeric = f"{as_decimal('f[1]')} IS NOT NULL AND {as_decimal('f[11]')} IS NOT NULL"
-    [(usable,)] = open_duckdb(data_dir).sql(f"SELECT count(*) {USABLE_LINES} AND {numeric}").fetchall()
+    count = f"SELECT count(*) {USABLE_LINES} AND {numeric}"
+    [(usable,)] = open_duckdb(data_dir).sql(count).fetchall()
     tree, forest = run.report.orderBy("model").collect()
     for row in (tree, forest):
         assert row[1:4] == (usable, usable - math.ceil(usable / 10), math.ceil(usable / 10))
@@ -223,7 +230,7 @@ def test_the_backtest_trains_on_earlier_weeks_only(spark, sample_dir, tmp_path):
 
 
 @pytest.mark.parametrize("name", OPEN_QUERIES)
-def test_hostile_and_empty_tables_give_results_of_the_same_layout(spark, hostile_dir, empty_dir, name):
+def test_hostile_and_empty_tables_give_the_same_layout(spark, hostile_dir, empty_dir, name):
     fixed_rows = {
         "fraud_tree_end_to_end": 1,
         "tree_and_forest_end_to_end": 2,

@@ -52,7 +52,9 @@ def test_a_random_split_ignores_layout_and_other_rows(spark):
     assert abs(list(whole.values()).count("test") - 1000) < 2 * math.sqrt(5000)
 
 
-@pytest.mark.parametrize(("n", "fraction", "size"), [(30, 0.1, 3), (31, 0.1, 4), (9, 0, 0), (9, 1, 9)])
+@pytest.mark.parametrize(
+    ("n", "fraction", "size"), [(30, 0.1, 3), (31, 0.1, 4), (9, 0, 0), (9, 1, 9)]
+)
 def test_a_holdout_has_exactly_its_size(spark, n, fraction, size):
     keys = [f"account {i}" for i in range(n)]
     split = splits.holdout_split(frame(spark, "k string", zip(keys)), "k", fraction)

@@ -139,14 +139,16 @@ def test_loading_csv_files_accounts_for_every_line(spark, tmp_path):
     typed = (1, "TRANSFER", 1250.0, '"C1', None, 0.0, "C2", None, None, 1, None)
     assert rows_of(loading.typed_rows(loaded).drop("line_id")) == [typed, typed]
     assert rows_of(loading.quarantined_lines(loaded).drop("line_id")) == [("a.csv", "2,cut off")]
-    assert rows_of(loading.file_totals(loaded)) == [("a.csv", 2, 1, 3, 2, 2500), ("b.csv", 0, 0, 1, 0, 0)]
+    totals = rows_of(loading.file_totals(loaded))
+    assert totals == [("a.csv", 2, 1, 3, 2, 2500), ("b.csv", 0, 0, 1, 0, 0)]
     assert loaded.select("line_id").distinct().count() == 7
 
 
 def test_plain_csv_is_read_with_inferred_or_given_types(spark, tmp_path):
     rows = [(1, "PAYMENT", 9.5), (2, None, math.pi)]
-    frame(spark, "step int, type string, amount double", rows).write.csv(f"{tmp_path}/c", header=True)
+    ddl = "step long, type string, amount double"
+    frame(spark, ddl, rows).write.csv(f"{tmp_path}/c", header=True)
     inferred = read_csv(spark, f"{tmp_path}/c")
     assert inferred.dtypes == [("step", "int"), ("type", "string"), ("amount", "double")]
     assert rows_of(inferred) == rows
-    assert rows_of(read_csv(spark, f"{tmp_path}/c", "step long, type string, amount double")) == rows
+    assert rows_of(read_csv(spark, f"{tmp_path}/c", ddl)) == rows

@@ -60,7 +60,9 @@ def stop_after_the_next_publication(patch):
 
 
 @pytest.mark.parametrize("job_class", JOBS)
-def test_three_deliveries_with_a_crash_in_the_second(spark, hostile_dir, tmp_path, request, job_class):
+def test_three_deliveries_with_a_crash_in_the_second(
+    spark, hostile_dir, tmp_path, request, job_class
+):
     fixtures, table, sql = JOBS[job_class]
     arguments = [request.getfixturevalue(name) for name in fixtures]
     rows = hostile_tables()[table]
@@ -148,6 +150,7 @@ def test_a_running_scorer_switches_to_the_retrained_model(spark, tmp_path):
 
 def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, hostile_dir, tmp_path):
     before = spark.conf.getAll
-    monitors.ModelMetrics(spark, str(tmp_path)).catch_up(stream_table(spark, hostile_dir, "scored_txns"))
+    scores = stream_table(spark, hostile_dir, "scored_txns")
+    monitors.ModelMetrics(spark, str(tmp_path)).catch_up(scores)
     assert spark.conf.getAll == before
     assert list(tmp_path.glob("checkpoint/state/**/*.changelog")), "state is kept in RocksDB"

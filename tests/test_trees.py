@@ -9,10 +9,10 @@ from tests import brute_force
 from tests.helpers import frame, rows_of
 from tests.hostile_tables import hostile_tables
 from txnlens.operators.frames import project
+from txnlens.operators.prepare import trainable_rows
 from txnlens.schema import MONEY_FEATURES, TREE_FEATURES, Features
 from txnlens.sources.published import PublishedTable
 from txnlens.sources.tables import read_table
-from txnlens.trees import training
 from txnlens.trees.binary import fit_binary_tree, fit_binary_trees
 from txnlens.trees.diagnostics import node_traffic
 from txnlens.trees.mllib import binary_tree, fit_classifiers, random_forest
@@ -20,6 +20,7 @@ from txnlens.trees.multiway import TreeSettings, fit_multiway_tree, fit_multiway
 from txnlens.trees.nodes import Node, Ranges, node_table
 from txnlens.trees.scoring import TreeScorer, predict_tree
 from txnlens.trees.structure import check_structure
+from txnlens.trees.training import MAX_CATEGORIES
 
 TWO_FEATURES = Features(("type", "amount"), categorical=("type",))
 COLUMNS = "type string, amount double, isfraud int"
@@ -96,7 +97,8 @@ def test_equal_branches_of_different_subtrees_stay_apart(spark):
 
 
 def test_one_class_gives_one_node_that_scores_everything(spark):
-    root = fit_multiway_tree(frame(spark, COLUMNS, [("A", 1, 1), ("B", 2, 1), ("B", 3, 2)]), TWO_FEATURES)
+    rows = frame(spark, COLUMNS, [("A", 1, 1), ("B", 2, 1), ("B", 3, 2)])
+    root = fit_multiway_tree(rows, TWO_FEATURES)
     scorer = TreeScorer.trained(spark, {"stub": root}, TWO_FEATURES)
     scored = scorer.score(frame(spark, COLUMNS, [(None, None, None)]), Ranges.OBSERVED)
     assert shape_of(root) == {"r": (None, 2, 2)}
@@ -104,7 +106,7 @@ def test_one_class_gives_one_node_that_scores_everything(spark):
 
 
 def test_trees_grown_together_equal_those_grown_node_by_node(log):
-    rows = [row for row in hostile_tables()["txn_log"] if brute_force.is_trainable(row, TREE_FEATURES)]
+    rows = [r for r in hostile_tables()["txn_log"] if brute_force.is_trainable(r, TREE_FEATURES)]
     subsets = {"true": rows, "txn_id > 900": [row for row in rows if row["txn_id"] > 900]}
     limits = [(3, 12, 900), (3, 2, 900), (3, 12, 30), (3, 12, 1), (3, 12, 0), (40, 12, 150)]
     variants = [(subset, TreeSettings(*limit)) for subset in subsets for limit in limits]
@@ -116,7 +118,11 @@ def test_trees_grown_together_equal_those_grown_node_by_node(log):
 def test_several_categorical_features_with_many_values(spark):
     rng = random.Random(5)
     rows = [
-        {"a": f"a{rng.randrange(150)}", "b": rng.choice([None, "", "b"]), "isfraud": rng.randrange(2)}
+        {
+            "a": f"a{rng.randrange(150)}",
+            "b": rng.choice([None, "", "b"]),
+            "isfraud": rng.randrange(2),
+        }
         for _ in range(600)
     ]
     features = Features(("a", "b"), categorical=("b", "a"))
@@ -126,7 +132,7 @@ def test_several_categorical_features_with_many_values(spark):
 
 
 def test_an_identifier_is_refused_as_a_category(spark):
-    size = training.MAX_CATEGORIES + 1
+    size = MAX_CATEGORIES + 1
     rows = project(spark.range(size), type="string(id)", amount="1D", isfraud="int(id % 2)")
     with pytest.raises(ValueError, match="categories"):
         fit_multiway_tree(rows, TWO_FEATURES)
@@ -143,12 +149,13 @@ def test_stored_trees_are_sound_and_send_their_rows_where_training_did(spark, lo
     trees = {"multiway": fit_multiway_tree(log), "binary": fit_binary_tree(log, MONEY_FEATURES)}
     PublishedTable(spark, str(tmp_path)).publish(node_table(spark, trees))
     stored = PublishedTable(spark, str(tmp_path)).read()
-    rows = training.trainable_rows(log, TREE_FEATURES)
+    rows = trainable_rows(log, TREE_FEATURES)
 
     assert rows_of(check_structure(stored), "is_valid") == [(True,), (True,)]
     traffic = node_traffic(TreeScorer.stored(stored, list(trees)), rows)
     assert rows_of(traffic, "node_id", "n", "frauds") == rows_of(stored, "node_id", "n", "frauds")
-    assert predict_tree(stored, "multiway", rows, Ranges.OBSERVED).where("prediction IS NULL").isEmpty()
+    scored = predict_tree(stored, "multiway", rows, Ranges.OBSERVED)
+    assert scored.where("prediction IS NULL").isEmpty()
 
 
 def test_binary_trees_grown_together_equal_those_grown_alone(log):
@@ -171,7 +178,7 @@ def test_a_very_deep_tree_is_scored_by_joins(spark):
 
 
 def test_mllib_models_ignore_the_layout_and_score_unseen_types(spark, log):
-    unseen = project(training.trainable_rows(log, TREE_FEATURES).drop("type"), "*", type="'VOUCHER'")
+    unseen = project(trainable_rows(log, TREE_FEATURES).drop("type"), "*", type="'VOUCHER'")
 
     def scores(rows):
         models = fit_classifiers(rows, TREE_FEATURES, "txn_id", [binary_tree(), random_forest(trees=5)])

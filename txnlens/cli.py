@@ -69,8 +69,9 @@ def _load(args: argparse.Namespace) -> None:
 
 def _fraud_tree(args: argparse.Namespace) -> None:
     settings = TreeSettings(args.buckets, args.max_depth, args.max_nodes)
+    spark = build_session()
     run = run_fraud_tree(
-        build_session(), args.source, args.output, settings, args.train_fraction, args.relative_error
+        spark, args.source, args.output, settings, args.train_fraction, args.relative_error
     )
     run.splits.show()
     run.report.show(vertical=True)

@@ -121,7 +121,8 @@ def run_tree_and_forest(
         "f1",
     )
     report = publish("report", report)
-    return TreeAndForestRun(scored, report, publish("confusion", confusion_matrix(report, ["model"])))
+    confusion = publish("confusion", confusion_matrix(report, ["model"]))
+    return TreeAndForestRun(scored, report, confusion)
 
 
 def rank_export_features(spark: SparkSession, source: str, buckets: int = 10) -> DataFrame:
@@ -129,7 +130,8 @@ def rank_export_features(spark: SparkSession, source: str, buckets: int = 10) ->
     parsed = PublishedTable(spark, new_run_folder(spark, "parsed"))
     rows = parsed.publish(_usable_rows(spark, source, TREE_FEATURES).drop("line_id"))
     gains = information_gain(rows, TREE_FEATURES, buckets, term_digits=5)
-    return project(rank_features(gains, TREE_FEATURES), "feature", "feature_rank", "gain", "branches")
+    ranked = rank_features(gains, TREE_FEATURES)
+    return project(ranked, "feature", "feature_rank", "gain", "branches")
 
 
 def profile_exports(spark: SparkSession, source: str) -> DataFrame:

@@ -15,13 +15,13 @@ from txnlens.operators.frames import aggregate, local_frame, project, union_all
 from txnlens.operators.prepare import select_features, trainable_rows
 from txnlens.operators.profile import distinct_values, fraud_counts
 from txnlens.operators.roc import area_of_counts, area_under_roc
-from txnlens.schema import LABEL, MONEY_FEATURES, TREE_FEATURES
+from txnlens.schema import LABEL, MONEY_FEATURES, TREE_FEATURES, Features
 from txnlens.session import checkpoint
 from txnlens.sources.published import PublishedTable
 from txnlens.trees.binary import fit_binary_trees
 from txnlens.trees.mllib import binary_tree, fit_classifiers, random_forest
 from txnlens.trees.multiway import TreeSettings, fit_multiway_tree, fit_multiway_trees
-from txnlens.trees.nodes import node_table
+from txnlens.trees.nodes import Node, node_table
 from txnlens.trees.scoring import TreeScorer
 
 # The three usual tree settings, each with the share of the rows that it is trained on.
@@ -68,16 +68,13 @@ def split_ratio_sweep(
     log: DataFrame, percents: Sequence[int] = (80, 90), settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Train on each percentage of the rows and report the metrics on all the others."""
-    spark, rows = log.sparkSession, trainable_rows(log, TREE_FEATURES)
+    rows = trainable_rows(log, TREE_FEATURES)
     trains = {str(percent): in_training("txn_id", percent / 100) for percent in percents}
     variants = [(subset, settings) for subset in trains.values()]
     trees = dict(zip(trains, fit_multiway_trees(rows, TREE_FEATURES, variants)))
     tests = {model: f"NOT {subset}" for model, subset in trains.items()}
-    scored = TreeScorer.trained(spark, trees).score(rows, only=tests)
-    sizes = [{"model": model, "train_rows": root.n} for model, root in trees.items()]
-    outcomes = outcomes_per_model(scored, list(trees))
     return project(
-        with_metrics(outcomes).join(local_frame(spark, sizes, "model string, train_rows long"), "model"),
+        _test_trees(trees, TREE_FEATURES, rows, tests),
         "int(model) AS train_percent",
         "train_rows",
         *_TEST_SIZES,
@@ -159,20 +156,26 @@ def weekly_backtest(log: DataFrame, max_depth: int = 4) -> DataFrame:
     dated = trainable_rows(log, MONEY_FEATURES).where("step >= 1")
     rows = project(dated, *MONEY_FEATURES.columns, week_no=period_number("step", HOURS_PER_WEEK))
     weeks = sorted(row.week_no for row in distinct_values(rows, "week_no").collect())
-    reports = [_backtest_weeks(rows, some, max_depth) for some in batched(weeks[1:], WEEKS_PER_PASS)]
-    return union_all([local_frame(log.sparkSession, [], _BACKTEST_SCHEMA), *reports])
-
-
-def _backtest_weeks(rows: DataFrame, weeks: Sequence[int], max_depth: int) -> DataFrame:
+    reports = [local_frame(log.sparkSession, [], _BACKTEST_SCHEMA)]
+    for some_weeks in batched(map(str, weeks[1:]), WEEKS_PER_PASS):
+        earlier = [f"week_no < {week}" for week in some_weeks]
+        trees = dict(zip(some_weeks, fit_binary_trees(rows, MONEY_FEATURES, earlier, max_depth)))
+        report = _test_trees(trees, MONEY_FEATURES, rows, {w: f"week_no = {w}" for w in some_weeks})
+        reports.append(
+            project(report, "int(model) AS week_no", "train_rows", *_TEST_SIZES, *OUTCOMES, "f1")
+        )
+    return union_all(reports)
+
+
+def _test_trees(
+    trees: Mapping[str, Node], features: Features, rows: DataFrame, tests: Mapping[str, str]
+) -> DataFrame:
+    """Each tree's train_rows, and its outcomes and metrics on the rows that its test selects."""
     spark = rows.sparkSession
-    roots = fit_binary_trees(rows, MONEY_FEATURES, [f"week_no < {w}" for w in weeks], max_depth)
-    trees = dict(zip(map(str, weeks), roots))
-    own_week = {week: f"week_no = {week}" for week in trees}
-    scored = TreeScorer.trained(spark, trees, MONEY_FEATURES).score(rows, only=own_week)
-    sizes = [{"model": week, "train_rows": root.n} for week, root in trees.items()]
+    scored = TreeScorer.trained(spark, trees, features).score(rows, only=tests)
     report = with_metrics(outcomes_per_model(scored, list(trees)))
-    report = report.join(local_frame(spark, sizes, "model string, train_rows long"), "model")
-    return project(report, "int(model) AS week_no", "train_rows", *_TEST_SIZES, *OUTCOMES, "f1")
+    sizes = [{"model": model, "train_rows": root.n} for model, root in trees.items()]
+    return report.join(local_frame(spark, sizes, "model string, train_rows long"), "model")
 
 
 def _model_name(settings: TreeSettings) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from txnlens.functions.parsing import narrowest_type, type_name
-from txnlens.functions.values import literal
+from txnlens.functions.values import array_of
 from txnlens.operators.frames import aggregate, project, project_once, spread
 from txnlens.schema import FIELD_TYPES, FIELDS, LABEL, MONEY
 from txnlens.session import checkpoint
@@ -103,7 +103,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     return project(
         per_file.join(one_per_field, "position"),
         "file_name",
-        f"array({', '.join(map(literal, FIELDS))})[position] AS field",
+        f"{array_of(FIELDS)}[position] AS field",
         "filled",
         file_type=type_name("width"),
         overall_type=type_name("widest"),

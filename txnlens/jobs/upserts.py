@@ -33,7 +33,7 @@ class TransactionTable:
 
     def read(self) -> DataFrame:
         """Every transaction as last stated, with its ``origin``: kept, updated or inserted."""
-        origin = "CASE WHEN msg_id IS NULL THEN 'kept' WHEN logged THEN 'updated' ELSE 'inserted' END"
+        origin = "if(msg_id IS NULL, 'kept', if(logged, 'updated', 'inserted'))"
         return project(self._table.read(), "txn_id", *FIELDS, origin=origin)
 
 
@@ -65,7 +65,7 @@ class ScoreTable:
         return project(self._table.read(), "txn_id", *_SCORE)
 
     def rescored(self) -> DataFrame:
-        """The transactions that the feed named: the log's prediction, if any, and the current one."""
+        """For each transaction of the feed: the log's prediction, if any, and the current one."""
         return project(
             self._table.read().where("msg_id IS NOT NULL"),
             "txn_id",

@@ -168,9 +168,9 @@ def bucket_drift(
     the history has no buckets and so no rows.
     """
     cuts = fit_cuts(history, columns, k)
-    both = project(history, *columns, is_new="false").union(project(recent, *columns, is_new="true"))
+    old, new = project(history, *columns, is_new="false"), project(recent, *columns, is_new="true")
     counts = aggregate(
-        apply_cuts(both, cuts, ["is_new"]),
+        apply_cuts(old.union(new), cuts, ["is_new"]),
         ["feature", "bucket"],
         log_rows="count_if(NOT is_new)",
         new_rows="count_if(is_new)",

@@ -57,7 +57,7 @@ def stack_columns(df: DataFrame, values: Sequence[str], keep: Sequence[str] = ()
 
 
 def name_features(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace the ``position`` of ``stack_columns`` by the ``feature`` of that place in ``names``."""
+    """Replace the ``position`` of ``stack_columns`` by its ``feature`` among ``names``."""
     feature = f"{array_of(names)}[position] AS feature"
     return project(df, *(feature if column == "position" else column for column in df.columns))
 

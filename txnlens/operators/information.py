@@ -104,12 +104,12 @@ def information_gain(
 
     A numeric feature branches into ``k`` buckets that are fitted within the group.
     """
-    rows = trainable_rows(df, features)
+    rows, label = trainable_rows(df, features), features.label
     branches = []
     if features.categorical:
-        branches.append(category_branches(rows, features.categorical, by, features.label))
+        branches.append(category_branches(rows, features.categorical, by, label))
     if features.numeric:
-        branches.append(bucket_ranges(rows, features.numeric, k, by, features.label, relative_error))
+        branches.append(bucket_ranges(rows, features.numeric, k, by, label, relative_error))
     return gain_of_branches(union_all(branches), [*by, "feature"], term_digits)
 
 
@@ -133,7 +133,7 @@ def branches_at_cuts(df: DataFrame, features: Features, cuts: Cuts, weight: str
 
 
 def rank_features(gains: DataFrame, features: Features, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``feature_rank`` to one row per group and feature: highest gain first, then list order."""
+    """Add ``feature_rank`` to one row per group and feature: by gain, then by list order."""
     order = f"gain DESC, {position_in('feature', features.names)}"
     return project(gains, "*", feature_rank=f"row_number() {over(by, order)}")
 

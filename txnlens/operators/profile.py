@@ -30,8 +30,8 @@ def positive_counts(df: DataFrame, column: str, label: str = LABEL) -> DataFrame
 
 def positive_mean(df: DataFrame, column: str, label: str = LABEL) -> DataFrame:
     """One row: how many frauds have a finite value in ``column``, and the mean of those values."""
-    value = finite_or_null(column)
-    return aggregate(filter_label(df, 1, label), (), n=f"count({value})", mean_value=f"avg({value})")
+    frauds, value = filter_label(df, 1, label), finite_or_null(column)
+    return aggregate(frauds, (), n=f"count({value})", mean_value=f"avg({value})")
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:

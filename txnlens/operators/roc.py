@@ -24,11 +24,13 @@ def labelled_scores(
     scored: DataFrame, score: str, by: Sequence[str] = (), label: str = LABEL
 ) -> DataFrame:
     """The rows that count, as (``by``, value, is_fraud)."""
-    usable = scored.where(_counts(score, label))
+    usable = scored.where(_is_usable(score, label))
     return project(usable, *by, value=f"double({score})", is_fraud=f"{label} = 1")
 
 
-def roc_curve(scored: DataFrame, score: str, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:
+def roc_curve(
+    scored: DataFrame, score: str, by: Sequence[str] = (), label: str = LABEL
+) -> DataFrame:
     """One point per group and distinct score: threshold, tp, fp, tpr, fpr and precision."""
     values = _in_slices(labelled_scores(scored, score, by, label))
     part = [*by, "slice"]
@@ -70,15 +72,16 @@ def area_under_roc(
     half.
     """
     # Rows that do not count stay in as nulls, so that their group is still reported.
-    value, is_fraud = (f"if({_counts(score, label)}, {x}, NULL)" for x in (score, f"{label} = 1"))
-    values = _in_slices(project(scored, *by, value=f"double({value})", is_fraud=is_fraud))
+    usable = _is_usable(score, label)
+    value, is_fraud = f"if({usable}, double({score}), NULL)", f"if({usable}, {label} = 1, NULL)"
+    values = _in_slices(project(scored, *by, value=value, is_fraud=is_fraud))
     counts = aggregate(values, [*by, "slice", "value"], wins="0D", **_CLASS_COUNTS)
     within_slices = _merge_in_order(counts, [*by, "slice"], "value")
     return _areas(_merge_in_order(within_slices, by, "slice"), by)
 
 
 def area_of_counts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """``area_under_roc`` from a few rows of (score, n, frauds) per group, such as a tree's leaves."""
+    """``area_under_roc`` from a few rows of (score, n, frauds) per group, like a tree's leaves."""
     distinct = aggregate(
         counts, [*by, score], frauds="sum(frauds)", honest="sum(n - frauds)", wins="0D"
     )
@@ -102,14 +105,13 @@ def estimate_area_under_roc(
     unsure_pairs = f"sum(if(low < high, double(frauds) * (n - frauds), 0)) {over(by)}"
     undecided = f"""{unsure_pairs} / 2 > {allowed} * total_frauds * {total_honest}
         AND frauds > {allowed} * total_frauds AND n - frauds > {allowed} * {total_honest}"""
-    cells = refined_histogram(
-        labelled_scores(scored, score, by, label), by, lambda c: project(c, "*", undecided=undecided)
-    )
+    values = labelled_scores(scored, score, by, label)
+    cells = refined_histogram(values, by, lambda cells: project(cells, "*", undecided=undecided))
     every_group = [project(scored, *by, n="0L", frauds="0L")] if by else []
     return area_of_counts(union_all([cells, *every_group]), "low", by)
 
 
-def _counts(score: str, label: str) -> str:
+def _is_usable(score: str, label: str) -> str:
     return f"{is_class(label)} AND {finite(score)}"
 
 
@@ -119,8 +121,8 @@ def _in_slices(values: DataFrame) -> DataFrame:
     edges = values.approxQuantile("value", [i / slices for i in range(slices)], 0.1 / slices)
     splits = [-math.inf, *sorted({0.0, *edges}), math.inf]
     # The bucketizer would tell -0.0 from 0.0; adding zero makes them one value.
-    unsigned_zeros = project(values, "*", point="value + 0D")
-    sliced = Bucketizer(splits=splits, inputCol="point", outputCol="range").transform(unsigned_zeros)
+    points = project(values, "*", point="value + 0D")
+    sliced = Bucketizer(splits=splits, inputCol="point", outputCol="range").transform(points)
     return project(sliced, *values.columns, slice="int(range)")
 
 
@@ -138,4 +140,5 @@ def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str) -> DataFram
 
 def _areas(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     pairs = "double(frauds) * honest"
-    return project(totals, *by, "frauds", "honest", roc_area=ratio(f"{pairs} + wins", f"2 * {pairs}"))
+    area = ratio(f"{pairs} + wins", f"2 * {pairs}")
+    return project(totals, *by, "frauds", "honest", roc_area=area)

@@ -57,8 +57,8 @@ def _holdout_condition(df: DataFrame, key: str, fraction: Fraction, seed: int) -
         if n <= MAX_BOUNDARY_ROWS:
             break
     last = candidates.orderBy("draw", "row_key").offset(missing - 1).first()
-    position = F.expr(f"struct({draw(key, seed)} AS draw, {key} AS row_key)")
-    return position <= F.struct(F.lit(last.draw).alias("draw"), F.lit(last.row_key).alias("row_key"))
+    boundary = F.struct(F.lit(last.draw).alias("draw"), F.lit(last.row_key).alias("row_key"))
+    return F.expr(f"struct({draw(key, seed)} AS draw, {key} AS row_key)") <= boundary
 
 
 def split_summary(df: DataFrame, label: str = LABEL) -> DataFrame:

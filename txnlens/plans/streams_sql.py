@@ -34,7 +34,8 @@ STREAM_HOURLY_ALERTS = f"""{_ROUTED_MESSAGES}
            alerted_txns / txns AS alert_rate
     FROM stops GROUP BY step"""
 
-STREAM_TYPE_CLASS_COUNTS = f"SELECT type, isfraud, count(*) AS n FROM {NEWEST_MESSAGES} GROUP BY ALL"
+STREAM_TYPE_CLASS_COUNTS = f"""
+    SELECT type, isfraud, count(*) AS n FROM {NEWEST_MESSAGES} GROUP BY ALL"""
 
 STREAM_LATE_LABEL_OUTCOMES = f"""{_ROUTED_MESSAGES}
     SELECT prediction, label, count(*) AS n

@@ -29,7 +29,8 @@ def _multiway_level(d: int, k: int, node_limit: int) -> str:
         SELECT * FROM rows{d} WHERE node_id IN (SELECT node_id FROM nodes{d} WHERE frauds % n > 0)),
     options{d} AS MATERIALIZED (
         SELECT * FROM (
-            SELECT txn_id, node_id, used, isfraud, 'type' AS feature, NULL AS value, type AS category,
+            SELECT txn_id, node_id, used, isfraud, 'type' AS feature, NULL AS value,
+                   type AS category,
                    dense_rank() OVER (PARTITION BY node_id ORDER BY type NULLS LAST) AS branch
             FROM mixed{d}
             UNION ALL

@@ -1 +1 @@
-"""Structured Streaming jobs. Each keeps its progress and results in one folder and resumes there."""
+"""Structured Streaming jobs. Each keeps its progress and its results in one folder."""

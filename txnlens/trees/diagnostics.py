@@ -39,9 +39,8 @@ def node_traffic(scorer: TreeScorer, rows: DataFrame) -> DataFrame:
 
 def outcomes_by_depth(scorer: TreeScorer, rows: DataFrame, max_depth: int) -> DataFrame:
     """tp, fp, tn, fn and f1 of each tree cut off at every depth_limit from 0 to ``max_depth``."""
-    limits = project(stop_counts(scorer, rows), "*", depth_limit=f"explode(sequence(0, {max_depth}))")
     cut_off = project(
-        limits,
+        project(stop_counts(scorer, rows), "*", depth_limit=f"explode(sequence(0, {max_depth}))"),
         "model",
         "depth_limit",
         "frauds",
@@ -77,7 +76,7 @@ def unscored_rows(scorer: TreeScorer, rows: DataFrame) -> DataFrame:
 
 
 def alert_paths(scorer: TreeScorer, rows: DataFrame, key: str) -> DataFrame:
-    """One row per alert and move: the node entered, the feature tested and the row's value of it."""
+    """One row per alert and move: the node entered, the feature tested and its value."""
     alerts = scorer.look_up(scorer.route(rows), "prediction", "path").where("prediction = 1")
     numeric = scorer.features.numeric
     visits = project(alerts, key, *numeric, "path", "posexplode(path) AS (move_no, node_id)")

@@ -1,7 +1,7 @@
 """MLlib's binary tree and random forest, trained so that the same rows give the same model."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from txnlens.operators.frames import cached, project
 from txnlens.operators.prepare import trainable_rows
 from txnlens.schema import Features
-from txnlens.trees.training import take_census
+from txnlens.trees.training import Categories, take_census
 
 # Fraud sits in the tails of the money columns, which MLlib's default of 32 bins resolves poorly.
 THRESHOLD_BINS = 128
@@ -90,9 +90,7 @@ def fit_classifiers(
     return [Classifier(features, PipelineModel([*encoders, model]), size) for model in models]
 
 
-def _encoders(
-    features: Features, categories: Mapping[str, Sequence[str | None]]
-) -> list[Transformer]:
+def _encoders(features: Features, categories: Categories) -> list[Transformer]:
     """The stages that number the categories, unseen ones included, and build the vector."""
     indexers = [
         StringIndexerModel.from_labels(

@@ -20,7 +20,7 @@ from txnlens.operators.histogram import refined_histogram
 from txnlens.operators.information import best_feature, gain_of_branches
 from txnlens.schema import TREE_FEATURES, Features
 from txnlens.trees.nodes import Node
-from txnlens.trees.training import TrainingSet, training_set
+from txnlens.trees.training import Categories, TrainingSet, training_set
 
 # A node's split depends only on its tree's rows, the number of buckets and the node's name. So
 # trees that differ in nothing but their limits share their splits.
@@ -163,7 +163,7 @@ def _category_index(column: str, categories: Sequence[str | None]) -> str:
     return f"coalesce(array_position({array_of(categories)}, string({column})) - 1, {if_null})"
 
 
-def _attach_branches(node: Node, split: Row, categories: Mapping[str, Sequence[str | None]]) -> None:
+def _attach_branches(node: Node, split: Row, categories: Categories) -> None:
     node.split_feature, node.gain, node.stop_reason = split.feature, split.gain, None
     if values := categories.get(split.feature):
         children = [

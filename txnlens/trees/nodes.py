@@ -85,7 +85,7 @@ class Node:
         return nodes[::-1]
 
     def interval(self, ranges: Ranges) -> tuple[float, float]:
-        """``(low, high)`` such that just the finite values with ``low < value < high`` enter here."""
+        """The open interval that holds exactly the finite values which enter this node."""
         low, high = (getattr(self, column) for column in ranges.value)
         if ranges is Ranges.GAPLESS:
             low, high = -math.inf if low is None else low, math.inf if high is None else high

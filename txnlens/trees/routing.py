@@ -41,10 +41,13 @@ def route_by_expression(
     # one method too long for the JIT compiler, and run several times slower.
     routed = project(rows, "*", _stops=f"transform(array({entered}), _t -> CASE _t {cases} END)")
     # A plain explode would make Spark infer a filter, and so evaluate the CASE three times.
-    return project(routed, *rows.columns, node_id="explode_outer(_stops)").where("node_id IS NOT NULL")
+    stopped = project(routed, *rows.columns, node_id="explode_outer(_stops)")
+    return stopped.where("node_id IS NOT NULL")
 
 
-def _descend(node: Node, stops: Mapping[Node, int], features: Features, ranges: Ranges) -> str | None:
+def _descend(
+    node: Node, stops: Mapping[Node, int], features: Features, ranges: Ranges
+) -> str | None:
     """A nested CASE for the id at which a row stops, or None if no stop lies at or below here."""
     here, column = f"{stops[node]}L" if node in stops else None, node.split_feature
     below = {c: case for c in node.children if (case := _descend(c, stops, features, ranges))}

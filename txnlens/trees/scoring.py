@@ -60,7 +60,10 @@ class TreeScorer:
         return cls._joined(node_table(spark, trees), list(trees), features)
 
     def route(
-        self, rows: DataFrame, ranges: Ranges = Ranges.GAPLESS, only: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame,
+        ranges: Ranges = Ranges.GAPLESS,
+        only: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """One result per row and tree, with the ``node_id`` at which the row stops.
 
@@ -76,15 +79,18 @@ class TreeScorer:
         return route_by_joins(at_roots, self.nodes, self.features, ranges)
 
     def score(
-        self, rows: DataFrame, ranges: Ranges = Ranges.GAPLESS, only: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame,
+        ranges: Ranges = Ranges.GAPLESS,
+        only: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """``route``, plus the ``model`` and the stop's ``prediction`` and ``probability``.
 
         With gapless ranges, a row that stops above the leaves gets that node's majority. With
         observed ranges it is unscored: its prediction and probability are null.
         """
-        counts = "true" if ranges is Ranges.GAPLESS else "is_leaf"
-        results = (f"if({counts}, {name}, NULL) AS {name}" for name in ("prediction", "probability"))
+        decides = "true" if ranges is Ranges.GAPLESS else "is_leaf"
+        results = (f"if({decides}, {c}, NULL) AS {c}" for c in ("prediction", "probability"))
         return self.look_up(self.route(rows, ranges, only), "model", *results)
 
     def look_up(self, rows: DataFrame, *columns: str, on: str = "node_id") -> DataFrame:

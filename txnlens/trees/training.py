@@ -24,6 +24,8 @@ from txnlens.trees.routing import route_by_expression
 # such as an account name, identifies rows rather than describing them.
 MAX_CATEGORIES = 10_000
 
+Categories = Mapping[str, Sequence[str | None]]
+
 
 @dataclass(frozen=True)
 class Census:
@@ -31,7 +33,7 @@ class Census:
 
     sizes: Sequence[int]
     frauds: Sequence[int]
-    categories: Mapping[str, Sequence[str | None]]
+    categories: Categories
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class TrainingSet:
 
     rows: DataFrame
     features: Features
-    categories: Mapping[str, Sequence[str | None]]
+    categories: Categories
     roots: Sequence[Node]
 
     def rows_at(self, nodes: Sequence[Node]) -> DataFrame:
@@ -58,7 +60,9 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(df: DataFrame, features: Features, subsets: Sequence[str]) -> Iterator[TrainingSet]:
+def training_set(
+    df: DataFrame, features: Features, subsets: Sequence[str]
+) -> Iterator[TrainingSet]:
     """Cache what training reads, for one tree per SQL condition in ``subsets``."""
     flags = {f"_in_tree_{i}": subset for i, subset in enumerate(subsets)}
     numbers = {name: f"double({name})" for name in features.numeric}
