@@ -39,6 +39,25 @@ def test_query_publishes_its_result(spark, tiny_dir, tmp_path):
     assert_matches_sql(published, profiles_sql.CLASS_COUNTS, tiny_dir)
 
 
+def test_a_streaming_query_resumes_in_its_folder(spark, tiny_dir, tmp_path):
+    for _ in range(2):
+        main(["query", "stream_score_feed", tiny_dir, "--folder", str(tmp_path)])
+    scores = PublishedTable(spark, f"{tmp_path}/scores").read_appended()
+    assert_matches_sql(scores, streams_sql.STREAM_SCORE_FEED, tiny_dir)
+
+
+def test_a_query_that_stores_nothing_refuses_a_folder(tiny_dir, tmp_path):
+    with pytest.raises(SystemExit, match="stores nothing"):
+        main(["query", "class_counts", tiny_dir, "--folder", str(tmp_path)])
+
+
+def test_live_scores_each_message_and_publishes_a_new_model(spark, tiny_dir, tmp_path):
+    main(["live", tiny_dir, str(tmp_path), "--once"])
+    scores = PublishedTable(spark, f"{tmp_path}/scoring/scores").read_appended()
+    assert_matches_sql(scores.select("msg_id"), "SELECT DISTINCT msg_id FROM txn_feed", tiny_dir)
+    assert list(PublishedTable(spark, f"{tmp_path}/training/models").versions()) == [0, 1]
+
+
 def test_files_give_the_same_results_as_their_table_of_lines(spark, tiny_dir, csv_dir, tmp_path):
     main(["load", csv_dir, f"{tmp_path}/out"])
     totals = file_totals(PublishedTable(spark, f"{tmp_path}/out").read())

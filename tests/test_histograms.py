@@ -3,6 +3,7 @@
 import math
 import random
 import sys
+from bisect import bisect_right
 
 import pytest
 
@@ -78,6 +79,14 @@ def test_exact_cuts_for_every_shape(shapes, samples):
         assert cuts == brute_force.cuts([x for x, _ in pairs], 7), name
 
 
+@pytest.mark.usefixtures("any_limits")
+def test_every_value_gets_its_bucket_within_its_group(shapes, samples):
+    cuts = {name: brute_force.cuts([x for x, _ in pairs], 4) for name, pairs in samples.items()}
+    placed = buckets.quantile_buckets(shapes, ["x"], 4, keep=["x"], by=["shape"]).collect()
+    assert len(placed) == shapes.count()
+    assert all(row.bucket == bisect_right(cuts[row.shape], row.x) for row in placed)
+
+
 def test_approximate_cuts_keep_their_error(shapes, samples):
     found = buckets.bucket_ranges(shapes, ["x"], 10, ["shape"], relative_error=0.03).collect()
     for name, pairs in samples.items():

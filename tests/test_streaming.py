@@ -83,6 +83,16 @@ def test_three_deliveries_with_a_crash_in_the_second(
     assert_matches_sql(run(), sql, hostile_dir)
 
 
+def test_a_backlog_is_worked_off_in_batches(spark, hostile_dir, tmp_path, scorer, monkeypatch):
+    monkeypatch.setattr("txnlens.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    for part in range(3):
+        deliver(tmp_path, "txn_feed", part, hostile_tables()["txn_feed"][part::3])
+    job = FeedScorer(spark, str(tmp_path / "job"), scorer)
+    scores = job.catch_up(stream_table(spark, str(tmp_path), "txn_feed"))
+    assert len(PublishedTable(spark, f"{job.folder}/scores").versions()) == 3
+    assert_matches_sql(scores, streams_sql.STREAM_SCORE_FEED, hostile_dir)
+
+
 def test_export_lines_are_loaded_once_even_if_a_batch_is_repeated(spark, hostile_dir, tmp_path):
     lines = hostile_tables()["txn_csv"]
     loader = ExportLoader(spark, str(tmp_path / "job"))

@@ -181,7 +181,8 @@ def test_mllib_models_ignore_the_layout_and_score_unseen_types(spark, log):
     unseen = project(trainable_rows(log, TREE_FEATURES).drop("type"), "*", type="'VOUCHER'")
 
     def scores(rows):
-        models = fit_classifiers(rows, TREE_FEATURES, "txn_id", [binary_tree(), random_forest(trees=5)])
+        learners = [binary_tree(), random_forest(trees=5)]
+        models = fit_classifiers(rows, TREE_FEATURES, "txn_id", learners)
         return [rows_of(model.score(unseen), "txn_id", "probability") for model in models]
 
     first = scores(log)

@@ -1,6 +1,7 @@
 """Run the ready-made queries and the end-to-end workflows from the command line."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from txnlens.jobs.end_to_end import run_fraud_tree, run_tree_and_forest
@@ -9,6 +10,8 @@ from txnlens.plans.catalog import all_queries
 from txnlens.session import build_session
 from txnlens.sources.exports import read_export_lines
 from txnlens.sources.published import PublishedTable
+from txnlens.sources.tables import read_table, stream_table
+from txnlens.streaming.retraining import start_live_scoring
 from txnlens.trees.multiway import TreeSettings
 
 
@@ -26,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder that holds the Parquet tables")
     query.add_argument("--output", help="publish the whole result here; the first rows are shown")
+    query.add_argument("--folder", help="where the query keeps its tables and resumes from")
     query.set_defaults(run=_query)
 
     exports = argparse.ArgumentParser(add_help=False)
@@ -46,6 +50,14 @@ def _parser() -> argparse.ArgumentParser:
     pair = commands.add_parser("tree-and-forest", parents=[exports], help="compare the two models")
     pair.add_argument("--test-fraction", type=float, default=0.1)
     pair.set_defaults(run=_tree_and_forest)
+
+    live = commands.add_parser("live", help="keep scoring the feed and retraining on it")
+    live.add_argument("data_dir", help="the folder that holds txn_log and txn_feed")
+    live.add_argument("folder", help="where scores, models and progress are kept")
+    live.add_argument("--score-every", default="10 seconds")
+    live.add_argument("--retrain-every", default="1 day")
+    live.add_argument("--once", action="store_true", help="end after catching up with the feed")
+    live.set_defaults(run=_live)
     return parser
 
 
@@ -55,8 +67,11 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
+    query, options = all_queries()[args.name], {"folder": args.folder} if args.folder else {}
+    if options and "folder" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} stores nothing, so it takes no --folder; try --output")
     spark = build_session()
-    result = all_queries()[args.name](spark, args.data_dir)
+    result = query(spark, args.data_dir, **options)
     if args.output:
         result = PublishedTable(spark, args.output).publish(result)
     result.show()
@@ -81,3 +96,15 @@ def _tree_and_forest(args: argparse.Namespace) -> None:
     run = run_tree_and_forest(build_session(), args.source, args.output, args.test_fraction)
     run.report.show()
     run.confusion.show()
+
+
+def _live(args: argparse.Namespace) -> None:
+    spark = build_session()
+    log = read_table(spark, args.data_dir, "txn_log")
+    feed = stream_table(spark, args.data_dir, "txn_feed")
+    if args.once:
+        for stream in start_live_scoring(log, feed, args.folder, None, None):
+            stream.awaitTermination()
+    else:
+        start_live_scoring(log, feed, args.folder, args.score_every, args.retrain_every)
+        spark.streams.awaitAnyTermination()

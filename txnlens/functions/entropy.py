@@ -12,7 +12,8 @@ def entropy(frauds: str, n: str, term_digits: int | None = None) -> str:
 
     def term(count: str) -> str:
         share = f"(({count}) / ({n}))"
-        bits = f"-{share} * log2({share})"
+        # Spark's log2 would work out ln(2) anew for every row.
+        bits = f"-{share} * (ln({share}) / ln(2))"
         return bits if term_digits is None else f"bround({bits}, {term_digits})"
 
     honest = f"({n}) - ({frauds})"

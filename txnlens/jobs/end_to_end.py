@@ -26,7 +26,7 @@ from txnlens.sources.exports import labelled_records, read_export_lines
 from txnlens.sources.published import PublishedTable
 from txnlens.trees.mllib import binary_tree, fit_classifiers, random_forest
 from txnlens.trees.multiway import TreeSettings, fit_multiway_tree
-from txnlens.trees.nodes import Ranges, node_table
+from txnlens.trees.nodes import Ranges, publish_trees
 from txnlens.trees.scoring import TreeScorer
 
 
@@ -73,7 +73,7 @@ def run_fraud_tree(
 
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     trees = {"fraud_tree": fit_multiway_tree(train, TREE_FEATURES, settings, relative_error)}
-    nodes = publish("nodes", node_table(spark, trees).coalesce(1))
+    nodes = publish_trees(PublishedTable(spark, f"{output}/nodes"), trees)
     scored = publish("scored", TreeScorer.trained(spark, trees).score(test, Ranges.OBSERVED))
 
     report = project(

@@ -21,7 +21,7 @@ from txnlens.sources.published import PublishedTable
 from txnlens.trees.binary import fit_binary_trees
 from txnlens.trees.mllib import binary_tree, fit_classifiers, random_forest
 from txnlens.trees.multiway import TreeSettings, fit_multiway_tree, fit_multiway_trees
-from txnlens.trees.nodes import Node, node_table
+from txnlens.trees.nodes import Node, node_table, publish_trees
 from txnlens.trees.scoring import TreeScorer
 
 # The three usual tree settings, each with the share of the rows that it is trained on.
@@ -48,7 +48,7 @@ def parameter_sweep(
     spark = log.sparkSession
     variants = [(in_training("txn_id", share), setting) for setting, share in settings.items()]
     trees = dict(zip(map(_model_name, settings), fit_multiway_trees(log, TREE_FEATURES, variants)))
-    nodes = PublishedTable(spark, output).publish(node_table(spark, trees).coalesce(1))
+    nodes = publish_trees(PublishedTable(spark, output), trees)
     levels = aggregate(
         nodes.where("n > 0"),
         ["model", "depth"],

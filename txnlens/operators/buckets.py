@@ -14,6 +14,8 @@ from txnlens.functions.metrics import ratio
 from txnlens.functions.values import bucket_number, finite, finite_or_null, is_class, literal
 from txnlens.operators.frames import (
     aggregate,
+    broadcast_if_small,
+    join_groups,
     name_features,
     over,
     project,
@@ -22,6 +24,7 @@ from txnlens.operators.frames import (
 )
 from txnlens.operators.histogram import COARSE_GRID, FINE_GRID, refined_histogram
 from txnlens.schema import LABEL
+from txnlens.session import checkpoint
 
 Cuts = Mapping[str, Sequence[float]]
 
@@ -141,9 +144,20 @@ def quantile_buckets(
     k: int = 10,
     relative_error: float = 0.0,
     keep: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Fit cuts on ``df`` and give each of its finite values a bucket, as ``apply_cuts`` does."""
-    return apply_cuts(df, fit_cuts(df, columns, k, relative_error), keep)
+    """Fit buckets within each group, and give every finite value its own.
+
+    Gives ``keep``, ``by``, feature and bucket. Without groups, the cuts become part of the plan.
+    """
+    if not by:
+        return apply_cuts(df, fit_cuts(df, columns, k, relative_error), keep)
+    fitted = bucket_ranges(df, columns, k, by, relative_error=relative_error)
+    ranges = checkpoint(project(fitted, *by, "feature", "bucket", "observed_min", "observed_max"))
+    values = name_features(stack_columns(df, columns, [*keep, *by]), columns)
+    joined = join_groups(values, broadcast_if_small(ranges, ranges.count()), [*by, "feature"])
+    placed = joined.where("value BETWEEN observed_min AND observed_max")
+    return project(placed, *keep, *by, "feature", "bucket")
 
 
 def bucket_subset(df: DataFrame, column: str, bucket: int, k: int = 10) -> DataFrame:

@@ -35,7 +35,7 @@ FINE_GRID = 10
 EXACT_GRID = 53
 
 _COUNTS = ("low", "high", "n", "frauds")
-_POSITIONS = ("rows_below", "frauds_below", "total_rows", "total_frauds")
+_POSITIONS = ("rows_below", "frauds_below", "total_rows", "total_frauds", "next_low")
 
 
 def refined_histogram(
@@ -49,10 +49,10 @@ def refined_histogram(
     ``values`` has the ``by`` columns, a finite double ``value`` and a boolean ``is_fraud``. It is
     scanned once per pass and must give the same rows each time.
 
-    A result row is a cell: its ``low`` and ``high`` value, its ``n`` rows and ``frauds``, and the
-    group's ``rows_below``, ``frauds_below``, ``total_rows`` and ``total_frauds``.
-    ``mark_undecided`` gets such cells and adds a boolean column ``undecided``. A cell that it once
-    lets pass is never divided.
+    A result row is a cell: its ``low`` and ``high`` value, its ``n`` rows and ``frauds``, the
+    ``next_low`` value above it, and the group's ``rows_below``, ``frauds_below``, ``total_rows``
+    and ``total_frauds``. ``mark_undecided`` gets such cells and adds a boolean column
+    ``undecided``. A cell that it once lets pass is never divided.
     """
     cells = _count_cells(values, by, grid)
     while grid < EXACT_GRID:
@@ -102,6 +102,7 @@ def _with_positions(cells: DataFrame, by: Sequence[str]) -> DataFrame:
         frauds_below=f"{running_sum('frauds', by, 'low')} - frauds",
         total_rows=f"sum(n) {whole}",
         total_frauds=f"sum(frauds) {whole}",
+        next_low=f"lead(low) {over(by, 'low')}",
     )
 
 

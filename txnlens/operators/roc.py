@@ -17,6 +17,9 @@ from txnlens.operators.frames import aggregate, join_groups, over, project, runn
 from txnlens.operators.histogram import refined_histogram
 from txnlens.schema import LABEL
 
+# Slices reach partitions by their hash, so it takes a few each to even the partitions out.
+_SLICES_PER_PARTITION = 4
+
 _CLASS_COUNTS = {"frauds": "count_if(is_fraud)", "honest": "count_if(NOT is_fraud)"}
 
 
@@ -116,9 +119,10 @@ def _is_usable(score: str, label: str) -> str:
 
 
 def _in_slices(values: DataFrame) -> DataFrame:
-    """Add ``slice``: one range of about equally many values for each shuffle partition."""
-    slices = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = values.approxQuantile("value", [i / slices for i in range(slices)], 0.1 / slices)
+    """Add ``slice``, which numbers ranges of about equally many values in ascending order."""
+    partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * partitions
+    edges = values.approxQuantile("value", [i / slices for i in range(slices)], 0.5 / slices)
     splits = [-math.inf, *sorted({0.0, *edges}), math.inf]
     # The bucketizer would tell -0.0 from 0.0; adding zero makes them one value.
     points = project(values, "*", point="value + 0D")

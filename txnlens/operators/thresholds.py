@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from txnlens.functions.entropy import GAIN_DIGITS, binary_gain
 from txnlens.functions.metrics import f1_score
 from txnlens.operators.buckets import finite_values
-from txnlens.operators.frames import name_features, over, project
+from txnlens.operators.evaluation import OUTCOMES
+from txnlens.operators.frames import aggregate, name_features, over, project
 from txnlens.operators.histogram import FINE_GRID, refined_histogram
 from txnlens.operators.prepare import trainable_rows
 from txnlens.operators.roc import labelled_scores
@@ -43,7 +44,7 @@ def best_binary_splits(
         return binary_gain(left_frauds, left_rows, "total_frauds", "total_rows")
 
     end_gain = gain_at("frauds_below + frauds", "rows_below + n")
-    gain = f"if(rows_below + n < total_rows, round({end_gain}, {GAIN_DIGITS}), -1D)"
+    gain = f"if(next_low IS NOT NULL, round({end_gain}, {GAIN_DIGITS}), -1D)"
     # Gain is convex in the left side's class counts, so within a cell it peaks at a corner: none
     # of the cell's rows, only its frauds, only its honest rows, or all (Gehrke et al., 1999).
     corners = [
@@ -58,17 +59,17 @@ def best_binary_splits(
     cells = refined_histogram(
         values, columns, lambda c: _mark_contenders(c, rivals, gain, bound, order), grid
     )
-    candidates = project(cells, "*", gain=gain, next_value=f"lead(low) {over(columns, 'low')}")
-    best = _first(candidates.where("next_value IS NOT NULL"), rivals, f"gain DESC, {order}")
     # Between neighbouring doubles the midpoint may land on the upper one, which has to go right.
-    midpoint = "high / 2 + next_value / 2"
-    splits = project(
-        best,
-        *columns,
-        threshold=f"if({midpoint} < next_value, {midpoint}, high)",
-        gain="gain",
-        left_rows="rows_below + n",
-        left_frauds="frauds_below + frauds",
+    midpoint = "high / 2 + next_low / 2"
+    splits = _first(
+        project(cells.where("next_low IS NOT NULL"), "*", gain=gain),
+        rivals,
+        f"-gain, {order}",
+        *([] if per_feature else ["position"]),
+        f"if({midpoint} < next_low, {midpoint}, high) AS threshold",
+        "gain",
+        "rows_below + n AS left_rows",
+        "frauds_below + frauds AS left_frauds",
     )
     return name_features(splits, features.numeric)
 
@@ -99,8 +100,8 @@ def best_f1_threshold(
         by,
         lambda c: _mark_contenders(with_outcomes(c), by, f1, bound, "-low"),
     )
-    best = _first(with_outcomes(cells), by, f"{f1} DESC, low DESC")
-    return project(best, *by, "low AS threshold", "tp", "fp", "tn", "fn", f1=f1_score())
+    best = _first(with_outcomes(cells), by, f"-{f1}, -low", "low AS threshold", *OUTCOMES)
+    return project(best, "*", f1=f1_score())
 
 
 def _mark_contenders(
@@ -116,5 +117,7 @@ def _mark_contenders(
     return project(rated, "*", undecided=f"possible <= min(achieved) {over(rivals)}")
 
 
-def _first(df: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    return project(df, "*", place=f"row_number() {over(by, order)}").where("place = 1")
+def _first(df: DataFrame, by: Sequence[str], order: str, *columns: str) -> DataFrame:
+    """``by`` and the ``columns`` of each group's first row in ascending ``order``."""
+    firsts = aggregate(df, by, best=f"min_by(struct({', '.join(columns)}), struct({order}))")
+    return project(firsts.where("best IS NOT NULL"), *by, "best.*")

@@ -1,7 +1,8 @@
 """Ready-made queries. Each takes a session and a data folder and returns a DataFrame.
 
-A query that has to store something does so in a new folder under ``spark.checkpoint.dir``; the job
-that it calls takes an output folder of your choice.
+A query that stores something also takes a ``folder`` of its own. Given the same one again, a stream
+resumes where it stopped and a batch job supersedes its earlier tables. Without one, each run gets a
+new folder under ``spark.checkpoint.dir``.
 
 Where a query has one right answer, the ``_sql`` module beside it states that answer in plain
 DuckDB SQL, written for clarity rather than scale. The tests compare the two.

@@ -11,10 +11,11 @@ from txnlens.session import new_run_folder
 from txnlens.sources.tables import read_table
 
 
-def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def modelling_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the six features and the label of all trainable rows, and the rejects beside them."""
+    folder = folder or new_run_folder(spark, "modelling-table")
     log = read_table(spark, data_dir, "txn_log")
-    return build_modelling_table(log, new_run_folder(spark, "modelling-table"))
+    return build_modelling_table(log, folder)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +35,12 @@ def category_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.select_features(transfers, TREE_FEATURES, ["txn_id"])
 
 
-def type_branch_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_branch_split(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the log as one subset per type, and describe each subset as read back."""
+    folder = folder or new_run_folder(spark, "type-subsets")
     log = read_table(spark, data_dir, "txn_log")
     return aggregate(
-        write_subsets(log, "type", new_run_folder(spark, "type-subsets")),
+        write_subsets(log, "type", folder),
         ["type"],
         n="count(*)",
         frauds=f"count_if({LABEL} = 1)",
@@ -63,9 +65,10 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_summary(random_split(spark, data_dir))
 
 
-def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the feed into a stored copy of the log, and return every transaction as last stated."""
-    table = TransactionTable(spark, new_run_folder(spark, "transactions"))
+    folder = folder or new_run_folder(spark, "transactions")
+    table = TransactionTable(spark, folder)
     table.create(read_table(spark, data_dir, "txn_log"))
     table.apply(read_table(spark, data_dir, "txn_feed"))
     return table.read()

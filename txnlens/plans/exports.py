@@ -7,16 +7,22 @@ from txnlens.session import new_run_folder
 from txnlens.sources.tables import read_table, table_path
 
 
-def fraud_tree_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_tree_end_to_end(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Grow the multiway tree on 80% of the usable lines and report how it does on the rest."""
-    source, output = table_path(data_dir, "txn_csv"), new_run_folder(spark, "fraud-tree")
-    return end_to_end.run_fraud_tree(spark, source, output).report
+    folder = folder or new_run_folder(spark, "fraud-tree")
+    source = table_path(data_dir, "txn_csv")
+    return end_to_end.run_fraud_tree(spark, source, folder).report
 
 
-def tree_and_forest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_and_forest_end_to_end(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Compare a binary tree and a random forest on a held-out tenth of the usable lines."""
-    source, output = table_path(data_dir, "txn_csv"), new_run_folder(spark, "tree-and-forest")
-    return end_to_end.run_tree_and_forest(spark, source, output).report
+    folder = folder or new_run_folder(spark, "tree-and-forest")
+    source = table_path(data_dir, "txn_csv")
+    return end_to_end.run_tree_and_forest(spark, source, folder).report
 
 
 def feature_ranking_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +35,11 @@ def fraud_profile_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.profile_exports(spark, table_path(data_dir, "txn_csv"))
 
 
-def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the exports as a typed table, with malformed lines in quarantine, and return it."""
+    folder = folder or new_run_folder(spark, "csv-load")
     lines = read_table(spark, data_dir, "txn_csv")
-    return loading.typed_rows(loading.load_exports(lines, new_run_folder(spark, "csv-load")))
+    return loading.typed_rows(loading.load_exports(lines, folder))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,16 +40,20 @@ def tree_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.check_structure(read_table(spark, data_dir, "tree_nodes"))
 
 
-def score_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_all_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score every transaction with the live tree and publish the scores."""
+    folder = folder or new_run_folder(spark, "scores")
     log, nodes = _log_and_nodes(spark, data_dir)
-    return publish_scores(log, nodes, LIVE_MODEL, new_run_folder(spark, "scores"))
+    return publish_scores(log, nodes, LIVE_MODEL, folder)
 
 
-def score_and_evaluate_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_and_evaluate_trees(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Publish each multiway model's predictions for the labelled log, and report its metrics."""
+    folder = folder or new_run_folder(spark, "evaluated")
     log, nodes = _log_and_nodes(spark, data_dir)
-    return score_and_evaluate(log, nodes, MULTIWAY_MODELS, new_run_folder(spark, "evaluated"))
+    return score_and_evaluate(log, nodes, MULTIWAY_MODELS, folder)
 
 
 def score_observed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +97,11 @@ def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(queue, "day_no", "queue_rank", "txn_id", "probability")
 
 
-def rescore_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the log's scores, upsert those of the feed, and list old and new predictions."""
+    folder = folder or new_run_folder(spark, "current-scores")
     scorer, log = _live_tree_and_log(spark, data_dir)
-    scores = ScoreTable(spark, new_run_folder(spark, "current-scores"), scorer)
+    scores = ScoreTable(spark, folder, scorer)
     scores.create(log)
     scores.apply(read_table(spark, data_dir, "txn_feed"))
     return scores.rescored()

@@ -13,47 +13,63 @@ from txnlens.streaming.scoring import FeedScorer, HourlyAlerts
 from txnlens.trees.scoring import TreeScorer
 
 
-def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load arriving export lines exactly once, and total them per file."""
-    job = ExportLoader(spark, new_run_folder(spark, "export-loader"))
+    folder = folder or new_run_folder(spark, "export-loader")
+    job = ExportLoader(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "txn_csv"))
 
 
-def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score each message of the feed once with the live tree, redelivered or not."""
-    job = FeedScorer(spark, new_run_folder(spark, "feed-scorer"), _live_tree(spark, data_dir))
+    folder = folder or new_run_folder(spark, "feed-scorer")
+    job = FeedScorer(spark, folder, _live_tree(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "txn_feed"))
 
 
-def stream_hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Track the live tree's alert rate per transaction hour, however late messages come."""
-    job = HourlyAlerts(spark, new_run_folder(spark, "hourly-alerts"), _live_tree(spark, data_dir))
+    folder = folder or new_run_folder(spark, "hourly-alerts")
+    job = HourlyAlerts(spark, folder, _live_tree(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "txn_feed"))
 
 
-def stream_type_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_type_class_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Track transactions per type and label while corrections move them between the cells."""
-    job = monitors.TypeClassCounts(spark, new_run_folder(spark, "type-class-counts"))
+    folder = folder or new_run_folder(spark, "type-class-counts")
+    job = monitors.TypeClassCounts(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "txn_feed"))
 
 
-def stream_late_label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_label_outcomes(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Hold the live tree's first verdict on each transaction against the label that follows."""
-    folder = new_run_folder(spark, "late-label-outcomes")
+    folder = folder or new_run_folder(spark, "late-label-outcomes")
     job = monitors.LateLabelOutcomes(spark, folder, _live_tree(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "txn_feed"))
 
 
-def stream_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_ranking(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Track the ranking of the six features on the feed, in the buckets of the log."""
+    folder = folder or new_run_folder(spark, "feature-ranking")
     cuts = fit_cuts(read_table(spark, data_dir, "txn_log"), MONEY)
-    job = monitors.FeatureRanking(spark, new_run_folder(spark, "feature-ranking"), cuts)
+    job = monitors.FeatureRanking(spark, folder, cuts)
     return job.catch_up(stream_table(spark, data_dir, "txn_feed"))
 
 
-def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_metrics(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Track each outside model's confusion cells, accuracy and F1 as its scores arrive."""
-    job = monitors.ModelMetrics(spark, new_run_folder(spark, "model-metrics"))
+    folder = folder or new_run_folder(spark, "model-metrics")
+    job = monitors.ModelMetrics(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "scored_txns"))
 
 

@@ -12,19 +12,24 @@ from txnlens.sources.published import PublishedTable
 from txnlens.sources.tables import read_table
 from txnlens.trees.binary import fit_binary_tree
 from txnlens.trees.mllib import Learner, binary_tree, fit_classifiers, random_forest
-from txnlens.trees.multiway import fit_multiway_tree
-from txnlens.trees.nodes import node_table
+from txnlens.trees.multiway import TreeSettings, fit_multiway_tree
+from txnlens.trees.nodes import node_table, publish_trees
 from txnlens.trees.scoring import TreeScorer
 
 _BRANCH = ("split_feature", "category", "observed_min", "observed_max")
 _COUNTS = ("n", "frauds", "prediction")
 
 
-def multiway_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def multiway_tree_fit(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    settings: TreeSettings = TreeSettings(),
+) -> DataFrame:
     """Grow the multiway tree on the whole log with exact cuts, store it and list its nodes."""
-    root = fit_multiway_tree(read_table(spark, data_dir, "txn_log"))
-    store = PublishedTable(spark, new_run_folder(spark, "multiway-tree"))
-    nodes = store.publish(node_table(spark, {"multiway_tree": root}).coalesce(1))
+    folder = folder or new_run_folder(spark, "multiway-tree")
+    root = fit_multiway_tree(read_table(spark, data_dir, "txn_log"), TREE_FEATURES, settings)
+    nodes = publish_trees(PublishedTable(spark, folder), {"multiway_tree": root})
     return project(nodes.where("n > 0"), "name AS node_id", *_BRANCH, *_COUNTS)
 
 
@@ -73,10 +78,11 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, "feature string, n bigint, importance double, feature_rank int")
 
 
-def tree_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_settings_sweep(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Show level by level how buckets, depth limit and node limit shape the multiway tree."""
+    folder = folder or new_run_folder(spark, "settings-sweep")
     log = read_table(spark, data_dir, "txn_log")
-    return experiments.parameter_sweep(log, new_run_folder(spark, "settings-sweep"))
+    return experiments.parameter_sweep(log, folder)
 
 
 def split_ratio_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

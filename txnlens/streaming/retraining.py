@@ -1,16 +1,11 @@
 """Retrain the fraud tree on the labels received so far, and switch live scoring over to it.
 
 Training and scoring are two independent streams on the same feed, linked only by a published table
-of models. So scoring never waits for training, and either can be restarted alone:
-
-    trainer = Retrainer(spark, f"{folder}/training")
-    trainer.bootstrap(log)
-    trainer.start(feed, interval="1 day")
-    SwappingScorer(spark, f"{folder}/scoring", trainer.models).start(feed, interval="10 seconds")
+of models. So scoring never waits for training, and either can be restarted alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnlens.functions.values import is_class
 from txnlens.jobs.upserts import TransactionTable
@@ -20,7 +15,7 @@ from txnlens.sources.published import PublishedTable
 from txnlens.streaming.base import StreamJob
 from txnlens.streaming.scoring import FeedScorer
 from txnlens.trees.multiway import TreeSettings, fit_multiway_tree
-from txnlens.trees.nodes import NODE_SCHEMA, node_table
+from txnlens.trees.nodes import NODE_SCHEMA, publish_trees
 from txnlens.trees.scoring import TreeScorer
 
 MODEL_NAME = "fraud_tree"
@@ -63,7 +58,7 @@ class Retrainer(StreamJob):
         if self.models.latest_version() < version:
             rows = self._transactions.read()
             root = fit_multiway_tree(rows, TREE_FEATURES, self._settings, self._relative_error)
-            self.models.publish(node_table(self.spark, {MODEL_NAME: root}).coalesce(1), version)
+            publish_trees(self.models, {MODEL_NAME: root}, version)
 
 
 class SwappingScorer(FeedScorer):
@@ -82,3 +77,21 @@ class SwappingScorer(FeedScorer):
 
     def _load(self, version: int) -> TreeScorer:
         return TreeScorer.stored(self._models.read(version), [MODEL_NAME])
+
+
+def start_live_scoring(
+    log: DataFrame,
+    feed: DataFrame,
+    folder: str,
+    score_every: str | None = "10 seconds",
+    retrain_every: str | None = "1 day",
+) -> list[StreamingQuery]:
+    """Start or resume both streams on the streaming ``feed``, with a first tree from the ``log``.
+
+    Scores are appended to ``<folder>/scoring/scores`` and trees are published as versions of
+    ``<folder>/training/models``. A stream without an interval ends once it has caught up.
+    """
+    trainer = Retrainer(log.sparkSession, f"{folder}/training")
+    trainer.bootstrap(log)
+    scorer = SwappingScorer(log.sparkSession, f"{folder}/scoring", trainer.models)
+    return [scorer.start(feed, score_every), trainer.start(feed, retrain_every)]

@@ -1,5 +1,7 @@
 """A tree as linked nodes, and as the table of nodes in which it is stored."""
 
+from __future__ import annotations
+
 import math
 from collections import deque
 from collections.abc import Iterator, Mapping
@@ -9,6 +11,7 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.operators.frames import collect_if_small, local_frame, project
+from txnlens.sources.published import PublishedTable
 from txnlens.sources.tables import SCHEMAS
 
 # A node table with more rows than this is never loaded into one process.
@@ -52,11 +55,11 @@ class Node:
     gain: float | None = None
     threshold: float | None = None
     stop_reason: str | None = None
-    parent: "Node | None" = field(default=None, repr=False)
-    children: "list[Node]" = field(default_factory=list, repr=False)
+    parent: Node | None = field(default=None, repr=False)
+    children: list[Node] = field(default_factory=list, repr=False)
 
     @classmethod
-    def from_counts(cls, n: int, frauds: int, **attributes: object) -> "Node":
+    def from_counts(cls, n: int, frauds: int, **attributes: object) -> Node:
         """A node that predicts the majority of its training rows, and 0 on a tie or without any."""
         return cls(int(2 * frauds > n), frauds / n if n else 0.0, n=n, frauds=frauds, **attributes)
 
@@ -64,12 +67,12 @@ class Node:
     def is_pure(self) -> bool:
         return self.frauds in (0, self.n)
 
-    def add_child(self, child: "Node", suffix: str) -> None:
+    def add_child(self, child: Node, suffix: str) -> None:
         """Hang a newly grown node under this one; its name is this node's plus ``suffix``."""
         child.parent, child.depth, child.name = self, self.depth + 1, self.name + suffix
         self.children.append(child)
 
-    def walk(self) -> "Iterator[Node]":
+    def walk(self) -> Iterator[Node]:
         """This node and all below it, level by level."""
         waiting = deque([self])
         while waiting:
@@ -77,7 +80,7 @@ class Node:
             yield node
             waiting.extend(node.children)
 
-    def path(self) -> "list[Node]":
+    def path(self) -> list[Node]:
         """The nodes from the root down to this one."""
         nodes = [self]
         while nodes[-1].parent:
@@ -119,6 +122,13 @@ def node_table(spark: SparkSession, trees: Mapping[str, Node]) -> DataFrame:
     return local_frame(spark, rows, NODE_SCHEMA)
 
 
+def publish_trees(
+    table: PublishedTable, trees: Mapping[str, Node], version: int | None = None
+) -> DataFrame:
+    """Store the ``node_table`` of trained trees as one file, and return it as read back."""
+    return table.publish(node_table(table.spark, trees).coalesce(1), version)
+
+
 def load_roots(table: DataFrame) -> list[Node] | None:
     """The trees of a node table, or None if it is too large to hold in one process.
 

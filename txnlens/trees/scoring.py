@@ -1,11 +1,12 @@
 """Score rows with stored or freshly trained trees."""
 
+from __future__ import annotations
+
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlens.functions.values import literal
 from txnlens.operators.frames import aggregate, broadcast_if_small, local_frame, project
 from txnlens.schema import TREE_FEATURES, Features
 from txnlens.session import checkpoint
@@ -40,7 +41,7 @@ class TreeScorer:
     @classmethod
     def stored(
         cls, table: DataFrame, models: Sequence[str], features: Features = TREE_FEATURES
-    ) -> "TreeScorer":
+    ) -> TreeScorer:
         """The tree under each model's first root in a node table. A model may have no root."""
         roots = load_roots(table)
         if roots is not None:
@@ -52,7 +53,7 @@ class TreeScorer:
     @classmethod
     def trained(
         cls, spark: SparkSession, trees: Mapping[str, Node], features: Features = TREE_FEATURES
-    ) -> "TreeScorer":
+    ) -> TreeScorer:
         """Trees as training returns them, under the ids that ``node_table`` would store."""
         number_nodes(trees)
         if _fit_in_plan(trees.values()):
@@ -101,7 +102,7 @@ class TreeScorer:
     @classmethod
     def _inline(
         cls, spark: SparkSession, roots: Mapping[str, Node], features: Features
-    ) -> "TreeScorer":
+    ) -> TreeScorer:
         stops = [
             {
                 **vars(node),
@@ -116,7 +117,7 @@ class TreeScorer:
         return cls(features, root_ids, local_frame(spark, stops, _STOP_SCHEMA), len(stops), roots)
 
     @classmethod
-    def _joined(cls, table: DataFrame, models: Sequence[str], features: Features) -> "TreeScorer":
+    def _joined(cls, table: DataFrame, models: Sequence[str], features: Features) -> TreeScorer:
         named_roots = table.where(table.parent_id.isNull() & table.model.isin(list(models)))
         first_roots = aggregate(named_roots, ["model"], root_id="min(node_id)")
         reachable = project(with_paths(table.drop("model", "depth")), "*", root_id="path[0]")
