@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnlens.operators.frames import aggregate, cached, project
+from txnlens.session import is_single_machine
 
 # No message is ever too late, so state cannot expire and must be able to outgrow the heap.
 _STATE_SETTINGS = {
@@ -16,6 +17,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 class StreamJob(ABC):
@@ -32,7 +34,8 @@ class StreamJob(ABC):
         """
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _defaults(self.spark, _STATE_SETTINGS):
+        partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(self.spark))}
+        with _defaults(self.spark, _STATE_SETTINGS | partitions):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -78,6 +81,12 @@ def for_each_stateful_batch(
     return stream.writeStream.outputMode(output_mode).foreachBatch(compute_and_handle)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. State is never repartitioned, so a cluster gets room to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the user has not chosen. A query copies them when it starts."""
