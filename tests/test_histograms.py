@@ -137,9 +137,7 @@ def test_cells_stay_few_when_rows_are_many_and_crowded(spark, monkeypatch):
     monkeypatch.setattr(histogram, "CELL_BUDGET", 1000)
     crowded = "if(id % 3 = 0, 1D, 1 + id * 1e-12D)"
     values = project(spark.range(600_000), value=crowded, is_fraud="false")
-    cells = histogram.refined_histogram(
-        values, [], lambda cells: project(cells, "*", undecided=buckets.hides_cut(10))
-    )
+    cells = histogram.refined_histogram(values, [], buckets.hides_cut(10))
     summary = aggregate(
         cells,
         [],

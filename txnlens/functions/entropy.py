@@ -12,8 +12,7 @@ def entropy(frauds: str, n: str, term_digits: int | None = None) -> str:
 
     def term(count: str) -> str:
         share = f"(({count}) / ({n}))"
-        # Spark's log2 would work out ln(2) anew for every row.
-        bits = f"-{share} * (ln({share}) / ln(2))"
+        bits = f"-{share} * log2({share})"
         return bits if term_digits is None else f"bround({bits}, {term_digits})"
 
     honest = f"({n}) - ({frauds})"
@@ -25,9 +24,20 @@ def conditional_entropy(frauds: str, n: str, term_digits: int | None = None) ->
     return f"sum({n} * {entropy(frauds, n, term_digits)}) / sum({n})"
 
 
-def binary_gain(left_frauds: str, left_n: str, frauds: str, n: str) -> str:
-    """The unrounded gain of dividing ``n`` rows into a left side and the rest."""
-    right_frauds, right_n = f"({frauds}) - ({left_frauds})", f"({n}) - ({left_n})"
-    left = f"({left_n}) * {entropy(left_frauds, left_n)}"
-    right = f"({right_n}) * {entropy(right_frauds, right_n)}"
-    return f"({entropy(frauds, n)} - ({left} + {right}) / greatest({n}, 1))"
+def binary_gain(left_frauds: str, left_honest: str, frauds: str, honest: str) -> str:
+    """The unrounded gain of dividing ``frauds`` and ``honest`` rows into a left side and the rest.
+
+    This runs for every candidate threshold. So it is written in terms of ``x * ln(x)``, which needs
+    no branches and a single division.
+    """
+
+    def x_ln_x(count: str) -> str:
+        return f"({count}) * ln(greatest({count}, 1D))"
+
+    def weighted_entropy(a: str, b: str) -> str:
+        return f"({x_ln_x(f'({a}) + ({b})')} - {x_ln_x(a)} - {x_ln_x(b)})"
+
+    before = weighted_entropy(frauds, honest)
+    left = weighted_entropy(left_frauds, left_honest)
+    right = weighted_entropy(f"({frauds}) - ({left_frauds})", f"({honest}) - ({left_honest})")
+    return f"(({before} - {left} - {right}) / (ln(2) * greatest({frauds} + {honest}, 1D)))"

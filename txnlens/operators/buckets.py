@@ -84,12 +84,8 @@ def bucket_ranges(
     is judged alone, over its finite values. From bucket 1 on, observed_min is the cut itself.
     """
     groups = [*by, "position"]
-    cells = refined_histogram(
-        finite_values(df, columns, by, label),
-        groups,
-        lambda cells: project(cells, "*", undecided=hides_cut(k, relative_error)),
-        COARSE_GRID if by else FINE_GRID,
-    )
+    values, grid = finite_values(df, columns, by, label), COARSE_GRID if by else FINE_GRID
+    cells = refined_histogram(values, groups, hides_cut(k, relative_error), grid)
     bucket = f"int({running_sum('int(branch > 0)', groups, 'branch')}) AS bucket"
     described = ("observed_min", "observed_max", "n", "frauds", "rows_below")
     buckets = project(merge_cells(cells, groups, cuts_reached(k)), *groups, bucket, *described)

@@ -2,8 +2,8 @@
 
 Quantile cuts, best thresholds and ROC areas all depend on the order of a column's values, and a
 window over that order would put a whole group into one task. Instead, values are counted on a
-coarse grid. Those counts show which few cells can hold the answer, and only they are counted again
-on a finer grid, until each is a single value or no longer matters.
+coarse grid. Those counts show which few cells can hold the answer, and only they are divided and
+counted again, until each is a single value or no longer matters.
 
 Every pass is a scan with map-side aggregation, so a value that fills a third of the table costs no
 more than any other. Windows see only cells, whose number per group is set by the grid and by
@@ -13,35 +13,47 @@ more than any other. Windows see only cells, whose number per group is set by th
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from txnlens.functions.values import round_to_bits
-from txnlens.operators.frames import aggregate, broadcast_if_small, over, project, running_sum
+from txnlens.operators.frames import (
+    aggregate,
+    broadcast_if_small,
+    over,
+    project,
+    running_sum,
+    union_all,
+)
 from txnlens.session import checkpoint
 
 # About how many cells a pass may add to one group.
 CELL_BUDGET = 200_000
 
+# A grid is named by the significant bits that it keeps of a value: with 6 there are 32 cells each
+# time the value doubles. A fine grid saves passes; a coarse one suits many groups.
+COARSE_GRID = 6
+FINE_GRID = 10
+EXACT_GRID = 53
+
 # Up to this many values in all, shuffling them costs less than a second pass.
 _FEW_VALUES = 2_000_000
 
 # With more cells than this in all groups each time the value doubles, tasks would combine little.
 _MAX_CELLS_PER_DOUBLING = 30_000
 
-# A grid is named by the significant bits that it keeps of a value: with 6 there are 32 cells each
-# time the value doubles. A fine first grid saves passes; a coarse one suits many groups.
-COARSE_GRID = 6
-FINE_GRID = 10
-EXACT_GRID = 53
-
-_COUNTS = ("low", "high", "n", "frauds")
+_COUNTS = {
+    "low": "min(value)",
+    "high": "max(value)",
+    "n": "count(*)",
+    "frauds": "count_if(is_fraud)",
+}
 _POSITIONS = ("rows_below", "frauds_below", "total_rows", "total_frauds", "next_low")
 
 
 def refined_histogram(
     values: DataFrame,
     by: Sequence[str],
-    mark_undecided: Callable[[DataFrame], DataFrame],
+    undecided: str | Callable[[DataFrame], DataFrame],
     grid: int = FINE_GRID,
 ) -> DataFrame:
     """Count each group's values in disjoint cells, dividing cells until none is undecided.
@@ -51,27 +63,30 @@ def refined_histogram(
 
     A result row is a cell: its ``low`` and ``high`` value, its ``n`` rows and ``frauds``, the
     ``next_low`` value above it, and the group's ``rows_below``, ``frauds_below``, ``total_rows``
-    and ``total_frauds``. ``mark_undecided`` gets such cells and adds a boolean column
-    ``undecided``. A cell that it once lets pass is never divided.
+    and ``total_frauds``. ``undecided`` is an SQL condition on a cell. Or it is a function that gets
+    all cells not yet decided, so that it can compare them, and adds a boolean column of that name.
     """
-    cells = _count_cells(values, by, grid)
-    while grid < EXACT_GRID:
-        marked = mark_undecided(_with_positions(cells, by))
-        divide = "cell IS NOT NULL AND low < high AND undecided IS TRUE"
-        marked = checkpoint(project(marked, *by, "cell", *_COUNTS, *_POSITIONS, divide=divide))
-        open_cells = marked.where("divide")
-        load = _measure(open_cells, by)
-        if not load.cells:
-            return marked.drop("cell", "divide")
-        inside = _values_inside(values, open_cells, by, grid, load.cells)
-        grid = _finer_grid(grid, load)
-        settled = project(marked.where("NOT divide"), *by, *_COUNTS, cell="double(NULL)")
-        cells = settled.unionByName(_count_cells(inside, [*by, "parent"], grid).drop("parent"))
-    return _with_positions(cells, by).drop("cell")
+    first_cell = "value" if grid == EXACT_GRID else round_to_bits("value", grid)
+    placed = project(values, *by, "value", "is_fraud", cell=first_cell)
+    cells = _positions_in_group(_count_cells(placed), by)
+    columns, settled, is_final = (*by, *_COUNTS, *_POSITIONS), [], grid == EXACT_GRID
+    while not is_final:
+        cells = checkpoint(_plan_division(cells, by, undecided))
+        open_cells = cells.where("parts IS NOT NULL")
+        count, is_final = aggregate(open_cells, (), n="count(*)", exact="every(parts = 0)").first()
+        if count == 0:
+            break
+        settled.append(cells.where("NOT undecided"))
+        indivisible = project(cells.where("undecided AND low = high"), *columns)
+        placed = _divide(placed, broadcast_if_small(open_cells, count), by)
+        cells = union_all([_positions_in_parent(_count_cells(placed), by), indivisible])
+    result = union_all([project(part, *columns) for part in (*settled, cells)])
+    # One shuffle by group serves all the windows and aggregations that callers go on to.
+    return result.repartition(*by) if by and settled else result
 
 
 def grid_for(group_sizes: Sequence[int]) -> int:
-    """The first grid that costs least, for callers that know how many values each group has.
+    """The grid that costs least, for callers that know how many values each group has.
 
     A finer grid makes more cells in the first pass and leaves fewer values for the second. The two
     balance at about the square root of a group's size.
@@ -83,16 +98,19 @@ def grid_for(group_sizes: Sequence[int]) -> int:
     return max(1 + round(math.log2(cells_per_doubling)), 2)
 
 
-def _count_cells(values: DataFrame, by: Sequence[str], grid: int) -> DataFrame:
-    counts = {"n": "count(*)", "frauds": "count_if(is_fraud)"}
-    if grid == EXACT_GRID:
-        distinct = aggregate(values, [*by, "value"], **counts)
-        return project(distinct, *by, *counts, cell="value", low="value", high="value")
-    on_grid = project(values, "*", cell=round_to_bits("value", grid))
-    return aggregate(on_grid, [*by, "cell"], low="min(value)", high="max(value)", **counts)
+def _cell_columns(placed: DataFrame) -> list[str]:
+    return [name for name in placed.columns if name not in ("value", "is_fraud")]
+
+
+def _cell_key(placed: DataFrame) -> str:
+    return f"xxhash64({', '.join(_cell_columns(placed))})"
 
 
-def _with_positions(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+def _count_cells(placed: DataFrame) -> DataFrame:
+    return aggregate(placed, _cell_columns(placed), cell_key=_cell_key(placed), **_COUNTS)
+
+
+def _positions_in_group(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     # With the same order as the running sums, the totals share their window operator.
     whole = over(by, "low ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     return project(
@@ -106,34 +124,49 @@ def _with_positions(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _measure(open_cells: DataFrame, by: Sequence[str]) -> Row:
-    """How many cells are open, and the most open cells and rows that any one group has."""
-    groups = aggregate(open_cells, by, cells="count(*)", n="sum(n)")
-    load = aggregate(groups, (), cells="sum(cells)", group_cells="max(cells)", group_rows="max(n)")
-    return load.collect()[0]
+def _positions_in_parent(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    siblings = [*by, "parent_rows_below"]
+    return project(
+        cells,
+        "*",
+        rows_below=f"parent_rows_below + {running_sum('n', siblings, 'low')} - n",
+        frauds_below=f"parent_frauds_below + {running_sum('frauds', siblings, 'low')} - frauds",
+        total_rows="parent_total_rows",
+        total_frauds="parent_total_frauds",
+        next_low=f"coalesce(lead(low) {over(siblings, 'low')}, parent_next_low)",
+    )
 
 
-def _values_inside(
-    values: DataFrame, open_cells: DataFrame, by: Sequence[str], grid: int, cell_count: int
+def _plan_division(
+    cells: DataFrame, by: Sequence[str], undecided: str | Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The values in open cells, each with its cell's lowest value as ``parent``.
+    """Add the ``parts`` to divide a cell into: null for none, and 0 for its single values."""
+    marked = undecided(cells) if callable(undecided) else project(cells, "*", undecided=undecided)
+    is_open = "(low < high AND undecided IS TRUE)"
+    parts = f"""CASE
+        WHEN NOT {is_open} THEN NULL
+        WHEN sum(if({is_open}, n, 0)) {over(by)} <= {CELL_BUDGET} THEN 0
+        ELSE greatest(2, {CELL_BUDGET} / count_if({is_open}) {over(by)}) END"""
+    kept = (*by, *_COUNTS, *_POSITIONS, "cell_key")
+    return project(marked, *kept, undecided="undecided IS TRUE", parts=parts)
+
+
+def _divide(placed: DataFrame, open_cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Keep the values in open cells, and place each in one of its cell's equally wide parts.
 
     Most values find no partner, and Spark sees that several times faster on a single long than on
     a compound key. So the join is on a hash, and its matches are then checked exactly.
     """
-    groups = {f"_cell_{name}": name for name in by}
-    cell_key, value_key = (", ".join([*by, x]) for x in ("cell", round_to_bits("value", grid)))
-    ranges = project(
-        open_cells, _key=f"xxhash64({cell_key})", parent="low", parent_high="high", **groups
+    groups = {f"parent_{name}": name for name in by}
+    positions = {f"parent_{name}": name for name in _POSITIONS}
+    parents = project(open_cells, "cell_key", "low", "high", "parts", **groups, **positions)
+    matched = project(placed, *by, "value", "is_fraud", cell_key=_cell_key(placed))
+    checks = ["value BETWEEN low AND high", *(f"{a} <=> {b}" for a, b in groups.items())]
+    return project(
+        matched.join(parents, "cell_key").where(f"({' AND '.join(checks)}) IS TRUE"),
+        *by,
+        "value",
+        "is_fraud",
+        *positions,
+        cell="if(parts = 0, value, floor((value - low) / (high - low) * parts))",
     )
-    keyed = project(values, "*", _key=f"xxhash64({value_key})")
-    checks = ["value BETWEEN parent AND parent_high", *(f"{a} <=> {b}" for a, b in groups.items())]
-    matched = keyed.join(broadcast_if_small(ranges, cell_count), "_key")
-    return matched.where(f"({' AND '.join(checks)}) IS TRUE")
-
-
-def _finer_grid(grid: int, load: Row) -> int:
-    if load.group_rows <= CELL_BUDGET:
-        return EXACT_GRID
-    parts = min(math.sqrt(load.group_rows / load.group_cells), CELL_BUDGET / load.group_cells)
-    return min(grid + max(math.floor(math.log2(parts)), 1), EXACT_GRID)

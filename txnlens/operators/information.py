@@ -85,8 +85,7 @@ def numeric_entropy(df: DataFrame, features: Features, bucket_counts: Sequence[i
     """``gain_of_branches`` per numeric feature and number of buckets ``k``, from shared scans."""
     rows = trainable_rows(df, features)
     values = finite_values(rows, features.numeric, label=features.label)
-    undecided = " OR ".join(hides_cut(k) for k in bucket_counts)
-    cells = refined_histogram(values, ["position"], lambda c: project(c, "*", undecided=undecided))
+    cells = refined_histogram(values, ["position"], " OR ".join(map(hides_cut, bucket_counts)))
     per_k = project(cells, "*", k=f"explode(array({', '.join(map(str, set(bucket_counts)))}))")
     buckets = merge_cells(per_k, ["position", "k"], cuts_reached("k"))
     return name_features(gain_of_branches(buckets, ["position", "k"]), features.numeric)

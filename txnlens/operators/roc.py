@@ -100,16 +100,14 @@ def estimate_area_under_roc(
 ) -> DataFrame:
     """``area_under_roc`` from a histogram, guaranteed to lie within ``max_error`` of it.
 
-    Pairs inside one cell count as ties, and so are off by at most a half each. While that adds up
-    to too much, cells with more than ``max_error`` of both classes are divided. Once there is no
-    such cell, at most twice ``max_error`` of all pairs lie inside cells.
+    Pairs inside one cell count as ties, and so are off by at most a half each. A cell is divided
+    while it has more than ``max_error`` of both classes. After that, at most twice ``max_error`` of
+    all pairs lie inside cells of several values.
     """
-    allowed, total_honest = literal(max_error), "(total_rows - total_frauds)"
-    unsure_pairs = f"sum(if(low < high, double(frauds) * (n - frauds), 0)) {over(by)}"
-    undecided = f"""{unsure_pairs} / 2 > {allowed} * total_frauds * {total_honest}
-        AND frauds > {allowed} * total_frauds AND n - frauds > {allowed} * {total_honest}"""
-    values = labelled_scores(scored, score, by, label)
-    cells = refined_histogram(values, by, lambda cells: project(cells, "*", undecided=undecided))
+    allowed = literal(max_error)
+    undecided = f"""frauds > {allowed} * total_frauds
+        AND n - frauds > {allowed} * (total_rows - total_frauds)"""
+    cells = refined_histogram(labelled_scores(scored, score, by, label), by, undecided)
     every_group = [project(scored, *by, n="0L", frauds="0L")] if by else []
     return area_of_counts(union_all([cells, *every_group]), "low", by)
 

@@ -40,29 +40,37 @@ def best_binary_splits(
     rivals = columns if per_feature else list(by)
     order = "position, low"
 
-    def gain_at(left_frauds: str, left_rows: str) -> str:
-        return binary_gain(left_frauds, left_rows, "total_frauds", "total_rows")
+    def with_class_counts(cells: DataFrame) -> DataFrame:
+        return project(
+            cells,
+            "*",
+            frauds_before="double(frauds_below)",
+            honest_before="double(rows_below - frauds_below)",
+            frauds_after="double(frauds_below + frauds)",
+            honest_after="double(rows_below + n - frauds_below - frauds)",
+            all_frauds="double(total_frauds)",
+            all_honest="double(total_rows - total_frauds)",
+        )
 
-    end_gain = gain_at("frauds_below + frauds", "rows_below + n")
-    gain = f"if(next_low IS NOT NULL, round({end_gain}, {GAIN_DIGITS}), -1D)"
     # Gain is convex in the left side's class counts, so within a cell it peaks at a corner: none
-    # of the cell's rows, only its frauds, only its honest rows, or all (Gehrke et al., 1999).
+    # of the cell's rows, only its honest rows, only its frauds, or all (Gehrke et al., 1999).
     corners = [
-        gain_at("frauds_below", "rows_below"),
-        gain_at("frauds_below + frauds", "rows_below + frauds"),
-        gain_at("frauds_below", "rows_below + n - frauds"),
-        end_gain,
+        binary_gain(frauds, honest, "all_frauds", "all_honest")
+        for frauds in ("frauds_before", "frauds_after")
+        for honest in ("honest_before", "honest_after")
     ]
+    gain = f"if(next_low IS NOT NULL, round({corners[-1]}, {GAIN_DIGITS}), -1D)"
     bound = f"greatest({', '.join(corners)})"
-
-    values = finite_values(trainable_rows(df, features), features.numeric, by, features.label)
     cells = refined_histogram(
-        values, columns, lambda c: _mark_contenders(c, rivals, gain, bound, order), grid
+        finite_values(trainable_rows(df, features), features.numeric, by, features.label),
+        columns,
+        lambda cells: _mark_contenders(with_class_counts(cells), rivals, gain, bound, order),
+        grid,
     )
     # Between neighbouring doubles the midpoint may land on the upper one, which has to go right.
     midpoint = "high / 2 + next_low / 2"
     splits = _first(
-        project(cells.where("next_low IS NOT NULL"), "*", gain=gain),
+        project(with_class_counts(cells.where("next_low IS NOT NULL")), "*", gain=gain),
         rivals,
         f"-gain, {order}",
         *([] if per_feature else ["position"]),

@@ -83,7 +83,7 @@ def best_binary_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_flag_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the operator's alarm flag as a classifier, and by how much of the label it leaks."""
     outcomes = outcome_counts(read_table(spark, data_dir, "txn_log"), prediction="isflaggedfraud")
-    gain = binary_gain("tp", "tp + fp", "tp + fn", "tp + fp + tn + fn")
+    gain = binary_gain("tp", "fp", "tp + fn", "fp + tn")
     return project(
         with_metrics(outcomes, zero_division=0.0),
         "left_out",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 
 from txnlens.functions.values import array_of
 from txnlens.operators.buckets import cuts_reached, finite_values, hides_cut, merge_cells
-from txnlens.operators.frames import name_features, project
+from txnlens.operators.frames import name_features
 from txnlens.operators.histogram import refined_histogram
 from txnlens.operators.information import best_feature, gain_of_branches
 from txnlens.schema import TREE_FEATURES, Features
@@ -142,12 +142,8 @@ def _best_splits(
 
     columns = [unused_value(name) for name in features.names]
     undecided = f"{is_category} OR {hides_cut(k, relative_error)}"
-    cells = refined_histogram(
-        finite_values(data.rows_at(nodes), columns, ["node_id"], features.label),
-        groups,
-        lambda cells: project(cells, "*", undecided=undecided),
-        data.grid_at(nodes),
-    )
+    values = finite_values(data.rows_at(nodes), columns, ["node_id"], features.label)
+    cells = refined_histogram(values, groups, undecided, data.grid_at(nodes))
     branches = merge_cells(cells, groups, f"if({is_category}, low, {cuts_reached(k)})")
     children = "sort_array(collect_list(struct(observed_min, observed_max, n, frauds)))"
     gains = name_features(gain_of_branches(branches, groups, children=children), features.names)
