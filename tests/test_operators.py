@@ -16,10 +16,13 @@ from txnlens.schema import Features
 X = Features(("x",))
 
 
-def test_features_are_checked():
-    for names, categorical in [((), ()), (("a", "a"), ()), (("a",), ("b",)), (("isfraud",), ())]:
-        with pytest.raises(ValueError):
-            Features(names, categorical)
+@pytest.mark.parametrize(
+    ("names", "categorical"),
+    [((), ()), (("a", "a"), ()), (("a",), ("b",)), (("isfraud",), ()), (("old balance",), ())],
+)
+def test_impossible_feature_lists_are_refused(names, categorical):
+    with pytest.raises(ValueError):
+        Features(names, categorical)
 
 
 def test_casting_turns_unreadable_values_into_null(spark):

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They address columns by name and know no paths."""
+"""Transformations from DataFrames to DataFrames, which know no paths.
+
+Columns are passed by name and become part of SQL expressions, so their names have to be plain
+identifiers. An operator that fits something, such as cuts, runs Spark jobs as soon as it is called.
+"""

@@ -34,6 +34,8 @@ class Features:
     def __post_init__(self) -> None:
         if not self.names or len(set(self.names)) < len(self.names):
             raise ValueError(f"need at least one feature and no repeats, got {self.names}")
+        if not all(name.isidentifier() for name in self.columns):
+            raise ValueError(f"column names must be plain identifiers, got {self.columns}")
         if not set(self.categorical) <= set(self.names):
             raise ValueError(f"categorical columns {self.categorical} must be among {self.names}")
         if self.label in self.names:
