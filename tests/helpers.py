@@ -1,5 +1,6 @@
 """Build small inputs and compare results."""
 
+import importlib
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -8,8 +9,16 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.operators.frames import local_frame
+from txnlens.plans.catalog import all_queries
 from txnlens.sources.tables import SCHEMAS
 
+QUERIES = all_queries()
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := vars(importlib.import_module(f"{query.__module__}_sql")).get(name.upper()))
+}
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "DOUBLE[]": "array<double>"}
 
 

@@ -8,9 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.helpers import open_duckdb, rows_of
+from tests.helpers import QUERIES, SQL, open_duckdb, rows_of
 from tests.hostile_tables import hostile_tables, write_tables
-from tests.test_queries_match_sql import QUERIES, SQL
 from txnlens.jobs.end_to_end import run_fraud_tree, run_tree_and_forest
 from txnlens.plans import evaluation, gains, profiles, quantiles, training
 from txnlens.plans.shared_sql import EXPORT_LINES, FINITE_MONEY, as_decimal

@@ -1,18 +1,9 @@
 """Every query with one right answer gives the answer that its plain SQL states."""
 
-import importlib
-
 import pytest
 
-from tests.helpers import assert_matches_sql
-from txnlens.plans.catalog import all_queries
+from tests.helpers import QUERIES, SQL, assert_matches_sql
 
-QUERIES = all_queries()
-SQL = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := vars(importlib.import_module(f"{query.__module__}_sql")).get(name.upper()))
-}
 ON_STORED_TREES = [name for name, sql in SQL.items() if "tree_nodes" in sql]
 WITH_SIZE_LIMITS = [
     "holdout_split",

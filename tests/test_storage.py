@@ -16,7 +16,7 @@ from txnlens.jobs.upserts import ScoreTable, TransactionTable
 from txnlens.operators.frames import local_frame
 from txnlens.plans.datasets_sql import FEED_UPSERT
 from txnlens.plans.stored_trees_sql import RESCORE_UPSERT, SCORE_ALL_ROWS
-from txnlens.session import new_run_folder, shared_folder
+from txnlens.session import checkpoint, new_run_folder, shared_folder
 from txnlens.sources import keyed
 from txnlens.sources.exports import read_csv, read_export_lines
 from txnlens.sources.published import PublishedTable
@@ -68,6 +68,13 @@ def test_runs_use_the_configured_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_checkpoint_lies_in_the_shared_folder(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*/rdd-*"))
+    assert checkpoint(spark.range(5)).count() == 5
+    assert len(set(folder.glob("*/rdd-*")) - before) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

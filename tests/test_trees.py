@@ -20,7 +20,7 @@ from txnlens.trees.multiway import TreeSettings, fit_multiway_tree, fit_multiway
 from txnlens.trees.nodes import Node, Ranges, node_table
 from txnlens.trees.scoring import TreeScorer, predict_tree
 from txnlens.trees.structure import check_structure
-from txnlens.trees.training import MAX_CATEGORIES
+from txnlens.trees.training import MAX_CATEGORIES, TrainingSet
 
 TWO_FEATURES = Features(("type", "amount"), categorical=("type",))
 COLUMNS = "type string, amount double, isfraud int"
@@ -131,6 +131,18 @@ def test_several_categorical_features_with_many_values(spark):
     assert shape_of(fit_multiway_tree(df, features)) == expected
 
 
+def test_losing_the_cached_rows_midway_changes_nothing(spark, log, monkeypatch):
+    settings, rows_at = TreeSettings(max_depth=2), TrainingSet.rows_at
+    expected = shape_of(fit_multiway_tree(log, settings=settings))
+
+    def rows_after_a_loss(data, nodes):
+        spark.catalog.clearCache()
+        return rows_at(data, nodes)
+
+    monkeypatch.setattr(TrainingSet, "rows_at", rows_after_a_loss)
+    assert shape_of(fit_multiway_tree(log, settings=settings)) == expected
+
+
 def test_an_identifier_is_refused_as_a_category(spark):
     size = MAX_CATEGORIES + 1
     rows = project(spark.range(size), type="string(id)", amount="1D", isfraud="int(id % 2)")
