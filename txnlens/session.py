@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+import zipfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
@@ -25,6 +29,39 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one SQL setting for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package, even on executors where it is not installed.
+
+    The archive is built once per application, in the folder from which Spark hands out its files.
+    A package that was itself loaded from an archive has been submitted with the job already.
+    """
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), f"{package.name}-source.zip")
+    if package.is_dir() and not archive.exists():
+        with zipfile.ZipFile(archive, "w") as files:
+            for module in package.rglob("*.py"):
+                files.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
