@@ -20,7 +20,7 @@ _MAX_REMEMBERED_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 130
 
 # The bytes that can begin a white space character in UTF-8.
-_MAYBE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 _LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 
 
@@ -72,13 +72,17 @@ class _Encoder:
         self._tokenizer.no_padding()
         largest = max(vocabulary.end_id, *self._tokenizer.get_vocab().values())
         self._dtype = np.dtype("<u2" if largest < 2**16 else "<u4")
-        self._by_word = _is_plain_byte_level(json.loads(vocabulary.definition))
+        definition = json.loads(vocabulary.definition)
+        self._by_word = _is_plain_byte_level(definition)
+        # An added token is cut out first, so white space before it counts as the end of a text.
+        added = [token["content"].encode()[0] for token in definition.get("added_tokens", [])]
+        self._begins_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *added])
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, edges = flat_bytes(texts)
-        cuts = _word_cuts(data, edges) if self._by_word else edges
+        cuts = _word_cuts(data, edges, self._begins_word) if self._by_word else edges
         pieces = to_binary(data, cuts).dictionary_encode()
         encoded, bounds = flat_bytes(self._look_up(pieces.dictionary.to_numpy(False).tolist()))
         bounds //= self._dtype.itemsize
@@ -123,14 +127,14 @@ def _reaches_across_cuts(token: dict) -> bool:
     return looks_around or any(character in token["content"] for character in " \n.,")
 
 
-def _word_cuts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, edges: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
     """Places at which the byte-level split pattern is sure to cut, whatever stands around them.
 
     These are before a space or line feed that ends a run of white space, after such a line feed,
     and between a letter and a full stop or comma.
     """
     here, following = data[:-1], data[1:]
-    ends_run = ~_MAYBE_SPACE[following]
+    ends_run = begins_word[following]
     ends_run[edges[(edges > 0) & (edges < len(data))] - 1] = False
     line_feed = ends_run & (here == ord("\n"))
     stop = _LETTER[here] & ((following == ord(".")) | (following == ord(",")))
