@@ -26,26 +26,28 @@ _STEPS = 600
 _LEARNING_RATE = 0.1
 _WEIGHT_DECAY = 1e-3
 _MAX_DEVIATIONS = 4
-_MIN_SCALE = 0.01
+_MIN_SCALE = 0.02
+_USUAL_RANGE = (0.02, 0.98)
 _CONFIDENCE = 0.9
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model of how far each statistic lies above and below that of trusted text.
+    """A logistic model of how far each statistic lies above or below its usual range in trusted text.
 
     No weight is positive, so straying from trusted text in a way never seen cannot raise a score.
     """
 
-    centre: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
     bias: float = 0.0
     prior: float = 0.5
 
     def deviations(self, statistics: np.ndarray) -> np.ndarray:
-        standard = (statistics - self.centre) / self.scale
-        return np.clip(np.hstack((standard, -standard)), 0, _MAX_DEVIATIONS)
+        beyond = ((statistics - self.high) / self.scale, (self.low - statistics) / self.scale)
+        return np.clip(np.hstack(beyond), 0, _MAX_DEVIATIONS)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         deviations = self.deviations(text_statistics(texts))
@@ -64,13 +66,17 @@ def fit_quality_model(
     texts = texts_of(unique_documents(docs))
     ids = texts.select("doc_id")
     positives = _sample(texts, ids.join(trusted, "doc_id", "left_semi"), max_sample)
-    mixture = _sample(texts, ids, max_sample)
+    return fit_on_samples(positives, _sample(texts, ids, max_sample))
+
+
+def fit_on_samples(positives: np.ndarray, mixture: np.ndarray) -> QualityModel:
+    """Estimate the prior and minimise the risk, on two samples of ``text_statistics``."""
     size = len(STATISTICS)
-    model = QualityModel(np.zeros(size), np.ones(size), np.zeros(2 * size))
+    model = QualityModel(np.zeros(size), np.zeros(size), np.ones(size), np.zeros(2 * size))
     if not len(positives) or not len(mixture):
         return model
-    scale = np.maximum(mixture.std(axis=0), _MIN_SCALE)
-    model = replace(model, centre=np.median(positives, axis=0), scale=scale)
+    low, high = np.quantile(positives, _USUAL_RANGE, axis=0)
+    model = replace(model, low=low, high=high, scale=np.maximum(mixture.std(axis=0), _MIN_SCALE))
     positives, mixture = model.deviations(positives), model.deviations(mixture)
     contrast, _ = _descend(positives, mixture, _contrast_slopes)
     prior = estimate_prior(positives @ contrast, mixture @ contrast)
