@@ -5,19 +5,22 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import batched, pairwise
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from txnlens.llm.arrays import bounds_of, flat_bytes, take_ranges, to_binary
 from txnlens.llm.tasks import Batches, numbers, text_slices
 
 _SLICE_BYTES = 2**21
-_MAX_REMEMBERED_BYTES = 64 * 2**20
-_BYTES_PER_ENTRY = 130
+_MAX_REMEMBERED_BYTES = 96 * 2**20
+_BYTES_PER_ENTRY = 120
+_WORDS_PER_CALL = 256
 
 # The bytes that can begin a white space character in UTF-8.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
@@ -70,13 +73,19 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        largest = max(vocabulary.end_id, *self._tokenizer.get_vocab().values())
+        tokens = self._tokenizer.get_vocab()
+        largest = max(vocabulary.end_id, *tokens.values())
         self._dtype = np.dtype("<u2" if largest < 2**16 else "<u4")
         definition = json.loads(vocabulary.definition)
         self._by_word = _is_plain_byte_level(definition)
         # An added token is cut out first, so white space before it counts as the end of a text.
-        added = [token["content"].encode()[0] for token in definition.get("added_tokens", [])]
-        self._begins_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *added])
+        added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+        no_word = [*_SPACE_LEADS, *(token[0] for token in added.values())]
+        self._begins_word = ~np.isin(np.arange(256), no_word)
+        self._word_heads = {bytes([ord(" "), code]) for code in np.flatnonzero(self._begins_word)}
+        self._token_bytes = np.zeros(largest + 1, np.int64)
+        self._token_bytes[[*tokens.values()]] = [*map(len, tokens)]
+        self._token_bytes[[*added]] = [*map(len, added.values())]
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -92,17 +101,37 @@ class _Encoder:
         return ids, bounds_of(sizes)[np.searchsorted(cuts, edges)]
 
     def _look_up(self, pieces: list[bytes]) -> pa.Array:
-        """The ids of each piece as bytes. What is remembered is dropped when it grows too large."""
+        """The ids of each piece as bytes."""
         known = self._known
+        fresh = [piece for piece in pieces if piece not in known]
+        if self._by_word:
+            words = [piece for piece in fresh if piece[:2] in self._word_heads]
+            known.update(zip(words, self._ask_together(words)))
+        known.update((piece, self._ask(piece).tobytes()) for piece in fresh if piece not in known)
+        self._known_bytes += _memory(sum(map(len, fresh)), len(fresh))
+        found = pa.array([known[piece] for piece in pieces], pa.large_binary())
         if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            known.clear()
-            self._known_bytes = 0
-        for piece in pieces:
-            if piece not in known:
-                ids = self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-                known[piece] = np.array(ids, self._dtype).tobytes()
-                self._known_bytes += _BYTES_PER_ENTRY + len(piece) + len(known[piece])
-        return pa.array([known[piece] for piece in pieces], pa.large_binary())
+            # The pieces that were seen first tend to be the frequent ones, so the later half goes.
+            while self._known_bytes > _MAX_REMEMBERED_BYTES // 2:
+                self._known_bytes -= _memory(len(known.popitem()[0]))
+        return found
+
+    def _ask(self, text: bytes) -> np.ndarray:
+        (found,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found.ids, self._dtype)
+
+    def _ask_together(self, words: list[bytes]) -> Iterator[bytes]:
+        """Words that begin with a space can share a call. Their sizes tell their ids apart."""
+        for some in batched(words, _WORDS_PER_CALL):
+            ids = self._ask(b"".join(some))
+            ends = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of([*map(len, some)]))
+            packed = ids.tobytes()
+            yield from (packed[a:b] for a, b in pairwise((ends * ids.itemsize).tolist()))
+
+
+def _memory(text_bytes: int, pieces: int = 1) -> int:
+    """About how many bytes it takes to remember pieces with their ids."""
+    return 3 * text_bytes + _BYTES_PER_ENTRY * pieces
 
 
 @lru_cache(maxsize=1)
@@ -112,13 +141,16 @@ def _encoder(vocabulary: Vocabulary) -> _Encoder:
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and not any(map(_reaches_across_cuts, definition.get("added_tokens", [])))
+        and not any(map(_reaches_across_cuts, definition["added_tokens"]))
     )
 
 
