@@ -5,10 +5,11 @@ Documents with equal shingle sets are first reduced to one. The others walk down
 
 1. Nodes with much the same members, in whatever trees, are pooled so as to be compared only once.
 2. A small pool is a leaf: all its sketches are compared, and then the full sets of those alike.
-3. A large pool is dealt out into leaves at random, which connects a large group of near copies at
-   linear cost. If the pool is then one component, it is done. If few of its documents lie outside
-   its largest component, they are compared with the whole pool. Otherwise it branches further, and
-   on the last level it is compared in full, block by block.
+3. A large pool is dealt out at random into leaves that all get its most central member. That
+   connects a large group of near copies at linear cost, and a pool that is one component is done.
+4. In any other pool, the outsiders of its largest component are compared with all members, block by
+   block, if that moves no more rows than branching would or the last level is reached. Otherwise
+   its nodes branch further.
 
 No step emits all pairs of a group, and leaves and bundles have a bounded size.
 """
@@ -28,6 +29,9 @@ from txnlens.sources.scratch import Scratch, store
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, fingerprint binary, sketch binary"
 
+# A step down the trees about doubles the paths, and shuffles each of them at least twice.
+_ROWS_PER_PATH = 4
+
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group the documents that are connected by links of the given ``similarity``.
@@ -47,8 +51,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         sketches = scratch.store(map_texts(spread(texts), sketch, _SKETCHES))
         twins = scratch.store(_first_with_same_set(sketches.drop("sketch")))
         firsts = twins.where("doc_id = twin_id AND n_shingles > 0")
-        search = _Search(documents_among(sketches, firsts), texts, similarity, scratch)
-        components = search.components().toDF("twin_id", "component")
+        search = _Search(sketches, texts, similarity, scratch)
+        components = search.components(firsts).toDF("twin_id", "component")
         labelled = salted_join(twins, components, ["twin_id"], "doc_id", "left")
         component_id = "coalesce(component, twin_id)"
         result = project(labelled, "doc_id", "n_shingles", component_id=component_id)
@@ -79,32 +83,37 @@ class _Search:
         self._scratch = scratch
         self._links: list[DataFrame] = []
 
-    def components(self) -> DataFrame:
-        """The ``component_id`` of every document that has a link."""
+    def components(self, ids: DataFrame) -> DataFrame:
+        """The ``component_id`` of every document among ``ids`` that has a link."""
         leaf_size, max_depth = self._similarity.leaf_size, self._similarity.max_depth
-        walkers = self._sketches
+        walkers = documents_among(self._sketches, ids)
         for depth in range(LEVELS_PER_STEP, max_depth + 1, LEVELS_PER_STEP):
             paths = self._shared_nodes(walkers, depth)
             members = self._pool_members(paths)
-            if depth == LEVELS_PER_STEP:
-                # Most documents share no node, so later joins need not move their texts.
-                self._texts = self._scratch.store(documents_among(self._texts, members))
+            self._narrow_to(members)
             self._compare(_random_leaves(members, leaf_size))
             large = members.where(f"size > {leaf_size}")
             if large.isEmpty():
                 break
             divided = self._divided_pools(large)
-            branches = f"outsiders > {leaf_size} AND {depth} < {max_depth}"
+            self._narrow_to(divided)
+            block_rows = f"size * (2 * outsiders / {leaf_size})"
+            branches = f"{block_rows} > {_ROWS_PER_PATH} * paths AND {depth} < {max_depth}"
             self._compare(_block_leaves(divided.where(f"NOT ({branches})"), leaf_size))
             branching = divided.where(branches)
             if branching.isEmpty():
                 break
-            nodes = paths.join(branching, ["pool", "doc_id"], "left_semi").drop("pool")
-            walkers = salted_join(nodes, self._sketches, ["doc_id"], "node")
+            nodes = paths.join(branching, ["pool", "doc_id"], "left_semi")
+            walkers = salted_join(nodes.drop("pool", "size"), self._sketches, ["doc_id"], "node")
         return connected_components(union_all(self._links), self._scratch)
 
+    def _narrow_to(self, ids: DataFrame) -> None:
+        """Few documents are left after each stage, so later joins need not move all the others."""
+        self._sketches = self._scratch.store(documents_among(self._sketches, ids))
+        self._texts = self._scratch.store(documents_among(self._texts, ids))
+
     def _shared_nodes(self, walkers: DataFrame, seed: int) -> DataFrame:
-        """Descend one step, and keep (``pool``, ``node``, ``doc_id``) where documents meet.
+        """Descend one step, and keep the paths that meet, with their node's ``size`` and ``pool``.
 
         A node's pool is its member with the smallest hash, so nodes share a pool as often as their
         members overlap.
@@ -113,26 +122,30 @@ class _Search:
         placed = self._scratch.store(map_batches(walkers, descend, "node bigint, doc_id bigint"))
         pool = f"min_by(doc_id, xxhash64(doc_id, {seed}))"
         nodes = aggregate(placed, ["node"], size="count(*)", pool=pool).where("size > 1")
-        return self._with_summary(placed, nodes, "node").drop("size")
+        return self._with_summary(placed, nodes, "node")
 
     def _pool_members(self, paths: DataFrame) -> DataFrame:
-        members = paths.select("pool", "doc_id").distinct()
-        return self._with_summary(members, aggregate(members, ["pool"], size="count(*)"), "pool")
+        """A pool's ``centre`` is the member that meets the others most often, like an original."""
+        members = aggregate(paths, ["pool", "doc_id"], paths="count(*)", meetings="sum(size)")
+        centre = "max(struct(meetings, doc_id)).doc_id"
+        pools = aggregate(members, ["pool"], size="count(*)", centre=centre)
+        return self._with_summary(members, pools, "pool")
 
     def _divided_pools(self, members: DataFrame) -> DataFrame:
         """The members of the pools that the links so far have not connected, with their labels."""
         components = connected_components(union_all(self._links), self._scratch)
         joined = members.join(components, "doc_id", "left")
         label = "coalesce(component_id, doc_id)"
-        labelled = self._scratch.store(project(joined, "pool", "doc_id", label=label))
+        labelled = self._scratch.store(project(joined, "pool", "doc_id", "paths", label=label))
         pools = aggregate(
-            aggregate(labelled, ["pool", "label"], n="count(*)"),
+            aggregate(labelled, ["pool", "label"], n="count(*)", paths="sum(paths)"),
             ["pool"],
+            paths="sum(paths)",
             size="sum(n)",
             outsiders="sum(n) - max(n)",
             majority="max(struct(n, label)).label",
         )
-        return self._with_summary(labelled, pools.where("outsiders > 0"), "pool")
+        return self._with_summary(labelled.drop("paths"), pools.where("outsiders > 0"), "pool")
 
     def _with_summary(self, rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
         """Join each row with the summary of its group, whose ``size`` tells which keys are hot."""
@@ -152,10 +165,10 @@ class _Search:
 
 
 def _random_leaves(members: DataFrame, leaf_size: int) -> DataFrame:
-    """Deal each pool out into as few leaves as fit. The document that names it joins them all."""
+    """Deal each pool out into as few leaves as fit. Its centre joins them all."""
     last = f"(size - 1) DIV {leaf_size}"
     own = f"array(pmod(xxhash64(doc_id, pool), {last} + 1))"
-    dealt = project(members, "*", hand=f"explode(if(doc_id = pool, sequence(0L, {last}), {own}))")
+    dealt = project(members, "*", hand=f"explode(if(doc_id = centre, sequence(0L, {last}), {own}))")
     return project(dealt, "doc_id", label="doc_id", leaf="xxhash64(pool, hand)")
 
 
