@@ -100,7 +100,7 @@ def sketch_texts(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
 
 
 def descend(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
-    """Move documents ``LEVELS_PER_STEP`` levels down from their ``node``, or else from all roots."""
+    """Move documents ``LEVELS_PER_STEP`` levels down from their ``node``, or from all roots."""
     sketches = binary_to_rows(batch["sketch"], np.uint16, _SKETCH_SIZE)
     if "node" in batch.schema.names:
         rows, nodes = np.arange(batch.num_rows), numbers(batch, "node").view(np.uint64)

@@ -65,7 +65,7 @@ def compact_windows(
     """Grow the Cartesian trees of all texts between ``bounds`` together, level by level.
 
     Returns, in text order, each window's first and last passage start and the position of its
-    minimum. Equal minima split their subtree together, and share a window if one passage holds both.
+    minimum. Equal minima split their subtree together, and share a window if a passage holds both.
     """
     lefts, sizes = bounds[:-1], np.diff(bounds)
     windows = [np.empty((3, 0), np.int64)]
@@ -141,7 +141,8 @@ def verify_candidates(passages: Passages, batch: pa.RecordBatch, bounds: np.ndar
     spans = []
     for source, end in pairwise(bounds):
         copy = source + np.searchsorted(copied[source:end], True)
-        for in_source, in_copy in matching_spans(stretch(source, copy), stretch(copy, end), passages):
+        sides = stretch(source, copy), stretch(copy, end)
+        for in_source, in_copy in matching_spans(*sides, passages):
             spans += [(source, source, *in_source), (copy, source, *in_copy)]
     row, source_row, start, stop = np.array(spans, np.int64).reshape(-1, 4).T
     ids = numbers(batch, "doc_id")

@@ -23,10 +23,10 @@ WHITESPACE = " \t\n\v\f\r"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which has at least the columns listed in ``SCHEMAS``."""
+    """Read from ``<data_dir>/<name>.parquet`` those columns of ``SCHEMAS`` that it has."""
     table = spark.read.parquet(table_path(data_dir, name))
     types = dict(column.split() for column in SCHEMAS[name].split(", "))
-    return project(table, **{column: f"CAST({column} AS {to})" for column, to in types.items()})
+    return project(table, **{c: f"CAST({c} AS {types[c]})" for c in table.columns if c in types})
 
 
 def unique_documents(docs: DataFrame) -> DataFrame:

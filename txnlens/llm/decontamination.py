@@ -46,7 +46,7 @@ class Overlap:
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
 
     def __post_init__(self) -> None:
-        if not all(mask[:1] == mask[-1:] == "1" and len(mask) <= self.window for mask in self.masks):
+        if not all(m[:1] == m[-1:] == "1" and len(m) <= self.window for m in self.masks):
             raise ValueError("a mask begins and ends with 1, and is no longer than the window")
         placements = [
             {start + offset for offset in offsets}

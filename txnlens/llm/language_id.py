@@ -1,7 +1,7 @@
 """Language identification with one bit-sliced Bloom filter of character n-grams.
 
 Each language has a Bloom filter of its typical n-grams. The filters share their hash functions and
-are stored side by side, so that a slot is a bitmask of languages. The AND of an n-gram's slots names
+are stored side by side, so a slot is a bitmask of languages. The AND of an n-gram's slots names
 all languages that have it. A text's masks are counted per language, each count is corrected for the
 false positives of that language's filter, and the highest count decides.
 """

@@ -86,7 +86,7 @@ class LineIndex:
     def _merge(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return project(self._spark.range(0), line_hash="binary(NULL)", n_docs="id")
-        return aggregate(union_all(list(map(self._read, runs))), ["line_hash"], n_docs="sum(n_docs)")
+        return aggregate(union_all([*map(self._read, runs)]), ["line_hash"], n_docs="sum(n_docs)")
 
     def _publish(self, batch: int, runs: list[Run]) -> None:
         rows = ", ".join(f"({run.level}, {literal(run.name)})" for run in runs)

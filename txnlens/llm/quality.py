@@ -33,7 +33,7 @@ _CONFIDENCE = 0.9
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model of how far each statistic lies above or below its usual range in trusted text.
+    """A logistic model of how far each statistic lies outside its usual range in trusted text.
 
     No weight is positive, so straying from trusted text in a way never seen cannot raise a score.
     """
@@ -146,7 +146,7 @@ def _contrast_slopes(positives: np.ndarray, mixture: np.ndarray) -> tuple[np.nda
 def _risk_slopes(
     positives: np.ndarray, mixture: np.ndarray, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The slopes of the unbiased risk, or back uphill while the negatives' part of it is below 0."""
+    """The slopes of the unbiased risk, or back uphill while the negatives' part is below 0."""
     if np.logaddexp(0, mixture).mean() < prior * np.logaddexp(0, positives).mean():
         return prior * _sigmoid(positives), -_sigmoid(mixture)
     return np.full(len(positives), -prior), _sigmoid(mixture)

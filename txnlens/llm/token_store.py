@@ -112,7 +112,7 @@ class TokenStore:
         return self._map_shards(self._shards, find, schema)
 
     def tokens_between(self, start: int, stop: int) -> DataFrame:
-        """The ``token`` at each position from ``start`` up to ``stop``. Other shards are skipped."""
+        """The ``token`` at each position from ``start`` up to ``stop``, from just their shards."""
 
         def access(shard: _Shard) -> Columns:
             ends = np.clip([start - shard.start, stop - shard.start], 0, shard.tokens.size)
@@ -168,4 +168,5 @@ def _open_shards(batches: Batches) -> Iterator[_Shard]:
         for index in range(batch.num_rows):
             (row,) = batch.slice(index, 1).to_pylist()
             matrix = WaveletMatrix(row["planes"], row["n_tokens"])
-            yield _Shard(row["start"], np.array(row["doc_ids"]), bounds_of(row["doc_sizes"]), matrix)
+            doc_bounds = bounds_of(row["doc_sizes"])
+            yield _Shard(row["start"], np.array(row["doc_ids"]), doc_bounds, matrix)

@@ -41,7 +41,8 @@ class Words:
         breaks = behind != ahead
         breaks[edges] = True
         starts, stops = np.flatnonzero(breaks & ahead), np.flatnonzero(breaks & behind)
-        return cls(_hash_spans(lowered, starts, stops), np.searchsorted(starts, edges), starts, stops)
+        hashes = _hash_spans(lowered, starts, stops)
+        return cls(hashes, np.searchsorted(starts, edges), starts, stops)
 
     @property
     def counts(self) -> np.ndarray:
