@@ -6,6 +6,8 @@ from collections.abc import Iterable, Sequence
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 168
 
+_CONSTANT_WORDS = ("null", "true", "false")
+
 
 def literal(value: str | float | None) -> str:
     """A constant. Text that is not plain is spelled in hex, so that data never acts as SQL."""
@@ -17,6 +19,17 @@ def literal(value: str | float | None) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, so that one like ``amount-1`` is never read as a formula."""
+    is_plain = name.isascii() and name.isidentifier() and name.lower() not in _CONSTANT_WORDS
+    return name if is_plain else f"`{name.replace('`', '``')}`"
+
+
+def category_key(value: str) -> str:
+    """Text that is never null and tells all categories apart, so that a plain join matches them."""
+    return f"coalesce(concat('=', string({value})), 'null')"
+
+
 def array_of(texts: Iterable[str | None]) -> str:
     """A constant array of strings."""
     return f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)"

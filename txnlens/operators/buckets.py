@@ -11,7 +11,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from txnlens.functions.metrics import ratio
-from txnlens.functions.values import bucket_number, finite, finite_or_null, is_class, literal
+from txnlens.functions.values import (
+    bucket_number,
+    finite,
+    finite_or_null,
+    is_class,
+    literal,
+    quoted,
+)
 from txnlens.operators.frames import (
     aggregate,
     broadcast_if_small,
@@ -33,8 +40,8 @@ def finite_values(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), label: str | None = None
 ) -> DataFrame:
     """The columns' finite values as rows of (``by``, is_fraud, position, value)."""
-    is_fraud = f"{label} <=> 1" if label else "false"
-    doubles = [f"double({name})" for name in columns]
+    is_fraud = f"{quoted(label)} <=> 1" if label else "false"
+    doubles = [f"double({quoted(name)})" for name in columns]
     return stack_columns(df, doubles, [*by, f"{is_fraud} AS is_fraud"]).where(finite("value"))
 
 
@@ -85,7 +92,7 @@ def bucket_ranges(
     """
     groups = [*by, "position"]
     values, grid = finite_values(df, columns, by, label), COARSE_GRID if by else FINE_GRID
-    cells = refined_histogram(values, groups, hides_cut(k, relative_error), grid)
+    cells = refined_histogram(values, groups, hides_cut(k, relative_error), grid, relative_error)
     bucket = f"int({running_sum('int(branch > 0)', groups, 'branch')}) AS bucket"
     described = ("observed_min", "observed_max", "n", "frauds", "rows_below")
     buckets = project(merge_cells(cells, groups, cuts_reached(k)), *groups, bucket, *described)
@@ -93,11 +100,16 @@ def bucket_ranges(
 
 
 def bucket_label_counts(
-    df: DataFrame, columns: Sequence[str], k: int = 10, label: str = LABEL
+    df: DataFrame,
+    columns: Sequence[str],
+    k: int = 10,
+    label: str = LABEL,
+    relative_error: float = 0.0,
 ) -> DataFrame:
     """Labelled rows per feature, bucket and class, as ``n``. Empty cells are absent."""
-    buckets = bucket_ranges(df.where(is_class(label)), columns, k, label=label)
-    classes = f"stack(2, 0, n - frauds, 1, frauds) AS ({label}, n)"
+    labelled = df.where(is_class(quoted(label)))
+    buckets = bucket_ranges(labelled, columns, k, (), label, relative_error)
+    classes = f"stack(2, 0, n - frauds, 1, frauds) AS ({quoted(label)}, n)"
     return project(buckets, "feature", "bucket", classes).where("n > 0")
 
 
@@ -118,18 +130,19 @@ def sketch_cuts(
     # Half of the allowed error is kept in reserve for merging the partitions' sketches.
     accuracy = math.ceil(2 / relative_error)
     sketches = ", ".join(
-        f"named_struct('feature', {literal(name)}, 'n', count({name}), "
-        f"'cuts', percentile_approx({name}, array({shares}), {accuracy}))"
+        f"named_struct('feature', {literal(name)}, 'n', count({quoted(name)}), "
+        f"'cuts', percentile_approx({quoted(name)}, array({shares}), {accuracy}))"
         for name in columns
     )
-    usable = project(df, **{name: f"double({finite_or_null(name)})" for name in columns})
+    usable = project(df, **{c: f"double({finite_or_null(quoted(c))})" for c in columns})
     sketched = aggregate(usable, (), sketches=f"array({sketches})")
     return project(sketched, "inline(sketches)").where("n > 0")
 
 
 def apply_cuts(df: DataFrame, cuts: Cuts, keep: Sequence[str] = ()) -> DataFrame:
     """One row of (``keep``, feature, bucket) for each finite value of the columns in ``cuts``."""
-    buckets = [f"if({finite(c)}, {bucket_number(c, points)}, NULL)" for c, points in cuts.items()]
+    named = zip(map(quoted, cuts), cuts.values())
+    buckets = [f"if({finite(c)}, {bucket_number(c, points)}, NULL)" for c, points in named]
     stacked = stack_columns(df, buckets, keep).where("value IS NOT NULL")
     return name_features(stacked, list(cuts)).withColumnRenamed("value", "bucket")
 
@@ -150,34 +163,41 @@ def quantile_buckets(
         return apply_cuts(df, fit_cuts(df, columns, k, relative_error), keep)
     fitted = bucket_ranges(df, columns, k, by, relative_error=relative_error)
     ranges = checkpoint(project(fitted, *by, "feature", "bucket", "observed_min", "observed_max"))
-    values = name_features(stack_columns(df, columns, [*keep, *by]), columns)
+    values = name_features(stack_columns(df, [*map(quoted, columns)], [*keep, *by]), columns)
     joined = join_groups(values, broadcast_if_small(ranges, ranges.count()), [*by, "feature"])
     placed = joined.where("value BETWEEN observed_min AND observed_max")
     return project(placed, *keep, *by, "feature", "bucket")
 
 
-def bucket_subset(df: DataFrame, column: str, bucket: int, k: int = 10) -> DataFrame:
+def bucket_subset(
+    df: DataFrame, column: str, bucket: int, k: int = 10, relative_error: float = 0.0
+) -> DataFrame:
     """The rows in one bucket of ``column``. Negative numbers count from the top, as in a list.
 
     The bucket becomes a range filter, which Spark pushes down to the scan.
     """
-    edges = [-math.inf, *fit_cuts(df, [column], k)[column], math.inf]
+    edges = [-math.inf, *fit_cuts(df, [column], k, relative_error)[column], math.inf]
     ranges = list(zip(edges, edges[1:]))
     if not -len(ranges) <= bucket < len(ranges):
         return df.where("false")
     lower, upper = map(literal, ranges[bucket])
-    return df.where(f"{finite(column)} AND {column} >= {lower} AND {column} < {upper}")
+    value = quoted(column)
+    return df.where(f"{finite(value)} AND {value} >= {lower} AND {value} < {upper}")
 
 
 def bucket_drift(
-    history: DataFrame, recent: DataFrame, columns: Sequence[str], k: int = 10
+    history: DataFrame,
+    recent: DataFrame,
+    columns: Sequence[str],
+    k: int = 10,
+    relative_error: float = 0.0,
 ) -> DataFrame:
     """How the history and the recent rows spread over buckets fitted on the history alone.
 
     Gives feature, bucket, log_rows, new_rows, log_share and new_share. A column without values in
     the history has no buckets and so no rows.
     """
-    cuts = fit_cuts(history, columns, k)
+    cuts = fit_cuts(history, columns, k, relative_error)
     old, new = project(history, *columns, is_new="false"), project(recent, *columns, is_new="true")
     counts = aggregate(
         apply_cuts(old.union(new), cuts, ["is_new"]),

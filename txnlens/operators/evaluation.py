@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from txnlens.functions import metrics
-from txnlens.functions.values import finite, is_class
+from txnlens.functions.values import finite, is_class, quoted
 from txnlens.operators.frames import aggregate, local_frame, over, project
 from txnlens.schema import LABEL
 
@@ -21,7 +21,7 @@ REPORT_METRICS = ("precision", "recall", "f_beta", "accuracy", "roc_area")
 
 def drop_unscored(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
     """Remove rows whose prediction is null or NaN."""
-    return scored.where(f"{prediction} IS NOT NULL AND NOT isnan({prediction})")
+    return scored.where(f"{quoted(prediction)} IS NOT NULL AND NOT isnan({quoted(prediction)})")
 
 
 def prediction_pairs(
@@ -29,7 +29,7 @@ def prediction_pairs(
 ) -> DataFrame:
     """The scored rows as (``keep``, predict, label), the layout that Spark's evaluators take."""
     pairs = drop_unscored(scored, prediction)
-    return project(pairs, *keep, predict=f"double({prediction})", label=label)
+    return project(pairs, *keep, predict=f"double({quoted(prediction)})", label=quoted(label))
 
 
 def confusion_counts(
@@ -44,6 +44,7 @@ def outcome_counts(
     scored: DataFrame, by: Sequence[str] = (), prediction: str = "prediction", label: str = LABEL
 ) -> DataFrame:
     """Each group's tp, fp, tn and fn, and the rows ``left_out`` for an odd label or prediction."""
+    prediction, label = quoted(prediction), quoted(label)
     cells = {
         name: f"count_if({label} = {actual} AND {prediction} = {predicted})"
         for name, (actual, predicted) in OUTCOMES.items()
@@ -52,10 +53,10 @@ def outcome_counts(
     return aggregate(scored, by, left_out=left_out, **cells)
 
 
-def outcomes_per_model(scored: DataFrame, models: Sequence[str]) -> DataFrame:
+def outcomes_per_model(scored: DataFrame, models: Sequence[str], label: str = LABEL) -> DataFrame:
     """``outcome_counts`` for each of the ``models``, with zeros for one that scored no row."""
     names = local_frame(scored.sparkSession, [{"model": name} for name in models], "model string")
-    return names.join(outcome_counts(scored, ["model"]), "model", "left").fillna(0)
+    return names.join(outcome_counts(scored, ["model"], label=label), "model", "left").fillna(0)
 
 
 def with_metrics(
@@ -100,7 +101,7 @@ def outcomes_by_category(
 
     Scores are summed per transaction before the join, so one scored very often joins only once.
     """
-    usable = scored.where(f"{is_class(LABEL)} AND {is_class(prediction)}")
+    usable = scored.where(f"{is_class(LABEL)} AND {is_class(quoted(prediction))}")
     money = project(transactions, "txn_id", column, money=f"if({finite('amount')}, amount, 0D)")
     totals = aggregate(
         outcome_counts(usable, ["txn_id", "model"], prediction).join(money, "txn_id"),
@@ -119,6 +120,7 @@ def model_agreement(scored: DataFrame, key: str, prediction: str = "prediction")
     Each key is reduced to its verdict: the models that scored it and those that alerted. Keys with
     the same verdict are counted together, so models are paired per verdict and never per key.
     """
+    prediction = quoted(prediction)
     verdicts = aggregate(
         scored.where(is_class(prediction)),
         [key],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from txnlens.functions.values import array_of
+from txnlens.functions.values import array_of, literal, quoted
 
 # The most rows of a few narrow columns that are ever sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -19,12 +19,12 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 def aggregate(df: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by the ``by`` columns and compute each named SQL aggregate."""
-    return df.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    return df.groupBy(*map(quoted, by)).agg(*map(F.expr, _named(measures)))
 
 
 def project(df: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
     """Select the ``kept`` columns (``"*"`` for all), then each named SQL expression."""
-    return df.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in computed.items()))
+    return df.selectExpr(*_selected(df, kept), *_named(computed))
 
 
 def project_once(df: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
@@ -33,13 +33,13 @@ def project_once(df: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
     Spark pushes a filter below a projection by copying the expressions into it. It cannot do so
     with the output of a generator, so each expression is evaluated once per row.
     """
-    fields = ", ".join(f"'{name}', {sql}" for name, sql in computed.items())
-    return df.selectExpr(*kept, f"inline(array(named_struct({fields})))")
+    fields = ", ".join(f"{literal(name)}, {sql}" for name, sql in computed.items())
+    return project(df, *kept, f"inline(array(named_struct({fields})))")
 
 
 def over(by: Sequence[str], order: str | None = None) -> str:
     """An ``OVER`` clause for each whole group, or with ``order`` for ranking within it."""
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
+    partition = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
     return f"OVER ({partition} ORDER BY {order})" if order else f"OVER ({partition})"
 
 
@@ -53,7 +53,7 @@ def stack_columns(df: DataFrame, values: Sequence[str], keep: Sequence[str] = ()
 
     Aggregating by ``position`` is about twice as fast as by a name; ``name_features`` adds that.
     """
-    return df.selectExpr(*keep, f"posexplode(array({', '.join(values)})) AS (position, value)")
+    return project(df, *keep, f"posexplode(array({', '.join(values)})) AS (position, value)")
 
 
 def name_features(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -67,7 +67,7 @@ def join_groups(
 ) -> DataFrame:
     """Join on grouping columns, where null is a group like any other."""
     renamed = {key: f"_other_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    condition = " AND ".join(f"{quoted(a)} <=> {quoted(b)}" for a, b in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
 
@@ -77,9 +77,13 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def fits_broadcast(rows: int) -> bool:
+    return rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     """Hint a broadcast if the counted ``rows`` allow it; otherwise the join shuffles."""
-    return df.hint("broadcast") if rows <= MAX_BROADCAST_ROWS else df
+    return df.hint("broadcast") if fits_broadcast(rows) else df
 
 
 def collect_if_small(df: DataFrame, max_rows: int) -> list[dict[str, Any]] | None:
@@ -112,3 +116,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _selected(df: DataFrame, kept: Sequence[str]) -> list[str]:
+    """What names a column of ``df`` means that column. Anything else is SQL."""
+    unusual = {item for item in kept if item not in ("*", quoted(item)) and item in df.columns}
+    return [quoted(item) if item in unusual else item for item in kept]
+
+
+def _named(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{sql} AS {quoted(name)}" for name, sql in expressions.items()]

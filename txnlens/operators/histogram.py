@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from txnlens.functions.values import round_to_bits
+from txnlens.functions.values import quoted, round_to_bits
 from txnlens.operators.frames import (
     aggregate,
     broadcast_if_small,
@@ -35,6 +35,10 @@ COARSE_GRID = 6
 FINE_GRID = 10
 EXACT_GRID = 53
 
+# Where an error is allowed, an undecided cell is always divided into this many parts.
+_APPROXIMATE_PARTS = 4096
+_MAX_APPROXIMATE_GRID = 14
+
 # Up to this many values in all, shuffling them costs less than a second pass.
 _FEW_VALUES = 2_000_000
 
@@ -47,6 +51,7 @@ _COUNTS = {
     "n": "count(*)",
     "frauds": "count_if(is_fraud)",
 }
+_IS_OPEN = "(low < high AND undecided IS TRUE)"
 _POSITIONS = ("rows_below", "frauds_below", "total_rows", "total_frauds", "next_low")
 
 
@@ -55,6 +60,7 @@ def refined_histogram(
     by: Sequence[str],
     undecided: str | Callable[[DataFrame], DataFrame],
     grid: int = FINE_GRID,
+    relative_error: float = 0.0,
 ) -> DataFrame:
     """Count each group's values in disjoint cells, dividing cells until none is undecided.
 
@@ -65,13 +71,22 @@ def refined_histogram(
     ``next_low`` value above it, and the group's ``rows_below``, ``frauds_below``, ``total_rows``
     and ``total_frauds``. ``undecided`` is an SQL condition on a cell. Or it is a function that gets
     all cells not yet decided, so that it can compare them, and adds a boolean column of that name.
+
+    For an exact answer, the ``grid`` and the groups' sizes only affect the cost. A caller that
+    lets cells of up to a ``relative_error`` of the rows stand would see them in its answer. So then
+    the cells follow from that error alone, and are the same for any number of copies of the rows.
     """
+    if not 0 <= relative_error < 1:
+        raise ValueError(f"relative_error must be from 0 up to 1, got {relative_error}")
+    if relative_error:
+        grid = min(max(math.floor(-math.log2(relative_error)), 2), _MAX_APPROXIMATE_GRID)
+    parts = str(_APPROXIMATE_PARTS) if relative_error else _parts_within_budget(by)
     first_cell = "value" if grid == EXACT_GRID else round_to_bits("value", grid)
     placed = project(values, *by, "value", "is_fraud", cell=first_cell)
     cells = _positions_in_group(_count_cells(placed), by)
     columns, settled, is_final = (*by, *_COUNTS, *_POSITIONS), [], grid == EXACT_GRID
     while not is_final:
-        cells = checkpoint(_plan_division(cells, by, undecided))
+        cells = checkpoint(_plan_division(cells, by, undecided, parts))
         open_cells = cells.where("parts IS NOT NULL")
         count, is_final = aggregate(open_cells, (), n="count(*)", exact="every(parts = 0)").first()
         if count == 0:
@@ -86,7 +101,7 @@ def refined_histogram(
 
 
 def grid_for(group_sizes: Sequence[int]) -> int:
-    """The grid that costs least, for callers that know how many values each group has.
+    """The cheapest grid for an exact answer, for callers that know the sizes of the groups.
 
     A finer grid makes more cells in the first pass and leaves fewer values for the second. The two
     balance at about the square root of a group's size.
@@ -103,7 +118,7 @@ def _cell_columns(placed: DataFrame) -> list[str]:
 
 
 def _cell_key(placed: DataFrame) -> str:
-    return f"xxhash64({', '.join(_cell_columns(placed))})"
+    return f"xxhash64({', '.join(map(quoted, _cell_columns(placed)))})"
 
 
 def _count_cells(placed: DataFrame) -> DataFrame:
@@ -137,17 +152,22 @@ def _positions_in_parent(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _parts_within_budget(by: Sequence[str]) -> str:
+    """An equal share of ``CELL_BUDGET``, or 0 if it covers all single values of the open cells."""
+    return f"""if(sum(if({_IS_OPEN}, n, 0)) {over(by)} <= {CELL_BUDGET}, 0,
+        greatest(2, {CELL_BUDGET} / count_if({_IS_OPEN}) {over(by)}))"""
+
+
 def _plan_division(
-    cells: DataFrame, by: Sequence[str], undecided: str | Callable[[DataFrame], DataFrame]
+    cells: DataFrame,
+    by: Sequence[str],
+    undecided: str | Callable[[DataFrame], DataFrame],
+    parts: str,
 ) -> DataFrame:
     """Add the ``parts`` to divide a cell into: null for none, and 0 for its single values."""
     marked = undecided(cells) if callable(undecided) else project(cells, "*", undecided=undecided)
-    is_open = "(low < high AND undecided IS TRUE)"
-    parts = f"""CASE
-        WHEN NOT {is_open} THEN NULL
-        WHEN sum(if({is_open}, n, 0)) {over(by)} <= {CELL_BUDGET} THEN 0
-        ELSE greatest(2, {CELL_BUDGET} / count_if({is_open}) {over(by)}) END"""
     kept = (*by, *_COUNTS, *_POSITIONS, "cell_key")
+    parts = f"if({_IS_OPEN}, {parts}, NULL)"
     return project(marked, *kept, undecided="undecided IS TRUE", parts=parts)
 
 
@@ -161,7 +181,8 @@ def _divide(placed: DataFrame, open_cells: DataFrame, by: Sequence[str]) -> Data
     positions = {f"parent_{name}": name for name in _POSITIONS}
     parents = project(open_cells, "cell_key", "low", "high", "parts", **groups, **positions)
     matched = project(placed, *by, "value", "is_fraud", cell_key=_cell_key(placed))
-    checks = ["value BETWEEN low AND high", *(f"{a} <=> {b}" for a, b in groups.items())]
+    same_group = (f"{quoted(a)} <=> {quoted(b)}" for a, b in groups.items())
+    checks = ["value BETWEEN low AND high", *same_group]
     return project(
         matched.join(parents, "cell_key").where(f"({' AND '.join(checks)}) IS TRUE"),
         *by,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from txnlens.functions.entropy import GAIN_DIGITS, conditional_entropy, entropy
-from txnlens.functions.values import bucket_number, position_in
+from txnlens.functions.values import bucket_number, position_in, quoted
 from txnlens.operators.buckets import (
     Cuts,
     bucket_ranges,
@@ -71,7 +71,7 @@ def category_branches(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), label: str = LABEL
 ) -> DataFrame:
     """n and frauds per group, feature and ``category``. Null is a category of its own."""
-    stacked = stack_columns(df, [f"string({name})" for name in columns], [*by, label])
+    stacked = stack_columns(df, [f"string({quoted(name)})" for name in columns], [*by, label])
     counts = fraud_counts(stacked, [*by, "position", "value"], label)
     return name_features(counts, columns).withColumnRenamed("value", "category")
 
@@ -81,11 +81,14 @@ def categorical_entropy(df: DataFrame, columns: Sequence[str], label: str = LABE
     return gain_of_branches(category_branches(df, columns, label=label), ["feature"])
 
 
-def numeric_entropy(df: DataFrame, features: Features, bucket_counts: Sequence[int]) -> DataFrame:
+def numeric_entropy(
+    df: DataFrame, features: Features, bucket_counts: Sequence[int], relative_error: float = 0.0
+) -> DataFrame:
     """``gain_of_branches`` per numeric feature and number of buckets ``k``, from shared scans."""
     rows = trainable_rows(df, features)
     values = finite_values(rows, features.numeric, label=features.label)
-    cells = refined_histogram(values, ["position"], " OR ".join(map(hides_cut, bucket_counts)))
+    undecided = " OR ".join(hides_cut(k, relative_error) for k in bucket_counts)
+    cells = refined_histogram(values, ["position"], undecided, relative_error=relative_error)
     per_k = project(cells, "*", k=f"explode(array({', '.join(map(str, set(bucket_counts)))}))")
     buckets = merge_cells(per_k, ["position", "k"], cuts_reached("k"))
     return name_features(gain_of_branches(buckets, ["position", "k"]), features.numeric)

@@ -5,14 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlens.functions.values import all_finite, is_class, literal
+from txnlens.functions.values import all_finite, is_class, literal, quoted
 from txnlens.operators.frames import project
 from txnlens.schema import LABEL, Features
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns in place. A value that does not fit its new type becomes null."""
-    casts = {name: F.expr(f"try_cast({name} AS {dtype})") for name, dtype in types.items()}
+    casts = {name: F.expr(f"try_cast({quoted(name)} AS {to})") for name, to in types.items()}
     return df.withColumns(casts)
 
 
@@ -31,12 +31,12 @@ def select_features(df: DataFrame, features: Features, keep: Sequence[str] = ())
 
 def filter_label(df: DataFrame, value: int = 1, label: str = LABEL) -> DataFrame:
     """The rows of one class."""
-    return df.where(f"{label} = {value:d}")
+    return df.where(f"{quoted(label)} = {value:d}")
 
 
 def category_subset(df: DataFrame, column: str, category: str | None) -> DataFrame:
     """The rows with exactly this category; None selects the rows where it is null."""
-    return df.where(f"{column} <=> {literal(category)}")
+    return df.where(f"{quoted(column)} <=> {literal(category)}")
 
 
 def trainable_rows(df: DataFrame, features: Features) -> DataFrame:
@@ -59,6 +59,8 @@ def assemble_features(df: DataFrame, label: str = LABEL, keep: Sequence[str] = (
     Gives ``keep``, features and label.
     """
     excluded = {name.lower() for name in (*keep, label)}
-    features = Features(tuple(c for c in df.columns if c.lower() not in excluded), label=label)
-    vector = f"array({', '.join(f'double({name})' for name in features.names)})"
-    return project(trainable_rows(df, features), *keep, features=vector, label=label)
+    values = [f"double({quoted(name)})" for name in df.columns if name.lower() not in excluded]
+    if not values:
+        raise ValueError("need at least one feature")
+    rows = df.where(f"{is_class(quoted(label))} AND {all_finite(values)}")
+    return project(rows, *keep, features=f"array({', '.join(values)})", label=quoted(label))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from txnlens.functions.values import finite, finite_or_null, is_class, literal, majority
+from txnlens.functions.values import finite, finite_or_null, is_class, literal, majority, quoted
 from txnlens.operators.frames import aggregate, project
 from txnlens.operators.prepare import filter_label
 from txnlens.schema import LABEL
@@ -30,7 +30,7 @@ def positive_counts(df: DataFrame, column: str, label: str = LABEL) -> DataFrame
 
 def positive_mean(df: DataFrame, column: str, label: str = LABEL) -> DataFrame:
     """One row: how many frauds have a finite value in ``column``, and the mean of those values."""
-    frauds, value = filter_label(df, 1, label), finite_or_null(column)
+    frauds, value = filter_label(df, 1, label), finite_or_null(quoted(column))
     return aggregate(frauds, (), n=f"count({value})", mean_value=f"avg({value})")
 
 
@@ -41,6 +41,7 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 
 def fraud_counts(df: DataFrame, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:
     """Each group's labelled rows ``n`` and the ``frauds`` among them."""
+    label = quoted(label)
     return aggregate(df.where(is_class(label)), by, n="count(*)", frauds=f"count_if({label} = 1)")
 
 
@@ -56,9 +57,9 @@ def class_profile(df: DataFrame, column: str, measure: str, label: str = LABEL)
     ``section`` is '<column>_class' for a category and class, 'fraud_<column>' for a category's
     frauds, and 'class' for a whole class.
     """
-    value = finite_or_null(measure)
+    value, category = finite_or_null(quoted(measure)), quoted(column)
     cells = aggregate(
-        df.where(is_class(label)),
+        df.where(is_class(quoted(label))),
         [column, label],
         n="count(*)",
         total=f"sum({value})",
@@ -70,9 +71,9 @@ def class_profile(df: DataFrame, column: str, measure: str, label: str = LABEL)
         "n",
         "total",
         "measured",
-        f"""stack(3, '{column}_class', {column},
-                     if({label} = 1, 'fraud_{column}', NULL), {column},
-                     'class', NULL) AS (section, {column})""",
+        f"""stack(3, {literal(f"{column}_class")}, {category},
+                     if({quoted(label)} = 1, {literal(f"fraud_{column}")}, NULL), {category},
+                     'class', NULL) AS (section, {category})""",
     )
     return aggregate(
         sections.where("section IS NOT NULL"),
@@ -84,12 +85,13 @@ def class_profile(df: DataFrame, column: str, measure: str, label: str = LABEL)
 
 def numeric_profile(df: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
     """Per class and column: finite, missing and zero values, and their mean and range."""
-    values = project(df.where(is_class(label)), label, **{c: finite_or_null(c) for c in columns})
+    labelled = df.where(is_class(quoted(label)))
+    values = project(labelled, label, **{name: finite_or_null(quoted(name)) for name in columns})
     profiles = ", ".join(
-        f"""struct({literal(c)} AS feature, count({c}) AS n, count(*) - count({c}) AS missing,
+        f"""struct({literal(name)} AS feature, count({c}) AS n, count(*) - count({c}) AS missing,
                    count_if({c} = 0) AS zeros, avg({c}) AS mean_value,
                    double(min({c})) AS min_value, double(max({c})) AS max_value)"""
-        for c in columns
+        for name, c in zip(columns, map(quoted, columns))
     )
     per_class = aggregate(values, [label], profiles=f"array({profiles})")
     return project(per_class, label, "inline(profiles)")
@@ -104,9 +106,9 @@ def estimate_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BITS}))"
 
     estimates = ", ".join(
-        f"""struct({literal(c)} AS feature, count({c}) AS filled, count(*) - count({c}) AS nulls,
+        f"""struct({literal(name)} AS feature, count({c}) AS filled, count(*) - count({c}) AS nulls,
                    {estimate(c)} AS approx_distinct)"""
-        for c in columns
+        for name, c in zip(columns, map(quoted, columns))
     )
     return project(aggregate(df, (), estimates=f"array({estimates})"), "inline(estimates)")
 
@@ -115,13 +117,14 @@ def top_fraud_accounts(
     df: DataFrame, account: str, size: int, amount: str = "amount", label: str = LABEL
 ) -> DataFrame:
     """The ``size`` named accounts with the most frauds: account_rank, frauds, n, fraud_amount."""
+    name, amount, label = map(quoted, (account, amount, label))
     accounts = aggregate(
-        df.where(f"{account} IS NOT NULL"),
+        df.where(f"{name} IS NOT NULL"),
         [account],
         frauds=f"count_if({label} = 1)",
         n="count(*)",
         fraud_amount=f"sum(if({label} = 1 AND {finite(amount)}, {amount}, 0D))",
     )
-    top = accounts.where("frauds > 0").orderBy(["frauds", account], ascending=[False, True])
-    rank = f"row_number() OVER (ORDER BY frauds DESC, {account}) AS account_rank"
+    top = accounts.where("frauds > 0").orderBy(["frauds", name], ascending=[False, True])
+    rank = f"row_number() OVER (ORDER BY frauds DESC, {name}) AS account_rank"
     return project(top.limit(size), account, rank, "frauds", "n", "fraud_amount")

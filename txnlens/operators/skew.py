@@ -4,8 +4,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from txnlens.operators.frames import aggregate, project, running_sum
-from txnlens.session import shuffle_partitions
+from txnlens.operators.frames import (
+    aggregate,
+    broadcast_if_small,
+    fits_broadcast,
+    project,
+    running_sum,
+)
+from txnlens.session import checkpoint, shuffle_partitions
 
 SALT = "_salt"
 
@@ -54,6 +60,16 @@ def salted_join(
     return HotKeys(rows, keys).join(rows, table, spread_by, how)
 
 
+def look_up(rows: DataFrame, table: DataFrame, size: int, keys: Sequence[str]) -> DataFrame:
+    """Left-join a ``table`` of ``size`` rows: by broadcast if that allows it, and else salted.
+
+    A stream cannot be counted beforehand, so its hot keys are left to the size of its batches.
+    """
+    if fits_broadcast(size) or rows.isStreaming:
+        return rows.join(broadcast_if_small(table, size), list(keys), "left")
+    return salted_join(checkpoint(rows), table, keys, "monotonically_increasing_id()", "left")
+
+
 def with_total_before(
     df: DataFrame, order: Sequence[str], value: str, store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

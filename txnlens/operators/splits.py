@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions.sampling import HOLDOUT_SEED, SPLIT_SEED, draw, in_training
-from txnlens.functions.values import is_class
+from txnlens.functions.values import is_class, quoted
 from txnlens.operators.frames import aggregate, project, project_once
 from txnlens.schema import LABEL
 
@@ -22,7 +22,8 @@ def random_split(
     df: DataFrame, key: str, train_fraction: float = 0.8, seed: int = SPLIT_SEED
 ) -> DataFrame:
     """Add ``split``, 'train' or 'test'. Rows are drawn one by one, so sizes are approximate."""
-    return project(df, "*", split=f"if({in_training(key, train_fraction, seed)}, 'train', 'test')")
+    trains = in_training(quoted(key), train_fraction, seed)
+    return project(df.drop("split"), "*", split=f"if({trains}, 'train', 'test')")
 
 
 def holdout_split(
@@ -35,7 +36,7 @@ def holdout_split(
     """
     if not 0 <= test_fraction <= 1:
         raise ValueError(f"test_fraction must be between 0 and 1, got {test_fraction}")
-    is_test = _holdout_condition(df, key, Fraction(str(test_fraction)), seed)
+    is_test = _holdout_condition(df, quoted(key), Fraction(str(test_fraction)), seed)
     return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
@@ -67,8 +68,8 @@ def split_summary(df: DataFrame, label: str = LABEL) -> DataFrame:
         df,
         ["split"],
         n="count(*)",
-        frauds=f"count_if({label} = 1)",
-        unlabelled=f"count_if({is_class(label)} IS NOT TRUE)",
+        frauds=f"count_if({quoted(label)} = 1)",
+        unlabelled=f"count_if({is_class(quoted(label))} IS NOT TRUE)",
     )
 
     def side(name: str, condition: str) -> str:
