@@ -1,24 +1,21 @@
 """ROC curves and areas of continuous scores.
 
 Only rows with a 0/1 label and a finite score count. The exact operators need running totals over
-all distinct scores of a model. These are taken within slices of the score range and then shifted by
-the totals of the slices above, so no task ever holds a whole model.
+all distinct scores of a model. One scan counts the rows per score. The totals are taken within
+slices of those counts and then shifted by the totals of the slices above, so no task holds more
+than a partition's worth of scores.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from txnlens.functions.metrics import ratio
-from txnlens.functions.values import finite, is_class, literal
+from txnlens.functions.values import finite, is_class, literal, quoted
 from txnlens.operators.frames import aggregate, join_groups, over, project, running_sum, union_all
 from txnlens.operators.histogram import refined_histogram
 from txnlens.schema import LABEL
-
-# Slices reach partitions by their hash, so it takes a few each to even the partitions out.
-_SLICES_PER_PARTITION = 4
+from txnlens.session import checkpoint
 
 _CLASS_COUNTS = {"frauds": "count_if(is_fraud)", "honest": "count_if(NOT is_fraud)"}
 
@@ -27,6 +24,7 @@ def labelled_scores(
     scored: DataFrame, score: str, by: Sequence[str] = (), label: str = LABEL
 ) -> DataFrame:
     """The rows that count, as (``by``, value, is_fraud)."""
+    score, label = quoted(score), quoted(label)
     usable = scored.where(_is_usable(score, label))
     return project(usable, *by, value=f"double({score})", is_fraud=f"{label} = 1")
 
@@ -35,10 +33,10 @@ def roc_curve(
     scored: DataFrame, score: str, by: Sequence[str] = (), label: str = LABEL
 ) -> DataFrame:
     """One point per group and distinct score: threshold, tp, fp, tpr, fpr and precision."""
-    values = _in_slices(labelled_scores(scored, score, by, label))
+    counts = _counts_in_slices(labelled_scores(scored, score, by, label), by)
     part = [*by, "slice"]
     offsets = project(
-        aggregate(values, part, **_CLASS_COUNTS),
+        aggregate(counts, part, frauds="sum(frauds)", honest="sum(honest)"),
         *part,
         frauds_above=f"{running_sum('frauds', by, 'slice DESC')} - frauds",
         honest_above=f"{running_sum('honest', by, 'slice DESC')} - honest",
@@ -46,7 +44,7 @@ def roc_curve(
         total_honest=f"sum(honest) {over(by)}",
     )
     points = project(
-        join_groups(aggregate(values, [*part, "value"], **_CLASS_COUNTS), offsets, part),
+        join_groups(counts, offsets, part),
         *by,
         "total_frauds",
         "total_honest",
@@ -74,12 +72,12 @@ def area_under_roc(
     The area is the share of (fraud, honest) pairs in which the fraud scores higher, ties counting
     half.
     """
+    score, label = quoted(score), quoted(label)
     # Rows that do not count stay in as nulls, so that their group is still reported.
     usable = _is_usable(score, label)
     value, is_fraud = f"if({usable}, double({score}), NULL)", f"if({usable}, {label} = 1, NULL)"
-    values = _in_slices(project(scored, *by, value=value, is_fraud=is_fraud))
-    counts = aggregate(values, [*by, "slice", "value"], wins="0D", **_CLASS_COUNTS)
-    within_slices = _merge_in_order(counts, [*by, "slice"], "value")
+    counts = _counts_in_slices(project(scored, *by, value=value, is_fraud=is_fraud), by)
+    within_slices = _merge_in_order(project(counts, "*", wins="0D"), [*by, "slice"], "value")
     return _areas(_merge_in_order(within_slices, by, "slice"), by)
 
 
@@ -88,7 +86,7 @@ def area_of_counts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> Dat
     distinct = aggregate(
         counts, [*by, score], frauds="sum(frauds)", honest="sum(n - frauds)", wins="0D"
     )
-    return _areas(_merge_in_order(distinct, by, score), by)
+    return _areas(_merge_in_order(distinct, by, quoted(score)), by)
 
 
 def estimate_area_under_roc(
@@ -116,16 +114,14 @@ def _is_usable(score: str, label: str) -> str:
     return f"{is_class(label)} AND {finite(score)}"
 
 
-def _in_slices(values: DataFrame) -> DataFrame:
-    """Add ``slice``, which numbers ranges of about equally many values in ascending order."""
-    partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = _SLICES_PER_PARTITION * partitions
-    edges = values.approxQuantile("value", [i / slices for i in range(slices)], 0.5 / slices)
-    splits = [-math.inf, *sorted({0.0, *edges}), math.inf]
-    # The bucketizer would tell -0.0 from 0.0; adding zero makes them one value.
-    points = project(values, "*", point="value + 0D")
-    sliced = Bucketizer(splits=splits, inputCol="point", outputCol="range").transform(points)
-    return project(sliced, *values.columns, slice="int(range)")
+def _counts_in_slices(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The classes' rows per group and value, with a ``slice`` that rises with a group's values.
+
+    The bounds of the slices come from a sample, so the checkpoint is also what fixes them.
+    """
+    counts = aggregate(values, [*by, "value"], **_CLASS_COUNTS)
+    in_ranges = counts.repartitionByRange(*map(quoted, by), "value")
+    return checkpoint(project(in_ranges, "*", slice="spark_partition_id()"))
 
 
 def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
