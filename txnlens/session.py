@@ -1,5 +1,7 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 import zipfile
@@ -65,7 +67,8 @@ def ship_package(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder as its
+    checkpoint directory, which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -73,7 +76,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="txnlens-"))
+    temporary = tempfile.mkdtemp(prefix="txnlens-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

@@ -1,22 +1,35 @@
-"""Upserts on plain Parquet: a snapshot plus the changes made since.
+"""Upserts on plain Parquet that cost what they touch.
 
-An upsert writes only the rows of the keys that it touches, each as it was (``sign`` -1) and as it
-is now (``sign`` +1). Totals over the table can therefore be kept current from the changes alone.
+The table is partitioned by ranges of its key. A range is a snapshot plus the changes made since,
+and an upsert reads and writes only the ranges of its own keys. It writes each touched row as it was
+(``sign`` -1) and as it is now (``sign`` +1), so totals over the table can be kept current from the
+changes alone. Now and then it also carries over the other rows of a range (``sign`` 0), which makes
+that write the range's new snapshot.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from txnlens.operators.frames import aggregate, broadcast_if_small, cached, project
+from txnlens.operators.frames import aggregate, broadcast_if_small, cached, project, union_all
 from txnlens.sources.published import PublishedTable
 
-# After this many upserts the changes are folded into a new snapshot, to keep reads cheap.
-UPSERTS_PER_SNAPSHOT = 64
+KEYS_PER_RANGE = 2**22
+
+# Ranges further apart than this share a partition, which bounds the number of partitions.
+MAX_RANGES = 2**14
+
+# After this many upserts a range gets a new snapshot, to keep reads cheap.
+UPSERTS_PER_SNAPSHOT = 16
+
+# For each range, the version that holds its snapshot and those that changed it since.
+Layout = Mapping[int, Sequence[int]]
 
 
 class KeyedTable:
-    """A stored table with one row per value of an integer ``key``.
+    """A stored table with one row per value of an integer ``key``, such as a row number.
 
     ``merge`` reduces any rows to one per key. Its result must not depend on the order, grouping or
     repetition of those rows. Then late data and repeated batches cannot corrupt the table.
@@ -27,58 +40,81 @@ class KeyedTable:
     ) -> None:
         self._key = key
         self._merge = merge
-        self._snapshots = PublishedTable(spark, f"{path}/snapshots")
-        self._changes = PublishedTable(spark, f"{path}/changes")
+        self._range = f"pmod({key} DIV {KEYS_PER_RANGE}, {MAX_RANGES})"
+        self._writes = PublishedTable(spark, path)
+        self._folder = cache(self._writes.folder)
 
     def version(self) -> int:
         """A number that rises with every write, or -1 before the first."""
-        return max(self._snapshots.latest_version(), self._changes.latest_version())
+        return self._writes.latest_version()
 
     def create(self, rows: DataFrame) -> None:
         """Start the table from rows with unique keys, unless it exists already."""
         if self.version() < 0:
-            self._snapshots.publish(rows, version=0)
+            self._publish(project(rows, "*", sign="0"), 0, dict.fromkeys(self._sizes(rows), [0]))
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows`` with the stored rows of the same keys."""
         version = self.version() + 1
-        if version == 0:
-            self._changes.publish(project(self._merge(rows), "*", sign="1", version="0L"), 0)
-            return
-        with cached(self._merge(rows)) as incoming, cached(self._stored_rows(incoming)) as before:
-            after = self._merge(incoming.unionByName(before))
-            changes = project(after, "*", sign="1").unionByName(project(before, "*", sign="-1"))
-            self._changes.publish(project(changes, "*", version=f"{version}L"), version)
-        if version - self._snapshots.latest_version() >= UPSERTS_PER_SNAPSHOT:
-            self._snapshots.publish(self.read(), version)
+        layout = self._layout() if version else {}
+        with cached(self._merge(rows)) as incoming:
+            sizes = self._sizes(incoming)
+            touched = {number: layout[number] for number in sizes if number in layout}
+            due = {n: parts for n, parts in touched.items() if len(parts) >= UPSERTS_PER_SNAPSHOT}
+            layout |= {n: [version] if n in due else [*touched.get(n, ()), version] for n in sizes}
+            if not touched:
+                self._publish(project(incoming, "*", sign="1"), version, layout)
+                return
+            keys = broadcast_if_small(project(incoming, self._key), sum(sizes.values()))
+            with cached(self._current(touched, keys, "left_semi")) as before:
+                after = self._merge(incoming.unionByName(before))
+                written = [project(after, "*", sign="1"), project(before, "*", sign="-1")]
+                if due:
+                    written.append(project(self._current(due, keys, "left_anti"), "*", sign="0"))
+                self._publish(union_all(written), version, layout)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(lambda rows: rows)
+        return self._current(self._layout())
 
     def changes_after(self, version: int) -> DataFrame:
         """The signed rows that all upserts above ``version`` took away and added."""
-        return self._changes.read_appended(version).drop("version")
-
-    def _stored_rows(self, incoming: DataFrame) -> DataFrame:
-        """The current rows of the incoming keys. Files outside their range are skipped."""
-        key = self._key
-        span = aggregate(incoming, (), n="count(*)", low=f"min({key})", high=f"max({key})").first()
-        in_span = f"{key} BETWEEN {span.low} AND {span.high}" if span.n else "false"
-        keys = broadcast_if_small(project(incoming, key), span.n)
-        return self._current(lambda rows: rows.where(in_span).join(keys, key, "left_semi"))
-
-    def _current(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        base = self._snapshots.latest_version()
-        pending = self._changes.latest_version() - base
-        if pending <= 0:
-            return restrict(self._snapshots.read(base))
-        changed = restrict(self._changes.read_appended(base).where("sign = 1"))
-        if pending > 1:
-            newest = aggregate(changed, [self._key], newest="max_by(struct(*), version)")
-            changed = project(newest, "newest.*")
-        changed = changed.drop("sign", "version")
-        if base < 0:
-            return changed
-        unchanged = restrict(self._snapshots.read(base)).join(changed, self._key, "left_anti")
-        return changed.unionByName(unchanged)
+        written = self._scan(self._writes.versions(version).values())
+        return written.where("sign != 0").drop("version")
+
+    def _sizes(self, rows: DataFrame) -> dict[int, int]:
+        ranges = project(rows, key_range=self._range)
+        return dict(aggregate(ranges, ["key_range"], n="count(*)").collect())
+
+    def _layout(self) -> dict[int, Sequence[int]]:
+        return dict(self._writes.note()["layout"])
+
+    def _publish(self, signed: DataFrame, version: int, layout: Layout) -> None:
+        rows = project(signed, "*", version=f"{version}L")
+        placed = project(rows, "*", key_range=self._range).hint("rebalance", "key_range")
+        in_order = placed.sortWithinPartitions("key_range", self._key)
+        note = {"schema": rows.schema.jsonValue(), "layout": list(layout.items())}
+        self._writes.publish(in_order, version, ["key_range"], note)
+
+    def _current(self, layout: Layout, keys: DataFrame | None = None, how: str = "") -> DataFrame:
+        """The current rows of some ranges, first restricted by a join with ``keys`` if given."""
+
+        def rows(parts: Iterable[tuple[int, int]]) -> DataFrame:
+            found = self._scan(f"{self._folder(v)}/key_range={n}" for n, v in parts)
+            found = found.where("sign >= 0").drop("sign")
+            return found if keys is None else found.join(keys, self._key, how)
+
+        changed = {number: listed for number, listed in layout.items() if len(listed) > 1}
+        pieces = [rows((n, listed[0]) for n, listed in layout.items() if n not in changed)]
+        if changed:
+            snapshots = rows((n, listed[0]) for n, listed in changed.items())
+            newest = rows((n, version) for n, listed in changed.items() for version in listed[1:])
+            if any(len(listed) > 2 for listed in changed.values()):
+                newest = aggregate(newest, [self._key], newest="max_by(struct(*), version)")
+                newest = project(newest, "newest.*")
+            pieces += [newest, snapshots.join(newest, self._key, "left_anti")]
+        return union_all(pieces).drop("version")
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        reader = self._writes.spark.read.schema(StructType.fromJson(self._writes.note()["schema"]))
+        return reader.parquet(*folders, recursiveFileLookup=True)

@@ -2,17 +2,23 @@
 
 Each version of a table is written to a new folder and becomes visible when an empty marker file of
 the same name is created under ``_published``. A run that stops halfway leaves a folder without a
-marker, which readers ignore, so any job can simply be run again. Nothing is deleted here; expiring
-old versions is up to the storage's retention policy. A table has one writer at a time.
+marker, which readers ignore, so any job can simply be run again. Markers lie in one folder per
+thousand versions, so finding one costs the same however long a stream has run. Nothing is deleted
+here; expiring old versions is up to the storage's retention policy. A table has one writer at a
+time.
 """
 
+import json
+import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-_MARKER = re.compile(r"/_published/(v(\d{10})-[0-9a-f]{12})(?=,|}$)")
+_GROUP_SIZES = (10**6, 10**3)
 
 
 class PublishedTable:
@@ -23,55 +29,94 @@ class PublishedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = schema
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
-        self._markers = self._hadoop.Path(f"{self.path}/_published")
-        self._files = self._markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def versions(self) -> dict[int, str]:
-        """The folder of each published version, in ascending order."""
-        if not self._files.exists(self._markers):
-            return {}
-        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._markers))
-        # As one string, the listing leaves the JVM in one call rather than several per version.
-        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-        return {int(n): f"{self.path}/{name}" for name, n in sorted(_MARKER.findall(listing))}
+        self._apache = spark.sparkContext._jvm.org.apache
+        self._hadoop = self._apache.hadoop.fs
+        configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._files = self._hadoop.Path(self.path).getFileSystem(configuration)
+
+    def versions(self, after: int = -1) -> dict[int, str]:
+        """The folder of each published version above ``after``, in ascending order."""
+        return dict(sorted(takewhile(lambda found: found[0] > after, self._newest_first())))
 
-    def latest_version(self) -> int:
-        """The highest published version, or -1 if there is none."""
-        return max(self.versions(), default=-1)
+    def latest_version(self, before: float = math.inf) -> int:
+        """The highest published version below ``before``, or -1 if there is none."""
+        return next(self._newest_first(before), (-1,))[0]
+
+    def folder(self, version: int | None = None) -> str:
+        """Where the files of one version lie, by default of the latest."""
+        before = math.inf if version is None else version + 1
+        number, folder = next(self._newest_first(before), (None, None))
+        if folder is None or version not in (None, number):
+            raise FileNotFoundError(f"no such version has been published under {self.path}")
+        return folder
 
     def publish(
-        self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+        self,
+        df: DataFrame,
+        version: int | None = None,
+        partition_by: Sequence[str] = (),
+        note: Any = None,
     ) -> DataFrame:
         """Write ``df`` as the next version and return it as read back.
 
         If a ``version`` is given and exists already, nothing is written. This makes it safe for a
-        stream to repeat a batch.
+        stream to repeat a batch. A small JSON ``note`` is published in the same step as the rows.
         """
-        versions = self.versions()
         if version is None:
-            version = max(versions, default=-1) + 1
-        if version not in versions:
+            version = self.latest_version() + 1
+        if self.latest_version(before=version + 1) != version:
             name = f"v{version:010d}-{uuid.uuid4().hex[:12]}"
-            versions[version] = f"{self.path}/{name}"
-            df.write.partitionBy(*partition_by).parquet(versions[version])
-            self._files.create(self._hadoop.Path(self._markers, name), False).close()
+            df.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+            if note is not None:
+                self._create(f"{name}/_note.json", json.dumps(note))
+            groups = "/".join(f"v{version - version % size:010d}" for size in _GROUP_SIZES)
+            self._create(f"_published/{groups}/{name}", "")
         self._schema = self._schema or df.schema
-        return self._read([versions[version]])
+        return self.read(version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """One version, by default the latest."""
-        versions = self.versions()
-        wanted = max(versions, default=-1) if version is None else version
-        return self._read([folder for number, folder in versions.items() if number == wanted])
+        return self._reader().parquet(self.folder(version))
+
+    def note(self, version: int | None = None) -> Any:
+        """The note that was published with one version, by default with the latest."""
+        stream = self._files.open(self._hadoop.Path(f"{self.folder(version)}/_note.json"))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def read_appended(self, after: int = -1) -> DataFrame:
         """All versions above ``after`` together, for a table whose versions each add rows."""
-        return self._read([folder for number, folder in self.versions().items() if number > after])
+        if folders := self.versions(after).values():
+            return self._reader().parquet(*folders)
+        raise FileNotFoundError(f"no such version has been published under {self.path}")
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"no such version has been published under {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self._schema) if self._schema else self.spark.read
+
+    def _create(self, name: str, content: str) -> None:
+        stream = self._files.create(self._hadoop.Path(f"{self.path}/{name}"), False)
+        try:
+            stream.write(content.encode())
+        finally:
+            stream.close()
+
+    def _newest_first(
+        self, before: float = math.inf, group: str = "_published"
+    ) -> Iterator[tuple[int, str]]:
+        """The versions below ``before`` with their folders. A group is listed only when reached."""
+        folder = self._hadoop.Path(f"{self.path}/{group}")
+        if not self._files.exists(folder):
+            return
+        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(folder))
+        # As one string, the listing leaves the JVM in one call rather than several per version.
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        entries = re.findall(rf"/{group}/(v(\d+)(-[0-9a-f]+)?)(?=,|}}$)", listing)
+        for name, number, attempt in sorted(entries, reverse=True):
+            if int(number) >= before:
+                continue
+            if attempt:
+                yield int(number), f"{self.path}/{name}"
+            else:
+                yield from self._newest_first(before, f"{group}/{name}")

@@ -24,8 +24,8 @@ class RunningTotals:
 
     def add(self, increments: DataFrame, version: int) -> None:
         """Publish the totals before ``version`` plus ``increments``. Repeating this is harmless."""
-        if earlier := [number for number in self._table.versions() if number < version]:
-            increments = increments.unionByName(self._table.read(earlier[-1]))
+        if (earlier := self._table.latest_version(before=version)) >= 0:
+            increments = increments.unionByName(self._table.read(earlier))
         totals = aggregate(increments, self._cells, **{c: f"sum({c})" for c in self._counts})
         self._table.publish(totals.where(" OR ".join(f"{c} != 0" for c in self._counts)), version)
 
