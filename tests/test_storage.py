@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, rows_of
@@ -13,13 +14,14 @@ from tests.hostile_tables import HEADER, hostile_tables
 from txnlens.jobs import datasets, loading
 from txnlens.jobs.scoring import publish_scores
 from txnlens.jobs.upserts import ScoreTable, TransactionTable
-from txnlens.operators.frames import local_frame
+from txnlens.operators.frames import aggregate, local_frame
 from txnlens.plans.datasets_sql import FEED_UPSERT
 from txnlens.plans.stored_trees_sql import RESCORE_UPSERT, SCORE_ALL_ROWS
-from txnlens.session import checkpoint, new_run_folder, shared_folder
+from txnlens.session import checkpoint, new_run_folder, session_setting, shared_folder
 from txnlens.sources import keyed
-from txnlens.sources.exports import read_csv, read_export_lines
+from txnlens.sources.exports import parse_csv_lines, read_csv, read_export_lines
 from txnlens.sources.published import PublishedTable
+from txnlens.sources.scratch import Scratch, store
 from txnlens.sources.tables import SCHEMAS, read_table
 from txnlens.trees.scoring import TreeScorer
 
@@ -56,6 +58,54 @@ def test_a_version_is_published_only_once(spark, tmp_path):
     assert list(table.versions()) == [7]
 
 
+def test_publishing_lists_only_the_markers_near_its_version(spark, tmp_path, monkeypatch):
+    table = PublishedTable(spark, str(tmp_path))
+    for version in (5, 999, 1000, 2_000_001):
+        table.publish(spark.range(1), version, note={"é": version})
+    assert list(table.versions(after=5)) == [999, 1000, 2_000_001]
+    assert [table.latest_version(before) for before in (5, 1000, 2_000_001)] == [-1, 999, 1000]
+    assert table.note(999) == {"é": 999}
+
+    listed, newest_first = set(), table._newest_first
+
+    def spy(before=math.inf, group="_published"):
+        listed.add(group.rpartition("/")[2])
+        return newest_first(before, group)
+
+    monkeypatch.setattr(table, "_newest_first", spy)
+    table.publish(spark.range(1))
+    assert listed == {"_published", "v0002000000"}
+
+
+def test_an_upsert_reads_and_compacts_only_its_own_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "KEYS_PER_RANGE", 100)
+    monkeypatch.setattr(keyed, "UPSERTS_PER_SNAPSHOT", 2)
+    table = keyed.KeyedTable(spark, str(tmp_path), "id", lambda r: aggregate(r, ["id"], v="max(v)"))
+    table.create(spark.range(500).selectExpr("id", "0 AS v"))
+    # The files of all other ranges are corrupted on purpose, so that reading one would fail.
+    others = {path: path.read_bytes() for path in tmp_path.glob("*/key_range=[1-4]/*.parquet")}
+    for path in others:
+        path.write_bytes(b"corrupted")
+    for v in (1, 2, 3):
+        table.upsert(frame(spark, "id long, v int", [(v, v), (500 + v, v)]))
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    assert len(others) == len(list(tmp_path.glob("*/key_range=[1-4]"))) == 4
+    assert not any("v0000000000" in f and "key_range=0" in f for f in table.read().inputFiles())
+    expected = dict.fromkeys(range(500), 0) | {1: 1, 2: 2, 3: 3, 501: 1, 502: 2, 503: 3}
+    assert rows_of(table.read()) == sorted(expected.items())
+    assert rows_of(table.changes_after(2)) == [(3, 0, -1), (3, 3, 1), (503, 3, 1)]
+
+
+def test_scratch_tables_go_and_stored_ones_stay(spark):
+    with Scratch(spark, "test") as scratch:
+        kept = store(scratch.store(spark.range(3)), "test")
+        folder = Path(scratch.new_path()).parent
+        assert folder.exists()
+    assert (folder.exists(), kept.count()) == (False, 3)
+
+
 def test_publishing_leaves_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     PublishedTable(spark, str(tmp_path)).publish(spark.range(3))
@@ -159,3 +209,29 @@ def test_plain_csv_is_read_with_inferred_or_given_types(spark, tmp_path):
     assert inferred.dtypes == [("step", "int"), ("type", "string"), ("amount", "double")]
     assert rows_of(inferred) == rows
     assert rows_of(read_csv(spark, f"{tmp_path}/c", ddl)) == rows
+
+
+def test_reader_options_and_the_strict_mode(spark, tmp_path):
+    # Made-up lines: a quoted line break, which a reader of single lines takes for a cut-off line.
+    (tmp_path / "a.csv").write_text('id,type,amount\n1,"two\nlines",2.5\n')
+    whole = read_csv(spark, str(tmp_path), strict=True, multiLine=True)
+    assert rows_of(whole) == [(1, "two\nlines", 2.5)]
+    lines = frame(spark, "line_id long, line string", enumerate(["id,a b", " ", '1,"x,y"', "2"]))
+    assert rows_of(parse_csv_lines(lines, ["id", "a b"])) == [(2, "1", "x,y"), (3, "2", None)]
+    unfit = [read_csv(spark, str(tmp_path), strict=True), parse_csv_lines(lines, ["id"], True)]
+    for strict in unfit:
+        with pytest.raises(Py4JJavaError, match="MALFORMED"):
+            strict.collect()
+
+
+def test_lines_keep_their_ids_and_equal_file_names_stay_apart(spark, tmp_path):
+    names = ["a/export.csv", "b c+%20/export.csv"]
+    for name in names:
+        path = tmp_path / "in box" / name
+        path.parent.mkdir(parents=True)
+        path.write_text("".join(f"line {i % 7}\n" for i in range(300)))
+    expected = [(i, names[i // 300], f"line {i % 300 % 7}") for i in range(600)]
+    for piece_bytes in ("128m", "333"):
+        with session_setting(spark, "spark.sql.files.maxPartitionBytes", piece_bytes):
+            assert rows_of(read_export_lines(spark, f"{tmp_path}/in box/*/*.csv")) == expected
+    assert read_export_lines(spark, str(path)).first().file_name == "export.csv"

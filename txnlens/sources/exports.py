@@ -5,43 +5,104 @@ of fields, drop blank lines unseen and miss headers in mid-file, and the jobs ha
 every line.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnlens.functions.parsing import parse_decimal, parse_integer
-from txnlens.functions.values import finite_or_null
-from txnlens.operators.frames import project, project_once
+from txnlens.functions.values import finite_or_null, literal, quoted
+from txnlens.operators.frames import aggregate, broadcast_if_small, project, project_once
+from txnlens.operators.skew import with_total_before
 from txnlens.schema import FIELD_TYPES, FIELDS, LABEL, Features
+from txnlens.session import checkpoint
 from txnlens.sources.tables import SCHEMAS, batch_bytes
 
+_GLOB = re.compile(r"[*?\[{]")
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read well-formed CSV files of any layout. Without a ``schema``, a first scan infers it."""
-    return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None)
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    strict: bool = False,
+    **options: str | bool,
+) -> DataFrame:
+    """Read CSV files of any layout with a header. Without a ``schema``, a first scan infers it.
+
+    ``options`` are those of Spark's reader; quoted line breaks need ``multiLine=True``. A line that
+    does not fit is padded or cut, unless ``strict`` makes it an error.
+    """
+    defaults = {"header": True, "inferSchema": schema is None, "mode": _mode(strict)}
+    return spark.read.options(**defaults | options).csv(path, schema)
+
+
+def parse_csv_lines(
+    lines: DataFrame, columns: Sequence[str], strict: bool = False, **options: str
+) -> DataFrame:
+    """``read_csv`` for a table of lines: ``line_id`` and the text of each of the ``columns``.
+
+    Blank lines are skipped, and so are headers, which begin with the first column's name.
+    """
+    schema = ", ".join(f"{quoted(name)} string" for name in columns)
+    record = F.from_csv("line", schema, {"mode": _mode(strict)} | options)
+    parsed = lines.where("trim(line) != ''").select("line_id", F.inline(F.array(record)))
+    return parsed.where(f"NOT trim({quoted(columns[0])}) <=> {literal(columns[0])}")
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read exports as (line_id, file_name, line), headers included.
 
     ``path`` names CSV files or, if it ends in ``.parquet``, a table that already holds such rows.
-    The lines of CSV files are numbered while reading. Their ids, and so any split drawn from them,
-    repeat as long as the files and Spark's division of them into tasks stay the same.
+    A file's name is its path below the last folder of ``path`` that has no wildcard. Lines are
+    numbered through the files in the order of those names. So their ids, and any split drawn from
+    them, do not depend on how Spark divides the files among tasks.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["txn_csv"]).parquet(path)
-    return _as_lines(spark.read.text(path), "monotonically_increasing_id()")
+    lines = project(
+        spark.read.text(path),
+        file_name=_relative_path(spark, path),
+        piece="_metadata.file_block_start",
+        counter="monotonically_increasing_id()",
+        line="value",
+    )
+    return _number_lines(lines)
 
 
 def stream_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Follow a folder into which CSV files arrive. Streamed lines have no ``line_id``."""
     text = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark)).text(path)
-    return _as_lines(text, "bigint(NULL)")
+    file_name = _relative_path(spark, path)
+    return project(text, line_id="bigint(NULL)", file_name=file_name, line="value")
+
+
+def _mode(strict: bool) -> str:
+    return "FAILFAST" if strict else "PERMISSIVE"
+
 
+def _relative_path(spark: SparkSession, path: str) -> str:
+    context = spark.sparkContext
+    source = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = source.getFileSystem(context._jsc.hadoopConfiguration())
+    folder = files.makeQualified(source)
+    while _GLOB.search(folder.toUri().getPath()) or files.isFile(folder):
+        folder = folder.getParent()
+    above = f"^[^/]*+(?://[^/]*)?+(?:/[^/]+){{{folder.depth()}}}/"
+    return f"url_decode(replace(regexp_replace(_metadata.file_path, '{above}', ''), '+', '%2B'))"
 
-def _as_lines(text: DataFrame, line_id: str) -> DataFrame:
-    return project(text, line_id=line_id, file_name="_metadata.file_name", line="value")
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """A first scan counts the lines of each piece of a file, so that no line has to be shuffled."""
+    piece = ["file_name", "piece"]
+    counted = aggregate(lines, piece, n="count(*)", first="min(counter)")
+    pieces = checkpoint(with_total_before(counted, piece, "n", checkpoint))
+    line_id = """if(counter - first BETWEEN 0 AND n - 1, total_before + counter - first,
+        raise_error('the files, or their division into tasks, changed after they were opened'))"""
+    placed = lines.join(broadcast_if_small(pieces, pieces.count()), piece, "left")
+    return project(placed, f"{line_id} AS line_id", "file_name", "line")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -75,8 +136,12 @@ def parse_fields(
     return project(project_once(split, *keep, **parsed), *keep, **checked)
 
 
-def labelled_records(lines: DataFrame, features: Features) -> DataFrame:
-    """line_id, the features and the label of every record whose label is '0' or '1'."""
+def labelled_records(lines: DataFrame, features: Features, texts: Sequence[str] = ()) -> DataFrame:
+    """line_id, the features and the label of every record whose label is '0' or '1'.
+
+    ``texts`` names further fields to keep as they are.
+    """
     records = split_lines(lines).where(f"size(fields) = {len(FIELDS)} AND {has_label()}")
-    types = {name: "double" if name in features.numeric else "string" for name in features.names}
+    names = (*texts, *features.names)
+    types = {name: "double" if name in features.numeric else "string" for name in names}
     return parse_fields(records, ["line_id"], {**types, LABEL: "int"})
