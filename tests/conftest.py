@@ -64,4 +64,5 @@ def tight_limits(monkeypatch):
     monkeypatch.setattr("txnlens.operators.splits.MAX_BOUNDARY_ROWS", 0)
     monkeypatch.setattr("txnlens.trees.nodes.MAX_LOCAL_NODES", 3)
     monkeypatch.setattr("txnlens.trees.scoring.MAX_INLINE_NODES", 3)
+    monkeypatch.setattr("txnlens.sources.keyed.KEYS_PER_RANGE", 100)
     monkeypatch.setattr("txnlens.sources.keyed.UPSERTS_PER_SNAPSHOT", 1)

@@ -10,7 +10,7 @@ import pytest
 from tests import brute_force
 from tests.helpers import QUERIES, SQL, open_duckdb, rows_of
 from tests.hostile_tables import hostile_tables, write_tables
-from txnlens.jobs.end_to_end import run_fraud_tree, run_tree_and_forest
+from txnlens.jobs.end_to_end import run_experiments, run_fraud_tree, run_tree_and_forest
 from txnlens.plans import evaluation, gains, profiles, quantiles, training
 from txnlens.plans.shared_sql import EXPORT_LINES, FINITE_MONEY, as_decimal
 from txnlens.schema import MONEY, MONEY_FEATURES, NUMERIC_FEATURES, TEXT, TREE_FEATURES
@@ -79,9 +79,7 @@ def test_approximate_roc_areas(spark, data_dir):
     assert rough == [pytest.approx(row, abs=0.005) for row in exact]
 
 
-def test_the_approximate_tree_describes_its_rows_exactly(spark, sample_dir, monkeypatch):
-    # Otherwise a table this small would simply be counted exactly.
-    monkeypatch.setattr("txnlens.operators.histogram.CELL_BUDGET", 1000)
+def test_the_approximate_tree_describes_its_rows_exactly(spark, sample_dir):
     children = defaultdict(list)
     for node in training.multiway_tree_fit_approx(spark, sample_dir).orderBy("node_id").collect():
         children[node.parent_id].append(node)
@@ -175,6 +173,26 @@ def test_the_tree_and_forest_workflow(spark, data_root, tmp_path):
     assert forest.f1 >= 0.25
 
 
+def test_the_experiments_workflow(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.1"
+    run = run_experiments(spark, table_path(data_dir, "txn_csv"), str(tmp_path))
+    lines = open_duckdb(data_dir).sql(f"SELECT line_id, isfraud {USABLE_LINES}").fetchall()
+    lots = [(brute_force.draw(line_id, 13241) % 10000, label) for line_id, label in lines]
+    sizes = dict(run.nodes.groupBy("model").count().collect())
+    most_nodes = {f"multiway_{limit}": limit + 20 for limit in (50, 200, 400)}
+    most_nodes |= {"binary_tree": 31, "random_forest": 3100}
+    report = run.report.collect()
+    assert {row[:2] for row in report} == {("multiway_400", 80), *((m, 90) for m in most_nodes)}
+    for row in report:
+        tested = [label for lot, label in lots if lot >= 100 * row.train_percent]
+        assert row[3:6] == (len(lots) - len(tested), len(tested), sum(tested))
+        assert 1 < row.nodes <= most_nodes[row.model]
+        assert sizes.pop(f"{row.model}_at_{row.train_percent}", row.nodes) == row.nodes
+        assert row.f1 == pytest.approx(f1_of(row))
+        assert row.score_roc_area >= 0.75
+    assert not sizes
+
+
 def test_the_ratio_sweep_and_the_comparison_agree_with_the_exact_holdout(spark, sample_dir):
     labels = {row["txn_id"]: row["isfraud"] for row in log_rows(sample_dir, TREE_FEATURES)}
     scored = open_duckdb(sample_dir).sql(SQL["multiway_tree_holdout"]).fetchall()
@@ -237,6 +255,8 @@ def test_hostile_and_empty_tables_give_the_same_layout(spark, hostile_dir, empty
         "model_comparison": 3,
         "category_cardinality_approx": 3,
         "tree_cross_validation": 15,
+        "experiments_end_to_end": 6,
+        "prune_stored_tree": 1,
     }
     hostile, empty = QUERIES[name](spark, hostile_dir), QUERIES[name](spark, empty_dir)
     assert hostile.dtypes == empty.dtypes

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.helpers import physical_plan
+from tests.helpers import assert_same_rows, physical_plan
 from txnlens.operators.frames import MAX_BROADCAST_ROWS, broadcast_if_small
 from txnlens.plans.catalog import all_queries
 from txnlens.schema import TREE_FEATURES
+from txnlens.session import checkpoint
 from txnlens.sources.tables import read_table
 from txnlens.trees.multiway import TreeSettings, fit_multiway_trees
 
@@ -40,6 +41,21 @@ def test_row_level_results_need_no_shuffle(plan_of, name):
     assert ("Python" in plan) == (name == "score_forest")
 
 
+def test_a_forest_beyond_one_process_is_scored_without_a_shuffle(spark, tiny_dir, monkeypatch):
+    expected, plans = all_queries()["score_forest"](spark, tiny_dir).collect(), []
+
+    def spy(df):
+        if "txn_id" in df.columns:
+            plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr("txnlens.trees.nodes.MAX_LOCAL_NODES", 800)
+    monkeypatch.setattr("txnlens.trees.forest.checkpoint", spy)
+    assert_same_rows(spy(all_queries()["score_forest"](spark, tiny_dir)).collect(), expected)
+    assert len(plans) > 1
+    assert not any("Exchange" in plan for plan in plans)
+
+
 def test_filters_and_projections_reach_the_scan(plan_of):
     assert "EqualTo(isfraud,1)" in plan_of("fraud_rows")
     assert "GreaterThanOrEqual(amount," in plan_of("bucket_subset")
@@ -61,6 +77,7 @@ def test_scores_are_ordered_within_slices_only(plan_of, name):
     windows = re.findall(r"windowspecdefinition\(([^()]*?)value#\d+ (?:ASC|DESC)", plan_of(name))
     assert windows
     assert all("slice" in partition for partition in windows)
+    assert "FileScan" not in plan_of(name), "all further work starts from the stored counts"
 
 
 @pytest.mark.parametrize("name", ["receiver_branch_entropy", "model_agreement", "confusion_matrix"])

@@ -8,6 +8,7 @@ import pytest
 from tests import brute_force
 from tests.helpers import frame, rows_of
 from tests.hostile_tables import hostile_tables
+from txnlens.jobs.experiments import compare_models
 from txnlens.operators.frames import project
 from txnlens.operators.prepare import trainable_rows
 from txnlens.schema import MONEY_FEATURES, TREE_FEATURES, Features
@@ -15,12 +16,12 @@ from txnlens.sources.published import PublishedTable
 from txnlens.sources.tables import read_table
 from txnlens.trees.binary import fit_binary_tree, fit_binary_trees
 from txnlens.trees.diagnostics import node_traffic
-from txnlens.trees.mllib import binary_tree, fit_classifiers, random_forest
+from txnlens.trees.mllib import THRESHOLD_BINS, binary_tree, fit_classifiers, random_forest
 from txnlens.trees.multiway import TreeSettings, fit_multiway_tree, fit_multiway_trees
 from txnlens.trees.nodes import Node, Ranges, node_table
 from txnlens.trees.scoring import TreeScorer, predict_tree
 from txnlens.trees.structure import check_structure
-from txnlens.trees.training import MAX_CATEGORIES, TrainingSet
+from txnlens.trees.training import TrainingSet
 
 TWO_FEATURES = Features(("type", "amount"), categorical=("type",))
 COLUMNS = "type string, amount double, isfraud int"
@@ -143,11 +144,27 @@ def test_losing_the_cached_rows_midway_changes_nothing(spark, log, monkeypatch):
     assert shape_of(fit_multiway_tree(log, settings=settings)) == expected
 
 
-def test_an_identifier_is_refused_as_a_category(spark):
-    size = MAX_CATEGORIES + 1
-    rows = project(spark.range(size), type="string(id)", amount="1D", isfraud="int(id % 2)")
-    with pytest.raises(ValueError, match="categories"):
-        fit_multiway_tree(rows, TWO_FEATURES)
+def test_every_one_of_20_000_spellings_gets_its_branch(spark):
+    rows = project(spark.range(40_000), type="string(id % 20000)", amount="1D", isfraud="id % 2")
+    root = fit_multiway_tree(rows, TWO_FEATURES)
+    spellings = sorted(map(str, range(20_000)))
+    assert [(child.category, child.n) for child in root.children] == [(s, 2) for s in spellings]
+
+
+def test_the_approximate_tree_is_the_same_for_any_number_of_copies(spark, sample_dir):
+    log, settings = read_table(spark, sample_dir, "txn_log"), TreeSettings(max_depth=2)
+    copies = project(log, "*", copy="explode(sequence(1, 40))")
+    once = shape_of(fit_multiway_tree(log, TREE_FEATURES, settings, relative_error=0.01))
+    often = shape_of(fit_multiway_tree(copies, TREE_FEATURES, settings, relative_error=0.01))
+    assert often == {name: (split, 40 * n, 40 * f) for name, (split, n, f) in once.items()}
+    assert once != shape_of(fit_multiway_tree(log, TREE_FEATURES, settings))
+
+
+def test_entropy_terms_can_be_rounded_in_training(spark):
+    rows = frame(spark, COLUMNS, EIGHT_ROWS)
+    root = fit_multiway_tree(rows, TWO_FEATURES, TreeSettings(2, max_depth=1), term_digits=1)
+    # Unrounded, the type wins. With one decimal it gains only 0.9 - (2 * 1.0 + 3 * 0.9) / 8.
+    assert (root.split_feature, root.gain) == ("amount", pytest.approx(0.9 - 5 * 0.9 / 8))
 
 
 def test_impossible_settings_are_refused(log):
@@ -202,7 +219,7 @@ def test_mllib_models_ignore_the_layout_and_score_unseen_types(spark, log):
     assert [len(rows) for rows in first] == [unseen.count()] * 2
 
 
-@pytest.mark.parametrize("labels", [[], [0, 0], [1, 1]])
+@pytest.mark.parametrize("labels", [[], [1], [0, 0], [1, 1]])
 def test_mllib_models_need_no_second_class(spark, labels):
     ddl = f"id long, {COLUMNS}"
     train = frame(spark, ddl, [(i, "A", i, label) for i, label in enumerate(labels)])
@@ -210,3 +227,18 @@ def test_mllib_models_need_no_second_class(spark, labels):
     scored = model.score(frame(spark, ddl, [(9, None, 1, None)]))
     assert rows_of(scored, "prediction", "probability") == [(max(labels, default=0),) * 2]
     assert not any(model.importances().values())
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_mllib_models_keep_their_bins_whatever_the_number_of_types(spark):
+    spelling = "if(id % 3 = 0, string(id), if(id % 2 = 0, 'PAYMENT', NULL))"
+    rows = project(spark.range(1500), "id", type=spelling, amount="1D", isfraud="int(id % 2)")
+    (tree,) = fit_classifiers(rows, TWO_FEATURES, "id", [binary_tree()])
+    assert tree.model.getMaxBins() == THRESHOLD_BINS
+    assert rows_of(tree.score(rows), "id", "prediction") == rows_of(rows, "id", "isfraud")
+
+
+def test_models_are_compared_even_on_five_rows_of_five_types(spark):
+    money = dict.fromkeys(MONEY_FEATURES.names, "double(id)")
+    rows = project(spark.range(5), txn_id="id", type="string(id)", isfraud="int(id % 2)", **money)
+    assert compare_models(rows).count() == 3

@@ -4,7 +4,12 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from txnlens.jobs.end_to_end import run_fraud_tree, run_tree_and_forest
+from txnlens.jobs.end_to_end import (
+    run_experiments,
+    run_fraud_tree,
+    run_tree_and_forest,
+    score_exports,
+)
 from txnlens.jobs.loading import file_totals, load_exports
 from txnlens.plans.catalog import all_queries
 from txnlens.session import build_session
@@ -13,6 +18,8 @@ from txnlens.sources.published import PublishedTable
 from txnlens.sources.tables import read_table, stream_table
 from txnlens.streaming.retraining import start_live_scoring
 from txnlens.trees.multiway import TreeSettings
+from txnlens.trees.nodes import Ranges
+from txnlens.trees.store import ModelStore
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -51,6 +58,18 @@ def _parser() -> argparse.ArgumentParser:
     pair.add_argument("--test-fraction", type=float, default=0.1)
     pair.set_defaults(run=_tree_and_forest)
 
+    trials = commands.add_parser("experiments", parents=[exports], help="compare all models")
+    trials.add_argument("--key", default="line_id", help="the field by which lines are split")
+    trials.add_argument("--train-percents", type=int, nargs="+", default=[90, 80])
+    trials.add_argument("--relative-error", type=float, default=0.01, help="0 gives exact cuts")
+    trials.set_defaults(run=_experiments)
+
+    score = commands.add_parser("score", parents=[exports], help="score with a stored model")
+    score.add_argument("--models", required=True, help="the folder of stored models")
+    score.add_argument("--name", default="fraud_tree")
+    score.add_argument("--observed", action="store_true", help="only within the training ranges")
+    score.set_defaults(run=_score)
+
     live = commands.add_parser("live", help="keep scoring the feed and retraining on it")
     live.add_argument("data_dir", help="the folder that holds txn_log and txn_feed")
     live.add_argument("folder", help="where scores, models and progress are kept")
@@ -98,6 +117,17 @@ def _tree_and_forest(args: argparse.Namespace) -> None:
     run.confusion.show()
 
 
+def _experiments(args: argparse.Namespace) -> None:
+    options = {"percents": args.train_percents, "relative_error": args.relative_error}
+    run_experiments(build_session(), args.source, args.output, args.key, **options).report.show()
+
+
+def _score(args: argparse.Namespace) -> None:
+    spark, ranges = build_session(), Ranges.OBSERVED if args.observed else Ranges.GAPLESS
+    scored = score_exports(spark, args.source, ModelStore(spark, args.models), args.name, ranges)
+    PublishedTable(spark, args.output).publish(scored).groupBy("prediction").count().show()
+
+
 def _live(args: argparse.Namespace) -> None:
     spark = build_session()
     log = read_table(spark, args.data_dir, "txn_log")

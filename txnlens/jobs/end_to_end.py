@@ -1,12 +1,16 @@
 """Whole workflows that start from CSV exports.
 
 ``source`` names the export files, or a Parquet table of their lines; see ``read_export_lines``.
+Results are published under ``output``, and ``<output>/models`` is a ``ModelStore``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnlens.jobs.experiments import STANDARD_SETTINGS, Design, run_trials
+from txnlens.jobs.loading import triage_lines, typed_rows
 from txnlens.operators.evaluation import (
     OUTCOMES,
     REPORT_METRICS,
@@ -28,11 +32,12 @@ from txnlens.trees.mllib import binary_tree, fit_classifiers, random_forest
 from txnlens.trees.multiway import TreeSettings, fit_multiway_tree
 from txnlens.trees.nodes import Ranges, publish_trees
 from txnlens.trees.scoring import TreeScorer
+from txnlens.trees.store import ModelStore
 
 
 @dataclass(frozen=True)
 class FraudTreeRun:
-    """What ``run_fraud_tree`` delivers. Each table is published under its name here."""
+    """What ``run_fraud_tree`` publishes. ``nodes`` are those of the stored model ``fraud_tree``."""
 
     splits: DataFrame
     nodes: DataFrame
@@ -42,13 +47,21 @@ class FraudTreeRun:
 
 @dataclass(frozen=True)
 class TreeAndForestRun:
-    """What ``run_tree_and_forest`` delivers. Each table is published under its name here."""
+    """What ``run_tree_and_forest`` publishes, beside the two stored models."""
 
     scored: DataFrame
     report: DataFrame
     confusion: DataFrame
 
 
+@dataclass(frozen=True)
+class ExperimentsRun:
+    """What ``run_experiments`` publishes: the nodes of all multiway trees, and the report."""
+
+    nodes: DataFrame
+    report: DataFrame
+
+
 def run_fraud_tree(
     spark: SparkSession,
     source: str,
@@ -72,9 +85,10 @@ def run_fraud_tree(
     sizes = {row.split: row for row in splits.collect()}
 
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-    trees = {"fraud_tree": fit_multiway_tree(train, TREE_FEATURES, settings, relative_error)}
-    nodes = publish_trees(PublishedTable(spark, f"{output}/nodes"), trees)
-    scored = publish("scored", TreeScorer.trained(spark, trees).score(test, Ranges.OBSERVED))
+    root = fit_multiway_tree(train, TREE_FEATURES, settings, relative_error)
+    nodes = ModelStore(spark, f"{output}/models").save("fraud_tree", [root], TREE_FEATURES)
+    scorer = TreeScorer.trained(spark, {"fraud_tree": root})
+    scored = publish("scored", scorer.score(test, Ranges.OBSERVED))
 
     report = project(
         with_metrics(outcome_counts(scored)),
@@ -103,6 +117,8 @@ def run_tree_and_forest(
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     fitted = fit_classifiers(train, NUMERIC_FEATURES, "line_id", [binary_tree(), random_forest()])
     models = dict(zip(("binary_tree", "random_forest"), fitted))
+    for name, model in models.items():
+        ModelStore(spark, f"{output}/models").save(name, model.trees(spark), NUMERIC_FEATURES)
     scores = [
         project(model.score(test), "line_id", LABEL, "prediction", "probability", model=f"'{name}'")
         for name, model in models.items()
@@ -125,6 +141,41 @@ def run_tree_and_forest(
     return TreeAndForestRun(scored, report, confusion)
 
 
+def run_experiments(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    key: str = "line_id",
+    features: Features = TREE_FEATURES,
+    settings: Sequence[TreeSettings] = tuple(STANDARD_SETTINGS),
+    percents: Sequence[int] = (90, 80),
+    relative_error: float = 0.01,
+) -> ExperimentsRun:
+    """Report on multiway trees, a binary tree and a forest; see ``run_trials``.
+
+    Lines are split by ``key``: their id, or a field such as an account, whose lines then stay on
+    one side. A multiway tree is named after its node limit.
+    """
+    named = {f"multiway_{setting.max_nodes}": setting for setting in settings}
+    if not percents or not settings or len(named) < len(settings):
+        raise ValueError("need a training percentage, and settings with different node limits")
+    usable = _usable_rows(spark, source, features, [] if key == "line_id" else [key])
+    keyed = project(usable, "*", split_key=f"coalesce(string({key}), '')")
+    rows = PublishedTable(spark, f"{output}/rows").publish(keyed)
+    design = Design("split_key", features, relative_error)
+    report, trees = run_trials(rows, named, percents, design, row_id="line_id")
+    nodes = publish_trees(PublishedTable(spark, f"{output}/nodes"), trees)
+    return ExperimentsRun(nodes, PublishedTable(spark, f"{output}/report").publish(report))
+
+
+def score_exports(
+    spark: SparkSession, source: str, store: ModelStore, name: str, ranges: Ranges = Ranges.GAPLESS
+) -> DataFrame:
+    """Every record of the exports, labelled or not, with the score of a stored model."""
+    records = typed_rows(triage_lines(spread(read_export_lines(spark, source))))
+    return store.score(name, records, ranges)
+
+
 def rank_export_features(spark: SparkSession, source: str, buckets: int = 10) -> DataFrame:
     """Rank the six features over all usable lines, with entropy terms rounded to five decimals."""
     parsed = PublishedTable(spark, new_run_folder(spark, "parsed"))
@@ -141,6 +192,8 @@ def profile_exports(spark: SparkSession, source: str) -> DataFrame:
     return class_profile(records, "type", "oldbalanceorg")
 
 
-def _usable_rows(spark: SparkSession, source: str, features: Features) -> DataFrame:
+def _usable_rows(
+    spark: SparkSession, source: str, features: Features, texts: Sequence[str] = ()
+) -> DataFrame:
     lines = spread(read_export_lines(spark, source).drop("file_name"))
-    return trainable_rows(labelled_records(lines, features), features)
+    return trainable_rows(labelled_records(lines, features, texts), features)

@@ -3,24 +3,25 @@
 The trees of one experiment are grown together, so ten of them take no more scans than one.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from txnlens.functions.sampling import fold_number, in_training
-from txnlens.functions.values import HOURS_PER_WEEK, period_number
+from txnlens.functions.values import HOURS_PER_WEEK, literal, period_number, quoted
 from txnlens.operators.evaluation import OUTCOMES, outcomes_per_model, with_metrics
 from txnlens.operators.frames import aggregate, local_frame, project, union_all
-from txnlens.operators.prepare import select_features, trainable_rows
+from txnlens.operators.prepare import trainable_rows
 from txnlens.operators.profile import distinct_values, fraud_counts
 from txnlens.operators.roc import area_of_counts, area_under_roc
-from txnlens.schema import LABEL, MONEY_FEATURES, TREE_FEATURES, Features
+from txnlens.schema import MONEY_FEATURES, TREE_FEATURES, Features
 from txnlens.session import checkpoint
 from txnlens.sources.published import PublishedTable
 from txnlens.trees.binary import fit_binary_trees
 from txnlens.trees.mllib import binary_tree, fit_classifiers, random_forest
-from txnlens.trees.multiway import TreeSettings, fit_multiway_tree, fit_multiway_trees
+from txnlens.trees.multiway import TreeSettings, fit_multiway_trees
 from txnlens.trees.nodes import Node, node_table, publish_trees
 from txnlens.trees.scoring import TreeScorer
 
@@ -35,20 +36,45 @@ STANDARD_SETTINGS = {
 WEEKS_PER_PASS = 16
 
 _TEST_SIZES = ("tp + fp + tn + fn AS test_rows", "tp + fn AS test_frauds")
+_TRIAL_SCHEMA = "trial string, model string, train_percent int, nodes long, train_rows long"
 _BACKTEST_SCHEMA = (
     "week_no int, train_rows long, test_rows long, test_frauds long, "
     "tp long, fp long, tn long, fn long, f1 double"
 )
 
 
+@dataclass(frozen=True)
+class Design:
+    """What all models of an experiment share.
+
+    Rows are split by their ``key``, and a multiway tree's cuts may be off by ``relative_error``.
+    """
+
+    key: str = "txn_id"
+    features: Features = TREE_FEATURES
+    relative_error: float = 0.0
+
+    def trains(self, fraction: float) -> str:
+        return in_training(quoted(self.key), fraction)
+
+    def grow(
+        self, rows: DataFrame, variants: Mapping[str, tuple[str, TreeSettings]]
+    ) -> dict[str, Node]:
+        """One multiway tree per named pair of an SQL condition for its rows and its settings."""
+        roots = fit_multiway_trees(rows, self.features, [*variants.values()], self.relative_error)
+        return dict(zip(variants, roots))
+
+
 def parameter_sweep(
-    log: DataFrame, output: str, settings: Mapping[TreeSettings, float] = STANDARD_SETTINGS
+    log: DataFrame,
+    output: str,
+    settings: Mapping[TreeSettings, float] = STANDARD_SETTINGS,
+    design: Design = Design(),
 ) -> DataFrame:
     """Grow a tree per setting and training share, publish them all, and describe their levels."""
     spark = log.sparkSession
-    variants = [(in_training("txn_id", share), setting) for setting, share in settings.items()]
-    trees = dict(zip(map(_model_name, settings), fit_multiway_trees(log, TREE_FEATURES, variants)))
-    nodes = publish_trees(PublishedTable(spark, output), trees)
+    variants = {_model_name(s): (design.trains(share), s) for s, share in settings.items()}
+    nodes = publish_trees(PublishedTable(spark, output), design.grow(log, variants))
     levels = aggregate(
         nodes.where("n > 0"),
         ["model", "depth"],
@@ -65,16 +91,18 @@ def parameter_sweep(
 
 
 def split_ratio_sweep(
-    log: DataFrame, percents: Sequence[int] = (80, 90), settings: TreeSettings = TreeSettings()
+    log: DataFrame,
+    percents: Sequence[int] = (80, 90),
+    settings: TreeSettings = TreeSettings(),
+    design: Design = Design(),
 ) -> DataFrame:
     """Train on each percentage of the rows and report the metrics on all the others."""
-    rows = trainable_rows(log, TREE_FEATURES)
-    trains = {str(percent): in_training("txn_id", percent / 100) for percent in percents}
-    variants = [(subset, settings) for subset in trains.values()]
-    trees = dict(zip(trains, fit_multiway_trees(rows, TREE_FEATURES, variants)))
+    rows = trainable_rows(log, design.features)
+    trains = {str(percent): design.trains(percent / 100) for percent in percents}
+    trees = design.grow(rows, {model: (subset, settings) for model, subset in trains.items()})
     tests = {model: f"NOT {subset}" for model, subset in trains.items()}
     return project(
-        _test_trees(trees, TREE_FEATURES, rows, tests),
+        _test_trees(trees, design.features, rows, tests),
         "int(model) AS train_percent",
         "train_rows",
         *_TEST_SIZES,
@@ -88,49 +116,79 @@ def split_ratio_sweep(
 
 
 def compare_models(
-    log: DataFrame, train_fraction: float = 0.8, settings: TreeSettings = TreeSettings()
+    log: DataFrame,
+    train_percent: int = 80,
+    settings: TreeSettings = TreeSettings(),
+    design: Design = Design(),
 ) -> DataFrame:
     """The multiway tree, a binary tree and a forest on one split and one list of features."""
-    rows = select_features(trainable_rows(log, TREE_FEATURES), TREE_FEATURES, ["txn_id"])
-    trains = in_training("txn_id", train_fraction)
-    train, test = rows.where(trains), rows.where(f"NOT {trains}")
-    multiway = {"multiway_tree": fit_multiway_tree(train, TREE_FEATURES, settings)}
-    tree, forest = fit_classifiers(train, TREE_FEATURES, "txn_id", [binary_tree(), random_forest()])
-    models = {
-        "multiway_tree": TreeScorer.trained(log.sparkSession, multiway),
-        "binary_tree": tree,
-        "random_forest": forest,
-    }
-    scores = [
-        project(model.score(test), LABEL, "prediction", "probability", model=f"'{name}'")
-        for name, model in models.items()
-    ]
-    scored = checkpoint(union_all(scores))
-    report = with_metrics(outcomes_per_model(scored, list(models))).drop("roc_area")
-    areas = project(area_under_roc(scored, "probability", ["model"]), "model", "roc_area")
-    columns = ("model", *_TEST_SIZES, *OUTCOMES, "accuracy", "f1", "roc_area")
-    return project(report.join(areas, "model", "left"), *columns)
+    report, _ = run_trials(log, {"multiway_tree": settings}, [train_percent], design)
+    metrics = ("accuracy", "f1", "score_roc_area AS roc_area")
+    return project(report, "model", "test_rows", "test_frauds", *OUTCOMES, *metrics)
+
+
+def run_trials(
+    log: DataFrame,
+    settings: Mapping[str, TreeSettings],
+    percents: Sequence[int],
+    design: Design = Design(),
+    row_id: str | None = None,
+) -> tuple[DataFrame, dict[str, Node]]:
+    """Test named multiway trees, a binary tree and a forest at the first training percentage.
+
+    The first multiway tree is also tested at the other ``percents``. Returns a report per model and
+    train_percent, and the multiway trees as ``<model>_at_<percent>``. ``roc_area`` is that of the
+    predictions and ``score_roc_area`` that of the probabilities. A unique ``row_id`` is needed only
+    if the design's key is not unique.
+    """
+    spark, features, label = log.sparkSession, design.features, design.features.label
+    rows = trainable_rows(log, features)
+    trains = {percent: design.trains(percent / 100) for percent in percents}
+    pairs = [(name, percents[0]) for name in settings] + [([*settings][0], p) for p in percents]
+    trials = {f"{name}_at_{percent}": (name, percent) for name, percent in pairs}
+    trees = design.grow(rows, {t: (trains[p], settings[name]) for t, (name, p) in trials.items()})
+    tests = {trial: f"NOT {trains[percent]}" for trial, (_, percent) in trials.items()}
+    scores = [TreeScorer.trained(spark, trees, features).score(rows, only=tests)]
+    sizes = {t: (sum(node.n > 0 for node in root.walk()), root.n) for t, root in trees.items()}
+
+    train, test = rows.where(trains[percents[0]]), rows.where(f"NOT {trains[percents[0]]}")
+    learners = {"binary_tree": binary_tree(), "random_forest": random_forest()}
+    fitted = fit_classifiers(train, features, row_id or design.key, list(learners.values()))
+    for name, model in zip(learners, fitted):
+        trial = f"{name}_at_{percents[0]}"
+        trials[trial], sizes[trial] = (name, percents[0]), (model.size, model.train_rows)
+        scores.append(project(model.score(test).drop("model"), "*", model=literal(trial)))
+
+    names = [column.split()[0] for column in _TRIAL_SCHEMA.split(", ")]
+    described = [dict(zip(names, (trial, *trials[trial], *sizes[trial]))) for trial in trials]
+    scored = checkpoint(project(union_all(scores), "model", label, "prediction", "probability"))
+    judged = _judge(scored, trials, label)
+    report = local_frame(spark, described, _TRIAL_SCHEMA).join(judged, "trial")
+    return report.drop("trial"), trees
 
 
 def cross_validate(
-    log: DataFrame, settings: Sequence[TreeSettings] = tuple(STANDARD_SETTINGS), folds: int = 5
+    log: DataFrame,
+    settings: Sequence[TreeSettings] = tuple(STANDARD_SETTINGS),
+    folds: int = 5,
+    design: Design = Design(),
 ) -> DataFrame:
     """Per setting and fold: a tree grown on the other folds, and its ROC area on both sides."""
-    spark = log.sparkSession
-    usable = trainable_rows(log, TREE_FEATURES)
-    rows = project(usable, *TREE_FEATURES.columns, row_fold=fold_number("txn_id", folds))
+    spark, features = log.sparkSession, design.features
+    usable = trainable_rows(log, features)
+    rows = project(usable, *features.columns, row_fold=fold_number(quoted(design.key), folds))
     trials = {f"{_model_name(s)}_fold{f}": (s, f) for s in settings for f in range(folds)}
-    variants = [(f"row_fold != {fold}", setting) for setting, fold in trials.values()]
-    trees = dict(zip(trials, fit_multiway_trees(rows, TREE_FEATURES, variants)))
+    trees = design.grow(rows, {name: (f"row_fold != {f}", s) for name, (s, f) in trials.items()})
     described = [
         {"model": name, "node_limit": s.max_nodes, "fold": f, "nodes": len([*trees[name].walk()])}
         for name, (s, f) in trials.items()
     ]
     models = local_frame(spark, described, "model string, node_limit int, fold int, nodes long")
 
-    scorer = TreeScorer.trained(spark, trees)
+    scorer = TreeScorer.trained(spark, trees, features)
     own_fold = {name: f"row_fold = {fold}" for name, (_, fold) in trials.items()}
-    tested = checkpoint(fraud_counts(scorer.route(rows, only=own_fold), ["node_id"]))
+    stops = scorer.route(rows, only=own_fold)
+    tested = checkpoint(fraud_counts(stops, ["node_id"], features.label))
     # Training rows need no scoring: the leaves already hold their counts.
     trained = node_table(spark, trees).where("stop_reason IS NOT NULL")
     counts = ("model", "probability", "n", "frauds")
@@ -173,10 +231,19 @@ def _test_trees(
     """Each tree's train_rows, and its outcomes and metrics on the rows that its test selects."""
     spark = rows.sparkSession
     scored = TreeScorer.trained(spark, trees, features).score(rows, only=tests)
-    report = with_metrics(outcomes_per_model(scored, list(trees)))
+    report = with_metrics(outcomes_per_model(scored, list(trees), features.label))
     sizes = [{"model": model, "train_rows": root.n} for model, root in trees.items()]
     return report.join(local_frame(spark, sizes, "model string, train_rows long"), "model")
 
 
+def _judge(scored: DataFrame, trials: Iterable[str], label: str) -> DataFrame:
+    areas = area_under_roc(scored, "probability", ["model"], label)
+    areas = project(areas, "model", score_roc_area="roc_area")
+    outcomes = outcomes_per_model(scored, list(trials), label)
+    report = with_metrics(outcomes).join(areas, "model", "left")
+    metrics = ("precision", "recall", "f1", "accuracy", "roc_area", "score_roc_area")
+    return project(report, "model AS trial", *_TEST_SIZES, *OUTCOMES, *metrics)
+
+
 def _model_name(settings: TreeSettings) -> str:
     return f"buckets{settings.buckets}_depth{settings.max_depth}_nodes{settings.max_nodes}"

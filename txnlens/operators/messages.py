@@ -21,6 +21,11 @@ def newest_messages(messages: DataFrame, columns: Sequence[str], **measures: str
     return project(reduced, "txn_id", "newest.*", *measures)
 
 
+def new_transactions(messages: DataFrame, log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``newest_messages`` of the transactions that the log does not have."""
+    return newest_messages(messages, columns).join(log, "txn_id", "left_anti")
+
+
 def as_oldest_messages(rows: DataFrame) -> DataFrame:
     """Give logged rows the columns of a message that any real message supersedes."""
     return project(rows, "*", sent_at="CAST(NULL AS timestamp_ntz)", msg_id="bigint(NULL)")

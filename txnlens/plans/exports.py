@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.jobs import end_to_end, loading
+from txnlens.operators.frames import spread
+from txnlens.operators.prepare import cast_columns, select_features
+from txnlens.schema import FIELDS, LABEL, MONEY, TREE_FEATURES
 from txnlens.session import new_run_folder
+from txnlens.sources.exports import parse_csv_lines
 from txnlens.sources.tables import read_table, table_path
 
 
@@ -25,6 +29,14 @@ def tree_and_forest_end_to_end(
     return end_to_end.run_tree_and_forest(spark, source, folder).report
 
 
+def experiments_end_to_end(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Set three multiway trees, a binary tree, a forest and two split ratios side by side."""
+    folder = folder or new_run_folder(spark, "experiments")
+    return end_to_end.run_experiments(spark, table_path(data_dir, "txn_csv"), folder).report
+
+
 def feature_ranking_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the six features by what they tell about fraud in the exports."""
     return end_to_end.rank_export_features(spark, table_path(data_dir, "txn_csv"))
@@ -35,6 +47,15 @@ def fraud_profile_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.profile_exports(spark, table_path(data_dir, "txn_csv"))
 
 
+def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the exports as Spark's CSV reader would, and cast the money and the label."""
+    lines = spread(read_table(spark, data_dir, "txn_csv"))
+    texts = parse_csv_lines(lines, FIELDS, quote="")
+    # The label is read as a decimal first, so that one written as 1.0 is kept.
+    numbers = cast_columns(texts, dict.fromkeys((*MONEY, LABEL), "double"))
+    return select_features(cast_columns(numbers, {LABEL: "int"}), TREE_FEATURES, ["line_id"])
+
+
 def csv_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the exports as a typed table, with malformed lines in quarantine, and return it."""
     folder = folder or new_run_folder(spark, "csv-load")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.operators import buckets
 from txnlens.operators.frames import project
-from txnlens.operators.messages import newest_messages
+from txnlens.operators.messages import new_transactions
 from txnlens.operators.prepare import category_subset, select_features, trainable_rows
 from txnlens.schema import MONEY, TREE_FEATURES
 from txnlens.sources.tables import read_table
@@ -52,6 +52,5 @@ def bucket_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how logged and new transactions fill the log's buckets, to notice stale cuts."""
     log = read_table(spark, data_dir, "txn_log")
-    stated = newest_messages(read_table(spark, data_dir, "txn_feed"), MONEY)
-    new = stated.join(project(log, "txn_id"), "txn_id", "left_anti")
+    new = new_transactions(read_table(spark, data_dir, "txn_feed"), log, MONEY)
     return buckets.bucket_drift(log, new, MONEY)

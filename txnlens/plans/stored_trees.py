@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.functions.values import HOURS_PER_DAY, period_number
+from txnlens.jobs.models import prune_tree
 from txnlens.jobs.scoring import publish_scores, score_and_evaluate
 from txnlens.jobs.upserts import ScoreTable
 from txnlens.operators.evaluation import prediction_pairs
 from txnlens.operators.frames import project
+from txnlens.schema import TREE_FEATURES
 from txnlens.session import new_run_folder
 from txnlens.sources.tables import read_table
 from txnlens.trees import diagnostics, structure
 from txnlens.trees.forest import predict_forest
 from txnlens.trees.nodes import Ranges
 from txnlens.trees.scoring import TreeScorer, predict_tree
+from txnlens.trees.store import ModelStore
 
 # The stored tree that scores transactions unless a query says otherwise.
 LIVE_MODEL = "wide"
@@ -65,7 +68,8 @@ def score_observed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every transaction by the mean of all trees in the stored forest."""
     log, nodes = _log_and_nodes(spark, data_dir)
-    return predict_forest(nodes, "forest", log, "txn_id")
+    scored = predict_forest(nodes, "forest", project(log, "txn_id", *TREE_FEATURES.names))
+    return scored.drop(*TREE_FEATURES.names)
 
 
 def tree_node_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +83,13 @@ def tree_depth_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.outcomes_by_depth(scorer, log, max_depth=6).drop("model")
 
 
+def prune_stored_tree(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Cut the live tree back to the splits that lower its errors on the log, and store the rest."""
+    store = ModelStore(spark, folder or new_run_folder(spark, "models"))
+    log, nodes = _log_and_nodes(spark, data_dir)
+    return prune_tree(nodes, LIVE_MODEL, log, store, f"{LIVE_MODEL}_pruned")
+
+
 def unscored_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and frauds that the live tree's observed ranges lose, by node and reason."""
     return diagnostics.unscored_rows(*_live_tree_and_log(spark, data_dir))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlens.jobs import experiments
+from txnlens.jobs import experiments, models
+from txnlens.operators.evaluation import drop_unscored
 from txnlens.operators.frames import local_frame, project
+from txnlens.operators.messages import new_transactions
 from txnlens.operators.prepare import trainable_rows
 from txnlens.operators.splits import holdout_split, random_split
 from txnlens.schema import LABEL, NUMERIC_FEATURES, TREE_FEATURES
@@ -13,8 +15,9 @@ from txnlens.sources.tables import read_table
 from txnlens.trees.binary import fit_binary_tree
 from txnlens.trees.mllib import Learner, binary_tree, fit_classifiers, random_forest
 from txnlens.trees.multiway import TreeSettings, fit_multiway_tree
-from txnlens.trees.nodes import node_table, publish_trees
+from txnlens.trees.nodes import Ranges, node_table, publish_trees
 from txnlens.trees.scoring import TreeScorer
+from txnlens.trees.store import ModelStore
 
 _BRANCH = ("split_feature", "category", "observed_min", "observed_max")
 _COUNTS = ("n", "frauds", "prediction")
@@ -49,6 +52,18 @@ def multiway_tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(scored, "txn_id", "prediction", "probability")
 
 
+def train_and_score_new_txns(
+    spark: SparkSession, data_dir: str, folder: str | None = None, name: str = "fraud_tree"
+) -> DataFrame:
+    """Store a tree grown on the log, and score with it the new transactions within its ranges."""
+    store = ModelStore(spark, folder or new_run_folder(spark, "models"))
+    log, feed = read_table(spark, data_dir, "txn_log"), read_table(spark, data_dir, "txn_feed")
+    untrained = models.train_tree(log, store, name, term_digits=5).where("n > 0").isEmpty()
+    new = new_transactions(feed.limit(0) if untrained else feed, log, TREE_FEATURES.names)
+    scored = store.score(name, new, Ranges.OBSERVED)
+    return project(drop_unscored(scored), "txn_id", "prediction", "probability")
+
+
 def binary_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the exact depth-4 binary tree on the seven numeric fields and list its nodes."""
     root = fit_binary_tree(read_table(spark, data_dir, "txn_log"), NUMERIC_FEATURES)
@@ -66,6 +81,16 @@ def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_predictions(read_table(spark, data_dir, "txn_log"), random_forest())
 
 
+def tree_and_forest_store_and_score(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store a binary tree and a forest, and count the held-out rows at every stored node."""
+    store = ModelStore(spark, folder or new_run_folder(spark, "models"))
+    nodes = models.train_tree_and_forest(read_table(spark, data_dir, "txn_log"), store)
+    described = ("split_feature", "threshold", "probability", "test_rows", "test_frauds")
+    return project(nodes.where("n > 0"), "model", "tree_no", "name AS node_id", *described)
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the seven numeric fields by their weight in a forest, as a check on the gain ranking."""
     log = read_table(spark, data_dir, "txn_log")

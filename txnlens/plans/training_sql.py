@@ -4,6 +4,7 @@ from txnlens.plans.shared_sql import (
     FEATURE_ORDER,
     FRAUDS,
     MONEY,
+    NEWEST_MESSAGES,
     NUMERIC_TRAINABLE,
     TRAINABLE,
     bucketed,
@@ -21,7 +22,7 @@ _MULTIWAY_DEPTH = 6
 _BINARY_DEPTH = 4
 
 
-def _multiway_level(d: int, k: int, node_limit: int) -> str:
+def _multiway_level(d: int, k: int, node_limit: int, digits: int | None) -> str:
     """From the rows and nodes at depth ``d``, those at the next depth."""
     existing = " + ".join(f"(SELECT count(*) FROM nodes{i})" for i in range(d + 1))
     return f"""
@@ -39,7 +40,7 @@ def _multiway_level(d: int, k: int, node_limit: int) -> str:
             FROM {bucketed(finite_values(f"mixed{d}"), "node_id, feature", k)})
         WHERE NOT list_contains(used, feature)),
     best{d} AS (
-        SELECT node_id, feature, count(*) AS width, {gain()} AS gain
+        SELECT node_id, feature, count(*) AS width, {gain(digits)} AS gain
         FROM (SELECT node_id, feature, branch, count(*) AS n, {FRAUDS} AS frauds
               FROM options{d} GROUP BY ALL)
         GROUP BY node_id, feature
@@ -59,7 +60,9 @@ def _multiway_level(d: int, k: int, node_limit: int) -> str:
         FROM moves{d} m GROUP BY ALL)"""
 
 
-def _multiway_tree(condition: str, k: int = 10, node_limit: int = 400) -> str:
+def _multiway_tree(
+    condition: str, k: int = 10, node_limit: int = 400, digits: int | None = None
+) -> str:
     """A WITH clause that ends in ``tree``, grown on the trainable rows that meet ``condition``."""
     depths = range(_MULTIWAY_DEPTH)
     nodes = " UNION ALL BY NAME ".join(f"FROM nodes{d}" for d in range(_MULTIWAY_DEPTH + 1))
@@ -69,7 +72,7 @@ def _multiway_tree(condition: str, k: int = 10, node_limit: int = 400) -> str:
         SELECT txn_id, type, {MONEY}, isfraud, 'r' AS node_id, []::VARCHAR[] AS used
         FROM {TRAINABLE} WHERE {condition}),
     nodes0 AS (SELECT node_id, count(*) AS n, {FRAUDS} AS frauds FROM rows0 GROUP BY node_id),
-    {",".join(_multiway_level(d, k, node_limit) for d in depths)},
+    {",".join(_multiway_level(d, k, node_limit, digits) for d in depths)},
     tree AS MATERIALIZED (
         SELECT *, feature AS split_feature, (2 * frauds > n)::INT AS prediction
         FROM ({nodes}) LEFT JOIN ({splits}) USING (node_id))"""
@@ -116,6 +119,18 @@ MULTIWAY_TREE_HOLDOUT = f"""
     FROM (SELECT txn_id, max(node_id) AS node_id FROM visits GROUP BY txn_id)
     JOIN tree USING (node_id)"""
 
+TRAIN_AND_SCORE_NEW_TXNS = f"""
+    {_multiway_tree("true", digits=5)},
+    visits AS (
+        SELECT *, 'r' AS node_id FROM {NEWEST_MESSAGES} ANTI JOIN txn_log USING (txn_id)
+        UNION ALL
+        SELECT v.* REPLACE (c.node_id AS node_id)
+        FROM visits v JOIN tree p USING (node_id) JOIN tree c ON c.parent_id = p.node_id
+        WHERE if(p.feature = 'type', c.category IS NOT DISTINCT FROM type,
+                 {value_of("p.feature")} BETWEEN c.observed_min AND c.observed_max))
+    SELECT txn_id, prediction, frauds / n AS probability
+    FROM visits JOIN tree USING (node_id) WHERE feature IS NULL"""
+
 TREE_SETTINGS_SWEEP = " UNION ALL ".join(
     [_levels(10, 400, 80), _levels(5, 200, 90), _levels(5, 50, 90)]
 )

@@ -35,9 +35,10 @@ def fit_binary_trees(
     with training_set(df, features, subsets) as training:
         level = training.roots
         while nodes := _splittable(level, max_depth):
-            rows, grid = training.rows_at(nodes), training.grid_at(nodes)
-            for split in best_binary_splits(rows, features, ["node_id"], grid=grid).collect():
-                _attach_sides(nodes[split.node_id], split)
+            with training.rows_at(nodes) as rows:
+                grid = training.grid_at(nodes)
+                for split in best_binary_splits(rows, features, ["node_id"], grid=grid).collect():
+                    _attach_sides(nodes[split.node_id], split)
             level = [child for node in nodes for child in node.children]
         return list(training.roots)
 

@@ -1,94 +1,178 @@
-"""Score rows with a stored forest: every root of a model is one tree."""
+"""Apply a stored forest: every root of a model is one tree.
 
-from collections.abc import Sequence
+Trees run on Arrow batches in place, so rows are neither shuffled nor repeated per tree. As one SQL
+expression, a hundred trees take Spark longer to plan than to run.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions.values import literal
-from txnlens.operators.frames import aggregate, project
+from txnlens.operators.frames import aggregate, project, union_all
 from txnlens.schema import TREE_FEATURES, Features
-from txnlens.trees.nodes import Node, Ranges, load_roots
-from txnlens.trees.routing import route_by_joins
+from txnlens.session import checkpoint, ship_package
+from txnlens.trees.nodes import Node, Ranges, fits_in_process, load_roots
+from txnlens.trees.scoring import TreeScorer
 from txnlens.trees.structure import with_paths
 
+_VISITS = "node_id bigint, n bigint, frauds bigint"
+
 
 def predict_forest(
-    table: DataFrame, model: str, rows: DataFrame, key: str, features: Features = TREE_FEATURES
+    table: DataFrame, model: str, rows: DataFrame, features: Features = TREE_FEATURES
 ) -> DataFrame:
-    """Per unique ``key``: the trees' mean probability, their votes for fraud and the prediction.
+    """Set the trees' mean ``probability``, their ``votes`` for fraud and the ``prediction``.
 
-    A forest that fits in memory is applied to Arrow batches in place, with no shuffle. As one SQL
-    expression, a hundred trees take Spark longer to plan than to run.
+    A forest too large for one process is applied a group of trees at a time, with the partial sums
+    checkpointed in between. A model without a root scores no row.
     """
-    roots = load_roots(table)
-    if roots is None:
-        averaged = _average_by_joins(table, model, rows, key, features)
-    else:
-        trees = [root for root in roots if root.model == model]
-        scored = rows.where(F.lit(bool(trees))).select(key, _average(trees, features).alias("mean"))
-        averaged = project(scored, key, "mean.*")
-    return project(averaged, "*", prediction="int(round(probability, 9) > 0.5)")
-
-
-def _average(trees: Sequence[Node], features: Features) -> Column:
-    """A struct of (probability, votes), computed by dividing a batch's row numbers among nodes."""
-    nodes = [node for root in trees for node in root.walk()]
-    index = {node: i for i, node in enumerate(nodes)}
-    categories = list({node.category for node in nodes})
-    codes = {category: code for code, category in enumerate(categories)}
-
-    def moves(node: Node) -> list[tuple[int, float, float]]:
-        if node.split_feature in features.categorical:
-            return [(index[c], codes[c.category] - 1, codes[c.category] + 1) for c in node.children]
-        if node.split_feature in features.numeric:
-            return [(index[c], *c.interval(Ranges.GAPLESS)) for c in node.children]
-        return []
-
-    # Plain values only, so that executors need not have this package installed.
-    steps = [(n.split_feature, moves(n), n.probability, n.prediction) for n in nodes]
-    starts = [index[root] for root in trees]
-    names, categorical = features.names, features.categorical
-
-    @F.arrow_udf("probability double, votes int")
-    def average(*columns: pa.Array) -> pa.Array:
-        known = pa.array(categories, pa.string())
+    rows = rows.drop("probability", "votes", "prediction")
+    sums, trees = project(rows, "*", _total="0D", _votes="0"), 0
+    for group in _tree_groups(table, model, features):
+        summed = group.with_sums(checkpoint(sums) if trees else sums)
+        sums = project(summed, *rows.columns, _total="_total + _sums.p", _votes="_votes + _sums.v")
+        trees += group.trees
+    scored = sums.where(F.lit(trees > 0))
+    means = project(scored, *rows.columns, probability=f"_total / {trees or 1}", votes="_votes")
+    return project(means, "*", prediction="int(round(probability, 9) > 0.5)")
+
+
+def forest_traffic(
+    table: DataFrame, model: str, rows: DataFrame, features: Features = TREE_FEATURES
+) -> DataFrame:
+    """For each ``node_id`` of a forest that any row reaches: those rows ``n`` and their frauds."""
+    visits = [group.visits(rows) for group in _tree_groups(table, model, features)]
+    unvisited = project(table.limit(0), "node_id", n="0L", frauds="0L")
+    return aggregate(union_all([unvisited, *visits]), ["node_id"], n="sum(n)", frauds="sum(frauds)")
+
+
+class _LoadedTrees:
+    """Trees as plain lists, which divide the row numbers of a batch among their nodes."""
+
+    def __init__(self, roots: Sequence[Node], features: Features) -> None:
+        nodes = [node for root in roots for node in root.walk()]
+        index = {node: i for i, node in enumerate(nodes)}
+        codes = {category: i for i, category in enumerate({node.category for node in nodes})}
+
+        def interval(node: Node, child: Node) -> tuple[float, float]:
+            if node.split_feature in features.categorical:
+                return codes[child.category] - 1, codes[child.category] + 1
+            return child.interval(Ranges.GAPLESS)
+
+        self.trees = len(roots)
+        self._features = features
+        self._categories = list(codes)
+        self._starts = [index[root] for root in roots]
+        self._results = [(node.node_id, node.probability, node.prediction) for node in nodes]
+        self._moves = [
+            [(index[child], node.split_feature, *interval(node, child)) for child in node.children]
+            if node.split_feature in features.names
+            else []
+            for node in nodes
+        ]
+
+    def with_sums(self, rows: DataFrame) -> DataFrame:
+        """Add ``_sums``: the sum ``p`` of the stops' probabilities and ``v`` of their votes."""
+
+        @F.arrow_udf("p double, v int")
+        def sums(*columns: pa.Array) -> pa.Array:
+            total, votes = np.zeros(len(columns[0])), np.zeros(len(columns[0]), np.int32)
+            for (_, probability, prediction), _, stopped in self._walk(columns):
+                total[stopped] += probability
+                if prediction:
+                    votes[stopped] += 1
+            return pa.StructArray.from_arrays([total, votes], ["p", "v"])
+
+        ship_package(rows.sparkSession)
+        return rows.withColumn("_sums", sums(*map(F.expr, self._inputs())))
+
+    def visits(self, rows: DataFrame) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                *columns, is_fraud = batch.columns
+                frauds = np.asarray(is_fraud)
+                counts = [(n[0], len(at), frauds[at].sum()) for n, at, _ in self._walk(columns)]
+                yield pa.record_batch(list(np.array(counts).T), names=["node_id", "n", "frauds"])
+
+        ship_package(rows.sparkSession)
+        is_fraud = f"{self._features.label} <=> 1"
+        return project(rows, *self._inputs(), _is_fraud=is_fraud).mapInArrow(count, _VISITS)
+
+    def _inputs(self) -> list[str]:
+        texts = self._features.categorical
+        return [f"{'string' if c in texts else 'double'}({c}) AS {c}" for c in self._features.names]
+
+    def _walk(self, columns: Sequence[pa.Array]) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+        """For every node reached: its results, the rows that reach it and those that stop."""
+        known, texts = pa.array(self._categories, pa.string()), self._features.categorical
         values = {
-            name: np.asarray(pc.index_in(column, known) if name in categorical else column, float)
-            for name, column in zip(names, columns)
+            name: np.asarray(pc.index_in(column, known) if name in texts else column, float)
+            for name, column in zip(self._features.names, columns)
         }
-        size = len(columns[0])
-        total, votes = np.zeros(size), np.zeros(size, np.int32)
-        all_rows = np.arange(size)
-        waiting = [(start, all_rows) for start in starts]
+        all_rows = np.arange(len(columns[0]))
+        waiting = [(start, all_rows) for start in self._starts]
         while waiting:
-            step, here = waiting.pop()
-            feature, children, probability, prediction = steps[step]
-            for child, low, high in children:
+            node, reached = waiting.pop()
+            here = reached
+            for child, feature, low, high in self._moves[node]:
                 value = values[feature].take(here)
                 enters = (value > low) & (value < high)
                 if enters.any():
                     waiting.append((child, here.compress(enters)))
                     here = here.compress(~enters)
-            total[here] += probability
-            if prediction:
-                votes[here] += 1
-        return pa.StructArray.from_arrays([total / len(starts), votes], ["probability", "votes"])
+            yield self._results[node], reached, here
 
-    return average(*(F.expr(f"string({c})" if c in categorical else f"double({c})") for c in names))
 
+class _JoinedTree:
+    """The same for a single tree that is itself too large for one process."""
 
-def _average_by_joins(
-    table: DataFrame, model: str, rows: DataFrame, key: str, features: Features
-) -> DataFrame:
+    trees = 1
+
+    def __init__(self, scorer: TreeScorer) -> None:
+        self._scorer = scorer
+
+    def with_sums(self, rows: DataFrame) -> DataFrame:
+        packed = project(rows, *self._scorer.features.names, _row="struct(*)")
+        sums = "struct(probability AS p, prediction AS v) AS _sums"
+        return project(self._scorer.look_up(self._scorer.route(packed), sums), "_row.*", "_sums")
+
+    def visits(self, rows: DataFrame) -> DataFrame:
+        frauds = f"count_if({self._scorer.features.label} = 1)"
+        stops = aggregate(self._scorer.route(rows), ["node_id"], n="count(*)", frauds=frauds)
+        return project(self._scorer.look_up(stops, "path"), "n", "frauds", node_id="explode(path)")
+
+
+def _tree_groups(
+    table: DataFrame, model: str, features: Features
+) -> Iterator[_LoadedTrees | _JoinedTree]:
+    """The model's trees in groups that each fit in one process."""
+    if (roots := load_roots(table)) is not None:
+        if own := [root for root in roots if root.model == model]:
+            yield _LoadedTrees(own, features)
+        return
     roots = project(table.where(f"parent_id IS NULL AND model = {literal(model)}"), root="node_id")
-    reachable = project(with_paths(table.drop("depth")), "*", root="path[0]")
-    nodes = reachable.join(roots, "root", "left_semi")
-    every_root = F.explode(aggregate(roots, (), ids="collect_list(root)").scalar())
-    at_roots = project(rows, key, *features.names).withColumn("node_id", every_root)
-    stops = route_by_joins(at_roots, nodes, features)
-    results = stops.join(project(nodes, "node_id", "probability", "prediction"), "node_id")
-    return aggregate(results, [key], probability="avg(probability)", votes="int(sum(prediction))")
+    reachable = project(with_paths(table.drop("depth")), "*", root="path[0]").drop("path")
+    nodes = checkpoint(reachable.join(roots, "root", "left_semi"))
+    sizes = aggregate(nodes, ["root"], size="count(*)").orderBy("root")
+    for first, last in _root_ranges(sizes.toLocalIterator()):
+        group = nodes.where(f"root BETWEEN {first} AND {last}")
+        if loaded := load_roots(group):
+            yield _LoadedTrees(loaded, features)
+        else:
+            yield _JoinedTree(TreeScorer.stored(group, [model], features))
+
+
+def _root_ranges(sizes: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+    ranges, held = [], 0
+    for root, size in sizes:
+        if ranges and fits_in_process(held + size):
+            ranges[-1], held = (ranges[-1][0], root), held + size
+        else:
+            ranges.append((root, root))
+            held = size
+    return ranges

@@ -1,23 +1,40 @@
-"""MLlib's binary tree and random forest, trained so that the same rows give the same model."""
+"""MLlib's binary tree and random forest, trained so that the same rows give the same model.
+
+A category is replaced by its fraud share in training. For two classes, the best way to divide the
+categories in two is a threshold on that share, so MLlib needs no bin per category.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from functools import reduce
+from typing import Self
+
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from txnlens.functions.values import category_key, literal, quoted
 from txnlens.operators.frames import cached, project
 from txnlens.operators.prepare import trainable_rows
+from txnlens.operators.profile import fraud_counts
+from txnlens.operators.skew import look_up
 from txnlens.schema import Features
-from txnlens.trees.training import Categories, take_census
+from txnlens.session import checkpoint
+from txnlens.sources.scratch import Scratch
+from txnlens.trees.nodes import Node
 
 # Fraud sits in the tails of the money columns, which MLlib's default of 32 bins resolves poorly.
 THRESHOLD_BINS = 128
 
+# A category's share counts this many rows of average fraud, lest a rare one give its label away.
+_SMOOTHING_ROWS = 10
 _MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 250_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -25,28 +42,74 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 Learner = DecisionTreeClassifier | RandomForestClassifier
 
 
+@dataclass(frozen=True)
+class FraudShares:
+    """The fraud share of each of the ``size`` categories of a feature, and that of all rows."""
+
+    feature: str
+    table: DataFrame
+    size: int
+    overall: float
+
+    @classmethod
+    def fit(cls, rows: DataFrame, feature: str, label: str, overall: float) -> Self:
+        counts = fraud_counts(project(rows, label, _key=category_key(feature)), ["_key"], label)
+        share = f"(frauds + {literal(_SMOOTHING_ROWS * overall)}) / (n + {_SMOOTHING_ROWS})"
+        table = checkpoint(project(counts, "_key", _share=share))
+        return cls(feature, table, table.count(), overall)
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add ``_share_<feature>``. A category that training never saw gets the overall share."""
+        keyed = project(rows, "*", _key=category_key(self.feature))
+        share = {f"_share_{self.feature}": f"coalesce(_share, {literal(self.overall)})"}
+        return project(look_up(keyed, self.table, self.size, ["_key"]), *rows.columns, **share)
+
+
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted MLlib pipeline. Without training rows there is none, and no row is suspected."""
+    """A fitted MLlib model. Without training rows there is none, and no row is suspected."""
 
     features: Features
-    pipeline: PipelineModel | None
-    train_rows: int
+    shares: Sequence[FraudShares] = ()
+    model: DecisionTreeClassificationModel | RandomForestClassificationModel | None = None
+    train_rows: int = 0
+
+    @property
+    def size(self) -> int:
+        """The number of nodes in all trees."""
+        if isinstance(self.model, RandomForestClassificationModel):
+            return self.model.totalNumNodes
+        return self.model.numNodes if self.model else 0
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` and the fraud ``probability`` to rows with finite numeric features."""
-        if self.pipeline is None:
+        """Set ``prediction`` and the fraud ``probability`` of rows with finite numeric features."""
+        rows = rows.drop("prediction", "probability")
+        if self.model is None:
             return project(rows, "*", prediction="0", probability="0D")
-        scored = self.pipeline.transform(_with_category_keys(rows, self.features))
+        scored = self.model.transform(_with_vectors(_with_shares(rows, self.shares), self.features))
         scored = scored.withColumn("_share", vector_to_array("_probability")[1])
         return project(scored, *rows.columns, prediction="int(_share > 0.5)", probability="_share")
 
+    def trees(self, spark: SparkSession) -> list[Node]:
+        """The model as trees that can be stored. A node's counts are those of its tree's sample."""
+        if self.features.categorical:
+            raise ValueError(f"a stored threshold needs a number, got {self.features.categorical}")
+        if self.model is None:
+            return [Node.from_counts(0, 0)]
+        # MLlib shows its nodes only in the table that it saves.
+        with Scratch(spark, "mllib") as scratch:
+            self.model.save(path := scratch.new_path())
+            saved = spark.read.parquet(f"{path}/data")
+            is_forest = "treeID" in saved.columns
+            columns = ("treeID", "nodeData.*") if is_forest else ("0 AS treeID", "*")
+            rows = {(row.treeID, row.id): row for row in project(saved, *columns).collect()}
+        return [_as_tree(rows, tree, self.features) for tree, node in sorted(rows) if node == 0]
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease; all 0 if no tree has a split."""
-        if self.pipeline is None:
+        if self.model is None:
             return {}
-        shares = self.pipeline.stages[-1].featureImportances.toArray()
-        return dict(zip(self.features.names, shares.tolist()))
+        return dict(zip(self.features.names, self.model.featureImportances.toArray().tolist()))
 
 
 def binary_tree(max_depth: int = 4, seed: int = 0) -> Learner:
@@ -65,47 +128,57 @@ def fit_classifiers(
     train: DataFrame, features: Features, key: str, learners: Sequence[Learner]
 ) -> list[Classifier]:
     """Fit each learner on one shared copy of the trainable rows, whose ``key`` must be unique."""
-    rows = project(trainable_rows(train, features), key, *features.columns)
-    census = take_census(rows, features)
-    (size,) = census.sizes
+    rows, label = project(trainable_rows(train, features), key, *features.columns), features.label
+    size, frauds = fraud_counts(rows, (), label).first()
     if size == 0:
-        return [Classifier(features, None, 0) for _ in learners]
+        return [Classifier(features) for _ in learners]
 
-    encoders = _encoders(features, census.categories)
     settings = {
         "featuresCol": "_features",
-        "labelCol": features.label,
+        "labelCol": label,
         "rawPredictionCol": "",
         "predictionCol": "",
         "probabilityCol": "_probability",
-        "maxBins": max([THRESHOLD_BINS, *(len(v) + 1 for v in census.categories.values())]),
+        "maxBins": THRESHOLD_BINS,
     }
+    shares = [FraudShares.fit(rows, name, label, frauds / size) for name in features.categorical]
+    numbers = project(_with_shares(rows, shares), label, *_inputs(features), _key=quoted(key))
     # MLlib draws its samples by position. Placing rows by key makes them independent of the file
     # layout, and lets a lost partition be rebuilt with the very same bootstrap weights.
     partitions = max(_MIN_PARTITIONS, math.ceil(size / _ROWS_PER_PARTITION))
-    with cached(rows.repartition(partitions, key).sortWithinPartitions(key).drop(key)) as placed:
-        labelled = _with_category_keys(placed.withMetadata(features.label, _TWO_CLASSES), features)
-        encoded = PipelineModel(encoders).transform(labelled)
-        models = [learner.copy().setParams(**settings).fit(encoded) for learner in learners]
-    return [Classifier(features, PipelineModel([*encoders, model]), size) for model in models]
-
-
-def _encoders(features: Features, categories: Categories) -> list[Transformer]:
-    """The stages that number the categories, unseen ones included, and build the vector."""
-    indexers = [
-        StringIndexerModel.from_labels(
-            ["null" if value is None else f"={value}" for value in values],
-            inputCol=f"_key_{name}",
-            outputCol=f"_index_{name}",
-            handleInvalid="keep",
-        )
-        for name, values in categories.items()
-    ]
-    inputs = [f"_index_{name}" if name in categories else name for name in features.names]
-    return [*indexers, VectorAssembler(inputCols=inputs, outputCol="_features")]
-
-
-def _with_category_keys(rows: DataFrame, features: Features) -> DataFrame:
-    """The indexer would lump null together with unseen values, so null gets a key of its own."""
-    keys = {f"_key_{c}": f"coalesce(concat('=', {c}), 'null')" for c in features.categorical}
-    return project(rows, "*", **keys)
+    in_order = numbers.repartition(partitions, "_key").sortWithinPartitions("_key")
+    with cached(in_order.drop("_key")) as placed:
+        vectors = _with_vectors(placed.withMetadata(label, _TWO_CLASSES), features)
+        models = [learner.copy().setParams(**settings).fit(vectors) for learner in learners]
+    return [Classifier(features, shares, model, size) for model in models]
+
+
+def _as_tree(rows: Mapping[tuple[int, int], Row], tree: int, features: Features) -> Node:
+    def as_node(number: int, **bounds: float) -> tuple[Node, Row]:
+        honest, frauds = map(round, rows[tree, number].impurityStats)
+        return Node.from_counts(honest + frauds, frauds, **bounds), rows[tree, number]
+
+    nodes = [as_node(0)]
+    for node, row in nodes:
+        if row.leftChild >= 0:
+            (node.threshold,) = row.split.leftCategoriesOrThreshold
+            node.split_feature, node.gain = features.names[row.split.featureIndex], row.gain
+            bound = math.nextafter(node.threshold, math.inf)
+            left = as_node(row.leftChild, upper_bound=bound)
+            right = as_node(row.rightChild, lower_bound=bound)
+            node.add_child(left[0], "L")
+            node.add_child(right[0], "R")
+            nodes += [left, right]
+    return nodes[0][0]
+
+
+def _inputs(features: Features) -> list[str]:
+    return [f"_share_{name}" if name in features.categorical else name for name in features.names]
+
+
+def _with_shares(rows: DataFrame, shares: Sequence[FraudShares]) -> DataFrame:
+    return reduce(lambda encoded, feature: feature.add_to(encoded), shares, rows)
+
+
+def _with_vectors(rows: DataFrame, features: Features) -> DataFrame:
+    return VectorAssembler(inputCols=_inputs(features), outputCol="_features").transform(rows)

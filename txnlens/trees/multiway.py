@@ -6,26 +6,29 @@ grown together. Only the branches of each node's best split leave the cluster.
 """
 
 import math
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame, Row
 
-from txnlens.functions.values import array_of
 from txnlens.operators.buckets import cuts_reached, finite_values, hides_cut, merge_cells
-from txnlens.operators.frames import name_features
+from txnlens.operators.frames import name_features, project, union_all
 from txnlens.operators.histogram import refined_histogram
-from txnlens.operators.information import best_feature, gain_of_branches
+from txnlens.operators.information import best_feature, category_branches, gain_of_branches
 from txnlens.schema import TREE_FEATURES, Features
 from txnlens.trees.nodes import Node
-from txnlens.trees.training import Categories, TrainingSet, training_set
+from txnlens.trees.training import TrainingSet, training_set
 
 # A node's split depends only on its tree's rows, the number of buckets and the node's name. So
 # trees that differ in nothing but their limits share their splits.
 _SplitKey = tuple[str, int, str]
 
+_CATEGORY = "struct(category, n, frauds) AS branch"
+_BUCKET = "struct(observed_min, observed_max, n, frauds)"
+_NO_BUCKET = "CAST(NULL AS struct<observed_min double, observed_max double, n long, frauds long>)"
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -44,25 +47,48 @@ class TreeSettings:
             raise ValueError(f"need at least two buckets and no negative limit, got {self}")
 
 
+@dataclass(frozen=True)
+class _Split:
+    """A node's best feature, with n, frauds and the category or observed range of each branch."""
+
+    feature: str
+    gain: float
+    branches: Sequence[Row]
+
+
 def fit_multiway_tree(
     df: DataFrame,
     features: Features = TREE_FEATURES,
     settings: TreeSettings = TreeSettings(),
     relative_error: float = 0.0,
+    term_digits: int | None = None,
 ) -> Node:
     """Grow a tree on the trainable rows of ``df`` and return its root.
 
     A node splits on the feature with the highest gain, even zero, among those not yet used on its
-    path. With a ``relative_error``, cuts may be off by that share of a node's rows.
+    path. A categorical feature may have any number of values. With a ``relative_error``, cuts may
+    be off by that share of a node's rows. ``term_digits`` rounds each term of an entropy.
     """
-    return _grow(df, features, [("true", settings)], relative_error)[0]
+    return fit_multiway_trees(df, features, [("true", settings)], relative_error, term_digits)[0]
 
 
 def fit_multiway_trees(
-    df: DataFrame, features: Features, variants: Sequence[tuple[str, TreeSettings]]
+    df: DataFrame,
+    features: Features,
+    variants: Sequence[tuple[str, TreeSettings]],
+    relative_error: float = 0.0,
+    term_digits: int | None = None,
 ) -> list[Node]:
-    """Grow one exact tree per (SQL condition for its rows, settings), all from the same scans."""
-    return _grow(df, features, variants, 0.0)
+    """Grow one tree per (SQL condition for its rows, settings), all from the same scans."""
+    with training_set(df, features, [subset for subset, _ in variants]) as data:
+        trees = [_GrowingTree(root, *variant, data) for root, variant in zip(data.roots, variants)]
+        splits: dict[_SplitKey, _Split] = {}
+        while wanted := {key: node for tree in trees for key, node in tree.next_nodes().items()}:
+            level = _Level(data, list(wanted.values()), [buckets for _, buckets, _ in wanted])
+            splits.update(zip(wanted, level.best_splits(relative_error, term_digits), strict=True))
+            for tree in trees:
+                tree.grow(splits)
+        return list(data.roots)
 
 
 class _GrowingTree:
@@ -81,11 +107,11 @@ class _GrowingTree:
         likely = math.ceil(2.5 * self._room / self._settings.buckets) + 4
         return {self._key(node): node for node in islice(self._waiting, min(likely, self._room))}
 
-    def grow(self, splits: Mapping[_SplitKey, Row]) -> None:
+    def grow(self, splits: Mapping[_SplitKey, _Split]) -> None:
         """Split waiting nodes until the budget is used up or the next split is not yet known."""
         while self._waiting and self._room and self._key(self._waiting[0]) in splits:
             node = self._waiting.popleft()
-            _attach_branches(node, splits[self._key(node)], self._data.categories)
+            _attach_branches(node, splits[self._key(node)], self._data.features)
             self._room = max(self._room - len(node.children), 0)
             for child in node.children:
                 self._admit(child)
@@ -105,70 +131,69 @@ class _GrowingTree:
         return self._subset, self._settings.buckets, node.name
 
 
-def _grow(
-    df: DataFrame,
-    features: Features,
-    variants: Sequence[tuple[str, TreeSettings]],
-    relative_error: float,
-) -> list[Node]:
-    with training_set(df, features, [subset for subset, _ in variants]) as data:
-        trees = [_GrowingTree(root, *variant, data) for root, variant in zip(data.roots, variants)]
-        splits: dict[_SplitKey, Row] = {}
-        while wanted := {key: node for tree in trees for key, node in tree.next_nodes().items()}:
-            buckets = [k for _, k, _ in wanted]
-            found = _best_splits(data, list(wanted.values()), buckets, relative_error)
-            splits.update(zip(wanted, found, strict=True))
-            for tree in trees:
-                tree.grow(splits)
-        return list(data.roots)
-
-
-def _best_splits(
-    data: TrainingSet, nodes: Sequence[Node], buckets: Sequence[int], relative_error: float
-) -> list[Row]:
-    """For each node in turn: its best ``feature``, the ``gain`` and the ``children``'s counts.
-
-    A category enters the histogram as a number, its index among the feature's categories, so that
-    one scan counts the branches of all features.
-    """
-    features, groups = data.features, ["node_id", "position"]
-    used = [{step.split_feature for step in node.path()} for node in nodes]
-    k = _lookup(buckets, "node_id")
-    is_category = _lookup([name in features.categorical for name in features.names], "position")
-
-    def unused_value(name: str) -> str:
-        value = _category_index(name, data.categories[name]) if name in data.categories else name
-        return f"if({_lookup([name in names for names in used], 'node_id')}, NULL, {value})"
-
-    columns = [unused_value(name) for name in features.names]
-    undecided = f"{is_category} OR {hides_cut(k, relative_error)}"
-    values = finite_values(data.rows_at(nodes), columns, ["node_id"], features.label)
-    cells = refined_histogram(values, groups, undecided, data.grid_at(nodes))
-    branches = merge_cells(cells, groups, f"if({is_category}, low, {cuts_reached(k)})")
-    children = "sort_array(collect_list(struct(observed_min, observed_max, n, frauds)))"
-    gains = name_features(gain_of_branches(branches, groups, children=children), features.names)
-    return sorted(best_feature(gains, features, ["node_id"]).collect(), key=lambda row: row.node_id)
-
-
-def _lookup(constants: Sequence[int], index: str) -> str:
-    return f"get(array({', '.join(map(str, constants))}), int({index}))"
-
-
-def _category_index(column: str, categories: Sequence[str | None]) -> str:
-    if_null = categories.index(None) if None in categories else "NULL"
-    return f"coalesce(array_position({array_of(categories)}, string({column})) - 1, {if_null})"
-
-
-def _attach_branches(node: Node, split: Row, categories: Categories) -> None:
+@dataclass(frozen=True)
+class _Level:
+    """Nodes whose splits are searched together, each with its number of buckets."""
+
+    data: TrainingSet
+    nodes: Sequence[Node]
+    buckets: Sequence[int]
+
+    def best_splits(self, relative_error: float, term_digits: int | None) -> list[_Split]:
+        """The split of each node in turn.
+
+        A split's few buckets come back with its gain. Categories can be many, so they stay in the
+        cluster unless their split wins.
+        """
+        features = self.data.features
+        with self.data.rows_at(self.nodes) as rows:
+            options = [
+                project(self._categories(rows, name, unused), "*", bucket=_NO_BUCKET)
+                for name in features.categorical
+                if any(unused := self._unused(name))
+            ]
+            if features.numeric:
+                options.append(self._buckets(rows, relative_error))
+            listed = "sort_array(collect_list(bucket))"
+            by = ["node_id", "feature"]
+            gains = gain_of_branches(union_all(options), by, term_digits, buckets=listed)
+            best = sorted(best_feature(gains, features, ["node_id"]).collect())
+            categories = defaultdict(list)
+            for name in features.categorical:
+                if any(wins := [row.feature == name for row in best]):
+                    won = self._categories(rows, name, wins)
+                    for node_id, branch in project(won, "node_id", _CATEGORY).collect():
+                        categories[node_id].append(branch)
+        return [_Split(s.feature, s.gain, s.buckets or categories[s.node_id]) for s in best]
+
+    def _unused(self, feature: str) -> list[bool]:
+        return [all(step.split_feature != feature for step in node.path()) for node in self.nodes]
+
+    def _categories(self, rows: DataFrame, feature: str, wanted: Sequence[bool]) -> DataFrame:
+        chosen = rows.where(_per_node(wanted))
+        return category_branches(chosen, [feature], ["node_id"], self.data.features.label)
+
+    def _buckets(self, rows: DataFrame, relative_error: float) -> DataFrame:
+        names, label = self.data.features.numeric, self.data.features.label
+        groups, k = ["node_id", "position"], _per_node(self.buckets)
+        unused = {name: f"if({_per_node(self._unused(name))}, {name}, NULL)" for name in names}
+        values = finite_values(project(rows, "node_id", label, **unused), names, ["node_id"], label)
+        undecided, grid = hides_cut(k, relative_error), self.data.grid_at(self.nodes)
+        cells = refined_histogram(values, groups, undecided, grid, relative_error)
+        buckets = project(merge_cells(cells, groups, cuts_reached(k)), "*", bucket=_BUCKET)
+        return name_features(buckets, names)
+
+
+def _per_node(constants: Sequence[int]) -> str:
+    return f"get(array({', '.join(map(str, constants))}), int(node_id))"
+
+
+def _attach_branches(node: Node, split: _Split, features: Features) -> None:
     node.split_feature, node.gain, node.stop_reason = split.feature, split.gain, None
-    if values := categories.get(split.feature):
-        children = [
-            Node.from_counts(branch.n, branch.frauds, category=values[int(branch.observed_min)])
-            for branch in split.children
-        ]
+    children = [Node.from_counts(**branch.asDict()) for branch in split.branches]
+    if split.feature in features.categorical:
         children.sort(key=lambda child: (child.category is None, child.category))
     else:
-        children = [Node.from_counts(**branch.asDict()) for branch in split.children]
         for lower, upper in pairwise(children):
             lower.upper_bound = upper.lower_bound = upper.observed_min
     for index, child in enumerate(children):

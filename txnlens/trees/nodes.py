@@ -129,6 +129,10 @@ def publish_trees(
     return table.publish(node_table(table.spark, trees).coalesce(1), version)
 
 
+def fits_in_process(nodes: int) -> bool:
+    return nodes <= MAX_LOCAL_NODES
+
+
 def load_roots(table: DataFrame) -> list[Node] | None:
     """The trees of a node table, or None if it is too large to hold in one process.
 

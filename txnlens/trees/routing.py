@@ -10,8 +10,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from txnlens.functions.values import array_of, column_named, finite, literal
-from txnlens.operators.frames import aggregate, broadcast_if_small, join_groups, project
+from txnlens.functions.values import array_of, category_key, column_named, finite, literal
+from txnlens.operators.frames import aggregate, broadcast_if_small, project
+from txnlens.operators.skew import look_up
 from txnlens.schema import Features
 from txnlens.session import checkpoint
 from txnlens.trees.nodes import Node, Ranges
@@ -31,17 +32,31 @@ def route_by_expression(
     ``entries`` holds each root with the condition under which a row enters its tree. ``stops``
     holds the id to report for a node; rows that stop at any other node are left out.
     """
+    return one_row_per_stop(project(rows, "*", _stops=stop_ids(entries, stops, features, ranges)))
+
+
+def stop_ids(
+    entries: Mapping[Node, str],
+    stops: Mapping[Node, int],
+    features: Features,
+    ranges: Ranges = Ranges.GAPLESS,
+) -> str:
+    """The array of a row's stops for ``route_by_expression``, with nulls where it has none."""
     branches = {root: _descend(root, stops, features, ranges) for root in entries}
     roots = [root for root, branch in branches.items() if branch]
     if not roots:
-        return project(rows, "*", node_id="0L").where("false")
+        return "CAST(array() AS array<bigint>)"
     entered = ", ".join(f"if({entries[root]}, {i}, NULL)" for i, root in enumerate(roots))
     cases = " ".join(f"WHEN {i} THEN {branches[root]}" for i, root in enumerate(roots))
     # Inside a lambda the CASE is evaluated along the row's path only. As generated code it would be
     # one method too long for the JIT compiler, and run several times slower.
-    routed = project(rows, "*", _stops=f"transform(array({entered}), _t -> CASE _t {cases} END)")
+    return f"transform(array({entered}), _t -> CASE _t {cases} END)"
+
+
+def one_row_per_stop(routed: DataFrame) -> DataFrame:
+    """Replace the ``stop_ids`` in the column ``_stops`` by one ``node_id`` each."""
     # A plain explode would make Spark infer a filter, and so evaluate the CASE three times.
-    stopped = project(routed, *rows.columns, node_id="explode_outer(_stops)")
+    stopped = project(routed, "*", node_id="explode_outer(_stops)").drop("_stops")
     return stopped.where("node_id IS NOT NULL")
 
 
@@ -74,7 +89,7 @@ def route_by_joins(
 
     ``rows`` start at the root named by their ``node_id``, which ends up naming their stop.
     ``nodes`` are the trees' nodes with their ``depth``. A level is broadcast if its count allows
-    it; otherwise the join shuffles, and adaptive execution divides the rows of a crowded node.
+    it; otherwise the join shuffles, and the rows of a crowded node are salted.
     """
     columns = [name for name in rows.columns if name != "node_id"]
     level_sizes = [row.n for row in sorted(aggregate(nodes, ["depth"], n="count(*)").collect())]
@@ -86,10 +101,10 @@ def route_by_joins(
     below_high = f"{value} {'<' if ranges is Ranges.GAPLESS else '<='} child.high"
     matches = f"_by_category OR ({finite(value)} AND {value} >= child.low AND {below_high})"
     for depth, size in enumerate(level_sizes[1:], start=1):
-        level = broadcast_if_small(branches.where(f"depth = {depth}").drop("depth"), size)
-        category = f"string({column_named('_feature', features.categorical)})"
+        level = branches.where(f"depth = {depth}").drop("depth")
+        category = category_key(column_named("_feature", features.categorical))
         keyed = project(rows, "*", _category=category)
-        joined = join_groups(keyed, level, ["node_id", "_category"], "left")
+        joined = look_up(keyed, level, size, ["node_id", "_category"])
         moved = project(joined, "*", _next=f"get(filter(_children, child -> {matches}), 0)")
         node_id = "coalesce(_next.node_id, node_id)"
         rows = project(moved, *columns, node_id=node_id, _feature="_next.split_feature")
@@ -111,7 +126,7 @@ def _branches(nodes: DataFrame, features: Features, ranges: Ranges) -> DataFrame
         "_by_category",
         child=f"struct(node_id, split_feature, {low} AS low, nanvl({high}, NULL) AS high)",
         node_id="parent_id",
-        _category="if(_by_category, category, NULL)",
+        _category=category_key("if(_by_category, category, NULL)"),
     )
     keys = ["depth", "node_id", "_by_category", "_category"]
     return aggregate(children, keys, _children="sort_array(collect_list(child))")

@@ -70,6 +70,7 @@ class TreeScorer:
 
         ``only`` restricts a model to the rows that meet an SQL condition.
         """
+        rows = rows.drop("node_id")
         entries = {model: (only or {}).get(model, "true") for model in self.root_ids}
         if self.inline_roots is not None:
             roots = {self.inline_roots[model]: entry for model, entry in entries.items()}
@@ -88,8 +89,10 @@ class TreeScorer:
         """``route``, plus the ``model`` and the stop's ``prediction`` and ``probability``.
 
         With gapless ranges, a row that stops above the leaves gets that node's majority. With
-        observed ranges it is unscored: its prediction and probability are null.
+        observed ranges it is unscored: its prediction and probability are null. The columns of an
+        earlier scoring are replaced.
         """
+        rows = rows.drop("model", "prediction", "probability")
         decides = "true" if ranges is Ranges.GAPLESS else "is_leaf"
         results = (f"if({decides}, {c}, NULL) AS {c}" for c in ("prediction", "probability"))
         return self.look_up(self.route(rows, ranges, only), "model", *results)

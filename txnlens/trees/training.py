@@ -1,39 +1,17 @@
 """The cached rows that several trees are grown on at once."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from txnlens.operators.frames import (
-    aggregate,
-    cached,
-    collect_if_small,
-    project,
-    spread,
-    stack_columns,
-)
+from txnlens.operators.frames import aggregate, cached, project, project_once, spread
 from txnlens.operators.histogram import grid_for
 from txnlens.operators.prepare import trainable_rows
 from txnlens.schema import Features
 from txnlens.trees.nodes import Node
-from txnlens.trees.routing import route_by_expression
-
-# A split has one child per category, so this bounds the size of a tree. A column with more values,
-# such as an account name, identifies rows rather than describing them.
-MAX_CATEGORIES = 10_000
-
-Categories = Mapping[str, Sequence[str | None]]
-
-
-@dataclass(frozen=True)
-class Census:
-    """Rows and frauds of each subset, and each categorical feature's values, commonest first."""
-
-    sizes: Sequence[int]
-    frauds: Sequence[int]
-    categories: Categories
+from txnlens.trees.routing import one_row_per_stop, route_by_expression, stop_ids
 
 
 @dataclass(frozen=True)
@@ -42,21 +20,28 @@ class TrainingSet:
 
     rows: DataFrame
     features: Features
-    categories: Categories
     roots: Sequence[Node]
 
-    def rows_at(self, nodes: Sequence[Node]) -> DataFrame:
+    @contextmanager
+    def rows_at(self, nodes: Sequence[Node]) -> Iterator[DataFrame]:
         """The training rows of unsplit nodes, with a node's index in ``nodes`` as ``node_id``.
 
-        Rows are routed from the root every time, so the plan does not grow from level to level.
+        Rows are routed from the root, so the plan does not grow from level to level. This happens
+        once for all scans within the block: a row is cached together with its stops in all trees.
         """
         entries = {root: f"_in_tree_{i}" for i, root in enumerate(self.roots)}
         stops = {node: i for i, node in enumerate(nodes)}
-        return route_by_expression(self.rows, entries, stops, self.features)
+        if stops.keys() <= entries.keys():
+            yield route_by_expression(self.rows, entries, stops, self.features)
+            return
+        ids = stop_ids(entries, stops, self.features)
+        routed = project_once(self.rows, *self.features.columns, _stops=ids)
+        with cached(routed.where("array_max(_stops) IS NOT NULL")) as reached:
+            yield one_row_per_stop(reached)
 
     def grid_at(self, nodes: Sequence[Node]) -> int:
-        """The histogram grid to start with for the features of these nodes."""
-        return grid_for([node.n for node in nodes for _ in self.features.names])
+        """The histogram grid to start an exact search with, for the features of these nodes."""
+        return grid_for([node.n for node in nodes for _ in self.features.numeric])
 
 
 @contextmanager
@@ -68,30 +53,7 @@ def training_set(
     numbers = {name: f"double({name})" for name in features.numeric}
     usable = trainable_rows(df, features)
     narrow = project(usable, *features.categorical, features.label, **numbers, **flags)
+    counts = {f: f"array(count_if({f}), count_if({f} AND {features.label} = 1))" for f in flags}
     with cached(spread(narrow)) as rows:
-        census = take_census(rows, features, list(flags))
-        roots = [Node.from_counts(*counts) for counts in zip(census.sizes, census.frauds)]
-        yield TrainingSet(rows, features, census.categories, roots)
-
-
-def take_census(rows: DataFrame, features: Features, subsets: Sequence[str] = ("true",)) -> Census:
-    """Count trainable rows in one scan, refusing features with too many categories for a tree."""
-    # The constant in position 0 puts all rows into one group, which gives the totals.
-    values = ["string(NULL)", *(f"string({name})" for name in features.categorical)]
-    counts = aggregate(
-        stack_columns(rows, values, ["*"]),
-        ["position", "value"],
-        n="count(*)",
-        sizes=f"array({', '.join(f'count_if({s})' for s in subsets)})",
-        frauds=f"array({', '.join(f'count_if({s} AND {features.label} = 1)' for s in subsets)})",
-    )
-    groups = collect_if_small(counts, 1 + MAX_CATEGORIES)
-    if groups is None:
-        raise ValueError(f"{features.categorical} have over {MAX_CATEGORIES} categories in all")
-    groups.sort(key=lambda g: (g["position"], -g["n"], g["value"] is None, g["value"]))
-    categories = {
-        name: [group["value"] for group in groups if group["position"] == position]
-        for position, name in enumerate(features.categorical, start=1)
-    }
-    totals = groups[0] if groups else dict.fromkeys(("sizes", "frauds"), [0] * len(subsets))
-    return Census(totals["sizes"], totals["frauds"], categories)
+        roots = [Node.from_counts(*pair) for pair in aggregate(rows, (), **counts).first()]
+        yield TrainingSet(rows, features, roots)
