@@ -5,12 +5,16 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, open_duckdb, rows_of
 from txnlens.cli import main
 from txnlens.jobs.end_to_end import profile_exports, rank_export_features
 from txnlens.jobs.loading import file_totals
-from txnlens.plans import exports_sql, profiles_sql, streams_sql
+from txnlens.operators.prepare import cast_columns
+from txnlens.plans import exports, exports_sql, profiles_sql, streams_sql
 from txnlens.plans.catalog import all_queries
+from txnlens.schema import FIELD_TYPES, FIELDS, TREE_FEATURES
+from txnlens.session import session_setting
+from txnlens.sources.exports import read_csv
 from txnlens.sources.published import PublishedTable
 
 
@@ -51,11 +55,14 @@ def test_a_query_that_stores_nothing_refuses_a_folder(tiny_dir, tmp_path):
         main(["query", "class_counts", tiny_dir, "--folder", str(tmp_path)])
 
 
-def test_live_scores_each_message_and_publishes_a_new_model(spark, tiny_dir, tmp_path):
+def test_live_scores_each_message_and_publishes_a_model_per_period(spark, tiny_dir, tmp_path):
     main(["live", tiny_dir, str(tmp_path), "--once"])
     scores = PublishedTable(spark, f"{tmp_path}/scoring/scores").read_appended()
     assert_matches_sql(scores.select("msg_id"), "SELECT DISTINCT msg_id FROM txn_feed", tiny_dir)
-    assert list(PublishedTable(spark, f"{tmp_path}/training/models").versions()) == [0, 1]
+    period = "floor(epoch(sent_at) / (72 * 3600))"
+    periods = f"SELECT DISTINCT {period} FROM txn_feed WHERE isfraud IN (0, 1)"
+    versions = PublishedTable(spark, f"{tmp_path}/training/models").versions()
+    assert list(versions) == list(range(1 + len(open_duckdb(tiny_dir).sql(periods).fetchall())))
 
 
 def test_files_give_the_same_results_as_their_table_of_lines(spark, tiny_dir, csv_dir, tmp_path):
@@ -70,7 +77,7 @@ def test_files_give_the_same_results_as_their_table_of_lines(spark, tiny_dir, cs
 def test_fraud_tree_takes_its_settings_and_repeats_its_result(spark, csv_dir, tmp_path):
     for _ in range(2):
         main(["fraud-tree", csv_dir, f"{tmp_path}/out", "--buckets", "3", "--max-depth", "1"])
-    nodes = PublishedTable(spark, f"{tmp_path}/out/nodes")
+    nodes = PublishedTable(spark, f"{tmp_path}/out/models/fraud_tree")
     reports = PublishedTable(spark, f"{tmp_path}/out/report")
     assert {row.depth for row in nodes.read().collect()} == {0, 1}
     assert reports.read(0).collect() == reports.read(1).collect()
@@ -81,3 +88,39 @@ def test_tree_and_forest_prints_both_models(spark, csv_dir, tmp_path, capsys):
     assert capsys.readouterr().out.count("random_forest") == 5
     for row in PublishedTable(spark, f"{tmp_path}/out/report").read().collect():
         assert row.test_rows == -(-row.usable_rows // 4)
+
+
+@pytest.mark.parametrize(
+    ("command", "model", "options"),
+    [("fraud-tree", "fraud_tree", ["--observed"]), ("tree-and-forest", "random_forest", [])],
+)
+def test_reruns_agree_however_files_are_divided_and_stored_models_repeat_their_scores(
+    spark, csv_dir, tmp_path, command, model, options
+):
+    for setting, value in [("minPartitionNum", "1"), ("maxPartitionBytes", "9000")]:
+        with session_setting(spark, f"spark.sql.files.{setting}", value):
+            main([command, csv_dir, f"{tmp_path}/out"])
+    reports = PublishedTable(spark, f"{tmp_path}/out/report")
+    assert rows_of(reports.read(0)) == rows_of(reports.read(1))
+
+    stored = ["--models", f"{tmp_path}/out/models", "--name", model, *options]
+    main(["score", csv_dir, f"{tmp_path}/new", *stored])
+    tested = PublishedTable(spark, f"{tmp_path}/out/scored").read().where(f"model = '{model}'")
+    again = PublishedTable(spark, f"{tmp_path}/new").read().join(tested, "line_id", "left_semi")
+    columns = ("line_id", "prediction", "probability")
+    assert_same_rows(rows_of(again, *columns), rows_of(tested, *columns))
+
+
+def test_experiments_can_split_by_account(spark, csv_dir, tmp_path):
+    main(["experiments", csv_dir, f"{tmp_path}/out", "--key", "nameorig", "--train-percents", "70"])
+    report = PublishedTable(spark, f"{tmp_path}/out/report").read().collect()
+    usable = PublishedTable(spark, f"{tmp_path}/out/rows").read().count()
+    sizes = [(row.train_percent, row.train_rows + row.test_rows) for row in report]
+    assert sizes == [(70, usable)] * 5
+
+
+def test_lines_are_parsed_as_the_csv_reader_parses_their_files(spark, tiny_dir, csv_dir):
+    types = {name: FIELD_TYPES[name] for name in TREE_FEATURES.columns}
+    from_files = cast_columns(read_csv(spark, csv_dir, quote="").toDF(*FIELDS), types)
+    records = from_files.where("NOT trim(step) <=> 'step'")
+    assert_same_rows(rows_of(exports.read_csv(spark, tiny_dir), *types), rows_of(records, *types))

@@ -8,8 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.helpers import assert_matches_sql, rows_of
 from tests.hostile_tables import HEADER, hostile_tables, write_table
 from txnlens.jobs.loading import quarantined_lines, typed_rows
-from txnlens.operators.buckets import fit_cuts
-from txnlens.plans import exports_sql, streams_sql
+from txnlens.plans import exports_sql, streams, streams_sql
 from txnlens.schema import MONEY
 from txnlens.sources.exports import stream_export_lines
 from txnlens.sources.published import PublishedTable
@@ -27,7 +26,7 @@ JOBS = {
     HourlyAlerts: (["scorer"], "txn_feed", streams_sql.STREAM_HOURLY_ALERTS),
     monitors.TypeClassCounts: ([], "txn_feed", streams_sql.STREAM_TYPE_CLASS_COUNTS),
     monitors.LateLabelOutcomes: (["scorer"], "txn_feed", streams_sql.STREAM_LATE_LABEL_OUTCOMES),
-    monitors.FeatureRanking: (["cuts"], "txn_feed", streams_sql.STREAM_FEATURE_RANKING),
+    monitors.FeatureRanking: (["log"], "txn_feed", streams_sql.STREAM_FEATURE_RANKING),
     monitors.ModelMetrics: ([], "scored_txns", streams_sql.STREAM_MODEL_METRICS),
 }
 
@@ -38,8 +37,8 @@ def scorer(spark, hostile_dir):
 
 
 @pytest.fixture
-def cuts(spark, hostile_dir):
-    return fit_cuts(read_table(spark, hostile_dir, "txn_log"), MONEY)
+def log(spark, hostile_dir):
+    return read_table(spark, hostile_dir, "txn_log")
 
 
 def deliver(folder, table, part, rows):
@@ -83,6 +82,17 @@ def test_three_deliveries_with_a_crash_in_the_second(
     assert_matches_sql(run(), sql, hostile_dir)
 
 
+def test_the_ranking_keeps_its_first_cuts_when_the_log_grows(spark, hostile_dir, tmp_path):
+    log, feed = (hostile_tables()[name] for name in ("txn_log", "txn_feed"))
+    high = dict.fromkeys(MONEY, 90.0)
+    richer = [{**row, "txn_id": -1000 - i, **high} for i, row in enumerate(log)]
+    for part, logged in enumerate([log, richer]):
+        deliver(tmp_path, "txn_log", part, logged)
+        deliver(tmp_path, "txn_feed", part, feed[part::2])
+        ranking = streams.stream_feature_ranking(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_matches_sql(ranking, streams_sql.STREAM_FEATURE_RANKING, hostile_dir)
+
+
 def test_a_backlog_is_worked_off_in_batches(spark, hostile_dir, tmp_path, scorer, monkeypatch):
     monkeypatch.setattr("txnlens.sources.tables.BATCH_BYTES_PER_CORE", 1)
     for part in range(3):
@@ -155,7 +165,7 @@ def test_a_running_scorer_switches_to_the_retrained_model(spark, tmp_path):
         scoring.stop()
 
     scores = rows_of(scorer.result(), "msg_id", "model_version", "prediction")
-    assert [score[1:] for score in scores] == [(0, 0)] * 10 + [(2, 1)] * 5
+    assert [score[1:] for score in scores] == [(0, 0)] * 10 + [(1, 1)] * 5
 
 
 def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, hostile_dir, tmp_path):

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlens.operators.buckets import fit_cuts
 from txnlens.plans.stored_trees import LIVE_MODEL
-from txnlens.schema import MONEY
 from txnlens.session import new_run_folder
 from txnlens.sources.tables import read_table, stream_table
 from txnlens.streaming import monitors
 from txnlens.streaming.loading import ExportLoader
+from txnlens.streaming.retraining import catch_up_live_scoring
 from txnlens.streaming.scoring import FeedScorer, HourlyAlerts
 from txnlens.trees.scoring import TreeScorer
 
@@ -59,8 +58,7 @@ def stream_feature_ranking(
 ) -> DataFrame:
     """Track the ranking of the six features on the feed, in the buckets of the log."""
     folder = folder or new_run_folder(spark, "feature-ranking")
-    cuts = fit_cuts(read_table(spark, data_dir, "txn_log"), MONEY)
-    job = monitors.FeatureRanking(spark, folder, cuts)
+    job = monitors.FeatureRanking(spark, folder, read_table(spark, data_dir, "txn_log"))
     return job.catch_up(stream_table(spark, data_dir, "txn_feed"))
 
 
@@ -73,5 +71,14 @@ def stream_model_metrics(
     return job.catch_up(stream_table(spark, data_dir, "scored_txns"))
 
 
+def stream_retrain_and_swap(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Retrain on every three days of the feed, and score each message with the tree of its time."""
+    folder = folder or new_run_folder(spark, "retrain-and-swap")
+    log, feed = read_table(spark, data_dir, "txn_log"), stream_table(spark, data_dir, "txn_feed")
+    return catch_up_live_scoring(log, feed, folder)
+
+
 def _live_tree(spark: SparkSession, data_dir: str) -> TreeScorer:
     return TreeScorer.stored(read_table(spark, data_dir, "tree_nodes"), [LIVE_MODEL])

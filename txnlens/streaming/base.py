@@ -1,7 +1,7 @@
 """What all streaming jobs share: starting, resuming and dropping redeliveries."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,15 +52,16 @@ class StreamJob(ABC):
         """The job's transformation and sink."""
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once: in the batch that first brings it.
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """In update mode, one of the identical rows of each ``key``: in the batch that first brings it.
 
     A streaming ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges
     them before the shuffle. ``current_timestamp`` is fixed per batch, also when one is repeated
     after a failure, so a row is new if its first and last sighting carry the same time.
     """
     stamped = project(stream, "*", batch="current_timestamp()")
-    sightings = aggregate(stamped, stream.columns, is_new="min(batch) = max(batch)")
+    carried = {name: f"first({name})" for name in stream.columns if name not in key}
+    sightings = aggregate(stamped, key, **carried, is_new="min(batch) = max(batch)")
     return sightings.where("is_new").drop("is_new")
 
 

@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from txnlens.functions.values import is_class
-from txnlens.operators.buckets import Cuts
+from txnlens.operators.buckets import fit_cuts
 from txnlens.operators.evaluation import OUTCOMES, outcome_counts, with_metrics
-from txnlens.operators.frames import aggregate, project
+from txnlens.operators.frames import aggregate, local_frame, project
 from txnlens.operators.information import branches_at_cuts, gain_of_branches, rank_features
 from txnlens.operators.messages import MESSAGE_ORDER, newest_messages
-from txnlens.schema import LABEL, TREE_FEATURES
+from txnlens.schema import LABEL, MONEY, TREE_FEATURES
 from txnlens.sources.keyed import KeyedTable
 from txnlens.sources.published import PublishedTable
 from txnlens.streaming.base import StreamJob, for_each_stateful_batch
 from txnlens.streaming.totals import RunningTotals
 from txnlens.trees.scoring import TreeScorer
 
+_CUTS_SCHEMA = "feature string, cuts array<double>"
+
 
 class ModelMetrics(StreamJob):
     """Every model's confusion cells, accuracy and F1 over all scored rows so far."""
@@ -114,11 +116,19 @@ class LateLabelOutcomes(TransactionMonitor):
 
 
 class FeatureRanking(TransactionMonitor):
-    """The six features ranked by information gain over the newest messages, under fixed cuts."""
+    """The six features ranked by information gain over the newest messages, under fixed cuts.
+
+    The cuts are fitted on the ``history`` at the first start and kept in the job's folder. Under
+    new cuts, a correction would be taken out of another bucket than its message was put in.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, cuts: Cuts) -> None:
+    def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
         super().__init__(spark, folder, ["feature", "branch"], ["n", "frauds"])
-        self._cuts = cuts
+        cuts = PublishedTable(spark, f"{self.folder}/cuts", _CUTS_SCHEMA)
+        if cuts.latest_version() < 0:
+            fitted = [{"feature": f, "cuts": at} for f, at in fit_cuts(history, MONEY).items()]
+            cuts.publish(local_frame(spark, fitted, _CUTS_SCHEMA).coalesce(1))
+        self._cuts = dict(cuts.read().collect())
         self._ranking = PublishedTable(spark, f"{self.folder}/ranking")
 
     def result(self) -> DataFrame:

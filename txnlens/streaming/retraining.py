@@ -1,28 +1,44 @@
 """Retrain the fraud tree on the labels received so far, and switch live scoring over to it.
 
 Training and scoring are two independent streams on the same feed, linked only by a published table
-of models. So scoring never waits for training, and either can be restarted alone.
+of models. So scoring never waits for training, and either can be restarted alone. Each model notes
+its *horizon*, the newest message that it has seen, and scores only messages beyond it. A backlog is
+therefore scored as it would have been live, and never by a model that knows its future.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnlens.functions.values import is_class
-from txnlens.jobs.upserts import TransactionTable
-from txnlens.operators.frames import project
+from txnlens.operators.frames import aggregate, cached, project, union_all
+from txnlens.operators.messages import MESSAGE_ORDER, as_oldest_messages, newest_messages
 from txnlens.schema import LABEL, TREE_FEATURES
+from txnlens.sources.keyed import KeyedTable
 from txnlens.sources.published import PublishedTable
-from txnlens.streaming.base import StreamJob
-from txnlens.streaming.scoring import FeedScorer
+from txnlens.streaming.base import StreamJob, first_deliveries, for_each_stateful_batch
+from txnlens.streaming.scoring import SCORE_COLUMNS
 from txnlens.trees.multiway import TreeSettings, fit_multiway_tree
-from txnlens.trees.nodes import NODE_SCHEMA, publish_trees
+from txnlens.trees.nodes import NODE_SCHEMA, node_table
 from txnlens.trees.scoring import TreeScorer
 
 MODEL_NAME = "fraud_tree"
 
+_SCORED_FIELDS = ("txn_id", *MESSAGE_ORDER, *TREE_FEATURES.names)
+_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', sent_at)"
+_MICROS_PER_HOUR = 3_600_000_000
+
+# A message's place in the order of the feed, as two numbers.
+_PLACE = f"array({_MICROS}, msg_id)"
+
 
 class Retrainer(StreamJob):
-    """Merge each batch into a copy of the log and, if it brought labels, publish a new tree."""
+    """Merge the feed into a copy of the log, and publish a tree whenever labels have come.
+
+    A batch that spans several periods of ``period_hours`` gives one tree per period with labels.
+    A transaction trains with the features of its newest message and the last 0/1 label it had.
+    """
 
     def __init__(
         self,
@@ -30,50 +46,86 @@ class Retrainer(StreamJob):
         folder: str,
         settings: TreeSettings = TreeSettings(),
         relative_error: float = 0.01,
+        period_hours: int = 72,
     ) -> None:
         super().__init__(spark, folder)
         self.models = PublishedTable(spark, f"{self.folder}/models", NODE_SCHEMA)
-        self._transactions = TransactionTable(spark, f"{self.folder}/transactions")
+        self._transactions = KeyedTable(spark, f"{self.folder}/transactions", "txn_id", _merge)
         self._settings = settings
         self._relative_error = relative_error
+        self._period = f"{_MICROS} DIV {period_hours * _MICROS_PER_HOUR}"
 
     def bootstrap(self, log: DataFrame) -> None:
         """Copy the log and train model version 0 on it, unless an earlier run did."""
-        self._transactions.create(log)
-        self._train(version=0)
+        self._transactions.create(_as_states(as_oldest_messages(log)))
+        if self.models.latest_version() < 0:
+            self._train(progress=[-1, 0])
 
     def result(self) -> DataFrame:
         """The nodes of the newest model."""
         return self.models.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._learn)
-
-    def _learn(self, messages: DataFrame, batch_id: int) -> None:
-        self._transactions.apply(messages)
-        if not messages.where(is_class(LABEL)).isEmpty():
-            self._train(version=batch_id + 1)
-
-    def _train(self, version: int) -> None:
-        if self.models.latest_version() < version:
-            rows = self._transactions.read()
-            root = fit_multiway_tree(rows, TREE_FEATURES, self._settings, self._relative_error)
-            publish_trees(self.models, {MODEL_NAME: root}, version)
-
-
-class SwappingScorer(FeedScorer):
-    """Score each batch with the newest published model, and note it as ``model_version``."""
+        return _as_states(stream).writeStream.foreachBatch(self._learn)
+
+    def _learn(self, states: DataFrame, batch_id: int) -> None:
+        # A batch that is repeated after a stop goes on behind the last tree that it published.
+        done = self.models.note()["progress"]
+        with cached(project(states, "*", period=self._period)) as waiting:
+            labelled = waiting.where("last_label IS NOT NULL").select("period").distinct()
+            for (period,) in sorted(labelled.collect()):
+                if [batch_id, period] > done:
+                    self._transactions.upsert(waiting.where(f"period <= {period}"))
+                    self._train(progress=[batch_id, period])
+                waiting = waiting.where(f"period > {period}")
+            if not waiting.isEmpty():
+                self._transactions.upsert(waiting)
+
+    def _train(self, progress: list[int]) -> None:
+        states = self._transactions.read()
+        (horizon,) = aggregate(states.where("msg_id IS NOT NULL"), (), at=f"max({_PLACE})").first()
+        rows = project(states, *TREE_FEATURES.names, f"last_label.{LABEL}")
+        root = fit_multiway_tree(rows, TREE_FEATURES, self._settings, self._relative_error)
+        nodes = node_table(self.spark, {MODEL_NAME: root}).coalesce(1)
+        self.models.publish(nodes, note={"progress": progress, "horizon": horizon or []})
+
+
+class SwappingScorer(StreamJob):
+    """Score each message once, with the newest published model that has not seen its future."""
 
     def __init__(self, spark: SparkSession, folder: str, models: PublishedTable) -> None:
+        super().__init__(spark, folder)
         self._models = models
-        self._version = models.latest_version()
-        super().__init__(spark, folder, self._load(self._version))
+        self._scores = PublishedTable(spark, f"{self.folder}/scores")
+        self._loaded: dict[int, TreeScorer] = {}
 
-    def _score(self, messages: DataFrame) -> DataFrame:
-        newest = self._models.latest_version()
-        if newest != self._version:
-            self._scorer, self._version = self._load(newest), newest
-        return project(super()._score(messages), "*", model_version=str(self._version))
+    def result(self) -> DataFrame:
+        """All scores so far, each with the ``model_version`` that gave it."""
+        return self._scores.read_appended()
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        # The model is chosen per batch, so the features have to pass through the state.
+        messages = first_deliveries(project(stream, *_SCORED_FIELDS), _SCORED_FIELDS)
+        return for_each_stateful_batch(messages, "update", self._append)
+
+    def _append(self, messages: DataFrame, batch_id: int) -> None:
+        shares = dict(self._divide_by_model(messages))
+        self._loaded = {v: self._loaded.get(v) or self._load(v) for v in shares}
+        scores = [
+            project(self._loaded[version].score(share), *SCORE_COLUMNS, model_version=str(version))
+            for version, share in shares.items()
+        ]
+        self._scores.publish(union_all(scores), batch_id)
+
+    def _divide_by_model(self, messages: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+        (oldest,) = aggregate(messages, (), at=f"min({_PLACE})").first()
+        for version in range(self._models.latest_version(), -1, -1):
+            horizon = self._models.note(version)["horizon"]
+            beyond = f"{_PLACE} > CAST(array({', '.join(map(str, horizon))}) AS array<bigint>)"
+            yield version, messages.where(beyond)
+            if oldest is None or oldest > horizon:
+                return
+            messages = messages.where(f"NOT ({beyond})")
 
     def _load(self, version: int) -> TreeScorer:
         return TreeScorer.stored(self._models.read(version), [MODEL_NAME])
@@ -91,7 +143,30 @@ def start_live_scoring(
     Scores are appended to ``<folder>/scoring/scores`` and trees are published as versions of
     ``<folder>/training/models``. A stream without an interval ends once it has caught up.
     """
+    trainer, scorer = _open_jobs(log, folder)
+    return [scorer.start(feed, score_every), trainer.start(feed, retrain_every)]
+
+
+def catch_up_live_scoring(log: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
+    """Work off all of the ``feed`` that has arrived, with the best model for each message.
+
+    Returns the scores. ``start_live_scoring`` can take over in the same ``folder``.
+    """
+    trainer, scorer = _open_jobs(log, folder)
+    trainer.catch_up(feed)
+    return scorer.catch_up(feed)
+
+
+def _open_jobs(log: DataFrame, folder: str) -> tuple[Retrainer, SwappingScorer]:
     trainer = Retrainer(log.sparkSession, f"{folder}/training")
     trainer.bootstrap(log)
-    scorer = SwappingScorer(log.sparkSession, f"{folder}/scoring", trainer.models)
-    return [scorer.start(feed, score_every), trainer.start(feed, retrain_every)]
+    return trainer, SwappingScorer(log.sparkSession, f"{folder}/scoring", trainer.models)
+
+
+def _as_states(messages: DataFrame) -> DataFrame:
+    last_label = f"if({is_class(LABEL)}, struct({', '.join(MESSAGE_ORDER)}, {LABEL}), NULL)"
+    return project(messages, *_SCORED_FIELDS, last_label=last_label)
+
+
+def _merge(states: DataFrame) -> DataFrame:
+    return newest_messages(states, TREE_FEATURES.names, last_label="max(last_label)")

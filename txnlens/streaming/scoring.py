@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from txnlens.operators.frames import aggregate, project
-from txnlens.schema import TREE_FEATURES
 from txnlens.sources.published import PublishedTable
 from txnlens.streaming.base import StreamJob, first_deliveries, for_each_stateful_batch
 from txnlens.streaming.totals import RunningTotals
@@ -25,14 +24,13 @@ class FeedScorer(StreamJob):
         return self._scores.read_appended()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        messages = first_deliveries(project(stream, "msg_id", "txn_id", *TREE_FEATURES.names))
-        return for_each_stateful_batch(messages, "update", self._append)
+        # Routing comes first, so that the state of a message is a few numbers and no features.
+        routed = project(self._scorer.route(stream), "msg_id", "txn_id", "node_id")
+        return for_each_stateful_batch(first_deliveries(routed, ["msg_id"]), "update", self._append)
 
-    def _append(self, messages: DataFrame, batch_id: int) -> None:
-        self._scores.publish(self._score(messages), batch_id)
-
-    def _score(self, messages: DataFrame) -> DataFrame:
-        return project(self._scorer.score(messages), *SCORE_COLUMNS)
+    def _append(self, routed: DataFrame, batch_id: int) -> None:
+        scored = self._scorer.look_up(routed, "prediction", "probability")
+        self._scores.publish(project(scored, *SCORE_COLUMNS), batch_id)
 
 
 class HourlyAlerts(StreamJob):
@@ -58,7 +56,7 @@ class HourlyAlerts(StreamJob):
             "step",
             "stack(3, 0, msg_id, 1, txn_id, 2, if(prediction = 1, txn_id, NULL)) AS (kind, id)",
         )
-        new_facts = first_deliveries(facts.where("id IS NOT NULL"))
+        new_facts = first_deliveries(facts.where("id IS NOT NULL"), facts.columns)
         return for_each_stateful_batch(new_facts, "update", self._add)
 
     def _add(self, facts: DataFrame, batch_id: int) -> None:
