@@ -72,7 +72,7 @@ def _first_with_same_set(sets: DataFrame) -> DataFrame:
 
 
 class _Search:
-    """One walk down the trees. Every table that is read twice is stored in ``scratch``."""
+    """One walk down the trees. Its intermediate tables are stored in ``scratch``."""
 
     def __init__(
         self, sketches: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
@@ -88,7 +88,7 @@ class _Search:
         leaf_size, max_depth = self._similarity.leaf_size, self._similarity.max_depth
         walkers = documents_among(self._sketches, ids)
         for depth in range(LEVELS_PER_STEP, max_depth + 1, LEVELS_PER_STEP):
-            paths = self._shared_nodes(walkers, depth)
+            paths = self._shared_nodes(walkers)
             members = self._pool_members(paths)
             self._narrow_to(members)
             self._compare(_random_leaves(members, leaf_size))
@@ -112,24 +112,26 @@ class _Search:
         self._sketches = self._scratch.store(documents_among(self._sketches, ids))
         self._texts = self._scratch.store(documents_among(self._texts, ids))
 
-    def _shared_nodes(self, walkers: DataFrame, seed: int) -> DataFrame:
-        """Descend one step, and keep the paths that meet, with their node's ``size`` and ``pool``.
+    def _shared_nodes(self, walkers: DataFrame) -> DataFrame:
+        """Descend one step, and keep (``pool``, ``node``, ``doc_id``) where documents meet.
 
-        A node's pool is its member with the smallest hash, so nodes share a pool as often as their
-        members overlap.
+        A node's pool is its most central member, the one that meets others most often in all trees.
+        The nodes of a group of near copies thus come together around its original.
         """
         descend = partial(chosen_path.descend, self._similarity)
         placed = self._scratch.store(map_batches(walkers, descend, "node bigint, doc_id bigint"))
-        pool = f"min_by(doc_id, xxhash64(doc_id, {seed}))"
-        nodes = aggregate(placed, ["node"], size="count(*)", pool=pool).where("size > 1")
-        return self._with_summary(placed, nodes, "node")
+        sizes = self._scratch.store(aggregate(placed, ["node"], size="count(*)").where("size > 1"))
+        hot = HotKeys(sizes, ["node"], "size")
+        meetings = "sum(size) OVER (PARTITION BY doc_id)"
+        shared = project(hot.join(placed, sizes, "doc_id"), "node", "doc_id", meetings=meetings)
+        shared = self._scratch.store(shared)
+        centre = "max(struct(meetings, xxhash64(doc_id), doc_id)).doc_id"
+        pools = aggregate(shared, ["node"], pool=centre)
+        return hot.join(shared.drop("meetings"), pools, "doc_id")
 
     def _pool_members(self, paths: DataFrame) -> DataFrame:
-        """A pool's ``centre`` is the member that meets the others most often, like an original."""
-        members = aggregate(paths, ["pool", "doc_id"], paths="count(*)", meetings="sum(size)")
-        centre = "max(struct(meetings, doc_id)).doc_id"
-        pools = aggregate(members, ["pool"], size="count(*)", centre=centre)
-        return self._with_summary(members, pools, "pool")
+        members = self._scratch.store(aggregate(paths, ["pool", "doc_id"], paths="count(*)"))
+        return self._with_summary(members, aggregate(members, ["pool"], size="count(*)"))
 
     def _divided_pools(self, members: DataFrame) -> DataFrame:
         """The members of the pools that the links so far have not connected, with their labels."""
@@ -145,12 +147,10 @@ class _Search:
             outsiders="sum(n) - max(n)",
             majority="max(struct(n, label)).label",
         )
-        return self._with_summary(labelled.drop("paths"), pools.where("outsiders > 0"), "pool")
+        return self._with_summary(labelled.drop("paths"), pools.where("outsiders > 0"))
 
-    def _with_summary(self, rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-        """Join each row with the summary of its group, whose ``size`` tells which keys are hot."""
-        summary = self._scratch.store(summary)
-        return self._scratch.store(HotKeys(summary, [key], "size").join(rows, summary, "doc_id"))
+    def _with_summary(self, members: DataFrame, pools: DataFrame) -> DataFrame:
+        return self._scratch.store(salted_join(members, pools, ["pool"], "doc_id"))
 
     def _compare(self, leaves: DataFrame) -> None:
         """Add the links within each ``leaf``: screened by sketches, confirmed on full sets."""
@@ -168,7 +168,7 @@ def _random_leaves(members: DataFrame, leaf_size: int) -> DataFrame:
     """Deal each pool out into as few leaves as fit. Its centre joins them all."""
     last = f"(size - 1) DIV {leaf_size}"
     own = f"array(pmod(xxhash64(doc_id, pool), {last} + 1))"
-    dealt = project(members, "*", hand=f"explode(if(doc_id = centre, sequence(0L, {last}), {own}))")
+    dealt = project(members, "*", hand=f"explode(if(doc_id = pool, sequence(0L, {last}), {own}))")
     return project(dealt, "doc_id", label="doc_id", leaf="xxhash64(pool, hand)")
 
 
