@@ -8,13 +8,14 @@ grown together. Only the branches of each node's best split leave the cluster.
 import math
 from collections import defaultdict, deque
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame, Row
 
 from txnlens.operators.buckets import cuts_reached, finite_values, hides_cut, merge_cells
-from txnlens.operators.frames import name_features, project, union_all
+from txnlens.operators.frames import cached, name_features, project, union_all
 from txnlens.operators.histogram import refined_histogram
 from txnlens.operators.information import best_feature, category_branches, gain_of_branches
 from txnlens.schema import TREE_FEATURES, Features
@@ -145,33 +146,32 @@ class _Level:
         A split's few buckets come back with its gain. Categories can be many, so they stay in the
         cluster unless their split wins.
         """
-        features = self.data.features
-        with self.data.rows_at(self.nodes) as rows:
-            options = [
-                project(self._categories(rows, name, unused), "*", bucket=_NO_BUCKET)
+        features, by = self.data.features, ["node_id", "feature"]
+        with self.data.rows_at(self.nodes) as rows, ExitStack() as caches:
+            counted = {
+                name: caches.enter_context(cached(self._categories(rows, name)))
                 for name in features.categorical
-                if any(unused := self._unused(name))
-            ]
+                if any(self._unused(name))
+            }
+            options = [project(counts, "*", bucket=_NO_BUCKET) for counts in counted.values()]
             if features.numeric:
                 options.append(self._buckets(rows, relative_error))
             listed = "sort_array(collect_list(bucket))"
-            by = ["node_id", "feature"]
             gains = gain_of_branches(union_all(options), by, term_digits, buckets=listed)
             best = sorted(best_feature(gains, features, ["node_id"]).collect())
             categories = defaultdict(list)
-            for name in features.categorical:
-                if any(wins := [row.feature == name for row in best]):
-                    won = self._categories(rows, name, wins)
-                    for node_id, branch in project(won, "node_id", _CATEGORY).collect():
-                        categories[node_id].append(branch)
+            for name in counted.keys() & {split.feature for split in best}:
+                won = counted[name].where(_per_node([split.feature == name for split in best]))
+                for node_id, branch in project(won, "node_id", _CATEGORY).collect():
+                    categories[node_id].append(branch)
         return [_Split(s.feature, s.gain, s.buckets or categories[s.node_id]) for s in best]
 
     def _unused(self, feature: str) -> list[bool]:
         return [all(step.split_feature != feature for step in node.path()) for node in self.nodes]
 
-    def _categories(self, rows: DataFrame, feature: str, wanted: Sequence[bool]) -> DataFrame:
-        chosen = rows.where(_per_node(wanted))
-        return category_branches(chosen, [feature], ["node_id"], self.data.features.label)
+    def _categories(self, rows: DataFrame, feature: str) -> DataFrame:
+        open_rows = rows.where(_per_node(self._unused(feature)))
+        return category_branches(open_rows, [feature], ["node_id"], self.data.features.label)
 
     def _buckets(self, rows: DataFrame, relative_error: float) -> DataFrame:
         names, label = self.data.features.numeric, self.data.features.label
