@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from txnlens.session import new_run_folder, session_setting
 
 # Once a table is written nothing needs the shuffles behind it, so their disk space is given back.
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLE_FILES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+# A batch on its way to Python exists in several copies, all of them outside the executor's heap.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
@@ -20,7 +23,7 @@ def store(df: DataFrame, name: str) -> DataFrame:
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet to a ``path`` that does not exist yet, and return it as read back."""
     spark = df.sparkSession
-    with session_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+    with session_setting(spark, *_FREE_SHUFFLE_FILES), session_setting(spark, *_SMALL_BATCHES):
         df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
