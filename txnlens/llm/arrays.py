@@ -83,7 +83,7 @@ def smallest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a text or binary column without nulls, and the bounds of its values in them."""
+    """All bytes of a text or binary column, and the bounds of its values in them."""
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)

@@ -12,15 +12,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from txnlens.llm.arrays import binary_to_rows, rows_to_binary
-from txnlens.llm.corpus import TEXT, texts_of, unique_documents
-from txnlens.llm.tasks import Columns, map_texts, text_slices
+from txnlens.llm.corpus import texts_of, unique_documents
+from txnlens.llm.tasks import Columns, filter_texts, map_texts
 from txnlens.llm.text_statistics import STATISTICS, text_statistics
 from txnlens.operators.frames import project, spread
-from txnlens.session import ship_package
 
 _STEPS = 600
 _LEARNING_RATE = 0.1
@@ -50,7 +48,7 @@ class QualityModel:
         return np.clip(np.hstack(beyond), 0, _MAX_DEVIATIONS)
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        deviations = self.deviations(text_statistics(texts))
+        deviations = self.deviations(text_statistics(texts.fill_null("")))
         return _sigmoid((deviations * self.weights).sum(axis=1) + self.bias)
 
 
@@ -91,13 +89,17 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     read whole. Rows with a null or repeated ``doc_id`` are scored like any other, and an empty
     table gives no rows.
     """
-    scored = spread(docs.select("doc_id", "text")).select("doc_id", _score(docs, model))
+
+    def score(batch: pa.RecordBatch) -> Columns:
+        return {"doc_id": batch["doc_id"], "score": model.score(batch["text"])}
+
+    scored = map_texts(spread(docs.select("doc_id", "text")), score, "doc_id bigint, score double")
     return project(scored, "*", predicted="int(score >= 0.5)")
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that ``score_quality`` predicts to be good, with all their columns."""
-    return docs.where(_score(docs, model) >= 0.5)
+    return filter_texts(docs, lambda texts: model.score(texts) >= 0.5)
 
 
 def estimate_prior(positives: np.ndarray, mixture: np.ndarray) -> float:
@@ -114,16 +116,6 @@ def estimate_prior(positives: np.ndarray, mixture: np.ndarray) -> float:
     return float(min(passing_mixture[best] / passing[best], 1))
 
 
-def _score(docs: DataFrame, model: QualityModel) -> Column:
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([[], *(model.score(part["text"]) for part in slices)]))
-
-    ship_package(docs.sparkSession)
-    return score(F.expr(TEXT)).alias("score")
-
-
 def _sample(texts: DataFrame, ids: DataFrame, size: int) -> np.ndarray:
     """The statistics of the ``size`` documents among ``ids`` that have the lowest hashes."""
 

@@ -31,6 +31,7 @@ def map_partitions(
     def run(batches: Batches) -> Batches:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, spark_schema)
 
@@ -48,6 +49,19 @@ def map_texts(
     return map_partitions(df, lambda batches: map(function, text_slices(batches)), schema)
 
 
+def filter_texts(df: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows, with all their columns, whose ``text`` passes ``keep``.
+
+    A scalar UDF would do the same, but start a second set of Python workers on every executor.
+    """
+    ship_package(df.sparkSession)
+
+    def run(batches: Batches) -> Batches:
+        return (part.filter(keep(part["text"])) for part in text_slices(batches))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def map_groups(
     df: DataFrame,
     key: str,
