@@ -22,7 +22,8 @@ from txnlens.operators.frames import project, spread
 
 _STEPS = 600
 _LEARNING_RATE = 0.1
-_WEIGHT_DECAY = 1e-3
+# Divided by the root of the number of positives, as is the noise in the risk.
+_WEIGHT_DECAY = 0.04
 _MAX_DEVIATIONS = 4
 _MIN_SCALE = 0.02
 _USUAL_RANGE = (0.02, 0.98)
@@ -155,7 +156,7 @@ def _descend(
     for step in range(_STEPS):
         per_row = slopes(*(rows @ theta for rows in samples))
         gradient = sum(slope @ rows / len(rows) for slope, rows in zip(per_row, samples))
-        gradient[:-1] += _WEIGHT_DECAY * theta[:-1]
+        gradient[:-1] += _WEIGHT_DECAY / np.sqrt(len(positives)) * theta[:-1]
         power = 0.9 * power + 0.1 * gradient**2
         theta -= _LEARNING_RATE * (1 - step / _STEPS) * gradient / (np.sqrt(power) + 1e-8)
         theta[:-1] = np.minimum(theta[:-1], 0)
