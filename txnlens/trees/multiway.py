@@ -151,7 +151,6 @@ class _Level:
             counted = {
                 name: caches.enter_context(cached(self._categories(rows, name)))
                 for name in features.categorical
-                if any(self._unused(name))
             }
             options = [project(counts, "*", bucket=_NO_BUCKET) for counts in counted.values()]
             if features.numeric:
