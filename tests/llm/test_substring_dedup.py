@@ -35,6 +35,17 @@ def cartesian_windows(values, left, right, width):
     return [*sides[0], own, *sides[1]]
 
 
+def copied_words(texts):
+    """Per document, the positions in passages that an earlier one of the ordered ``texts`` has."""
+    first_holder, copied = {}, defaultdict(set)
+    for doc_id, text in texts:
+        words = words_of(text)
+        for start in range(len(words) - 49):
+            if first_holder.setdefault(hash(tuple(words[start : start + 50])), doc_id) != doc_id:
+                copied[doc_id].update(range(start, start + 50))
+    return copied
+
+
 def test_windows_are_the_nodes_of_the_cartesian_tree():
     values = random.Random(1).sample(range(10**6), 3000)
     found = list(zip(*compact_windows(np.array(values), np.array([0, 3000]), 46)))
@@ -99,15 +110,36 @@ def test_spans_name_their_words_and_their_source(spark):
     assert found == {7: (2, 52, 7), 9: (0, 50, 7)}
 
 
+def test_an_earlier_document_with_most_of_a_passage_does_not_hide_it(spark):
+    passage = prose("passage", 50)
+    most = passage.rpartition(" ")[0]
+    texts = {1: f"{most} {prose(1, 80)}", 2: f"{prose(2, 300)} {passage}", 3: f"{passage} x"}
+    found = by_id(repeated_passages(docs_frame(spark, texts)), "start", "stop", "source_id")
+    assert found == {2: (300, 350, 2), 3: (0, 50, 2)}
+
+
+def test_a_source_may_quote_most_of_a_passage_before_it_has_all_of_it(spark):
+    passage = prose("passage", 50)
+    texts = {1: f"{passage.rpartition(' ')[0]} {prose(1, 251)} {passage}", 2: passage}
+    found = by_id(repeated_passages(docs_frame(spark, texts)), "start", "stop", "source_id")
+    assert found == {1: (300, 350, 1), 2: (0, 50, 1)}
+
+
+def test_texts_made_of_a_few_stock_phrases_lose_every_exact_repeat(spark):
+    rng = random.Random(3)
+    phrases = [prose(("phrase", i), rng.randint(12, 24)) for i in range(25)]
+    texts = {i: " ".join(rng.sample(phrases, 20)) for i in range(200)}
+    copied = copied_words(texts.items())
+    cleaned = drop_repeated_passages(docs_frame(spark, texts), Passages(percent=100))
+    assert len(copied) > 50
+    assert by_id(cleaned, "removed_words") == {i: len(copied[i]) for i in texts}
+
+
 def test_the_query_finds_every_exact_repeat_and_nothing_far_from_one(spark, sample_dir):
     texts = run_sql("SELECT doc_id, text FROM documents ORDER BY doc_id", sample_dir)
-    first_holder, holders, copied = {}, defaultdict(set), defaultdict(set)
+    holders, copied = defaultdict(set), copied_words(texts)
     for doc_id, text in texts:
-        words = words_of(text)
-        for start in range(len(words) - 49):
-            if first_holder.setdefault(hash(tuple(words[start : start + 50])), doc_id) != doc_id:
-                copied[doc_id].update(range(start, start + 50))
-        for shingle in shingles_of(words, 5):
+        for shingle in shingles_of(words_of(text), 5):
             holders[shingle].add(doc_id)
     found = by_id(queries.substring_dedup(spark, sample_dir), "has_repeats", "removed_words")
     assert len(found) == len(texts)

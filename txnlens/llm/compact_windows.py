@@ -90,18 +90,19 @@ def compact_windows(
 def band_windows(passages: Passages, batch: pa.RecordBatch) -> Columns:
     """The passage starts from ``first`` to ``last`` that share a band's ``signature``.
 
-    ``centre`` is where the band's first min-hash stands. Positions count words within a text.
+    ``centre`` is where the band's first min-hash stands. Positions count words within a text. The
+    signatures of the first band are even, and all others odd.
     """
     shingles, bounds = Words.split(batch["text"]).shingles(passages.shingle_words)
     functions = odd_constants(passages.bands * passages.hashes_per_band, seed=4)
     found = []
-    for band in np.split(functions, passages.bands):
+    for number, band in enumerate(np.split(functions, passages.bands)):
         trees = [compact_windows(high_half(shingles * f), bounds, passages.width) for f in band]
         first = sorted_set(np.concatenate([firsts for firsts, _, _ in trees]))
         last = sorted_set(np.concatenate([lasts for _, lasts, _ in trees]))
         centres = [at[np.searchsorted(firsts, first, "right") - 1] for firsts, _, at in trees]
-        signature = mix(sum(shingles[at] * f for at, f in zip(centres, band)))
-        found.append(np.stack((signature.view(np.int64), first, last, centres[0])))
+        signature = mix(sum(shingles[at] * f for at, f in zip(centres, band))).view(np.int64)
+        found.append(np.stack((signature << 1 | (number > 0), first, last, centres[0])))
     signature, first, last, centre = np.concatenate(found, axis=1)
     doc = np.searchsorted(bounds, first, "right") - 1
     return {
@@ -126,34 +127,77 @@ def shingle_blocks(passages: Passages, batch: pa.RecordBatch) -> Columns:
 
 
 def verify_candidates(passages: Passages, batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
-    """The words from ``start`` to ``stop`` that really repeat, on both sides of each candidate.
+    """Compare the two sides of each candidate, and report words from ``start`` up to ``stop``.
 
-    A candidate's rows are the blocks of its source and then those of its ``copied`` side.
+    A ``verified`` row really repeats. Any other is one passage of the first band that is not equal
+    to what it was aligned with, and has a ``fingerprint`` by which to find its equals elsewhere.
     """
-    data, byte_bounds = flat_bytes(batch["shingles"])
-    shingles, block_starts = data.view(np.uint32), byte_bounds // 4
-    copied, firsts, lengths = (numbers(batch, name) for name in ("copied", "first", "length"))
-
-    def stretch(row: int, stop_row: int) -> np.ndarray:
-        blocks = shingles[block_starts[row] : block_starts[stop_row]]
-        return blocks[firsts[row] % BLOCK_SHINGLES :][: lengths[row]]
-
-    spans = []
-    for source, end in pairwise(bounds):
-        copy = source + np.searchsorted(copied[source:end], True)
-        sides = stretch(source, copy), stretch(copy, end)
-        for in_source, in_copy in matching_spans(*sides, passages):
-            spans += [(source, source, *in_source), (copy, source, *in_copy)]
-    row, source_row, start, stop = np.array(spans, np.int64).reshape(-1, 4).T
-    ids = numbers(batch, "doc_id")
+    fetched = _Fetched(passages, batch, bounds)
+    repeats, unequal = fetched.repeats(), fetched.unequal_passages()
+    doc_id, start, stop, source_id, fingerprint = np.hstack((repeats, unequal))
     return {
-        "doc_id": ids[row],
-        "start": firsts[row] + start,
-        "stop": firsts[row] + stop,
-        "source_id": ids[source_row],
+        "doc_id": doc_id,
+        "start": start,
+        "stop": stop,
+        "source_id": source_id,
+        "fingerprint": fingerprint,
+        "verified": np.arange(len(doc_id)) < repeats.shape[1],
     }
 
 
+class _Fetched:
+    """Candidates, each as the rows of its source's blocks and then of its ``copied`` side's."""
+
+    def __init__(self, passages: Passages, batch: pa.RecordBatch, bounds: np.ndarray) -> None:
+        self.passages, self.batch = passages, batch
+        data, byte_bounds = flat_bytes(batch["shingles"])
+        self.shingles, self.block_starts = data.view(np.uint32), byte_bounds // 4
+        self.ids, self.firsts = numbers(batch, "doc_id"), numbers(batch, "first")
+        # Where among ``shingles`` each row's text would begin, had all its blocks been fetched.
+        self.origins = self.block_starts[:-1] - numbers(batch, "block") * BLOCK_SHINGLES
+        self.sources, self.ends = bounds[:-1], bounds[1:]
+        self.copies = self.ends - np.add.reduceat(numbers(batch, "copied"), self.sources, dtype=int)
+
+    def repeats(self) -> np.ndarray:
+        """The spans that repeat, on both sides of the candidates between two documents."""
+        lengths, spans = numbers(self.batch, "length"), []
+
+        def stretch(row: int, stop_row: int) -> np.ndarray:
+            start = self.origins[row] + self.firsts[row]
+            return self.shingles[start : self.block_starts[stop_row]][: lengths[row]]
+
+        for source, copy, end in zip(self.sources, self.copies, self.ends):
+            if self.ids[source] != self.ids[copy]:
+                sides = stretch(source, copy), stretch(copy, end)
+                for in_source, in_copy in matching_spans(*sides, self.passages):
+                    spans += [(source, source, *in_source), (copy, source, *in_copy)]
+        row, source_row, start, stop = np.array(spans, np.int64).reshape(-1, 4).T
+        start, stop = self.firsts[row] + start, self.firsts[row] + stop
+        return np.stack((self.ids[row], start, stop, self.ids[source_row], np.zeros_like(row)))
+
+    def unequal_passages(self) -> np.ndarray:
+        """Of the ``lead_count`` passages from ``lead_first``, those that their source lacks."""
+        candidate, place = expand(numbers(self.batch, "lead_count")[self.copies])
+        source, copy = self.sources[candidate], self.copies[candidate]
+        start = numbers(self.batch, "lead_first")[copy] + place
+        own = self._fingerprints(self.origins[copy] + start)
+        aligned = self.origins[source] + start + self.firsts[source] - self.firsts[copy]
+        equal = self._fingerprints(aligned) == own
+        equal &= aligned >= self.block_starts[source]
+        equal &= aligned + self.passages.width <= self.block_starts[copy]
+        stop = start + self.passages.min_words
+        return np.stack([c[~equal] for c in (self.ids[copy], start, stop, self.ids[source], own)])
+
+    def _fingerprints(self, starts: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each passage, from just enough shingles to cover all its words."""
+        last = self.passages.width - 1
+        offsets = [*range(0, last, self.passages.shingle_words), last]
+        sums = np.zeros(len(starts), np.uint64)
+        for offset, weight in zip(offsets, odd_constants(len(offsets), seed=5)):
+            sums += self.shingles.take(starts + offset, mode="clip").astype(np.uint64) * weight
+        return sums.view(np.int64)
+
+
 def matching_spans(
     one: np.ndarray, other: np.ndarray, passages: Passages
 ) -> list[tuple[tuple[int, int], ...]]:

@@ -3,6 +3,10 @@
 Every passage of every text is covered by the windows of ``compact_windows``. Each window is aligned
 with the first document that has its signature, so a passage in a million documents gives a million
 candidates rather than all their pairs. Only the stretches in question are fetched and compared.
+
+That first document may have only a part of a passage that later ones share whole. So every passage
+that turns out not to equal its counterpart is fingerprinted, and meets its equals by fingerprint.
+One band is enough for this, because equal passages agree in all of them.
 """
 
 from functools import partial
@@ -23,7 +27,9 @@ from txnlens.sources.scratch import Scratch, store
 
 _WINDOWS = "signature bigint, doc_id bigint, first int, last int, centre int"
 _BLOCKS = "doc_id bigint, block bigint, shingles binary"
-_SPANS = "doc_id bigint, start int, stop int, source_id bigint"
+_COMPARED = (
+    "doc_id bigint, start int, stop int, source_id bigint, fingerprint bigint, verified boolean"
+)
 _CLEANED = (
     "doc_id bigint, has_repeats boolean, n_words bigint, repeated_words bigint, "
     "removed_words bigint, source_ids array<bigint>, text string"
@@ -32,6 +38,8 @@ _CLEANED = (
 # Windows with one alignment are verified together if they begin in the same stretch of this size.
 _STRETCH_WORDS = 2048
 
+_IN_FIRST_BAND = "signature % 2 = 0"
+
 
 def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """One row per verified repeat: the words from ``start`` up to ``stop`` of ``doc_id``.
@@ -76,7 +84,10 @@ def _find_repeats(texts: DataFrame, passages: Passages) -> DataFrame:
         with Scratch(texts.sparkSession, "compact-windows") as briefly:
             candidates = scratch.store(_candidates(briefly.store(windows), passages, briefly))
         fetched = salted_join(_wanted_blocks(candidates), blocks, ["doc_id", "block"], "candidate")
-        spans = map_groups(fetched, "candidate", ["copied", "block"], verify, _SPANS)
+        compared = map_groups(fetched, "candidate", ["copied", "block"], verify, _COMPARED)
+        compared = scratch.store(compared)
+        equal = _equal_passages(compared.where("NOT verified"), passages, scratch)
+        spans = compared.where("verified").select(equal.columns).unionByName(equal)
         return store(spans.distinct(), "repeated-passages")
 
 
@@ -84,6 +95,8 @@ def _candidates(windows: DataFrame, passages: Passages, scratch: Scratch) -> Dat
     """Stretches of ``length`` shingles from ``first`` that may stand ``shift`` further in a source.
 
     Each reaches one passage beyond its windows, to take in neighbours whose bands did not agree.
+    Its windows of the first band lie within the ``lead_count`` passages from ``lead_first``. Those
+    are aligned within one document too, so that its later uses of a signature get fingerprints.
     """
     holders = aggregate(
         windows,
@@ -95,19 +108,23 @@ def _candidates(windows: DataFrame, passages: Passages, scratch: Scratch) -> Dat
     shared = scratch.store(holders.where("source.doc_id < last_id").drop("last_id"))
     hits = HotKeys(shared, ["signature"], "n").join(windows, shared, "doc_id, first")
     aligned = project(
-        hits.where("source.doc_id < doc_id"),
+        hits.where(f"source.doc_id < doc_id OR ({_IN_FIRST_BAND} AND source.centre < centre)"),
         "doc_id",
         "first",
         "last",
         source_id="source.doc_id",
         shift="source.centre - centre",
         stretch=f"first DIV {_STRETCH_WORDS}",
+        lead_from=f"if({_IN_FIRST_BAND}, first, NULL)",
+        lead_to=f"if({_IN_FIRST_BAND}, last, NULL)",
     )
     first = f"greatest(min(first) - {passages.width}, 0, -shift)"
     stretches = aggregate(
         aligned,
         ["doc_id", "source_id", "shift", "stretch"],
         length=f"max(last) + {2 * passages.width} - {first}",
+        lead_first=f"coalesce(min(lead_from), {first})",
+        lead_count="coalesce(max(lead_to) - min(lead_from) + 1, 0)",
         first=first,
     )
     return project(stretches.drop("stretch"), "*", candidate="monotonically_increasing_id()")
@@ -117,12 +134,33 @@ def _wanted_blocks(candidates: DataFrame) -> DataFrame:
     sides = candidates.selectExpr(
         "candidate",
         "length",
+        "lead_first",
+        "lead_count",
         "stack(2, false, source_id, first + shift, true, doc_id, first) AS (copied, doc_id, first)",
     )
-    blocks = f"sequence(first DIV {BLOCK_SHINGLES}, (first + length - 1) DIV {BLOCK_SHINGLES})"
+    start = "if(copied, least(first, lead_first), first)"
+    blocks = f"sequence({start} DIV {BLOCK_SHINGLES}, (first + length - 1) DIV {BLOCK_SHINGLES})"
     return project(sides, "*", block=f"explode({blocks})")
 
 
+def _equal_passages(unequal: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
+    """The spans of the fingerprinted passages that several documents have."""
+    prints = unequal.select("fingerprint", "doc_id", "start")
+    holders = aggregate(
+        prints, ["fingerprint"], source_id="min(doc_id)", last_id="max(doc_id)", n="count(*)"
+    )
+    shared = scratch.store(holders.where("source_id < last_id").drop("last_id"))
+    hits = HotKeys(shared, ["fingerprint"], "n").join(prints, shared, "doc_id, start")
+    # Passages that begin less than their length apart overlap, and are reported as one span.
+    spans = aggregate(
+        project(hits, "*", run=f"start DIV {passages.min_words}"),
+        ["doc_id", "source_id", "run"],
+        stop=f"max(start) + {passages.min_words}",
+        start="min(start)",
+    )
+    return spans.select("doc_id", "start", "stop", "source_id")
+
+
 def _cut_spans(batch: pa.RecordBatch) -> Columns:
     """Remove each copied span together with the white space that follows it."""
     words = Words.split(batch["text"])
