@@ -2,9 +2,11 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -118,6 +120,43 @@ def test_an_earlier_document_with_most_of_a_passage_does_not_hide_it(spark):
     assert found == {2: (300, 350, 2), 3: (0, 50, 2)}
 
 
+def test_an_earlier_document_with_most_of_a_passage_does_not_hide_a_near_repeat(spark):
+    # The passage and its replaced word are made up for the test.
+    passage = prose("passage", 50)
+    most, edited = passage.rpartition(" ")[0], with_edits(passage, 3, [25])
+    texts = {1: f"{most} {prose(1, 80)}", 2: f"{prose(2, 300)} {passage}", 3: f"{edited} x"}
+    found = by_id(repeated_passages(docs_frame(spark, texts)), "start", "stop", "source_id")
+    assert found == {2: (300, 350, 2), 3: (0, 50, 2)}
+
+
+@pytest.mark.parametrize("holders_per_part", [3, 4096])
+def test_near_repeats_are_found_as_by_comparing_all_pairs(spark, monkeypatch, holders_per_part):
+    monkeypatch.setattr("txnlens.llm.substring_dedup._HOLDERS_PER_PART", holders_per_part)
+    # Made-up families of eight variants, each with up to two words replaced.
+    rng = random.Random(4)
+    edits = [rng.sample(range(50), rng.randint(0, 2)) for _ in range(800)]
+    texts = [with_edits(prose(i // 8, 50), i, places) for i, places in enumerate(edits)]
+    windows = band_windows(Passages(), pa.record_batch({"doc_id": range(800), "text": texts}))
+    bands = [set(windows["signature"][windows["doc_id"] == i]) for i in range(800)]
+    words = [words_of(text) for text in texts]
+    sets = [shingles_of(own, 5) for own in words]
+    similar = {
+        (a, b)
+        for a, b in combinations(range(800), 2)
+        if (words[a][:5], words[a][-5:]) == (words[b][:5], words[b][-5:])
+        and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    banded = {(a, b) for a, b in similar if bands[a] & bands[b]}
+
+    spans = repeated_passages(docs_frame(spark, dict(enumerate(texts)))).collect()
+    pairs = {(span.source_id, span.doc_id) for span in spans if span.source_id != span.doc_id}
+    cut, copies = {b for _, b in pairs}, {b for _, b in similar}
+    assert pairs <= similar
+    assert len(cut) >= 0.98 * len(copies)
+    assert cut >= {b for _, b in banded}
+    assert {span.doc_id for span in spans} >= {i for pair in banded for i in pair}
+
+
 def test_a_source_may_quote_most_of_a_passage_before_it_has_all_of_it(spark):
     passage = prose("passage", 50)
     texts = {1: f"{passage.rpartition(' ')[0]} {prose(1, 251)} {passage}", 2: passage}

@@ -7,6 +7,9 @@ candidates rather than all their pairs. Only the stretches in question are fetch
 That first document may have only a part of a passage that later ones share whole. So every passage
 that turns out not to equal its counterpart is fingerprinted, and meets its equals by fingerprint.
 One band is enough for this, because equal passages agree in all of them.
+
+Near repeats have no fingerprint. Where a window is still not wholly accounted for, all holders of
+its signature meet in ``window_holders`` and are compared with each other.
 """
 
 from functools import partial
@@ -15,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from txnlens.llm import compact_windows
+from txnlens.llm import compact_windows, window_holders
 from txnlens.llm.arrays import flat_bytes, merge_spans
 from txnlens.llm.compact_windows import BLOCK_SHINGLES, Passages
-from txnlens.llm.corpus import texts_of, unique_documents
+from txnlens.llm.corpus import documents_among, texts_of, unique_documents
 from txnlens.llm.tasks import Columns, map_groups, map_texts
 from txnlens.llm.words import Words
 from txnlens.operators.frames import aggregate, project, spread
@@ -30,6 +33,11 @@ _BLOCKS = "doc_id bigint, block bigint, shingles binary"
 _COMPARED = (
     "doc_id bigint, start int, stop int, source_id bigint, fingerprint bigint, verified boolean"
 )
+_STRETCHES = (
+    "signature bigint, n bigint, doc_id bigint, origin int, first int, last int, centre int, "
+    "shingles binary, known binary"
+)
+_SPANS = "doc_id bigint, start int, stop int, source_id bigint"
 _CLEANED = (
     "doc_id bigint, has_repeats boolean, n_words bigint, repeated_words bigint, "
     "removed_words bigint, source_ids array<bigint>, text string"
@@ -38,7 +46,11 @@ _CLEANED = (
 # Windows with one alignment are verified together if they begin in the same stretch of this size.
 _STRETCH_WORDS = 2048
 
+# The holders of a signature are dealt into parts of about this size, and every two parts meet.
+_HOLDERS_PER_PART = 4096
+
 _IN_FIRST_BAND = "signature % 2 = 0"
+_SPAN_LIST = "collect_list(array(start, stop, int(source_id != doc_id)))"
 
 
 def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -67,7 +79,7 @@ def drop_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     repeats = aggregate(
         _find_repeats(texts, passages),
         ["doc_id"],
-        spans="collect_list(array(start, stop, int(source_id != doc_id)))",
+        spans=_SPAN_LIST,
         source_ids="sort_array(collect_set(nullif(source_id, doc_id)))",
     )
     joined = texts.join(repeats, "doc_id", "left")
@@ -82,22 +94,20 @@ def _find_repeats(texts: DataFrame, passages: Passages) -> DataFrame:
     verify = partial(compact_windows.verify_candidates, passages)
     with Scratch(texts.sparkSession, "substring-dedup") as scratch:
         with Scratch(texts.sparkSession, "compact-windows") as briefly:
-            candidates = scratch.store(_candidates(briefly.store(windows), passages, briefly))
+            hits = scratch.store(_shared_windows(briefly.store(windows), briefly))
+        candidates = scratch.store(_candidates(hits, passages))
         fetched = salted_join(_wanted_blocks(candidates), blocks, ["doc_id", "block"], "candidate")
         compared = map_groups(fetched, "candidate", ["copied", "block"], verify, _COMPARED)
         compared = scratch.store(compared)
         equal = _equal_passages(compared.where("NOT verified"), passages, scratch)
         spans = compared.where("verified").select(equal.columns).unionByName(equal)
-        return store(spans.distinct(), "repeated-passages")
+        spans = scratch.store(spans.distinct())
+        further = _among_holders(texts, hits, spans, passages, scratch)
+        return store(spans.unionByName(further).distinct(), "repeated-passages")
 
 
-def _candidates(windows: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
-    """Stretches of ``length`` shingles from ``first`` that may stand ``shift`` further in a source.
-
-    Each reaches one passage beyond its windows, to take in neighbours whose bands did not agree.
-    Its windows of the first band lie within the ``lead_count`` passages from ``lead_first``. Those
-    are aligned within one document too, so that its later uses of a signature get fingerprints.
-    """
+def _shared_windows(windows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The windows whose signature several documents have, with the first of its ``n`` holders."""
     holders = aggregate(
         windows,
         ["signature"],
@@ -106,7 +116,16 @@ def _candidates(windows: DataFrame, passages: Passages, scratch: Scratch) -> Dat
         n="count(*)",
     )
     shared = scratch.store(holders.where("source.doc_id < last_id").drop("last_id"))
-    hits = HotKeys(shared, ["signature"], "n").join(windows, shared, "doc_id, first")
+    return HotKeys(shared, ["signature"], "n").join(windows, shared, "doc_id, first")
+
+
+def _candidates(hits: DataFrame, passages: Passages) -> DataFrame:
+    """Stretches of ``length`` shingles from ``first`` that may stand ``shift`` further in a source.
+
+    Each reaches one passage beyond its windows, to take in neighbours whose bands did not agree.
+    Its windows of the first band lie within the ``lead_count`` passages from ``lead_first``. Those
+    are aligned within one document too, so that its later uses of a signature get fingerprints.
+    """
     aligned = project(
         hits.where(f"source.doc_id < doc_id OR ({_IN_FIRST_BAND} AND source.centre < centre)"),
         "doc_id",
@@ -161,6 +180,34 @@ def _equal_passages(unequal: DataFrame, passages: Passages, scratch: Scratch) ->
     return spans.select("doc_id", "start", "stop", "source_id")
 
 
+def _among_holders(
+    texts: DataFrame, hits: DataFrame, spans: DataFrame, passages: Passages, scratch: Scratch
+) -> DataFrame:
+    """What the holders of a signature add to ``spans``. Two alone have been compared already."""
+    known = aggregate(spans, ["doc_id"], spans=_SPAN_LIST)
+    crowded = hits.where("n > 2")
+    covers = f"s[0] <= first AND last + {passages.min_words} <= s[1]"
+    settled = f"exists(spans, s -> {covers} AND (s[2] = 1 OR doc_id = source.doc_id))"
+    unsettled = crowded.join(known, "doc_id", "left").where(f"spans IS NULL OR NOT {settled}")
+    signatures = scratch.store(unsettled.select("signature").distinct())
+    holders = crowded.join(signatures, "signature", "left_semi")
+    listed = "collect_list(struct(signature, n, first, last, centre))"
+    wanted = aggregate(holders, ["doc_id"], windows=listed).join(known, "doc_id", "left")
+    wanted = scratch.store(wanted)
+    fetched = documents_among(texts, wanted).join(wanted, "doc_id")
+    stretches = map_texts(fetched, partial(window_holders.window_stretches, passages), _STRETCHES)
+    parts = f"int(ceil(n / {_HOLDERS_PER_PART}))"
+    dealt = project(stretches, "*", part=f"int(pmod(xxhash64(doc_id), {parts}))")
+    paired = project(dealt, "*", other=f"explode(sequence(0, {parts} - 1))")
+    meetings = project(
+        paired.where(f"other != part OR {parts} = 1"),
+        "*",
+        meeting="xxhash64(signature, least(part, other), greatest(part, other))",
+    ).drop("signature", "n", "part", "other")
+    compare = partial(window_holders.compare_holders, passages)
+    return map_groups(meetings, "meeting", ["doc_id", "origin", "first"], compare, _SPANS)
+
+
 def _cut_spans(batch: pa.RecordBatch) -> Columns:
     """Remove each copied span together with the white space that follows it."""
     words = Words.split(batch["text"])
