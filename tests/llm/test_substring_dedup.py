@@ -164,6 +164,28 @@ def test_a_source_may_quote_most_of_a_passage_before_it_has_all_of_it(spark):
     assert found == {1: (300, 350, 1), 2: (0, 50, 1)}
 
 
+@pytest.mark.parametrize("edits", [[], [25]])
+def test_a_passage_is_found_right_after_a_lead_that_quotes_it(spark, edits):
+    # Made-up pairs of texts. The lead is in the earlier and the later one by turns.
+    texts, expected = {}, {}
+    for i in range(120):
+        passage = prose(("lead", i), 52)
+        led = " ".join([*passage.split()[:40], passage])
+        pair = [led, with_edits(passage, i, edits)]
+        texts[2 * i], texts[2 * i + 1] = reversed(pair) if i % 2 else pair
+        expected[2 * i + i % 2], expected[2 * i + 1 - i % 2] = range(40, 92), range(52)
+    found = defaultdict(set)
+    for span in repeated_passages(docs_frame(spark, texts)).collect():
+        assert span.source_id == span.doc_id // 2 * 2
+        found[span.doc_id].update(range(span.start, span.stop))
+    batch = pa.record_batch({"doc_id": list(texts), "text": list(texts.values())})
+    windows = band_windows(Passages(), batch)
+    bands = {i: set(windows["signature"][windows["doc_id"] == i]) for i in texts}
+    banded = [i for i in texts if bands[i] & bands[i ^ 1]]
+    assert len(banded) >= (0.96 if edits else 1) * len(texts)
+    assert sum(not found[i].issuperset(expected[i]) for i in banded) == 0
+
+
 def test_texts_made_of_a_few_stock_phrases_lose_every_exact_repeat(spark):
     rng = random.Random(3)
     phrases = [prose(("phrase", i), rng.randint(12, 24)) for i in range(25)]

@@ -24,6 +24,7 @@ from txnlens.llm.arrays import (
     mix,
     odd_constants,
     sorted_set,
+    take_ranges,
     to_binary,
 )
 from txnlens.llm.tasks import Columns, numbers
@@ -91,7 +92,8 @@ def band_windows(passages: Passages, batch: pa.RecordBatch) -> Columns:
     """The passage starts from ``first`` to ``last`` that share a band's ``signature``.
 
     ``centre`` is where the band's first min-hash stands. Positions count words within a text. The
-    signatures of the first band are even, and all others odd.
+    signatures of the first band are even, and all others odd. A window is ``tied`` if that min-hash
+    recurs within a passage, so that there is more than one way to align it.
     """
     shingles, bounds = Words.split(batch["text"]).shingles(passages.shingle_words)
     functions = odd_constants(passages.bands * passages.hashes_per_band, seed=4)
@@ -102,8 +104,10 @@ def band_windows(passages: Passages, batch: pa.RecordBatch) -> Columns:
         last = sorted_set(np.concatenate([lasts for _, lasts, _ in trees]))
         centres = [at[np.searchsorted(firsts, first, "right") - 1] for firsts, _, at in trees]
         signature = mix(sum(shingles[at] * f for at, f in zip(centres, band))).view(np.int64)
-        found.append(np.stack((signature << 1 | (number > 0), first, last, centres[0])))
-    signature, first, last, centre = np.concatenate(found, axis=1)
+        tied = _tied(shingles, *trees[0][1:], passages.width)
+        tied = tied[np.searchsorted(trees[0][0], first, "right") - 1]
+        found.append(np.stack((signature << 1 | (number > 0), first, last, centres[0], tied)))
+    signature, first, last, centre, tied = np.concatenate(found, axis=1)
     doc = np.searchsorted(bounds, first, "right") - 1
     return {
         "signature": signature,
@@ -111,9 +115,17 @@ def band_windows(passages: Passages, batch: pa.RecordBatch) -> Columns:
         "first": first - bounds[doc],
         "last": last - bounds[doc],
         "centre": centre - bounds[doc],
+        "tied": tied > 0,
     }
 
 
+def _tied(shingles: np.ndarray, lasts: np.ndarray, centres: np.ndarray, width: int) -> np.ndarray:
+    """Whether each window has the shingle at its centre once more."""
+    sizes = lasts + width - centres
+    equal = take_ranges(shingles, centres, sizes) == np.repeat(shingles[centres], sizes)
+    return np.diff(np.searchsorted(np.flatnonzero(equal), bounds_of(sizes))) > 1
+
+
 def shingle_blocks(passages: Passages, batch: pa.RecordBatch) -> Columns:
     """Each text's shingles as 32-bit hashes, in numbered blocks that can be fetched singly."""
     shingles, bounds = Words.split(batch["text"]).shingles(passages.shingle_words)

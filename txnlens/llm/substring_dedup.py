@@ -28,13 +28,13 @@ from txnlens.operators.frames import aggregate, project, spread
 from txnlens.operators.skew import HotKeys, salted_join
 from txnlens.sources.scratch import Scratch, store
 
-_WINDOWS = "signature bigint, doc_id bigint, first int, last int, centre int"
+_WINDOWS = "signature bigint, doc_id bigint, first int, last int, centre int, tied boolean"
 _BLOCKS = "doc_id bigint, block bigint, shingles binary"
 _COMPARED = (
     "doc_id bigint, start int, stop int, source_id bigint, fingerprint bigint, verified boolean"
 )
 _STRETCHES = (
-    "signature bigint, n bigint, doc_id bigint, origin int, first int, last int, centre int, "
+    "signature bigint, n bigint, doc_id bigint, origin int, first int, last int, minimum bigint, "
     "shingles binary, known binary"
 )
 _SPANS = "doc_id bigint, start int, stop int, source_id bigint"
@@ -107,16 +107,19 @@ def _find_repeats(texts: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _shared_windows(windows: DataFrame, scratch: Scratch) -> DataFrame:
-    """The windows whose signature several documents have, with the first of its ``n`` holders."""
+    """The windows whose signature several documents have, with the first of its ``n`` holders.
+
+    A tied window counts twice, because one alignment does not settle it.
+    """
     holders = aggregate(
         windows,
         ["signature"],
         source="min(struct(doc_id, centre))",
         last_id="max(doc_id)",
-        n="count(*)",
+        n="sum(1 + int(tied))",
     )
     shared = scratch.store(holders.where("source.doc_id < last_id").drop("last_id"))
-    return HotKeys(shared, ["signature"], "n").join(windows, shared, "doc_id, first")
+    return HotKeys(shared, ["signature"], "n").join(windows.drop("tied"), shared, "doc_id, first")
 
 
 def _candidates(hits: DataFrame, passages: Passages) -> DataFrame:

@@ -27,13 +27,14 @@ from txnlens.llm.words import Words
 # What is known of a word: that another document has it, or even that an earlier one does.
 _REPEATED, _COPIED = 1, 2
 
-_MAX_PARTNERS_AT_ONCE = 256
+_PARTNERS_AT_ONCE = 64
 
 
 def window_stretches(passages: Passages, batch: pa.RecordBatch) -> Columns:
     """For each of a text's ``windows``, its shingles and those of one passage on either side.
 
-    Positions count from ``origin``. ``known`` has what the text's ``spans`` say of each word.
+    Positions count from ``origin``. ``known`` has what the text's ``spans`` say of each word, and
+    ``minimum`` is the shingle at the window's centre.
     """
     words, width = Words.split(batch["text"]), passages.width
     shingles, bounds = words.shingles(passages.shingle_words)
@@ -46,6 +47,7 @@ def window_stretches(passages: Passages, batch: pa.RecordBatch) -> Columns:
     origin = np.maximum(numbers(windows, "first") - width, 0)
     sizes = np.minimum(numbers(windows, "last") + 2 * width, np.diff(bounds)[doc]) - origin
     n_words = sizes + passages.shingle_words - 1
+    minimum = high_half(shingles[bounds[doc] + numbers(windows, "centre")])
     shingles = take_ranges(high_half(shingles), bounds[doc] + origin, sizes)
     known = take_ranges(known, words.bounds[doc] + origin, n_words)
     return {
@@ -53,7 +55,8 @@ def window_stretches(passages: Passages, batch: pa.RecordBatch) -> Columns:
         "n": windows["n"],
         "doc_id": numbers(batch, "doc_id")[doc],
         "origin": origin,
-        **{name: numbers(windows, name) - origin for name in ("first", "last", "centre")},
+        **{name: numbers(windows, name) - origin for name in ("first", "last")},
+        "minimum": minimum,
         "shingles": to_binary(shingles, bounds_of(sizes)),
         "known": to_binary(known, bounds_of(n_words)),
     }
@@ -71,8 +74,8 @@ class _Holders:
 
     def __init__(self, passages: Passages, batch: pa.RecordBatch, bounds: np.ndarray) -> None:
         self.passages, width = passages, passages.width
-        self.ids, self.origins, self.firsts, lasts, self.centres = (
-            numbers(batch, name) for name in ("doc_id", "origin", "first", "last", "centre")
+        self.ids, self.origins, self.firsts, lasts, self.minima = (
+            numbers(batch, name) for name in ("doc_id", "origin", "first", "last", "minimum")
         )
         data, edges = flat_bytes(batch["shingles"])
         self.shingles, self.edges = data.view(np.uint32), edges // 4
@@ -119,13 +122,17 @@ class _Holders:
 
     def _settle(self, row: int, with_any: np.ndarray, level: int) -> Iterator[tuple[int, ...]]:
         """Try partners for as long as all of them together could still add a word."""
-        partners, size = self._partners(row, with_any, level), 2
-        while len(partners):
-            some, partners = partners[:size], partners[size:]
-            size = min(4 * size, _MAX_PARTNERS_AT_ONCE)
+        partners, tried = self._partners(row, with_any, level), set()
+        for at in range(0, len(partners), _PARTNERS_AT_ONCE):
+            some = partners[at : at + _PARTNERS_AT_ONCE]
             shared = self._shared_with(row, some)
             for place in sorted_set(self._pending(row, shared, level)[0]):
-                if found := list(self._compare(row, some[place], shared[None, place], level)):
+                other = some[place]
+                content = self.firsts[other], self.sizes[other], self._stretch(other).tobytes()
+                if content in tried:
+                    continue
+                tried.add(content)
+                if found := list(self._compare(row, other, shared[None, place], level)):
                     yield from found
                     if not len(self._pending(row, with_any, level)[0]):
                         return
@@ -183,9 +190,42 @@ class _Holders:
     def _compare(
         self, row: int, partner: int, shared: np.ndarray, level: int
     ) -> Iterator[tuple[int, ...]]:
-        """Align two windows by their min-hash."""
-        if len(self._pending(row, shared, level)[0]):
-            yield from self._verify(row, partner, self.centres[partner] - self.centres[row])
+        """Align two windows by their min-hash or, if that is tied, by all similar passages."""
+        own, theirs = self._centres(row), self._centres(partner)
+        if len(own) == len(theirs) == 1:
+            yield from self._verify(row, partner, theirs[0] - own[0])
+            return
+        own_sets, their_sets, similar = self._similar_sets(row, partner)
+        pending, tried = set(self._pending(row, shared, level)[1].tolist()), set()
+        for start in np.flatnonzero(similar.any(axis=1)[own_sets]).tolist():
+            if start not in pending:
+                continue
+            starts = self.firsts[partner] + np.flatnonzero(similar[own_sets[start], their_sets])
+            for shift in sorted(set((starts - self.firsts[row] - start).tolist()) - tried):
+                tried.add(shift)
+                if found := list(self._verify(row, partner, shift)):
+                    yield from found
+                    pending = set(self._pending(row, shared, level)[1].tolist())
+                    if start not in pending:
+                        break
+
+    def _similar_sets(self, row: int, partner: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number the shingle sets of both windows' passages, and say which two are similar."""
+        sides, width = [self._own_shingles(row), self._own_shingles(partner)], self.passages.width
+        values, numbered, sets = sorted_set(np.concatenate(sides)), [], []
+        for side in sides:
+            counts = np.zeros((len(side) + 1, len(values)), np.int32)
+            np.cumsum(side[:, None] == values, axis=0, out=counts[1:])
+            has = counts[width:] > counts[:-width]
+            new = np.append(True, (has[1:] != has[:-1]).any(axis=1))
+            numbered.append(np.cumsum(new) - 1)
+            sets.append(has[new].astype(float))
+        common = sets[0] @ sets[1].T
+        union = sets[0].sum(axis=1)[:, None] + sets[1].sum(axis=1) - common
+        return *numbered, 100 * common >= self.passages.percent * union
+
+    def _centres(self, row: int) -> np.ndarray:
+        return self.firsts[row] + np.flatnonzero(self._own_shingles(row) == self.minima[row])
 
     def _verify(self, row: int, partner: int, shift: int) -> Iterator[tuple[int, ...]]:
         """Note and report the spans of one alignment that say something new, on either side."""
@@ -203,6 +243,9 @@ class _Holders:
     def _own(self, row: int) -> slice:
         return slice(self.own_edges[row], self.own_edges[row + 1])
 
+    def _own_shingles(self, row: int) -> np.ndarray:
+        return self._stretch(row)[self.firsts[row] :][: self.sizes[row]]
+
     def _own_words(self, row: int) -> np.ndarray:
         return self.known[self.word_edges[row] + self.firsts[row] : self.word_edges[row + 1]]
 
