@@ -1,6 +1,7 @@
 """The positive-unlabelled quality classifier. The junk built here is made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import frame, rows_of
@@ -15,6 +16,7 @@ from tests.llm.corpora import (
 )
 from txnlens.llm import queries
 from txnlens.llm.quality import drop_low_quality, estimate_prior, fit_quality_model, score_quality
+from txnlens.llm.text_statistics import text_statistics
 
 
 def web_text(i):
@@ -72,6 +74,14 @@ def test_a_bounded_sample_ignores_the_layout(web, trusted):
     assert first.prior == pytest.approx(0.7, abs=0.1)
 
 
+def test_the_bound_on_trusted_documents_leaves_the_web_text_whole(web, trusted, model):
+    bounded = fit_quality_model(web, trusted, max_sample=trusted.count())
+    statistics = text_statistics(pa.array([web_text(i) for i in range(1500)]))
+    assert bounded.scale == pytest.approx(np.maximum(statistics.std(axis=0), 0.02))
+    assert (bounded.prior, bounded.bias) == (model.prior, model.bias)
+    assert np.array_equal(bounded.weights, model.weights)
+
+
 def test_odd_rows(spark, model):
     docs = odd_frame(spark)
     found = rows_of(score_quality(docs, model))

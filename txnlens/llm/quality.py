@@ -4,10 +4,12 @@ Web text is a mixture of good and bad documents. If a share ``prior`` of it is g
 bad part equals the loss on all of it less ``prior`` times the loss on trusted documents. The model
 minimises that unbiased risk but keeps the difference from going negative, which only overfitting
 could make it (Kiryo, Niu, du Plessis and Sugiyama, 2017). The prior is estimated from the same two
-samples by best-bin estimation (Garg, Wu, Smola, Balakrishnan and Lipton, 2021).
+sets by best-bin estimation (Garg, Wu, Smola, Balakrishnan and Lipton, 2021).
+
+The web text stays on the cluster. Only sums over all of it are collected.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,9 +18,10 @@ from pyspark.sql import DataFrame
 
 from txnlens.llm.arrays import binary_to_rows, rows_to_binary
 from txnlens.llm.corpus import texts_of, unique_documents
-from txnlens.llm.tasks import Columns, filter_texts, map_texts
+from txnlens.llm.tasks import Columns, filter_texts, map_partitions, map_texts, numbers
 from txnlens.llm.text_statistics import STATISTICS, text_statistics
-from txnlens.operators.frames import project, spread
+from txnlens.operators.frames import aggregate, project, spread
+from txnlens.sources.scratch import Scratch
 
 _STEPS = 600
 _LEARNING_RATE = 0.1
@@ -29,6 +32,14 @@ _MIN_SCALE = 0.02
 _USUAL_RANGE = (0.02, 0.98)
 _CONFIDENCE = 0.9
 
+# The loss on web text is summed anew after this many steps, or once a weight has moved this far.
+_STEPS_PER_PASS = 60
+_MOVE_PER_PASS = 1.0
+# Terms are summed as whole multiples of one over this, so that their order cannot matter.
+_UNIT = 2.0**28
+
+_MEASURED = "doc_id bigint, row binary"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -58,29 +69,27 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``docs``, of which those with a ``doc_id`` in ``trusted`` are known to be good.
 
-    The model is fitted on the whole texts of at most ``max_sample`` trusted documents and as many
-    of all documents. Both are drawn by a hash of the id, whatever the layout of the data. Without a
-    trusted document there is nothing to learn, and the model scores every text 0.5.
+    The model is fitted on the whole texts of all documents, and of at most ``max_sample`` trusted
+    ones, drawn by a hash of the id. The layout of the data does not matter. Without a trusted
+    document there is nothing to learn, and the model scores every text 0.5.
     """
-    texts = texts_of(unique_documents(docs))
-    ids = texts.select("doc_id")
-    positives = _sample(texts, ids.join(trusted, "doc_id", "left_semi"), max_sample)
-    return fit_on_samples(positives, _sample(texts, ids, max_sample))
-
-
-def fit_on_samples(positives: np.ndarray, mixture: np.ndarray) -> QualityModel:
-    """Estimate the prior and minimise the risk, on two samples of ``text_statistics``."""
-    size = len(STATISTICS)
+    texts, size = texts_of(unique_documents(docs)), len(STATISTICS)
     model = QualityModel(np.zeros(size), np.zeros(size), np.ones(size), np.zeros(2 * size))
-    if not len(positives) or not len(mixture):
+    ids = texts.select("doc_id").join(trusted, "doc_id", "left_semi")
+    positives = _sample(texts, ids, max_sample)
+    if not len(positives):
         return model
     low, high = np.quantile(positives, _USUAL_RANGE, axis=0)
-    model = replace(model, low=low, high=high, scale=np.maximum(mixture.std(axis=0), _MIN_SCALE))
-    positives, mixture = model.deviations(positives), model.deviations(mixture)
-    contrast, _ = _descend(positives, mixture, _contrast_slopes)
-    prior = estimate_prior(positives @ contrast, mixture @ contrast)
-    weights, bias = _descend(positives, mixture, lambda p, u: _risk_slopes(p, u, prior))
-    return replace(model, weights=weights, bias=bias, prior=prior)
+    with Scratch(docs.sparkSession, "quality") as scratch:
+        web = _WebText(scratch.store(map_texts(spread(texts), _measure, _MEASURED).select("row")))
+        model = replace(model, low=low, high=high, scale=np.maximum(web.std(), _MIN_SCALE))
+        inputs = _inputs(model, positives)
+        contrast = _descend(model, inputs, web, _contrast_slopes)
+        thresholds = np.sort(_margins(inputs, contrast))
+        counts = web.total(lambda x: _histogram(thresholds, _margins(_inputs(model, x), contrast)))
+        prior = _best_bin(thresholds, counts)
+        theta = _descend(model, inputs, web, lambda p, loss: _risk_slopes(p, loss, prior))
+    return replace(model, weights=theta[:-1], bias=float(theta[-1]), prior=prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -110,57 +119,126 @@ def estimate_prior(positives: np.ndarray, mixture: np.ndarray) -> float:
     positives' share. The threshold with the lowest upper confidence bound on that ratio is used.
     """
     thresholds = np.sort(positives)
-    passing = 1 - np.searchsorted(thresholds, thresholds) / len(positives)
-    passing_mixture = 1 - np.searchsorted(np.sort(mixture), thresholds) / len(mixture)
-    slack = np.sqrt(np.log(4 / (1 - _CONFIDENCE)) / 2 / np.array([len(positives), len(mixture)]))
+    return _best_bin(thresholds, _histogram(thresholds, mixture))
+
+
+class _WebText:
+    """Sums over the stored statistics of all unlabelled documents."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows, self._size = rows, rows.count()
+
+    def total(self, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Add up the whole numbers that ``terms`` gives for each batch of statistics."""
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                sums = terms(binary_to_rows(batch["row"], np.float64, len(STATISTICS)))
+                yield {"cell": np.arange(len(sums)), "value": sums}
+
+        cells = map_partitions(self._rows, add, "cell int, value bigint")
+        totals = aggregate(cells, ["cell"], value="double(sum(CAST(value AS decimal(38, 0))))")
+        return numbers(totals.toArrow().sort_by("cell"), "value")
+
+    def std(self) -> np.ndarray:
+        sums = self.total(lambda x: _whole(np.hstack((x, x**2)) * _UNIT).sum(axis=0))
+        mean, square = np.split(sums / _UNIT / self._size, 2)
+        return np.sqrt(np.maximum(square - mean**2, 0))
+
+    def loss(self, model: QualityModel, theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The mean logistic loss of calling every document bad, its gradient and its curvature."""
+
+        def terms(statistics: np.ndarray) -> np.ndarray:
+            inputs = _inputs(model, statistics)
+            margins = _margins(inputs, theta)[:, None]
+            good = _sigmoid(margins)
+            linear = _whole(np.hstack((np.logaddexp(0, margins), good * inputs)) * _UNIT)
+            roots = _whole(np.sqrt(good * (1 - good) * _UNIT) * inputs)
+            return np.append(linear.sum(axis=0), roots.T @ roots)
+
+        means, size = self.total(terms) / _UNIT / self._size, len(theta)
+        return means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size)
+
+
+def _whole(values: np.ndarray) -> np.ndarray:
+    return np.rint(values).astype(np.int64)
+
+
+def _inputs(model: QualityModel, statistics: np.ndarray) -> np.ndarray:
+    return np.column_stack((model.deviations(statistics), np.ones(len(statistics))))
+
+
+def _margins(inputs: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, this rounds a row alike wherever it stands in its batch."""
+    return (inputs * theta).sum(axis=1)
+
+
+def _histogram(thresholds: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """How many scores reach none of the ordered thresholds, just one, and so on."""
+    return np.bincount(np.searchsorted(thresholds, scores, "right"), minlength=len(thresholds) + 1)
+
+
+def _best_bin(thresholds: np.ndarray, counts: np.ndarray) -> float:
+    """The prior, from the positives' ordered scores and the mixture's histogram over them."""
+    sizes = np.array([len(thresholds), counts.sum()])
+    passing = 1 - np.searchsorted(thresholds, thresholds) / sizes[0]
+    passing_mixture = 1 - np.cumsum(counts)[:-1] / sizes[1]
+    slack = np.sqrt(np.log(4 / (1 - _CONFIDENCE)) / 2 / sizes)
     best = np.argmin((passing_mixture + slack.sum()) / passing)
     return float(min(passing_mixture[best] / passing[best], 1))
 
 
-def _sample(texts: DataFrame, ids: DataFrame, size: int) -> np.ndarray:
-    """The statistics of the ``size`` documents among ``ids`` that have the lowest hashes."""
+def _measure(batch: pa.RecordBatch) -> Columns:
+    return {"doc_id": batch["doc_id"], "row": rows_to_binary(text_statistics(batch["text"]))}
 
-    def measure(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "row": rows_to_binary(text_statistics(batch["text"]))}
 
+def _sample(texts: DataFrame, ids: DataFrame, size: int) -> np.ndarray:
+    """The statistics of the ``size`` documents among ``ids`` that have the lowest hashes."""
     # Only about twice the sample goes on to be ranked.
     lots = project(ids, "doc_id", lot="xxhash64(doc_id) / pow(2, 64) + 0.5")
     drawn = lots.where(f"lot * {ids.count()} <= {2 * size}").orderBy("lot").limit(size)
     chosen = texts.join(drawn.hint("broadcast"), "doc_id", "left_semi")
-    rows = map_texts(chosen, measure, "doc_id bigint, row binary").toArrow().sort_by("doc_id")
+    rows = map_texts(chosen, _measure, _MEASURED).toArrow().sort_by("doc_id")
     return binary_to_rows(rows["row"].combine_chunks(), np.float64, len(STATISTICS))
 
 
-def _contrast_slopes(positives: np.ndarray, mixture: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slopes of the logistic loss for telling the two samples apart."""
-    return -_sigmoid(-positives), _sigmoid(mixture)
+def _contrast_slopes(positives: np.ndarray, web_loss: float) -> tuple[np.ndarray, int]:
+    """The slopes of the logistic loss for telling trusted from web text."""
+    return -_sigmoid(-positives), 1
 
 
-def _risk_slopes(
-    positives: np.ndarray, mixture: np.ndarray, prior: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _risk_slopes(positives: np.ndarray, web_loss: float, prior: float) -> tuple[np.ndarray, int]:
     """The slopes of the unbiased risk, or back uphill while the negatives' part is below 0."""
-    if np.logaddexp(0, mixture).mean() < prior * np.logaddexp(0, positives).mean():
-        return prior * _sigmoid(positives), -_sigmoid(mixture)
-    return np.full(len(positives), -prior), _sigmoid(mixture)
+    if web_loss < prior * np.logaddexp(0, positives).mean():
+        return prior * _sigmoid(positives), -1
+    return np.full(len(positives), -prior), 1
 
 
 def _descend(
+    model: QualityModel,
     positives: np.ndarray,
-    mixture: np.ndarray,
-    slopes: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
-) -> tuple[np.ndarray, float]:
-    """Minimise a loss with these ``slopes`` per margin, by RMSProp with a falling step size."""
-    samples = [np.column_stack((rows, np.ones(len(rows)))) for rows in (positives, mixture)]
-    theta, power = np.zeros((2, samples[0].shape[1]))
+    web: _WebText,
+    slopes: Callable[[np.ndarray, float], tuple[np.ndarray, int]],
+) -> np.ndarray:
+    """The weights and bias that minimise a loss, by RMSProp with a falling step size.
+
+    ``slopes`` gives its slope in each positive's margin and in the loss on web text. Between two
+    passes over the web text, the latter follows its second-order expansion.
+    """
+    theta, power, anchor = np.zeros((3, positives.shape[1]))
     for step in range(_STEPS):
-        per_row = slopes(*(rows @ theta for rows in samples))
-        gradient = sum(slope @ rows / len(rows) for slope, rows in zip(per_row, samples))
+        if step % _STEPS_PER_PASS == 0 or np.abs(theta - anchor).max() > _MOVE_PER_PASS:
+            anchor = theta.copy()
+            loss, tangent, curvature = web.loss(model, anchor)
+        move = theta - anchor
+        bend = curvature @ move
+        per_row, web_slope = slopes(positives @ theta, loss + (tangent + bend / 2) @ move)
+        gradient = per_row @ positives / len(positives) + web_slope * (tangent + bend)
         gradient[:-1] += _WEIGHT_DECAY / np.sqrt(len(positives)) * theta[:-1]
         power = 0.9 * power + 0.1 * gradient**2
         theta -= _LEARNING_RATE * (1 - step / _STEPS) * gradient / (np.sqrt(power) + 1e-8)
         theta[:-1] = np.minimum(theta[:-1], 0)
-    return theta[:-1], float(theta[-1])
+    return theta
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
