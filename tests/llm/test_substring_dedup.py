@@ -21,7 +21,7 @@ from tests.llm.corpora import (
     with_edits,
     words_of,
 )
-from txnlens.llm import queries
+from txnlens.llm import queries, window_holders, window_packets
 from txnlens.llm.arrays import bounds_of
 from txnlens.llm.compact_windows import Passages, band_windows, compact_windows, matching_spans
 from txnlens.llm.substring_dedup import drop_repeated_passages, repeated_passages
@@ -210,6 +210,37 @@ def test_the_query_finds_every_exact_repeat_and_nothing_far_from_one(spark, samp
         assert shared >= 20 or doc_id in copied or not found[doc_id][0]
 
 
+def test_windows_travel_in_packets_and_a_common_signature_fills_no_range():
+    # Made-up texts: 2,000 copies of one passage.
+    batch = pa.record_batch({"doc_id": range(2000), "text": [prose("common", 50)] * 2000})
+    sent, aside = map(pa.record_batch, window_packets.pack_windows(Passages(), 16, iter([batch])))
+    assert sent.num_rows + aside.num_rows < 20
+    met, waiting = (window_packets.shared_windows(packets, None) for packets in (sent, aside))
+    assert sorted(met["doc_id"]) == [0] * 4 + [1999] * 4
+    assert (set(met["source_id"]), set(met["n"])) == ({0}, {2000})
+    assert sorted(waiting["doc_id"]) == sorted([*range(1, 1999)] * 4)
+
+
+def test_holders_of_a_stock_passage_are_not_compared_pair_by_pair(monkeypatch):
+    # Made-up texts: a stock passage of 49 words, which only the last two go on with alike.
+    stock, size, passages = prose("stock", 49), 1000, Passages()
+    texts = [f"a{i} b{i} {stock} c{min(i, size - 2)} d{i}" for i in range(size)]
+    window = {"signature": 1, "n": size, "first": 0, "last": 3, "centre": 20}
+    docs = {"doc_id": range(size), "text": texts, "windows": [[window]] * size}
+    batch = pa.record_batch({**docs, "spans": [None] * size})
+    stretches = pa.record_batch(window_holders.window_stretches(passages, batch))
+    looked_at, shared_with = [], window_holders._Holders._shared_with
+
+    def counting(holders, row, partners):
+        looked_at.append(len(partners))
+        return shared_with(holders, row, partners)
+
+    monkeypatch.setattr(window_holders._Holders, "_shared_with", counting)
+    found = window_holders.compare_holders(passages, stretches, np.array([0, size]))
+    assert sorted(zip(*found.values())) == [(998, 2, 52, 998), (999, 2, 52, 998)]
+    assert sum(looked_at) < 50 * size
+
+
 def test_odd_rows(spark):
     found = by_id(drop_repeated_passages(odd_frame(spark)), "removed_words", "text")
     assert found == {i: (0, text or "") for i, text in ODD_DOCUMENTS.items()} | {3: (60_000, "")}

@@ -10,19 +10,19 @@ band of min-hashes stays the same. Two passages are candidates if any of their b
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from txnlens.llm.arrays import (
     bounds_of,
     expand,
     flat_bytes,
     high_half,
-    merge_spans,
     mix,
     odd_constants,
+    run_starts,
     sorted_set,
     take_ranges,
     to_binary,
@@ -32,6 +32,9 @@ from txnlens.llm.words import Words
 
 BLOCK_SHINGLES = 256
 
+# Candidates are verified about this many shingles at a time, which stay in the CPU cache.
+_SHINGLES_AT_ONCE = 2**15
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -63,29 +66,29 @@ class Passages:
 def compact_windows(
     values: np.ndarray, bounds: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grow the Cartesian trees of all texts between ``bounds`` together, level by level.
+    """The nodes of the Cartesian trees of all texts between ``bounds`` that span a passage.
 
-    Returns, in text order, each window's first and last passage start and the position of its
-    minimum. Equal minima split their subtree together, and share a window if a passage holds both.
+    These are the nodes that are the minimum of some passage, so range minima find those of all
+    levels at once. Returns, in text order, each window's first and last passage start and the
+    position of its minimum. Equal minima share a window if a passage holds both.
     """
-    lefts, sizes = bounds[:-1], np.diff(bounds)
-    windows = [np.empty((3, 0), np.int64)]
-    while (wide := sizes >= width).any():
-        values, lefts, sizes = values[np.repeat(wide, sizes)], lefts[wide], sizes[wide]
-        starts = bounds_of(sizes)[:-1]
-        minima = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, starts), sizes))
-        node = np.searchsorted(starts, minima, "right") - 1
-        centres = minima + (lefts - starts)[node]
-        apart = (np.diff(node) > 0) | (np.diff(centres) >= width)
-        opens, closes = np.append(True, apart), np.append(apart, True)
-        first = np.maximum(lefts[node], centres - width + 1)[opens]
-        last = np.minimum((lefts + sizes)[node] - width, centres)[closes]
-        windows.append(np.stack((first, last, centres[opens])))
-        cuts = sorted_set(np.concatenate((starts, minima, minima + 1, [len(values)])))
-        parent = np.searchsorted(starts, cuts[:-1], "right") - 1
-        lefts, sizes = cuts[:-1] + (lefts - starts)[parent], np.diff(cuts)
-    found = np.concatenate(windows, axis=1)
-    return tuple(found[:, np.argsort(found[0])])
+    wide = np.diff(bounds) >= width
+    begins, ends = bounds[:-1][wide], bounds[1:][wide] - width
+    if not len(begins):
+        return tuple(np.empty((3, 0), np.int64))
+    minima, reach = values, 1
+    while reach < width:
+        step = min(reach, width - reach)
+        minima, reach = np.minimum(minima[:-step], minima[step:]), reach + step
+    opens = np.append(True, minima[1:] != minima[:-1])
+    opens[begins] = True
+    lost_minimum = np.append(False, values[: len(minima) - 1] == minima[:-1])
+    first = np.flatnonzero(opens | lost_minimum)
+    text = np.searchsorted(begins, first, "right") - 1
+    offset = sliding_window_view(values, width)[first].argmin(axis=1)
+    is_node = (text >= 0) & (first <= ends[text]) & (opens[first] | (offset == width - 1))
+    first, text, offset = first[is_node], text[is_node], offset[is_node]
+    return first, np.minimum(np.append(first[1:] - 1, ends[-1]), ends[text]), first + offset
 
 
 def band_windows(passages: Passages, batch: pa.RecordBatch) -> Columns:
@@ -172,20 +175,19 @@ class _Fetched:
 
     def repeats(self) -> np.ndarray:
         """The spans that repeat, on both sides of the candidates between two documents."""
-        lengths, spans = numbers(self.batch, "length"), []
-
-        def stretch(row: int, stop_row: int) -> np.ndarray:
-            start = self.origins[row] + self.firsts[row]
-            return self.shingles[start : self.block_starts[stop_row]][: lengths[row]]
-
-        for source, copy, end in zip(self.sources, self.copies, self.ends):
-            if self.ids[source] != self.ids[copy]:
-                sides = stretch(source, copy), stretch(copy, end)
-                for in_source, in_copy in matching_spans(*sides, self.passages):
-                    spans += [(source, source, *in_source), (copy, source, *in_copy)]
-        row, source_row, start, stop = np.array(spans, np.int64).reshape(-1, 4).T
-        start, stop = self.firsts[row] + start, self.firsts[row] + stop
-        return np.stack((self.ids[row], start, stop, self.ids[source_row], np.zeros_like(row)))
+        apart = self.ids[self.sources] != self.ids[self.copies]
+        rows = np.stack((self.sources, self.copies, self.ends))[:, apart]
+        starts = (self.origins + self.firsts)[rows[:2]]
+        fetched = (self.block_starts[rows[1:]] - starts).min(axis=0)
+        sizes = fetched.clip(0, numbers(self.batch, "length")[rows[0]])
+        cuts, spans = run_starts(bounds_of(sizes)[:-1] // _SHINGLES_AT_ONCE), []
+        for some in np.split(np.arange(len(sizes)), cuts[1:]):
+            pair, found = matching_pairs(self.shingles, starts[:, some], sizes[some], self.passages)
+            source, copy = rows[:2, some[pair]]
+            for side, row in enumerate((source, copy)):
+                words = self.firsts[row] + found[:, side].T
+                spans.append((self.ids[row], *words, self.ids[source], np.zeros_like(row)))
+        return np.hstack(spans)
 
     def unequal_passages(self) -> np.ndarray:
         """Of the ``lead_count`` passages from ``lead_first``, those that their source lacks."""
@@ -218,30 +220,76 @@ def matching_spans(
     Similar passages that overlap are joined. On each side the result is trimmed to begin and end
     with a shared shingle, and it must still have ``min_words`` words.
     """
-    width, size = passages.width, min(len(one), len(other))
-    if size < width:
-        return []
-    one, other, positions = one[:size], other[:size], np.arange(size)
-    if np.array_equal(one, other):
-        return [((0, size + passages.shingle_words - 1),) * 2]
-    union = _distinct_per_passage(np.append(one, other), np.tile(positions, 2), width)
-    common = sum(_distinct_per_passage(side, positions, width) for side in (one, other)) - union
+    starts, sizes = np.array([[0], [len(one)]]), np.array([min(len(one), len(other))])
+    _, found = matching_pairs(np.append(one, other), starts, sizes, passages)
+    return [tuple(map(tuple, sides)) for sides in found.tolist()]
+
+
+def matching_pairs(
+    shingles: np.ndarray, starts: np.ndarray, sizes: np.ndarray, passages: Passages
+) -> tuple[np.ndarray, np.ndarray]:
+    """``matching_spans`` for many pairs of runs, whose sides begin at the two rows of ``starts``.
+
+    Returns the pair of each match, and its words as an array of (match, side, start and stop).
+    """
+    pairs = np.flatnonzero(sizes >= passages.width)
+    sizes = sizes[pairs]
+    one, other = (take_ranges(shingles, side[pairs], sizes) for side in starts)
+    differs = np.logical_or.reduceat(one != other, bounds_of(sizes)[:-1])
+    matched = pairs[~differs]
+    found = np.zeros((len(matched), 2, 2), np.int64)
+    found[:, :, 1] = sizes[~differs, None] + passages.shingle_words - 1
+    if differs.any():
+        compared = np.repeat(differs, sizes)
+        pair, near = _similar_spans(one[compared], other[compared], sizes[differs], passages)
+        matched, found = np.append(matched, pairs[differs][pair]), np.concatenate((found, near))
+    return matched, found
+
+
+def _similar_spans(
+    one: np.ndarray, other: np.ndarray, sizes: np.ndarray, passages: Passages
+) -> tuple[np.ndarray, np.ndarray]:
+    """``matching_pairs`` for pairs of these ``sizes`` that follow each other on both sides."""
+    width, size, bounds = passages.width, len(one), bounds_of(sizes)
+    # A slot is a position and a side. Sorting lists the slots of each shingle in order.
+    keys = np.stack((one, other), axis=1).ravel().astype(np.int64) << 31 | np.arange(2 * size)
+    keys.sort()
+    shingle, slot = keys >> 31, keys & (2**31 - 1)
+    position = slot >> 1
+    union = _distinct_per_passage(shingle, position, size, width)
+    sides = (np.flatnonzero(slot & 1 == side) for side in (0, 1))
+    common = sum(_distinct_per_passage(shingle[s], position[s], size, width) for s in sides) - union
     similar = np.flatnonzero(100 * common >= passages.percent * union)
-    found = []
-    for start, stop in zip(*merge_spans(similar, similar + width)):
-        a, b = one[start:stop], other[start:stop]
-        shared = (start + np.flatnonzero(np.isin(*sides)) for sides in ((a, b), (b, a)))
-        spans = tuple((at[0], at[-1] + passages.shingle_words) for at in shared)
-        if all(stop - start >= passages.min_words for start, stop in spans):
-            found.append(spans)
-    return found
-
-
-def _distinct_per_passage(shingles: np.ndarray, positions: np.ndarray, width: int) -> np.ndarray:
-    """A shingle counts in the passages that hold it but not its previous occurrence."""
-    keys = np.sort(shingles.astype(np.int64) << 31 | positions)
-    shingle, position = keys >> 31, keys & (2**31 - 1)
-    previous = np.append(-1, np.where(shingle[1:] == shingle[:-1], position[:-1], -1))
-    size = positions[-1] + 2
-    opens = np.bincount(np.maximum(position - width, previous) + 1, minlength=size)
-    return np.cumsum(opens - np.bincount(position + 1, minlength=size))[: size - width]
+    pair = bounds.searchsorted(similar, "right") - 1
+    inside = similar + width <= bounds[pair + 1]
+    similar, pair = similar[inside], pair[inside]
+    if not len(similar):
+        return pair, np.empty((0, 2, 2), np.int64)
+
+    apart = (similar[1:] > similar[:-1] + width) | (pair[1:] > pair[:-1])
+    opens, closes = np.append(True, apart), np.append(apart, True)
+    pair, start, stop = pair[opens], similar[opens], similar[closes] + width
+    piece = np.bincount(np.append(start, stop), minlength=size).cumsum()[position]
+    same = (shingle[1:] == shingle[:-1]) & (piece[1:] == piece[:-1])
+    kind = bounds_of(~same)
+    on_both_sides, shared = np.zeros((2, 2 * size), bool)
+    on_both_sides[kind[1:][same & ((slot[1:] ^ slot[:-1]) & 1 == 1)]] = True
+    shared[slot] = on_both_sides[kind]
+    found = np.empty((len(pair), 2, 2), np.int64)
+    for side in (0, 1):
+        at = np.flatnonzero(shared[side::2])
+        found[:, side, 0] = at[at.searchsorted(start)]
+        found[:, side, 1] = at[at.searchsorted(stop) - 1] + passages.shingle_words
+    is_long = (found[:, :, 1] - found[:, :, 0]).min(axis=1) >= passages.min_words
+    return pair[is_long], (found - bounds[pair, None, None])[is_long]
+
+
+def _distinct_per_passage(
+    shingle: np.ndarray, position: np.ndarray, size: int, width: int
+) -> np.ndarray:
+    """Each of the sorted shingles counts in the passages that hold it but not its previous one."""
+    first = np.maximum(position - width + 1, 0)
+    np.maximum(first[1:], (position[:-1] + 1) * (shingle[1:] == shingle[:-1]), out=first[1:])
+    passages, per_position = size - width + 1, len(position) // size
+    opened = np.bincount(first, minlength=passages)[:passages].cumsum()
+    return opened - per_position * np.arange(passages)

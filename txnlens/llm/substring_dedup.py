@@ -18,17 +18,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from txnlens.llm import compact_windows, window_holders
+from txnlens.llm import compact_windows, window_holders, window_packets
 from txnlens.llm.arrays import flat_bytes, merge_spans
 from txnlens.llm.compact_windows import BLOCK_SHINGLES, Passages
 from txnlens.llm.corpus import documents_among, texts_of, unique_documents
-from txnlens.llm.tasks import Columns, map_groups, map_texts
+from txnlens.llm.tasks import Columns, map_groups, map_partitions, map_texts
 from txnlens.llm.words import Words
 from txnlens.operators.frames import aggregate, project, spread
 from txnlens.operators.skew import HotKeys, salted_join
+from txnlens.session import shuffle_partitions
 from txnlens.sources.scratch import Scratch, store
 
-_WINDOWS = "signature bigint, doc_id bigint, first int, last int, centre int, tied boolean"
+_PACKETS = "place bigint, windows binary"
+_WINDOWS = (
+    "signature bigint, doc_id bigint, first int, last int, centre int, weight int, "
+    "source_id bigint, source_centre int, n bigint"
+)
 _BLOCKS = "doc_id bigint, block bigint, shingles binary"
 _COMPARED = (
     "doc_id bigint, start int, stop int, source_id bigint, fingerprint bigint, verified boolean"
@@ -43,6 +48,9 @@ _CLEANED = (
     "removed_words bigint, source_ids array<bigint>, text string"
 )
 
+# So many ranges of signatures fill the partitions evenly, and each is a small part of a task.
+_RANGES_PER_PARTITION = 16
+
 # Windows with one alignment are verified together if they begin in the same stretch of this size.
 _STRETCH_WORDS = 2048
 
@@ -89,12 +97,10 @@ def drop_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
 
 def _find_repeats(texts: DataFrame, passages: Passages) -> DataFrame:
     texts = spread(texts)
-    windows = map_texts(texts, partial(compact_windows.band_windows, passages), _WINDOWS)
     blocks = map_texts(texts, partial(compact_windows.shingle_blocks, passages), _BLOCKS)
     verify = partial(compact_windows.verify_candidates, passages)
     with Scratch(texts.sparkSession, "substring-dedup") as scratch:
-        with Scratch(texts.sparkSession, "compact-windows") as briefly:
-            hits = scratch.store(_shared_windows(briefly.store(windows), briefly))
+        hits = _shared_windows(texts, passages, scratch)
         candidates = scratch.store(_candidates(hits, passages))
         fetched = salted_join(_wanted_blocks(candidates), blocks, ["doc_id", "block"], "candidate")
         compared = map_groups(fetched, "candidate", ["copied", "block"], verify, _COMPARED)
@@ -106,20 +112,24 @@ def _find_repeats(texts: DataFrame, passages: Passages) -> DataFrame:
         return store(spans.unionByName(further).distinct(), "repeated-passages")
 
 
-def _shared_windows(windows: DataFrame, scratch: Scratch) -> DataFrame:
+def _shared_windows(texts: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
     """The windows whose signature several documents have, with the first of its ``n`` holders.
 
     A tied window counts twice, because one alignment does not settle it.
     """
-    holders = aggregate(
-        windows,
-        ["signature"],
-        source="min(struct(doc_id, centre))",
-        last_id="max(doc_id)",
-        n="sum(1 + int(tied))",
-    )
-    shared = scratch.store(holders.where("source.doc_id < last_id").drop("last_id"))
-    return HotKeys(shared, ["signature"], "n").join(windows.drop("tied"), shared, "doc_id, first")
+    partitions = max(texts.rdd.getNumPartitions(), shuffle_partitions(texts.sparkSession))
+    pack = partial(window_packets.pack_windows, passages, _RANGES_PER_PARTITION * partitions)
+    packets = map_partitions(texts, pack, _PACKETS)
+    met = scratch.store(map_groups(packets, "place", [], window_packets.shared_windows, _WINDOWS))
+    met = project(met, "*", source="named_struct('doc_id', source_id, 'centre', source_centre)")
+    window = ("signature", "doc_id", "first", "last", "centre")
+    crowds = scratch.store(met.where("weight > 2").select("signature", "source", "n").distinct())
+    hits = met.where("weight > 0").select(*window, "source", "n")
+    if crowds.isEmpty():
+        return hits
+    aside = met.where("weight = 0").select(*window)
+    joined = HotKeys(crowds, ["signature"], "n").join(aside, crowds, "doc_id, first")
+    return hits.unionByName(scratch.store(joined))
 
 
 def _candidates(hits: DataFrame, passages: Passages) -> DataFrame:

@@ -2,25 +2,29 @@
 
 A window goes through the other holders in order of their ids, until none of them can add a word to
 what is known of it. Holders are passed over only where a count of shingles proves that they cannot,
-so a stock phrase in many different passages costs no comparisons.
+so a stock phrase in many different passages costs no comparisons. In a crowd, all holders that have
+the window's shingles in the same places give the same matches, so one comparison serves them all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from txnlens.llm.arrays import (
     bounds_of,
     expand,
     flat_bytes,
     high_half,
+    mix,
+    mix_in,
     run_starts,
     sorted_set,
     take_ranges,
     to_binary,
 )
-from txnlens.llm.compact_windows import Passages, matching_spans
+from txnlens.llm.compact_windows import Passages, matching_pairs
 from txnlens.llm.tasks import Columns, numbers
 from txnlens.llm.words import Words
 
@@ -28,6 +32,11 @@ from txnlens.llm.words import Words
 _REPEATED, _COPIED = 1, 2
 
 _PARTNERS_AT_ONCE = 64
+_SHIFTED_SHINGLES_AT_ONCE = 2**13
+
+# From this many partners on, it pays to sort them into those that look alike.
+_CROWD = 192
+_MANY_ALIKE = 24
 
 
 def window_stretches(passages: Passages, batch: pa.RecordBatch) -> Columns:
@@ -74,27 +83,33 @@ class _Holders:
 
     def __init__(self, passages: Passages, batch: pa.RecordBatch, bounds: np.ndarray) -> None:
         self.passages, width = passages, passages.width
-        self.ids, self.origins, self.firsts, lasts, self.minima = (
+        self.ids, self.origins, self.firsts, lasts, minima = (
             numbers(batch, name) for name in ("doc_id", "origin", "first", "last", "minimum")
         )
         data, edges = flat_bytes(batch["shingles"])
         self.shingles, self.edges = data.view(np.uint32), edges // 4
         known, self.word_edges = flat_bytes(batch["known"])
         self.known = known.copy()
+        self.bounds, self.crowd = bounds, None
 
         self.sizes = lasts - self.firsts + width
         self.own_edges = bounds_of(self.sizes)
         self.rows, places = expand(self.sizes)
         group = expand(np.diff(bounds))[0][self.rows]
-        keys = group << 32 | take_ranges(self.shingles, self.edges[:-1] + self.firsts, self.sizes)
-        order = np.argsort(keys, kind="stable")
+        own = take_ranges(self.shingles, self.edges[:-1] + self.firsts, self.sizes).astype(np.int64)
+        keys, at = group << 32 | own, np.arange(len(own))
+        order = np.sort(own << 31 | at) & (2**31 - 1)
         self.lists = np.append(run_starts(keys[order]), len(keys))
         self.listed = self.rows[order]
         self.kinds, previous = np.empty((2, len(keys)), np.int64)
         self.kinds[order], occurrence = expand(np.diff(self.lists))
         previous[order] = np.where(occurrence > 0, np.roll(order, 1), -width)
 
-        at = np.arange(len(keys))
+        centres = np.flatnonzero(own == minima[self.rows])
+        self.tied = np.bincount(self.rows[centres], minlength=len(minima)) != 1
+        self.centres = self.firsts.astype(np.int64)
+        self.centres[self.rows[centres]] += places[centres]
+
         self.fresh = at - previous >= width
         opens = np.maximum(np.maximum(at - width, previous) + 1, 0)
         distinct = np.cumsum(np.bincount(opens, minlength=len(keys))) - at
@@ -123,16 +138,23 @@ class _Holders:
     def _settle(self, row: int, with_any: np.ndarray, level: int) -> Iterator[tuple[int, ...]]:
         """Try partners for as long as all of them together could still add a word."""
         partners, tried = self._partners(row, with_any, level), set()
-        for at in range(0, len(partners), _PARTNERS_AT_ONCE):
-            some = partners[at : at + _PARTNERS_AT_ONCE]
+        useful = np.flatnonzero(self._may_add(row, partners, level))
+        for some in np.split(partners[useful], run_starts(useful // _PARTNERS_AT_ONCE))[1:]:
             shared = self._shared_with(row, some)
+            places = []
             for place in sorted_set(self._pending(row, shared, level)[0]):
                 other = some[place]
                 content = self.firsts[other], self.sizes[other], self._stretch(other).tobytes()
-                if content in tried:
-                    continue
-                tried.add(content)
-                if found := list(self._compare(row, other, shared[None, place], level)):
+                if content not in tried:
+                    tried.add(content)
+                    places.append(place)
+            aligned = self._aligned_matches(row, some[places])
+            for place, other in zip(places, some[places].tolist()):
+                if other in aligned:
+                    compared = self._note(row, other, *aligned[other])
+                else:
+                    compared = self._compare_tied(row, other, shared[None, place], level)
+                if found := list(compared):
                     yield from found
                     if not len(self._pending(row, with_any, level)[0]):
                         return
@@ -151,6 +173,36 @@ class _Holders:
         ids, own_id = self.ids[rows], self.ids[row]
         return rows[ids < own_id if level == _COPIED else ids > own_id]
 
+    def _may_add(self, row: int, partners: np.ndarray, level: int) -> np.ndarray:
+        """False for those of a crowd whose comparison with ``row`` is sure to add nothing."""
+        if len(partners) < _CROWD or self.tied[row]:
+            return np.ones(len(partners), bool)
+        if self.crowd is None or row not in self.crowd.rows:
+            group = np.searchsorted(self.bounds, row, "right")
+            self.crowd = _Crowd(self, range(*self.bounds[group - 1 : group + 1]))
+        sets, looks = self.crowd.looks(self._stretch(row))[:, partners - self.crowd.rows.start]
+        _, firsts, alike = np.unique(sets, return_index=True, return_inverse=True)
+        promising = self._pending(row, self._shared_with(row, partners[firsts]), level)[0]
+        useful = np.bincount(promising, minlength=len(firsts))[alike] > 0
+        untied = np.flatnonzero(useful & ~self.tied[partners])
+        if len(untied) > _PARTNERS_AT_ONCE:
+            _, alike, sizes = np.unique(looks[untied], return_inverse=True, return_counts=True)
+            for look in np.flatnonzero(sizes >= _MANY_ALIKE):
+                members = untied[alike == look]
+                useful[members] = self._add_words(row, partners[members], level)
+        return useful
+
+    def _add_words(self, row: int, alike: np.ndarray, level: int) -> np.ndarray:
+        """Whether the matches of partners that look ``alike`` say anything new, on either side."""
+        ((shift, matches),) = self._aligned_matches(row, alike[:1]).values()
+        skip, adds = max(-shift, 0), np.zeros(len(alike), bool)
+        at = self.word_edges[alike] + self.centres[alike] - self.centres[row] + skip
+        for (own_start, own_stop), (start, stop) in matches:
+            adds |= self.known[self.word_edges[row] + skip :][own_start:own_stop].min() < level
+            theirs = sliding_window_view(self.known, stop - start)[at + start]
+            adds |= theirs.min(axis=1) < (_REPEATED if level == _COPIED else _COPIED)
+        return adds
+
     def _shared_with(self, row: int, partners: np.ndarray) -> np.ndarray:
         """Which own shingles each partner has; none, if together they span less than a passage."""
         values, kinds = np.unique(self._stretch(row), return_inverse=True)
@@ -187,27 +239,51 @@ class _Holders:
         some = low < high
         return start[some], at[low[some]], at[high[some] - 1] + self.passages.shingle_words
 
-    def _compare(
+    def _aligned_matches(self, row: int, partners: np.ndarray) -> dict[int, tuple[int, list]]:
+        """The shift and the matches of all partners that their min-hash aligns, in one step."""
+        partners = partners[~(self.tied[partners] | self.tied[row])]
+        if not len(partners):
+            return {}
+        shifts = self.centres[partners] - self.centres[row]
+        matches = self._matches(row, partners, shifts)
+        return dict(zip(partners.tolist(), zip(shifts.tolist(), matches)))
+
+    def _matches(self, row: int, partners: np.ndarray, shifts: np.ndarray) -> list[list]:
+        sides = np.stack((np.full_like(partners, row), partners))
+        starts = self.edges[sides] + np.maximum((-shifts, shifts), 0)
+        sizes = (self.edges[sides + 1] - starts).min(axis=0)
+        pairs, found = matching_pairs(self.shingles, starts, sizes, self.passages)
+        matches = [[] for _ in partners]
+        for pair, spans in zip(pairs.tolist(), found.tolist()):
+            matches[pair].append(spans)
+        return matches
+
+    def _compare_tied(
         self, row: int, partner: int, shared: np.ndarray, level: int
     ) -> Iterator[tuple[int, ...]]:
-        """Align two windows by their min-hash or, if that is tied, by all similar passages."""
-        own, theirs = self._centres(row), self._centres(partner)
-        if len(own) == len(theirs) == 1:
-            yield from self._verify(row, partner, theirs[0] - own[0])
-            return
+        """Align two windows whose min-hash is tied by all their similar passages."""
         own_sets, their_sets, similar = self._similar_sets(row, partner)
-        pending, tried = set(self._pending(row, shared, level)[1].tolist()), set()
+        pending = np.stack(self._pending(row, shared, level)[1:], axis=1).tolist()
+        words = {start: slice(low, high) for start, low, high in pending}
+        known, tried, verified = self._own_words(row), set(), {}
         for start in np.flatnonzero(similar.any(axis=1)[own_sets]).tolist():
-            if start not in pending:
+            if start not in words or known[words[start]].min() >= level:
                 continue
             starts = self.firsts[partner] + np.flatnonzero(similar[own_sets[start], their_sets])
             for shift in sorted(set((starts - self.firsts[row] - start).tolist()) - tried):
+                if shift not in verified:
+                    verified = self._matches_around(row, partner, shift, 4 * len(tried))
                 tried.add(shift)
-                if found := list(self._verify(row, partner, shift)):
-                    yield from found
-                    pending = set(self._pending(row, shared, level)[1].tolist())
-                    if start not in pending:
-                        break
+                yield from self._note(row, partner, shift, verified[shift])
+                if known[words[start]].min() >= level:
+                    break
+
+    def _matches_around(self, row: int, partner: int, shift: int, reach: int) -> dict[int, list]:
+        """The matches at a ``shift``, and at its neighbours, which tend to be asked for next."""
+        size = min(len(self._stretch(side)) for side in (row, partner))
+        reach = min(reach, _SHIFTED_SHINGLES_AT_ONCE // (2 * size))
+        shifts = np.arange(shift - reach, shift + reach + 1)
+        return dict(zip(shifts.tolist(), self._matches(row, np.full_like(shifts, partner), shifts)))
 
     def _similar_sets(self, row: int, partner: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number the shingle sets of both windows' passages, and say which two are similar."""
@@ -224,14 +300,13 @@ class _Holders:
         union = sets[0].sum(axis=1)[:, None] + sets[1].sum(axis=1) - common
         return *numbered, 100 * common >= self.passages.percent * union
 
-    def _centres(self, row: int) -> np.ndarray:
-        return self.firsts[row] + np.flatnonzero(self._own_shingles(row) == self.minima[row])
-
-    def _verify(self, row: int, partner: int, shift: int) -> Iterator[tuple[int, ...]]:
+    def _note(
+        self, row: int, partner: int, shift: int, matches: Sequence
+    ) -> Iterator[tuple[int, ...]]:
         """Note and report the spans of one alignment that say something new, on either side."""
         sides = (row, max(-shift, 0)), (partner, max(shift, 0))
         source_id = min(self.ids[row], self.ids[partner])
-        for spans in matching_spans(*(self._stretch(r)[skip:] for r, skip in sides), self.passages):
+        for spans in matches:
             for (side, skip), (start, stop) in zip(sides, spans):
                 level = _REPEATED if self.ids[side] == source_id else _COPIED
                 known = self.known[self.word_edges[side] + skip :][start:stop]
@@ -251,3 +326,38 @@ class _Holders:
 
     def _stretch(self, row: int) -> np.ndarray:
         return self.shingles[self.edges[row] : self.edges[row + 1]]
+
+
+class _Crowd:
+    """An index of the whole stretches of one group's ``rows``.
+
+    A comparison sees only where a partner has the other side's shingles, where its stretch ends
+    within a passage of those, and where it repeats itself. The hash of all this is its *look*.
+    """
+
+    def __init__(self, holders: _Holders, rows: range) -> None:
+        self.rows, width = rows, holders.passages.width
+        edges = holders.edges[rows.start : rows.stop + 1]
+        shingles = holders.shingles[edges[0] : edges[-1]].astype(np.int64)
+        keys = np.sort(shingles << 31 | np.arange(len(shingles)))
+        self.shingles, order = keys >> 31, keys & (2**31 - 1)
+        owner, place = expand(np.diff(edges))
+        offset = (place - holders.centres[rows.start + owner]).view(np.uint64)
+        before, after = np.minimum(place, width), np.minimum(np.diff(edges)[owner] - place, width)
+        marks = mix_in(mix_in(offset, shingles), before * (width + 1) + after)
+        self.owners, self.marks = owner[order], marks[order]
+        again = np.flatnonzero((np.diff(self.shingles) == 0) & (np.diff(self.owners) == 0))
+        self.repeats = np.zeros(len(rows), np.uint64)
+        repeated = mix_in(mix(offset[order[again]]), np.diff(order)[again])
+        np.add.at(self.repeats, self.owners[again], repeated)
+
+    def looks(self, stretch: np.ndarray) -> np.ndarray:
+        """For each of the rows, a hash of the set that it shares with ``stretch``, and its look."""
+        wanted = sorted_set(stretch).astype(np.int64)
+        starts, stops = (self.shingles.searchsorted(wanted, side) for side in ("left", "right"))
+        sets, looks = hashes = np.stack((np.zeros_like(self.repeats), self.repeats))
+        for start, stop, mark in zip(starts, stops, mix_in(np.uint64(0), wanted)):
+            if stop - start > 1:
+                sets[self.owners[start:stop]] += mark
+                np.add.at(looks, self.owners[start:stop], self.marks[start:stop])
+        return hashes
