@@ -12,6 +12,7 @@ from txnlens.jobs.experiments import compare_models
 from txnlens.operators.frames import project
 from txnlens.operators.prepare import trainable_rows
 from txnlens.schema import MONEY_FEATURES, TREE_FEATURES, Features
+from txnlens.session import session_setting
 from txnlens.sources.published import PublishedTable
 from txnlens.sources.tables import read_table
 from txnlens.trees.binary import fit_binary_tree, fit_binary_trees
@@ -144,6 +145,29 @@ def test_losing_the_cached_rows_midway_changes_nothing(spark, log, monkeypatch):
     assert shape_of(fit_multiway_tree(log, settings=settings)) == expected
 
 
+def test_folds_are_counted_in_chunks_without_a_row_per_value(spark, monkeypatch):
+    rng, features = random.Random(5), Features(("type", "a", "b"), categorical=("type",))
+    rows = [
+        {
+            "fold": i % 3,
+            "type": rng.choice(["x", "y", "", None]),
+            "a": rng.uniform(-50, 50),
+            "b": rng.choice([0.0, 1e300, rng.uniform(1000, 1001)]),
+            "isfraud": rng.randint(0, 1),
+        }
+        for i in range(900)
+    ]
+    columns = "fold int, type string, a double, b double, isfraud int"
+    df, settings = frame(spark, columns, [row.values() for row in rows]), TreeSettings(3, 2)
+    monkeypatch.setattr("txnlens.operators.histogram._FEW_VALUES", 0)
+    monkeypatch.delattr("txnlens.operators.buckets.stack_columns")
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        roots = fit_multiway_trees(df, features, [(f"fold != {f}", settings) for f in range(3)])
+    for fold, root in enumerate(roots):
+        training = [row for row in rows if row["fold"] != fold]
+        assert shape_of(root) == brute_force.multiway_tree(training, features, settings)
+
+
 def test_every_one_of_20_000_spellings_gets_its_branch(spark):
     rows = project(spark.range(40_000), type="string(id % 20000)", amount="1D", isfraud="id % 2")
     root = fit_multiway_tree(rows, TWO_FEATURES)

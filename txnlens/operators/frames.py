@@ -1,7 +1,7 @@
 """DataFrame plumbing that the operators share, including every size check."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 from typing import Any
 
@@ -12,10 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txnlens.functions.values import array_of, literal, quoted
+from txnlens.session import session_setting
 
 # The most rows of a few narrow columns that are ever sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_MERGE_CACHED_PARTITIONS = ("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+
 
 def aggregate(df: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by the ``by`` columns and compute each named SQL aggregate."""
@@ -118,6 +121,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def cached_compactly(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, with small shuffle partitions merged, as each costs every scan a task."""
+    with ExitStack() as stack:
+        with session_setting(df.sparkSession, *_MERGE_CACHED_PARTITIONS):
+            stack.enter_context(cached(df))
+        yield df
+
+
 def _selected(df: DataFrame, kept: Sequence[str]) -> list[str]:
     """What names a column of ``df`` means that column. Anything else is SQL."""
     unusual = {item for item in kept if item not in ("*", quoted(item)) and item in df.columns}

@@ -11,14 +11,17 @@ more than any other. Windows see only cells, whose number per group is set by th
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from txnlens.functions.values import quoted, round_to_bits
 from txnlens.operators.frames import (
     aggregate,
     broadcast_if_small,
+    join_groups,
     over,
     project,
     running_sum,
@@ -42,6 +45,9 @@ _MAX_APPROXIMATE_GRID = 14
 # Up to this many values in all, shuffling them costs less than a second pass.
 _FEW_VALUES = 2_000_000
 
+# With so few parts per open cell, tasks still combine their values well.
+_FIRST_PARTS = 16
+
 # With more cells than this in all groups each time the value doubles, tasks would combine little.
 _MAX_CELLS_PER_DOUBLING = 30_000
 
@@ -55,17 +61,46 @@ _IS_OPEN = "(low < high AND undecided IS TRUE)"
 _POSITIONS = ("rows_below", "frauds_below", "total_rows", "total_frauds", "next_low")
 
 
+class CellCounter(Protocol):
+    """A histogram's passes. Each gives cells: their group, cell_key, low, high, n and frauds."""
+
+    def on_grid(self, grid: int) -> DataFrame:
+        """Count all values on the ``grid``."""
+
+    def within(self, open_cells: DataFrame, count: int) -> DataFrame:
+        """Count the ``parts`` of ``count`` open cells, as ``with_parent_positions`` gives them."""
+
+
+class _RowCounter:
+    """Counts a table that has one row per value."""
+
+    def __init__(self, values: DataFrame, by: Sequence[str]) -> None:
+        self._placed = values
+        self._by = by
+
+    def on_grid(self, grid: int) -> DataFrame:
+        cell = "value" if grid == EXACT_GRID else round_to_bits("value", grid)
+        self._placed = project(self._placed, *self._by, "value", "is_fraud", cell=cell)
+        return _count_cells(self._placed)
+
+    def within(self, open_cells: DataFrame, count: int) -> DataFrame:
+        self._placed = _divide(self._placed, broadcast_if_small(open_cells, count), self._by)
+        return _count_cells(self._placed)
+
+
 def refined_histogram(
-    values: DataFrame,
+    values: DataFrame | CellCounter,
     by: Sequence[str],
     undecided: str | Callable[[DataFrame], DataFrame],
     grid: int = FINE_GRID,
     relative_error: float = 0.0,
+    first_parts: int | None = None,
 ) -> DataFrame:
     """Count each group's values in disjoint cells, dividing cells until none is undecided.
 
     ``values`` has the ``by`` columns, a finite double ``value`` and a boolean ``is_fraud``. It is
-    scanned once per pass and must give the same rows each time.
+    scanned once per pass and must give the same rows each time. Values that are kept in another
+    form are given as their ``CellCounter``.
 
     A result row is a cell: its ``low`` and ``high`` value, its ``n`` rows and ``frauds``, the
     ``next_low`` value above it, and the group's ``rows_below``, ``frauds_below``, ``total_rows``
@@ -75,26 +110,28 @@ def refined_histogram(
     For an exact answer, the ``grid`` and the groups' sizes only affect the cost. A caller that
     lets cells of up to a ``relative_error`` of the rows stand would see them in its answer. So then
     the cells follow from that error alone, and are the same for any number of copies of the rows.
+    ``first_parts`` makes an exact search begin by dividing each open cell into only so many.
     """
     if not 0 <= relative_error < 1:
         raise ValueError(f"relative_error must be from 0 up to 1, got {relative_error}")
     if relative_error:
         grid = min(max(math.floor(-math.log2(relative_error)), 2), _MAX_APPROXIMATE_GRID)
     parts = str(_APPROXIMATE_PARTS) if relative_error else _parts_within_budget(by)
-    first_cell = "value" if grid == EXACT_GRID else round_to_bits("value", grid)
-    placed = project(values, *by, "value", "is_fraud", cell=first_cell)
-    cells = _positions_in_group(_count_cells(placed), by)
+    counter = _RowCounter(values, by) if isinstance(values, DataFrame) else values
+    cells = _positions_in_group(counter.on_grid(grid), by)
     columns, settled, is_final = (*by, *_COUNTS, *_POSITIONS), [], grid == EXACT_GRID
     while not is_final:
-        cells = checkpoint(_plan_division(cells, by, undecided, parts))
+        is_coarse = first_parts and not settled and not relative_error
+        planned = _plan_division(cells, by, undecided, str(first_parts) if is_coarse else parts)
+        cells = checkpoint(planned)
         open_cells = cells.where("parts IS NOT NULL")
         count, is_final = aggregate(open_cells, (), n="count(*)", exact="every(parts = 0)").first()
         if count == 0:
             break
         settled.append(cells.where("NOT undecided"))
         indivisible = project(cells.where("undecided AND low = high"), *columns)
-        placed = _divide(placed, broadcast_if_small(open_cells, count), by)
-        cells = union_all([_positions_in_parent(_count_cells(placed), by), indivisible])
+        divided = counter.within(open_cells, count)
+        cells = union_all([_positions_in_parent(divided, by), indivisible])
     result = union_all([project(part, *columns) for part in (*settled, cells)])
     # One shuffle by group serves all the windows and aggregations that callers go on to.
     return result.repartition(*by) if by and settled else result
@@ -113,6 +150,47 @@ def grid_for(group_sizes: Sequence[int]) -> int:
     return max(1 + round(math.log2(cells_per_doubling)), 2)
 
 
+def first_parts_for(group_sizes: Sequence[int]) -> int | None:
+    """Many groups force a coarse grid, whose open cells may hold too many values to shuffle."""
+    is_coarse = grid_for(group_sizes) <= COARSE_GRID
+    return _FIRST_PARTS if is_coarse and sum(group_sizes) > _FIRST_PARTS * _FEW_VALUES else None
+
+
+def grid_cells(values: np.ndarray, grid: int) -> np.ndarray:
+    """Within a task: the cells of ascending values, bit for bit those of ``round_to_bits``."""
+    if grid == EXACT_GRID:
+        return values
+    if max(-values[0], values[-1]) >= 1e290:
+        scale = np.where(np.abs(values) < 1e290, 1.0, 2.0**64)
+        with np.errstate(over="ignore"):
+            return grid_cells(values / scale, grid) * scale
+    product = values * (2.0 ** (53 - grid) + 1)
+    return np.subtract(product, product - values, out=product)
+
+
+def count_sorted(
+    values: np.ndarray, fraud_values: np.ndarray, cells: Mapping[str, np.ndarray]
+) -> dict[str, np.ndarray]:
+    """Within a task: count the runs of ascending values that agree in all columns of ``cells``."""
+    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in cells.values()])
+    bounds = np.concatenate(([0], np.flatnonzero(changes) + 1, [len(values)]))
+    low = values[bounds[:-1]]
+    fraud_cells = np.searchsorted(low, np.sort(fraud_values), "right") - 1
+    return {
+        **{name: column[bounds[:-1]] for name, column in cells.items()},
+        "low": low,
+        "high": values[bounds[1:] - 1],
+        "n": np.diff(bounds),
+        "frauds": np.bincount(fraud_cells, minlength=len(low)),
+    }
+
+
+def with_parent_positions(cells: DataFrame, open_cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give cells the positions of the open cell that their ``parent_rows_below`` names."""
+    parents = project(open_cells, *by, **{f"parent_{name}": name for name in _POSITIONS})
+    return join_groups(cells, parents, [*by, "parent_rows_below"])
+
+
 def _cell_columns(placed: DataFrame) -> list[str]:
     return [name for name in placed.columns if name not in ("value", "is_fraud")]
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from txnlens.operators.thresholds import best_binary_splits
 from txnlens.schema import Features
 from txnlens.trees.nodes import MAX_LOCAL_NODES, Node
-from txnlens.trees.training import training_set
+from txnlens.trees.training import routed_set
 
 
 def fit_binary_tree(df: DataFrame, features: Features, max_depth: int = 4) -> Node:
@@ -32,7 +32,7 @@ def fit_binary_trees(
         raise ValueError(f"thresholds need numeric features, got {features.categorical}")
     if len(subsets) * 2 ** (max_depth + 1) > MAX_LOCAL_NODES:
         raise ValueError(f"trees of depth {max_depth} could exceed {MAX_LOCAL_NODES} nodes")
-    with training_set(df, features, subsets) as training:
+    with routed_set(df, features, subsets) as training:
         level = training.roots
         while nodes := _splittable(level, max_depth):
             with training.rows_at(nodes) as rows:

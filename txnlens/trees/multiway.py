@@ -14,11 +14,13 @@ from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame, Row
 
-from txnlens.operators.buckets import cuts_reached, finite_values, hides_cut, merge_cells
-from txnlens.operators.frames import cached, name_features, project, union_all
-from txnlens.operators.histogram import refined_histogram
-from txnlens.operators.information import best_feature, category_branches, gain_of_branches
+from txnlens.functions.values import array_of
+from txnlens.operators.buckets import cuts_reached, hides_cut, merge_cells
+from txnlens.operators.frames import cached_compactly, name_features, project, union_all
+from txnlens.operators.histogram import first_parts_for, grid_for, refined_histogram
+from txnlens.operators.information import best_feature, gain_of_branches
 from txnlens.schema import TREE_FEATURES, Features
+from txnlens.trees.blocks import GROUPS, NodeRows
 from txnlens.trees.nodes import Node
 from txnlens.trees.training import TrainingSet, training_set
 
@@ -147,39 +149,30 @@ class _Level:
         cluster unless their split wins.
         """
         features, by = self.data.features, ["node_id", "feature"]
-        with self.data.rows_at(self.nodes) as rows, ExitStack() as caches:
-            counted = {
-                name: caches.enter_context(cached(self._categories(rows, name)))
-                for name in features.categorical
-            }
-            options = [project(counts, "*", bucket=_NO_BUCKET) for counts in counted.values()]
+        rows, options = self.data.rows_at(self.nodes), []
+        with ExitStack() as caches:
+            if features.categorical:
+                counted = caches.enter_context(cached_compactly(rows.categories()))
+                options.append(project(counted, "*", bucket=_NO_BUCKET))
             if features.numeric:
                 options.append(self._buckets(rows, relative_error))
             listed = "sort_array(collect_list(bucket))"
             gains = gain_of_branches(union_all(options), by, term_digits, buckets=listed)
             best = sorted(best_feature(gains, features, ["node_id"]).collect())
-            categories = defaultdict(list)
-            for name in counted.keys() & {split.feature for split in best}:
-                won = counted[name].where(_per_node([split.feature == name for split in best]))
+            winners, categories = [split.feature for split in best], defaultdict(list)
+            if set(winners) & set(features.categorical):
+                won = counted.where(f"feature = get({array_of(winners)}, int(node_id))")
                 for node_id, branch in project(won, "node_id", _CATEGORY).collect():
                     categories[node_id].append(branch)
         return [_Split(s.feature, s.gain, s.buckets or categories[s.node_id]) for s in best]
 
-    def _unused(self, feature: str) -> list[bool]:
-        return [all(step.split_feature != feature for step in node.path()) for node in self.nodes]
-
-    def _categories(self, rows: DataFrame, feature: str) -> DataFrame:
-        open_rows = rows.where(_per_node(self._unused(feature)))
-        return category_branches(open_rows, [feature], ["node_id"], self.data.features.label)
-
-    def _buckets(self, rows: DataFrame, relative_error: float) -> DataFrame:
-        names, label = self.data.features.numeric, self.data.features.label
-        groups, k = ["node_id", "position"], _per_node(self.buckets)
-        unused = {name: f"if({_per_node(self._unused(name))}, {name}, NULL)" for name in names}
-        values = finite_values(project(rows, "node_id", label, **unused), names, ["node_id"], label)
-        undecided, grid = hides_cut(k, relative_error), self.data.grid_at(self.nodes)
-        cells = refined_histogram(values, groups, undecided, grid, relative_error)
-        buckets = project(merge_cells(cells, groups, cuts_reached(k)), "*", bucket=_BUCKET)
+    def _buckets(self, rows: NodeRows, relative_error: float) -> DataFrame:
+        names, k = self.data.features.numeric, _per_node(self.buckets)
+        undecided = hides_cut(k, relative_error)
+        sizes = [node.n for node in self.nodes for _ in names]
+        grid, first_parts = grid_for(sizes), first_parts_for(sizes)
+        cells = refined_histogram(rows, GROUPS, undecided, grid, relative_error, first_parts)
+        buckets = project(merge_cells(cells, GROUPS, cuts_reached(k)), "*", bucket=_BUCKET)
         return name_features(buckets, names)
 
 

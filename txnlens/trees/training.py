@@ -1,22 +1,55 @@
 """The cached rows that several trees are grown on at once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from txnlens.operators.frames import aggregate, cached, project, project_once, spread
+from txnlens.operators.frames import (
+    aggregate,
+    cached,
+    cached_compactly,
+    project,
+    project_once,
+    spread,
+)
 from txnlens.operators.histogram import grid_for
 from txnlens.operators.prepare import trainable_rows
 from txnlens.schema import Features
+from txnlens.trees.blocks import NodeRows, as_blocks, flagged_counts
 from txnlens.trees.nodes import Node
 from txnlens.trees.routing import one_row_per_stop, route_by_expression, stop_ids
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Trainable rows and the root of each tree, which holds that tree's class counts."""
+    """Blocks of trainable rows, and the root of each tree with the flag that marks its rows."""
+
+    blocks: DataFrame
+    features: Features
+    roots: Mapping[Node, str]
+
+    def rows_at(self, nodes: Sequence[Node]) -> NodeRows:
+        """The training rows of unsplit nodes. Every scan routes them from the root."""
+        return NodeRows(self.blocks, self.features, self.roots, nodes)
+
+
+@contextmanager
+def training_set(
+    df: DataFrame, features: Features, subsets: Sequence[str]
+) -> Iterator[TrainingSet]:
+    """Cache what training reads, for one tree per SQL condition in ``subsets``."""
+    flags = [f"_in_tree_{subsets.index(subset)}" for subset in subsets]
+    packed = as_blocks(trainable_rows(df, features), features, dict(zip(flags, subsets)))
+    with cached_compactly(packed) as blocks:
+        roots = [Node.from_counts(*pair) for pair in flagged_counts(blocks, flags)]
+        yield TrainingSet(blocks, features, dict(zip(roots, flags)))
+
+
+@dataclass(frozen=True)
+class RoutedSet:
+    """Like ``TrainingSet`` as plain rows, for searches that may leave any number of cells open."""
 
     rows: DataFrame
     features: Features
@@ -45,9 +78,7 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(
-    df: DataFrame, features: Features, subsets: Sequence[str]
-) -> Iterator[TrainingSet]:
+def routed_set(df: DataFrame, features: Features, subsets: Sequence[str]) -> Iterator[RoutedSet]:
     """Cache what training reads, for one tree per SQL condition in ``subsets``."""
     flags = {f"_in_tree_{i}": subset for i, subset in enumerate(subsets)}
     numbers = {name: f"double({name})" for name in features.numeric}
@@ -56,4 +87,4 @@ def training_set(
     counts = {f: f"array(count_if({f}), count_if({f} AND {features.label} = 1))" for f in flags}
     with cached(spread(narrow)) as rows:
         roots = [Node.from_counts(*pair) for pair in aggregate(rows, (), **counts).first()]
-        yield TrainingSet(rows, features, roots)
+        yield RoutedSet(rows, features, roots)
