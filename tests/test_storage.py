@@ -98,6 +98,19 @@ def test_an_upsert_reads_and_compacts_only_its_own_ranges(spark, tmp_path, monke
     assert rows_of(table.changes_after(2)) == [(3, 0, -1), (3, 3, 1), (503, 3, 1)]
 
 
+def test_many_changed_keys_do_not_shuffle_the_stored_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("txnlens.operators.frames.MAX_BROADCAST_ROWS", 20)
+    ids = [-(2**63), *range(-600, 600), 2**63 - 1]
+    changed = {*ids[::3], ids[-1]}
+    table = keyed.KeyedTable(spark, str(tmp_path), "id", lambda r: aggregate(r, ["id"], v="sum(v)"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        table.create(frame(spark, "id long, v long", [(i, 1) for i in ids]))
+        table.upsert(frame(spark, "id long, v long", [(i, 1) for i in changed]))
+        current = table.read()
+        assert "SortMergeJoin" not in current._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(current) == [(i, 1 + (i in changed)) for i in ids]
+
+
 def test_scratch_tables_go_and_stored_ones_stay(spark):
     with Scratch(spark, "test") as scratch:
         kept = store(scratch.store(spark.range(3)), "test")

@@ -89,6 +89,22 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     return df.hint("broadcast") if fits_broadcast(rows) else df
 
 
+def filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    """A semi or anti join on an integer ``key``. ``keys`` should be cheap to read again.
+
+    Neighbouring keys travel together, as the bits of one row. So up to 256 times as many can be
+    broadcast, which spares ``rows`` a shuffle and a sort. Beyond that the join shuffles.
+    """
+    value = f"bigint({quoted(key)})"
+    block, word = f"shiftright({value}, 8)", f"(shiftright({value}, 6) & 3)"
+    bit = f"shiftleft(1L, int({value} & 63))"
+    words = {f"_word_{i}": f"bit_or(if({word} = {i}, {bit}, 0L))" for i in range(4)}
+    masks = aggregate(project(keys, key, _block=block), ["_block"], **words)
+    mask = " ".join(f"WHEN {i} THEN {name}" for i, name in enumerate(words))
+    is_listed = f"_block = {block} AND (CASE {word} {mask} END & {bit}) != 0"
+    return rows.join(broadcast_if_small(masks, masks.count()), F.expr(is_listed), how)
+
+
 def collect_if_small(df: DataFrame, max_rows: int) -> list[dict[str, Any]] | None:
     """All rows of ``df``, or None if there are more than ``max_rows``."""
     table = df.limit(max_rows + 1).toArrow()

@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from txnlens.operators.frames import aggregate, broadcast_if_small, cached, project, union_all
+from txnlens.operators.frames import aggregate, cached, filter_by_keys, project, union_all
 from txnlens.sources.published import PublishedTable
 
 KEYS_PER_RANGE = 2**22
@@ -65,7 +65,7 @@ class KeyedTable:
             if not touched:
                 self._publish(project(incoming, "*", sign="1"), version, layout)
                 return
-            keys = broadcast_if_small(project(incoming, self._key), sum(sizes.values()))
+            keys = project(incoming, self._key)
             with cached(self._current(touched, keys, "left_semi")) as before:
                 after = self._merge(incoming.unionByName(before))
                 written = [project(after, "*", sign="1"), project(before, "*", sign="-1")]
@@ -102,17 +102,18 @@ class KeyedTable:
         def rows(parts: Iterable[tuple[int, int]]) -> DataFrame:
             found = self._scan(f"{self._folder(v)}/key_range={n}" for n, v in parts)
             found = found.where("sign >= 0").drop("sign")
-            return found if keys is None else found.join(keys, self._key, how)
+            return found if keys is None else filter_by_keys(found, keys, self._key, how)
 
         changed = {number: listed for number, listed in layout.items() if len(listed) > 1}
         pieces = [rows((n, listed[0]) for n, listed in layout.items() if n not in changed)]
         if changed:
             snapshots = rows((n, listed[0]) for n, listed in changed.items())
             newest = rows((n, version) for n, listed in changed.items() for version in listed[1:])
+            untouched = filter_by_keys(snapshots, newest, self._key, "left_anti")
             if any(len(listed) > 2 for listed in changed.values()):
                 newest = aggregate(newest, [self._key], newest="max_by(struct(*), version)")
                 newest = project(newest, "newest.*")
-            pieces += [newest, snapshots.join(newest, self._key, "left_anti")]
+            pieces += [newest, untouched]
         return union_all(pieces).drop("version")
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
