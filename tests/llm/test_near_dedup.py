@@ -23,6 +23,10 @@ from tests.llm.corpora import (
 from txnlens.llm import chosen_path, queries, queries_sql
 from txnlens.llm.chosen_path import Similarity
 from txnlens.llm.near_dedup import near_duplicates
+from txnlens.session import session_setting
+
+# The shuffles of a search that ends after its first step down the trees.
+ONE_STEP = 15
 
 
 def all_pairs_result(texts, similarity):
@@ -40,6 +44,26 @@ def sketches_of(texts, similarity):
     return pa.record_batch(chosen_path.sketch_texts(similarity, batch))
 
 
+def shuffles_to_group_a_crowd(spark):
+    """Check the few links in a made-up crowd of look-alikes, and count the shuffles by key."""
+    rng, original = random.Random(3), prose("crowd", 150)
+    texts = [with_edits(original, i, rng.sample(range(5, 145, 5), 3)) for i in range(100)]
+    texts += [with_edits(text, "partner", [rng.randrange(150)]) for text in texts[:40]]
+    texts = dict(enumerate(texts + texts[:1] * 70))
+    similarity, partitions = Similarity(max_depth=8, leaf_size=16), 13
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        groups = near_duplicates(docs_frame(spark, texts), similarity)
+    assert by_id(groups, "n_shingles", "component_id") == all_pairs_result(texts, similarity)
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(stage.numCompletedTasks == partitions for stage in stages if stage)
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     found = queries.near_dedup(spark, sample_dir)
     assert found.columns == ["doc_id", "n_shingles", "component_id", "kept"]
@@ -60,6 +84,20 @@ def test_large_groups_chains_and_crowds_just_below_the_threshold(spark):
     assert found == all_pairs_result(texts, similarity)
 
 
+def test_a_small_crowd_takes_one_step_and_few_shuffles(spark):
+    assert 0 < shuffles_to_group_a_crowd(spark) <= ONE_STEP
+
+
+def test_a_crowd_that_branches_gets_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr("txnlens.llm.near_dedup._LEAVES_PER_STEP", 0)
+    assert ONE_STEP < shuffles_to_group_a_crowd(spark) <= 2 * ONE_STEP
+
+
+def test_a_crowd_too_large_to_broadcast_gets_the_same_groups(spark, monkeypatch, tight_limits):
+    monkeypatch.setattr("txnlens.llm.near_dedup._LEAVES_PER_STEP", 0)
+    assert shuffles_to_group_a_crowd(spark) > 2 * ONE_STEP
+
+
 def test_pairs_at_the_threshold_reach_the_last_level_as_often_as_promised():
     similarity, pairs = Similarity(recall=0.9, max_depth=8), 600
     lines = [prose(i, 104).split() for i in range(pairs)]

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from txnlens.llm.arrays import smallest_linked
 from txnlens.llm.tasks import Batches, Columns, map_partitions, numbers
 from txnlens.operators.frames import aggregate, project
-from txnlens.operators.skew import salted_join
+from txnlens.operators.skew import join_by_size
 from txnlens.sources.scratch import Scratch
 
 LINKS = "doc_id bigint, other_id bigint"
 
+_STARS = "doc_id bigint, centre bigint"
+
 
 def connected_components(
     links: DataFrame, scratch: Scratch, links_at_once: int = 500_000, level: int = 0
@@ -22,23 +24,26 @@ def connected_components(
     """The ``component_id``, the smallest id within reach, of each id in (``doc_id``, ``other_id``).
 
     Tasks contract their links, ``links_at_once`` at a time, to stars around the smallest ids. An id
-    in several stars bridges their centres, and the far fewer bridges are contracted in turn.
+    in several stars bridges their centres, and the far fewer bridges are contracted in turn, until
+    one contraction takes all that are left.
     """
 
     def contract(batches: Batches) -> Iterator[Columns]:
         return map(_stars, _tables_of(batches, links_at_once))
 
-    stars = map_partitions(links, contract, "doc_id bigint, centre bigint")
+    tasks = ceil(links.count() / links_at_once)
+    if tasks <= 1:
+        stars = map_partitions(links.repartition(1), contract, _STARS)
+        return scratch.store(stars.toDF("doc_id", "component_id"))
+    dealt = _bring_together(links, tasks, level) if level else links
+    stars = map_partitions(dealt, contract, _STARS)
     stars = scratch.store(aggregate(stars, ["doc_id"], centres="collect_set(centre)"))
     labels = project(stars, "doc_id", centre="array_min(centres)")
     bridges = project(stars, doc_id="array_min(centres)", other_id="explode(centres)")
     bridges = bridges.where("doc_id != other_id")
-    n_bridges = bridges.count()
-    if not n_bridges:
-        return labels.toDF("doc_id", "component_id")
-    bridges = _bring_together(bridges, ceil(n_bridges / links_at_once), level)
     merged = connected_components(bridges, scratch, links_at_once, level + 1)
-    labels = salted_join(labels, merged.toDF("centre", "merged"), ["centre"], "doc_id", "left")
+    merged = merged.toDF("centre", "merged")
+    labels = join_by_size(labels, merged, merged.count(), ["centre"], "doc_id", "left")
     return scratch.store(project(labels, "doc_id", component_id="coalesce(merged, centre)"))
 
 
@@ -46,8 +51,7 @@ def _bring_together(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Order links by one of their ends, chosen at random. Ranges may divide a very busy end."""
     hub = f"if(xxhash64(doc_id, {seed}) < xxhash64(other_id, {seed}), doc_id, other_id)"
     order = ("hub", "doc_id", "other_id")
-    keyed = project(links, "*", hub=hub)
-    dealt = keyed.repartitionByRange(tasks, *order) if tasks > 1 else keyed.repartition(1)
+    dealt = project(links, "*", hub=hub).repartitionByRange(tasks, *order)
     return dealt.sortWithinPartitions(*order).drop("hub")
 
 

@@ -8,12 +8,14 @@ Documents with equal shingle sets are first reduced to one. The others walk down
 3. A large pool is dealt out at random into leaves that all get its most central member. That
    connects a large group of near copies at linear cost, and a pool that is one component is done.
 4. In any other pool, the outsiders of its largest component are compared with all members, block by
-   block, if that moves no more rows than branching would or the last level is reached. Otherwise
-   its nodes branch further.
+   block, if that costs no more than branching would or the last level is reached. Otherwise its
+   nodes branch further.
 
-No step emits all pairs of a group, and leaves and bundles have a bounded size.
+No step emits all pairs of a group, and leaves and bundles have a bounded size. The tables of ids
+shrink quickly, so each is counted and, if it is small enough, broadcast instead of shuffled.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,14 +25,23 @@ from txnlens.llm.chosen_path import LEVELS_PER_STEP, Similarity
 from txnlens.llm.components import LINKS, connected_components
 from txnlens.llm.corpus import documents_among, documents_except, texts_of, unique_documents
 from txnlens.llm.tasks import map_batches, map_groups, map_texts
-from txnlens.operators.frames import aggregate, project, spread, union_all
-from txnlens.operators.skew import HotKeys, salted_join
+from txnlens.operators.frames import (
+    aggregate,
+    broadcast_if_small,
+    fits_broadcast,
+    project,
+    spread,
+    union_all,
+)
+from txnlens.operators.skew import HotKeys, join_by_size, salted_join
 from txnlens.sources.scratch import Scratch, store
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, fingerprint binary, sketch binary"
 
 # A step down the trees about doubles the paths, and shuffles each of them at least twice.
 _ROWS_PER_PATH = 4
+# However few documents take a step, its dozen shuffles cost more than comparing this many leaves.
+_LEAVES_PER_STEP = 256
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -49,11 +60,12 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     sketch = partial(chosen_path.sketch_texts, similarity)
     with Scratch(docs.sparkSession, "near-dedup") as scratch:
         sketches = scratch.store(map_texts(spread(texts), sketch, _SKETCHES))
-        twins = scratch.store(_first_with_same_set(sketches.drop("sketch")))
+        twins = scratch.store(_first_with_same_set(sketches.drop("sketch"), scratch))
         firsts = twins.where("doc_id = twin_id AND n_shingles > 0")
         search = _Search(sketches, texts, similarity, scratch)
         components = search.components(firsts).toDF("twin_id", "component")
-        labelled = salted_join(twins, components, ["twin_id"], "doc_id", "left")
+        n_linked = components.count()
+        labelled = join_by_size(twins, components, n_linked, ["twin_id"], "doc_id", "left")
         component_id = "coalesce(component, twin_id)"
         result = project(labelled, "doc_id", "n_shingles", component_id=component_id)
         return store(project(result, "*", kept="doc_id = component_id"), "near-duplicates")
@@ -65,9 +77,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return documents_except(unique_documents(docs), dropped)
 
 
-def _first_with_same_set(sets: DataFrame) -> DataFrame:
-    firsts = aggregate(sets.where("n_shingles > 0"), ["fingerprint"], first_id="min(doc_id)")
-    joined = salted_join(sets, firsts, ["fingerprint"], "doc_id", "left")
+def _first_with_same_set(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    filled = sets.where("n_shingles > 0")
+    groups = aggregate(filled, ["fingerprint"], first_id="min(doc_id)", n="count(*)")
+    firsts = scratch.store(groups.where("n > 1").drop("n"))
+    joined = join_by_size(sets, firsts, firsts.count(), ["fingerprint"], "doc_id", "left")
     return project(joined, "doc_id", "n_shingles", twin_id="coalesce(first_id, doc_id)")
 
 
@@ -96,15 +110,17 @@ class _Search:
             if large.isEmpty():
                 break
             divided = self._divided_pools(large)
+            if divided.isEmpty():
+                break
             self._narrow_to(divided)
-            block_rows = f"size * (2 * outsiders / {leaf_size})"
-            branches = f"{block_rows} > {_ROWS_PER_PATH} * paths AND {depth} < {max_depth}"
+            branches = _worth_branching(divided, leaf_size) if depth < max_depth else "false"
             self._compare(_block_leaves(divided.where(f"NOT ({branches})"), leaf_size))
             branching = divided.where(branches)
             if branching.isEmpty():
                 break
-            nodes = paths.join(branching, ["pool", "doc_id"], "left_semi")
-            walkers = salted_join(nodes.drop("pool", "size"), self._sketches, ["doc_id"], "node")
+            branching = broadcast_if_small(branching, branching.count())
+            nodes = paths.join(branching, ["pool", "doc_id"], "left_semi").drop("pool")
+            walkers = _with_documents(self._scratch.store(nodes), self._sketches, "node")
         return connected_components(union_all(self._links), self._scratch)
 
     def _narrow_to(self, ids: DataFrame) -> None:
@@ -121,13 +137,13 @@ class _Search:
         descend = partial(chosen_path.descend, self._similarity)
         placed = self._scratch.store(map_batches(walkers, descend, "node bigint, doc_id bigint"))
         sizes = self._scratch.store(aggregate(placed, ["node"], size="count(*)").where("size > 1"))
-        hot = HotKeys(sizes, ["node"], "size")
+        join = _join_on_nodes(sizes)
         meetings = "sum(size) OVER (PARTITION BY doc_id)"
-        shared = project(hot.join(placed, sizes, "doc_id"), "node", "doc_id", meetings=meetings)
+        shared = project(join(placed, sizes), "node", "doc_id", meetings=meetings)
         shared = self._scratch.store(shared)
         centre = "max(struct(meetings, xxhash64(doc_id), doc_id)).doc_id"
         pools = aggregate(shared, ["node"], pool=centre)
-        return hot.join(shared.drop("meetings"), pools, "doc_id")
+        return join(shared.drop("meetings"), pools)
 
     def _pool_members(self, paths: DataFrame) -> DataFrame:
         members = self._scratch.store(aggregate(paths, ["pool", "doc_id"], paths="count(*)"))
@@ -136,7 +152,7 @@ class _Search:
     def _divided_pools(self, members: DataFrame) -> DataFrame:
         """The members of the pools that the links so far have not connected, with their labels."""
         components = connected_components(union_all(self._links), self._scratch)
-        joined = members.join(components, "doc_id", "left")
+        joined = members.join(broadcast_if_small(components, components.count()), "doc_id", "left")
         label = "coalesce(component_id, doc_id)"
         labelled = self._scratch.store(project(joined, "pool", "doc_id", "paths", label=label))
         pools = aggregate(
@@ -150,20 +166,43 @@ class _Search:
         return self._with_summary(labelled.drop("paths"), pools.where("outsiders > 0"))
 
     def _with_summary(self, members: DataFrame, pools: DataFrame) -> DataFrame:
-        return self._scratch.store(salted_join(members, pools, ["pool"], "doc_id"))
+        most_pools = members.count()
+        return self._scratch.store(join_by_size(members, pools, most_pools, ["pool"], "doc_id"))
 
     def _compare(self, leaves: DataFrame) -> None:
         """Add the links within each ``leaf``: screened by sketches, confirmed on full sets."""
         screen = partial(chosen_path.screen_leaves, self._similarity)
-        sketched = salted_join(leaves, self._sketches, ["doc_id"], "leaf")
+        sketched = _with_documents(leaves, self._sketches, "leaf")
         bundles = map_groups(sketched, "leaf", ["doc_id"], screen, "doc_ids array<bigint>")
         members = project(bundles.distinct(), bundle="xxhash64(doc_ids)", doc_id="explode(doc_ids)")
-        texts = salted_join(self._scratch.store(members), self._texts, ["doc_id"], "bundle")
+        texts = _with_documents(self._scratch.store(members), self._texts, "bundle")
         confirm = partial(chosen_path.confirm_bundles, self._similarity)
         links = map_groups(texts, "bundle", ["doc_id"], confirm, LINKS)
         self._links.append(self._scratch.store(links))
 
 
+def _join_on_nodes(sizes: DataFrame) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """How to join paths with any table that has one row for each node of ``sizes``."""
+    if fits_broadcast(sizes.count()):
+        return lambda paths, table: paths.join(table.hint("broadcast"), "node")
+    return partial(HotKeys(sizes, ["node"], "size").join, spread_by="doc_id")
+
+
+def _with_documents(places: DataFrame, docs: DataFrame, spread_by: str) -> DataFrame:
+    """Give each place the columns of its document. Only the narrow places are ever broadcast."""
+    if fits_broadcast(places.count()):
+        return places.hint("broadcast").join(docs, "doc_id")
+    return salted_join(places, docs, ["doc_id"], spread_by)
+
+
+def _worth_branching(members: DataFrame, leaf_size: int) -> str:
+    """The condition for a pool to branch. None does if few leaves would finish all that might."""
+    blocks = f"2 * outsiders / {leaf_size}"
+    costly = f"size * ({blocks}) > {_ROWS_PER_PATH} * paths"
+    block_rows = aggregate(members.where(costly), (), n=f"sum({blocks})").first().n or 0
+    return costly if block_rows > _LEAVES_PER_STEP * leaf_size else "false"
+
+
 def _random_leaves(members: DataFrame, leaf_size: int) -> DataFrame:
     """Deal each pool out into as few leaves as fit. Its centre joins them all."""
     last = f"(size - 1) DIV {leaf_size}"

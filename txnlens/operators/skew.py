@@ -60,6 +60,20 @@ def salted_join(
     return HotKeys(rows, keys).join(rows, table, spread_by, how)
 
 
+def join_by_size(
+    rows: DataFrame,
+    table: DataFrame,
+    size: int,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+) -> DataFrame:
+    """Like ``salted_join``, but broadcast a narrow ``table`` if its ``size`` in rows allows it."""
+    if fits_broadcast(size):
+        return rows.join(table.hint("broadcast"), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
+
+
 def look_up(rows: DataFrame, table: DataFrame, size: int, keys: Sequence[str]) -> DataFrame:
     """Left-join a ``table`` of ``size`` rows: by broadcast if that allows it, and else salted.
 
