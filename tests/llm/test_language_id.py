@@ -1,16 +1,23 @@
 """Language identification. The languages built here are made up for the tests."""
 
+import sys
+from collections import Counter
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import by_id, docs_frame, odd_frame, prose, run_sql, write_corpus
-from txnlens.llm import queries
-from txnlens.llm.language_id import fit_language_filter, identify_languages
+from txnlens.llm import language_id, queries
+from txnlens.llm.arrays import mix_in
+from txnlens.llm.language_id import LanguageFilter, fit_language_filter, identify_languages
+from txnlens.llm.words import hash_patterns
 
 ALPHABETS = {f"l{i}": "abcdefghijklmnopqrstuvwxyz"[2 * i : 2 * i + 5] for i in range(9)}
 ALPHABETS |= {"greek": "αβγδε", "han": "語文字言"}
 LABELLED = "lang string, text string"
+ALL_LETTERS = "".join(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +71,56 @@ def test_empty_tables(spark):
     model = fit_language_filter(frame(spark, LABELLED, []))
     assert rows_of(identify_languages(docs_frame(spark, {1: "text"}), model)) == [(1, "und", 0)]
     assert identify_languages(docs_frame(spark, {}), model).isEmpty()
+
+
+def grams_at_every_position(text, n):
+    folded = "".join(chr(language_id._letter_tables()[0][ord(char)]) for char in text)
+    gapped = "".join(f"\0{word}" for word in folded.split("\0") if word) + "\0"
+    letters = mix_in(np.uint64(0), np.array([ord(char) for char in gapped]))
+    return hash_patterns(letters, np.array([0, len(letters)]), range(n))[0]
+
+
+def random_filter():
+    masks = np.random.default_rng(1).integers(256, size=(2, 1024), dtype=np.uint8)
+    return LanguageFilter(tuple(ALPHABETS), masks)
+
+
+def text_batch(texts):
+    return pa.record_batch({"doc_id": [1] * len(texts), "text": texts, "lang": ["x"] * len(texts)})
+
+
+@pytest.mark.parametrize("alphabet_size", [0, 1, 20, 300, 5000, len(ALL_LETTERS)])
+def test_counts_and_scores_are_those_of_hashing_every_position(alphabet_size):
+    letters = ALL_LETTERS[:alphabet_size]
+    texts = ["", letters[:1], "", "1 2", letters, f"{letters[:3]}, {letters[:2]}!" * 70, ""]
+    batch, model, counted = text_batch(texts), random_filter(), Counter()
+    for columns in language_id._count_grams([batch]):
+        counted.update(dict(zip(columns["gram"].view(np.uint64), columns["n"])))
+    grams = [[grams_at_every_position(text, n) for n in (2, 3, 4)] for text in texts]
+    assert counted == Counter(gram for orders in grams for order in orders for gram in order)
+
+    found, chance = model.identify(batch), model.false_positive_rates
+    for orders, lang, score in zip(grams, found["lang_pred"].to_pylist(), found["score"]):
+        evidence = 0
+        for order in orders:
+            masks = np.bitwise_and.reduce(model.masks[:, language_id._slots(order, 1024)], axis=1)
+            hits = np.unpackbits(masks, axis=0, count=len(chance), bitorder="little").sum(axis=1)
+            evidence += (hits - len(order) * chance) / (1 - chance)
+        evidence = np.maximum(evidence, 0)
+        assert lang == (model.languages[evidence.argmax()] if len(orders[0]) else "und")
+        assert score == pytest.approx(evidence.max() / (evidence.sum() or 1), abs=1e-14)
+
+
+def test_repeated_letter_sequences_are_hashed_once(monkeypatch):
+    hashed = []
+
+    def spy(*arguments):
+        grams, bounds = hash_patterns(*arguments)
+        hashed.append(grams.size)
+        return grams, bounds
+
+    monkeypatch.setattr(language_id, "hash_patterns", spy)
+    batch = text_batch(["the cat sat on the mat " * 50] * 20)
+    list(language_id._count_grams([batch]))
+    random_filter().identify(batch)
+    assert 0 < max(hashed) < 30

language_id: hash each distinct letter window once

Symptom: Language identification took 278 CPU seconds per GB, 236 of them in Python.
Evidence: Counting took 57 and identifying 76 task seconds on 0.51 GB. A profile put most of it in hashing, sorting and probing three n-grams at every position, though only about 4% of a slice's four-letter windows are distinct.
Fix: Group equal windows within a slice first, then hash, count and probe once per group and add up the hits per language. The Bloom filter, its hashes and all scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 414 -> 305 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 3205 -> 1336 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 48 -> 21 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 0.6 GB of input CPU 287 -> 180 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -4,6 +4,9 @@ Each language has a Bloom filter of its typical n-grams. The filters share their
 are stored side by side, so a slot is a bitmask of languages. The AND of an n-gram's slots names
 all languages that have it. A text's masks are counted per language, each count is corrected for the
 false positives of that language's filter, and the highest count decides.
+
+Text repeats the same few letter sequences over and over. So within a slice of texts, equal windows
+of four letters are grouped first, and the n-grams that begin a window are hashed once per group.
 """
 
 import sys
@@ -15,9 +18,10 @@ from functools import cache, cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from txnlens.llm.arrays import bounds_of, mix_in, odd_constants, run_starts
+from txnlens.llm.arrays import bounds_of, mix_in, odd_constants, run_starts, sorted_set
 from txnlens.llm.corpus import TEXT, texts_of
 from txnlens.llm.tasks import (
     Batches,
@@ -35,10 +39,19 @@ from txnlens.sources.scratch import Scratch
 UNDETERMINED = "und"
 
 _ORDERS = (2, 3, 4)
+_WINDOW = max(_ORDERS)
+_HASHED_GAP = mix_in(np.uint64(0), np.array([0]))[0]
 _PROBES = odd_constants(2, seed=5)
 _SLOTS_PER_GRAM = 16
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
+# Alphabets carry four to five bits per letter. In richer scripts, such as Chinese, windows repeat
+# too seldom for it to be worth finding the repeats.
+_MAX_BITS_PER_LETTER = 6
+
+# Texts are identified this many bytes at a time, which bounds the dictionary of their windows.
+_IDENTIFY_BYTES = 2**18
+
 
 @dataclass(frozen=True)
 class LanguageFilter:
@@ -54,8 +67,9 @@ class LanguageFilter:
         return np.concatenate(filled)[: len(self.languages)] ** len(_PROBES)
 
     def identify(self, batch: pa.RecordBatch) -> Columns:
-        letters, bounds, has_letter = _letters(batch["text"])
-        evidence = sum(self._matches(*hash_patterns(letters, bounds, range(n))) for n in _ORDERS)
+        letters, alphabet, bounds, has_letter = _letters(batch["text"])
+        windows, found = _index_windows(letters, alphabet)
+        evidence = sum(self._matches(windows[:n], found, bounds) for n in _ORDERS)
         # A last column without evidence stands for "undetermined".
         evidence = np.pad(np.maximum(evidence, 0), ((0, 0), (0, 1)))
         best = np.where(has_letter, evidence.argmax(axis=1), len(self.languages))
@@ -63,18 +77,20 @@ class LanguageFilter:
         names = pa.array([*self.languages, UNDETERMINED])
         return {"doc_id": batch["doc_id"], "lang_pred": names.take(best), "score": share}
 
-    def _matches(self, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Per text and language, an unbiased estimate of the n-grams that the language has."""
-        sizes, slots = np.diff(bounds), _slots(grams, self.masks.shape[1])
-        cells = np.repeat(256 * np.arange(len(sizes)), sizes)
-        hits = []
-        for row in self.masks:
-            masks = np.bitwise_and.reduce(row.take(slots))
-            tally = np.bincount(cells + masks, minlength=256 * len(sizes))
-            hits.append(tally.reshape(-1, 256) @ _BYTE_BITS)
-        chance = self.false_positive_rates
-        surplus = np.hstack(hits)[:, : len(chance)] - sizes[:, None] * chance
-        return surplus / np.maximum(1 - chance, 1e-12)
+    def _matches(self, spelled: np.ndarray, found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Per text and language, an unbiased estimate of the n-grams that the language has.
+
+        ``found`` says for each position of the texts which n-gram of ``spelled`` begins there.
+        """
+        grams, fits = _hash_grams(spelled)
+        slots, chance = _slots(grams, self.masks.shape[1]), self.false_positive_rates
+        hits = np.empty((len(bounds) - 1, len(chance)), np.uint32)
+        for number, row in enumerate(self.masks):
+            masks = (np.bitwise_and.reduce(row.take(slots)) * fits).take(found)
+            for bit, column in enumerate(hits.T[8 * number : 8 * number + 8]):
+                column[:] = np.add.reduceat(masks >> bit & 1, bounds[:-1], dtype=hits.dtype)
+        sizes = np.maximum(np.diff(bounds) - len(spelled) + 1, 0)
+        return (hits - sizes[:, None] * chance) / np.maximum(1 - chance, 1e-12)
 
 
 def fit_language_filter(
@@ -117,7 +133,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     ``doc_id`` are identified like any other, and an empty table gives no rows.
     """
     schema = "doc_id bigint, lang_pred string, score double"
-    return map_texts(spread(texts_of(docs)), model.identify, schema)
+    return map_texts(spread(texts_of(docs)), model.identify, schema, _IDENTIFY_BYTES)
 
 
 def _empty_masks(languages: int, grams: float, max_bytes: int) -> np.ndarray:
@@ -149,32 +165,96 @@ def _count_grams(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         for lang in batch["lang"].unique():
             for part in text_slices([batch.filter(pc.equal(batch["lang"], lang))]):
-                letters, bounds, _ = _letters(part["text"])
-                for n in _ORDERS:
-                    grams = np.sort(hash_patterns(letters, bounds, range(n))[0])
-                    starts = run_starts(grams)
+                letters, alphabet, _, _ = _letters(part["text"])
+                for grams, counts in _distinct_grams(letters, alphabet):
                     yield {
-                        "lang": pa.repeat(lang, len(starts)),
-                        "gram": grams[starts].view(np.int64),
-                        "n": np.diff(starts, append=len(grams)),
+                        "lang": pa.repeat(lang, len(grams)),
+                        "gram": grams.view(np.int64),
+                        "n": counts,
                     }
 
 
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts as hashed lower-case letters with one gap around each word.
+def _distinct_grams(
+    letters: np.ndarray, alphabet: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per order, the hashes of the distinct n-grams and their counts.
+
+    One sort serves all orders, because it puts windows with the same beginning side by side.
+    """
+    keys, counts = np.unique(_window_keys(letters, len(alphabet)), return_counts=True)
+    for n in _ORDERS:
+        beginnings = keys // len(alphabet) ** (_WINDOW - n)
+        starts = run_starts(beginnings)
+        grams, fits = _hash_grams(_spell(beginnings[starts], alphabet, n))
+        yield grams[fits], np.add.reduceat(counts, starts)[fits]
+
+
+def _index_windows(letters: np.ndarray, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows as columns of hashed letters, and for each position the one that begins there."""
+    shares = np.bincount(letters) / len(letters)
+    if -shares @ np.log2(shares) > _MAX_BITS_PER_LETTER or len(alphabet) ** _WINDOW >= 2**64:
+        return _slide(alphabet.take(letters), _HASHED_GAP), np.arange(len(letters))
+    encoded = pa.array(_window_keys(letters, len(alphabet))).dictionary_encode()
+    windows = _spell(encoded.dictionary.to_numpy(), alphabet, _WINDOW)
+    return windows, encoded.indices.to_numpy().astype(np.intp)
+
+
+def _slide(letters: np.ndarray, gap: int | np.uint64) -> np.ndarray:
+    """A column for each position, with the letters from there on. Gaps follow the last letter."""
+    padded = np.append(letters, np.full(_WINDOW - 1, gap, letters.dtype))
+    return sliding_window_view(padded, len(letters))
+
+
+def _window_keys(letters: np.ndarray, base: int) -> np.ndarray:
+    """Each window as a number whose digits are its letters, in a type that cannot overflow."""
+    keys = np.zeros(len(letters), np.min_scalar_type(base**_WINDOW))
+    for digits in _slide(letters, 0):
+        keys *= base
+        keys += digits
+    return keys
+
+
+def _spell(keys: np.ndarray, alphabet: np.ndarray, n: int) -> np.ndarray:
+    """For each key of ``n`` digits, a column with its hashed letters."""
+    spelled = np.empty((n, len(keys)), np.uint64)
+    for row in spelled[::-1]:
+        rest = keys // len(alphabet)
+        row[:] = alphabet.take((keys - rest * len(alphabet)).astype(np.intp))
+        keys = rest
+    return spelled
+
+
+def _hash_grams(spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash each column of hashed letters, and tell if it fits into one text.
+
+    Two gaps follow each other only where a text ends.
+    """
+    n, is_gap = len(spelled), spelled == _HASHED_GAP
+    (grams,), _ = hash_patterns(spelled, np.array([0, n]), range(n))
+    return grams, ~(is_gap[:-1] & is_gap[1:]).any(axis=0)
+
+
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts as lower-case letters with one gap around each word, and their hashed alphabet.
 
-    Also gives the bounds of the texts in that array, and which texts have a letter.
+    A letter is its index in that alphabet, where the gap comes first. Also gives the bounds of the
+    texts among the letters, and which texts have a letter.
     """
     padded = [f" {text} " for text in texts.to_pylist()]
     edges = bounds_of(np.array([len(text) for text in padded]))
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.intp)
     folding, is_letter = _letter_tables()
-    folded = folding.take(codes)
-    stays = np.append(True, (folded[1:] | folded[:-1]) > 0)
+    seen = np.flatnonzero(np.bincount(codes))
+    alphabet = sorted_set(folding[seen])
+    letter_of = np.zeros(seen[-1] + 1, np.min_scalar_type(len(alphabet)))
+    letter_of[seen] = np.searchsorted(alphabet, folding[seen])
+    letters = letter_of.take(codes)
+    stays = np.append(True, (letters[1:] | letters[:-1]) > 0)
     stays[edges[:-1]] = True
     kept = np.flatnonzero(stays)
     has_letter = np.logical_or.reduceat(is_letter.take(codes), edges[:-1])
-    return mix_in(np.uint64(0), folded[kept]), np.searchsorted(kept, edges), has_letter
+    bounds = np.searchsorted(kept, edges)
+    return letters.take(kept), mix_in(np.uint64(0), alphabet), bounds, has_letter
 
 
 @cache

@@ -43,10 +43,13 @@ def map_batches(
 
 
 def map_texts(
-    df: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
+    df: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    size: int = _SLICE_BYTES,
 ) -> DataFrame:
-    """Like ``map_batches``, with each batch cut down by the size of its ``text`` column."""
-    return map_partitions(df, lambda batches: map(function, text_slices(batches)), schema)
+    """Like ``map_batches``, with each batch cut down to about ``size`` bytes of ``text``."""
+    return map_partitions(df, lambda batches: map(function, text_slices(batches, size)), schema)
 
 
 def filter_texts(df: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:

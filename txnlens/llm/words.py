@@ -62,10 +62,11 @@ def hash_patterns(
     """Slide a pattern of rising ``offsets`` along each text and hash the items under it.
 
     Returns the hashes of all positions at which the pattern fits, and the bounds of each text's.
+    If ``items`` has several columns, each is hashed on its own.
     """
     reach = offsets[-1]
     weights = odd_constants(reach + 1, seed=1)
-    sums = np.zeros(max(len(items) - reach, 0), np.uint64)
+    sums = np.zeros(items[reach:].shape, np.uint64)
     for offset in offsets:
         sums += items[offset : offset + len(sums)] * weights[offset]
     sizes = np.maximum(np.diff(bounds) - reach, 0)
