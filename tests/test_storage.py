@@ -7,9 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, physical_plan, rows_of
 from tests.hostile_tables import HEADER, hostile_tables
 from txnlens.jobs import datasets, loading
 from txnlens.jobs.scoring import publish_scores
@@ -111,6 +111,66 @@ def test_many_changed_keys_do_not_shuffle_the_stored_rows(spark, tmp_path, monke
         assert rows_of(current) == [(i, 1 + (i in changed)) for i in ids]
 
 
+def largest_values(spark, path):
+    return keyed.KeyedTable(spark, str(path), "id", lambda r: aggregate(r, ["id"], v="max(v)"))
+
+
+def with_row_counter(df, counter):
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema)
+
+
+def test_creating_a_table_reads_its_rows_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "KEYS_PER_RANGE", 100)
+    rows = spark.range(-150, 150).selectExpr("id", "0 AS v")
+    table, read = largest_values(spark, tmp_path / "odd, name"), spark.sparkContext.accumulator(0)
+    table.create(with_row_counter(rows, read))
+    assert (read.value, rows_of(table.read())) == (300, rows_of(rows))
+
+
+def test_keys_are_counted_again_only_if_they_may_be_too_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("txnlens.operators.frames.MAX_BROADCAST_ROWS", 4)
+    table, rows = largest_values(spark, tmp_path), spark.range(2000).selectExpr("id", "0 AS v")
+    counted, count = [], type(rows).count
+    monkeypatch.setattr(type(rows), "count", lambda df: counted.append(df) or count(df))
+    table.create(rows)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for start, fits in [(0, True), (600, True), (1200, False)]:
+            table.upsert(frame(spark, "id long, v int", [(start, 1), (start + 300, 1)]))
+            assert ("Broadcast" in physical_plan(table.read())) == fits
+            assert bool(counted) != fits
+
+
+def test_a_table_whose_note_lacks_the_number_of_changes_stays_usable(spark, tmp_path):
+    table = largest_values(spark, tmp_path)
+    table.create(frame(spark, "id long, v int", [(1, 0), (2, 0)]))
+    table.upsert(frame(spark, "id long, v int", [(1, 1)]))
+    writes = PublishedTable(spark, str(tmp_path))
+    note = {name: writes.note()[name] for name in ("schema", "layout")}
+    writes.publish(table.read().limit(0), note=note)
+    table.upsert(frame(spark, "id long, v int", [(3, 1)]))
+    assert rows_of(table.read()) == [(1, 1), (2, 0), (3, 1)]
+    assert writes.note()["changes"] == []
+
+
+def test_keyed_tables_with_no_rows_repeated_keys_and_null_keys(spark, tmp_path):
+    def merged(name, stored, incoming):
+        table = largest_values(spark, tmp_path / name)
+        table.create(frame(spark, "id long, v int", stored))
+        table.upsert(frame(spark, "id long, v int", incoming))
+        return rows_of(table.read())
+
+    assert merged("empty", [], []) == []
+    assert merged("new", [], [(1, None), (1, None)]) == [(1, None)]
+    assert merged("twice", [(1, 0), (1, 5), (2, 0), (2, 0)], [(1, 3)]) == [(1, 5), (2, 0), (2, 0)]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        merged("null", [(None, 0), (1, 0)], [(1, 1)])
+
+
 def test_scratch_tables_go_and_stored_ones_stay(spark):
     with Scratch(spark, "test") as scratch:
         kept = store(scratch.store(spark.range(3)), "test")

@@ -1,5 +1,6 @@
 """DataFrame plumbing that the operators share, including every size check."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import reduce
@@ -89,11 +90,14 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     return df.hint("broadcast") if fits_broadcast(rows) else df
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+def filter_by_keys(
+    rows: DataFrame, keys: DataFrame, key: str, how: str, most_keys: float = math.inf
+) -> DataFrame:
     """A semi or anti join on an integer ``key``. ``keys`` should be cheap to read again.
 
     Neighbouring keys travel together, as the bits of one row. So up to 256 times as many can be
     broadcast, which spares ``rows`` a shuffle and a sort. Beyond that the join shuffles.
+    They are counted first, unless ``most_keys``, a known upper bound, shows that they fit.
     """
     value = f"bigint({quoted(key)})"
     block, word = f"shiftright({value}, 8)", f"(shiftright({value}, 6) & 3)"
@@ -102,7 +106,8 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, how: str) -> Data
     masks = aggregate(project(keys, key, _block=block), ["_block"], **words)
     mask = " ".join(f"WHEN {i} THEN {name}" for i, name in enumerate(words))
     is_listed = f"_block = {block} AND (CASE {word} {mask} END & {bit}) != 0"
-    return rows.join(broadcast_if_small(masks, masks.count()), F.expr(is_listed), how)
+    size = most_keys if fits_broadcast(most_keys) else masks.count()
+    return rows.join(broadcast_if_small(masks, size), F.expr(is_listed), how)
 
 
 def collect_if_small(df: DataFrame, max_rows: int) -> list[dict[str, Any]] | None:

@@ -7,8 +7,9 @@ changes alone. Now and then it also carries over the other rows of a range (``si
 that write the range's new snapshot.
 """
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -51,27 +52,30 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Start the table from rows with unique keys, unless it exists already."""
         if self.version() < 0:
-            self._publish(project(rows, "*", sign="0"), 0, dict.fromkeys(self._sizes(rows), [0]))
+            self._publish(project(rows, "*", sign="0"), 0, layout={}, changes={})
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows`` with the stored rows of the same keys."""
         version = self.version() + 1
-        layout = self._layout() if version else {}
+        layout, changes = (self._layout(), self._changes()) if version else ({}, {})
         with cached(self._merge(rows)) as incoming:
             sizes = self._sizes(incoming)
             touched = {number: layout[number] for number in sizes if number in layout}
             due = {n: parts for n, parts in touched.items() if len(parts) >= UPSERTS_PER_SNAPSHOT}
-            layout |= {n: [version] if n in due else [*touched.get(n, ()), version] for n in sizes}
+            layout |= {n: [version] if n in due else [*touched[n], version] for n in touched}
+            changes |= {n: 0 if n in due else changes.get(n, 0) + sizes[n] for n in touched}
             if not touched:
-                self._publish(project(incoming, "*", sign="1"), version, layout)
+                self._publish(project(incoming, "*", sign="1"), version, layout, changes)
                 return
-            keys = project(incoming, self._key)
-            with cached(self._current(touched, keys, "left_semi")) as before:
+            keys, count = project(incoming, self._key), sum(sizes.values())
+            match = partial(filter_by_keys, keys=keys, key=self._key, most_keys=count)
+            with cached(self._current(touched, partial(match, how="left_semi"))) as before:
                 after = self._merge(incoming.unionByName(before))
                 written = [project(after, "*", sign="1"), project(before, "*", sign="-1")]
                 if due:
-                    written.append(project(self._current(due, keys, "left_anti"), "*", sign="0"))
-                self._publish(union_all(written), version, layout)
+                    others = self._current(due, partial(match, how="left_anti"))
+                    written.append(project(others, "*", sign="0"))
+                self._publish(union_all(written), version, layout, changes)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -89,27 +93,46 @@ class KeyedTable:
     def _layout(self) -> dict[int, Sequence[int]]:
         return dict(self._writes.note()["layout"])
 
-    def _publish(self, signed: DataFrame, version: int, layout: Layout) -> None:
+    def _changes(self) -> dict[int, float]:
+        """For each range with changes since its snapshot, their number. Infinite if not noted."""
+        note = self._writes.note()
+        noted = dict(note.get("changes", ()))
+        return {n: noted.get(n, math.inf) for n, listed in note["layout"] if len(listed) > 1}
+
+    def _publish(
+        self, signed: DataFrame, version: int, layout: Layout, changes: Mapping[int, float]
+    ) -> None:
+        """Write a version. It is the snapshot of those of its ranges that ``layout`` lacks."""
         rows = project(signed, "*", version=f"{version}L")
         placed = project(rows, "*", key_range=self._range).hint("rebalance", "key_range")
         in_order = placed.sortWithinPartitions("key_range", self._key)
-        note = {"schema": rows.schema.jsonValue(), "layout": list(layout.items())}
+
+        def note(folder: str) -> dict[str, object]:
+            written = dict.fromkeys(self._writes.partitions(folder, "key_range"), [version])
+            return {
+                "schema": rows.schema.jsonValue(),
+                "layout": list((written | layout).items()),
+                "changes": [(number, n) for number, n in changes.items() if n < math.inf],
+            }
+
         self._writes.publish(in_order, version, ["key_range"], note)
 
-    def _current(self, layout: Layout, keys: DataFrame | None = None, how: str = "") -> DataFrame:
-        """The current rows of some ranges, first restricted by a join with ``keys`` if given."""
+    def _current(
+        self, layout: Layout, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows of some ranges. ``restrict`` first filters the stored rows by key."""
 
         def rows(parts: Iterable[tuple[int, int]]) -> DataFrame:
             found = self._scan(f"{self._folder(v)}/key_range={n}" for n, v in parts)
-            found = found.where("sign >= 0").drop("sign")
-            return found if keys is None else filter_by_keys(found, keys, self._key, how)
+            return restrict(found.where("sign >= 0").drop("sign"))
 
         changed = {number: listed for number, listed in layout.items() if len(listed) > 1}
         pieces = [rows((n, listed[0]) for n, listed in layout.items() if n not in changed)]
         if changed:
             snapshots = rows((n, listed[0]) for n, listed in changed.items())
             newest = rows((n, version) for n, listed in changed.items() for version in listed[1:])
-            untouched = filter_by_keys(snapshots, newest, self._key, "left_anti")
+            count = sum(n for number, n in self._changes().items() if number in changed)
+            untouched = filter_by_keys(snapshots, newest, self._key, "left_anti", count)
             if any(len(listed) > 2 for listed in changed.values()):
                 newest = aggregate(newest, [self._key], newest="max_by(struct(*), version)")
                 newest = project(newest, "newest.*")

@@ -19,6 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 _GROUP_SIZES = (10**6, 10**3)
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class PublishedTable:
@@ -61,12 +62,15 @@ class PublishedTable:
 
         If a ``version`` is given and exists already, nothing is written. This makes it safe for a
         stream to repeat a batch. A small JSON ``note`` is published in the same step as the rows.
+        It may be given as a function of the folder that the rows were written to.
         """
         if version is None:
             version = self.latest_version() + 1
         if self.latest_version(before=version + 1) != version:
             name = f"v{version:010d}-{uuid.uuid4().hex[:12]}"
             df.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+            if callable(note):
+                note = note(f"{self.path}/{name}")
             if note is not None:
                 self._create(f"{name}/_note.json", json.dumps(note))
             groups = "/".join(f"v{version - version % size:010d}" for size in _GROUP_SIZES)
@@ -86,6 +90,13 @@ class PublishedTable:
         finally:
             stream.close()
 
+    def partitions(self, folder: str, column: str) -> list[int | None]:
+        """The values of the integer ``column`` that a version's ``folder`` is partitioned by."""
+        entries = self._files.listStatus(self._hadoop.Path(folder))
+        names = (entry.getPath().getName().partition("=") for entry in entries)
+        values = (value for name, _, value in names if name == column)
+        return [None if value == _NULL_PARTITION else int(value) for value in values]
+
     def read_appended(self, after: int = -1) -> DataFrame:
         """All versions above ``after`` together, for a table whose versions each add rows."""
         if folders := self.versions(after).values():
