@@ -145,6 +145,23 @@ def test_keys_are_counted_again_only_if_they_may_be_too_many(spark, tmp_path, mo
             assert bool(counted) != fits
 
 
+def test_an_upsert_scans_the_stored_rows_once_and_merges_in_place(spark, tmp_path, monkeypatch):
+    table, read, plans = largest_values(spark, tmp_path), spark.sparkContext.accumulator(0), []
+    table.create(spark.range(300).selectExpr("id", "int(id % 3) AS v"))
+    scan = table._scan
+
+    def run_instead(_, df, *arguments):
+        assert len(df.collect()) == 2 * 150 + 50
+        plans.append(df._jdf.queryExecution().executedPlan().executedPlan().toString())
+
+    monkeypatch.setattr(table, "_scan", lambda folders: with_row_counter(scan(folders), read))
+    monkeypatch.setattr(PublishedTable, "publish", run_instead)
+    table.upsert(spark.range(400).selectExpr("id - id % 2 AS id", "int(id % 5) AS v"))
+    merge = plans[0].partition("functions=[max(")[2].partition("functions=[partial_max(")[0]
+    assert read.value == 300
+    assert merge and "Exchange" not in merge
+
+
 def test_a_table_whose_note_lacks_the_number_of_changes_stays_usable(spark, tmp_path):
     table = largest_values(spark, tmp_path)
     table.create(frame(spark, "id long, v int", [(1, 0), (2, 0)]))

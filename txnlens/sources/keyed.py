@@ -69,7 +69,10 @@ class KeyedTable:
                 return
             keys, count = project(incoming, self._key), sum(sizes.values())
             match = partial(filter_by_keys, keys=keys, key=self._key, most_keys=count)
-            with cached(self._current(touched, partial(match, how="left_semi"))) as before:
+            stored = self._current(touched, partial(match, how="left_semi"))
+            # Two readers fill this cache at once. Behind a shuffle they share one scan, and the old
+            # rows arrive beside the incoming ones of their keys, which need not move again.
+            with cached(stored.repartition(self._key)) as before:
                 after = self._merge(incoming.unionByName(before))
                 written = [project(after, "*", sign="1"), project(before, "*", sign="-1")]
                 if due:
