@@ -15,6 +15,7 @@ from txnlens.schema import MONEY_FEATURES, TREE_FEATURES, Features
 from txnlens.session import session_setting
 from txnlens.sources.published import PublishedTable
 from txnlens.sources.tables import read_table
+from txnlens.trees import blocks
 from txnlens.trees.binary import fit_binary_tree, fit_binary_trees
 from txnlens.trees.diagnostics import node_traffic
 from txnlens.trees.mllib import THRESHOLD_BINS, binary_tree, fit_classifiers, random_forest
@@ -145,6 +146,34 @@ def test_losing_the_cached_rows_midway_changes_nothing(spark, log, monkeypatch):
     assert shape_of(fit_multiway_tree(log, settings=settings)) == expected
 
 
+@pytest.mark.parametrize(("few_values", "passes"), [(10**6, 1), (100, 2), (0, 3)])
+def test_categories_and_totals_need_no_pass_of_their_own(spark, monkeypatch, few_values, passes):
+    usable = [
+        {"type": kind, "amount": i / 7, "isfraud": int(i % 5 < number)}
+        for number, kind in enumerate([None, "", "=", "=", "é "])
+        for i in range(200)
+    ]
+    unusable = [("A", None, 1), ("B", math.nan, 0), (None, 1.0, None), ("A", 1.0, 2)]
+    rows = frame(spark, COLUMNS, [*(row.values() for row in usable), *unusable])
+    routed, scan = spark.sparkContext.accumulator(0), blocks._scan
+
+    def spy(packed, paths, count, ddl):
+        def counting(chunk, node_id, reached):
+            routed.add(len(reached))
+            return count(chunk, node_id, reached)
+
+        return scan(packed, paths, counting, ddl)
+
+    monkeypatch.setattr(blocks, "_scan", spy)
+    monkeypatch.setattr("txnlens.operators.histogram._FEW_VALUES", few_values)
+    settings = TreeSettings(max_depth=1)
+    root, empty = fit_multiway_trees(rows, TWO_FEATURES, [("true", settings), ("NULL", settings)])
+    assert shape_of(root) == brute_force.multiway_tree(usable, TWO_FEATURES, settings)
+    assert [child.category for child in root.children] == ["", "=", "é ", None]
+    assert shape_of(empty) == {"r": (None, 0, 0)}
+    assert routed.value == passes * len(usable)
+
+
 def test_folds_are_counted_in_chunks_without_a_row_per_value(spark, monkeypatch):
     rng, features = random.Random(5), Features(("type", "a", "b"), categorical=("type",))
     rows = [

@@ -67,8 +67,11 @@ class CellCounter(Protocol):
     def on_grid(self, grid: int) -> DataFrame:
         """Count all values on the ``grid``."""
 
-    def within(self, open_cells: DataFrame, count: int) -> DataFrame:
-        """Count the ``parts`` of ``count`` open cells, as ``with_parent_positions`` gives them."""
+    def within(self, open_cells: DataFrame) -> tuple[DataFrame | None, bool]:
+        """Count the ``parts`` of open cells, if any, as ``with_parent_positions`` gives them.
+
+        Also tells whether all of these parts are single values.
+        """
 
 
 class _RowCounter:
@@ -83,9 +86,12 @@ class _RowCounter:
         self._placed = project(self._placed, *self._by, "value", "is_fraud", cell=cell)
         return _count_cells(self._placed)
 
-    def within(self, open_cells: DataFrame, count: int) -> DataFrame:
+    def within(self, open_cells: DataFrame) -> tuple[DataFrame | None, bool]:
+        count, is_final = aggregate(open_cells, (), n="count(*)", exact="every(parts = 0)").first()
+        if count == 0:
+            return None, True
         self._placed = _divide(self._placed, broadcast_if_small(open_cells, count), self._by)
-        return _count_cells(self._placed)
+        return _count_cells(self._placed), is_final
 
 
 def refined_histogram(
@@ -124,13 +130,11 @@ def refined_histogram(
         is_coarse = first_parts and not settled and not relative_error
         planned = _plan_division(cells, by, undecided, str(first_parts) if is_coarse else parts)
         cells = checkpoint(planned)
-        open_cells = cells.where("parts IS NOT NULL")
-        count, is_final = aggregate(open_cells, (), n="count(*)", exact="every(parts = 0)").first()
-        if count == 0:
+        divided, is_final = counter.within(cells.where("parts IS NOT NULL"))
+        if divided is None:
             break
         settled.append(cells.where("NOT undecided"))
         indivisible = project(cells.where("undecided AND low = high"), *columns)
-        divided = counter.within(open_cells, count)
         cells = union_all([_positions_in_parent(divided, by), indivisible])
     result = union_all([project(part, *columns) for part in (*settled, cells)])
     # One shuffle by group serves all the windows and aggregations that callers go on to.

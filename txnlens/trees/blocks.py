@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from txnlens.operators.frames import aggregate, broadcast_if_small, name_features, project, spread
+from txnlens.operators.frames import aggregate, broadcast_if_small, project, spread
 from txnlens.operators.histogram import count_sorted, grid_cells, with_parent_positions
 from txnlens.schema import Features
 from txnlens.session import ship_package
@@ -27,19 +27,28 @@ from txnlens.trees.nodes import Node
 # A task holds about this many rows at a time, however large its partition is.
 ROWS_AT_ONCE = 2**19
 
-GROUPS = ("node_id", "position")
+# A category is a histogram of its own with a single cell, so it is counted along with the numbers.
+# Its key is "=" and its text. Null and the numbers have "", as null keys cost aggregations memory.
+GROUPS = ("node_id", "position", "category_key")
+CATEGORY_OF_KEY = "substr(nullif(category_key, ''), 2)"
 
-_COUNTED = "node_id long, position int, n long, frauds long"
-_CELLS = f"{_COUNTED}, parent_rows_below long, cell double, low double, high double"
+_CELLS = (
+    "node_id long, position int, category_key string, n long, frauds long, "
+    "parent_rows_below long, cell double, low double, high double"
+)
 _SUMS = {"n": "sum(n)", "frauds": "sum(frauds)"}
 
 # A column with the one value, or the half-open range of values, that a row must have in it.
 _Test = tuple[str, Any]
-_Counts = Iterator[Mapping[str, Any]]
+_Columns = Mapping[str, Any]
+_Counts = Iterator[_Columns]
 
 
 def as_blocks(rows: DataFrame, features: Features, flags: Mapping[str, str]) -> DataFrame:
-    """Pack the features and the class of trainable rows, with a column per named SQL condition."""
+    """Pack the features and the class of trainable rows, with a column per named SQL condition.
+
+    Beside each ``block`` stand the numbers of its rows and frauds that meet each condition.
+    """
     ship_package(rows.sparkSession)
     narrow = project(
         rows,
@@ -48,21 +57,23 @@ def as_blocks(rows: DataFrame, features: Features, flags: Mapping[str, str]) ->
         **{flag: f"({condition}) IS TRUE" for flag, condition in flags.items()},
         _is_fraud=f"{features.label} = 1",
     )
-    return spread(narrow).mapInArrow(_pack, "block binary")
+    totals = (f"{flag}_{count} long" for flag in flags for count in _SUMS)
+    ddl = ", ".join(["block binary", *totals])
+    return spread(narrow).mapInArrow(partial(_pack, list(flags)), ddl)
 
 
 def flagged_counts(blocks: DataFrame, flags: Sequence[str]) -> list[tuple[int, int]]:
     """The rows and the frauds that each flag marks."""
-    counts = _scan(blocks, [[(flag, True)] for flag in flags], _count_rows, _COUNTED)
-    found = {row.node_id: row[1:] for row in aggregate(counts, ["node_id"], **_SUMS).collect()}
-    return [found.get(index, (0, 0)) for index in range(len(flags))]
+    names = [f"{flag}_{count}" for flag in flags for count in _SUMS]
+    totals = project(blocks, **{name: f"coalesce(sum({name}), 0)" for name in names}).first()
+    return [(totals[f"{flag}_n"], totals[f"{flag}_frauds"]) for flag in flags]
 
 
 class NodeRows:
     """The rows of unsplit nodes, to be counted by the features that their paths have not used.
 
     ``flags`` names the column that marks the rows of each root. A node's index in ``nodes`` is its
-    ``node_id``. For the numeric features, this is a histogram's ``CellCounter``.
+    ``node_id``, and a feature's index its ``position``. This is a histogram's ``CellCounter``.
     """
 
     def __init__(
@@ -79,24 +90,21 @@ class NodeRows:
             for root, *steps in map(Node.path, nodes)
         ]
 
-    def categories(self) -> DataFrame:
-        """n and frauds per node_id, feature and ``category``. Null is a category of its own."""
-        names = self._features.categorical
-        count = partial(_count_categories, self._unused(names))
-        counts = _scan(self._blocks, self._paths, count, f"{_COUNTED}, category string")
-        return name_features(aggregate(counts, [*GROUPS, "category"], **_SUMS), names)
-
     def on_grid(self, grid: int) -> DataFrame:
-        return self._cells(partial(_count_on_grid, self._unused(self._features.numeric), grid))
+        return self._cells(partial(_count_features, self._unused(self._features.names), grid))
 
-    def within(self, open_cells: DataFrame, count: int) -> DataFrame:
+    def within(self, open_cells: DataFrame) -> tuple[DataFrame | None, bool]:
         """Each open cell hides a cut, so their number is set by the trees and not by the rows."""
-        listed = project(open_cells, *GROUPS, "rows_below", "low", "high", "parts").collect()
+        described = ("node_id", "position", "rows_below", "low", "high", "parts")
+        listed = project(open_cells, *described).collect()
+        if not listed:
+            return None, True
         ranges = defaultdict(list)
         for cell in sorted(listed):
             ranges[cell[:2]].append(cell[2:])
-        cells = self._cells(partial(_count_within, self._features.numeric, dict(ranges)))
-        return with_parent_positions(cells, broadcast_if_small(open_cells, count), GROUPS)
+        cells = self._cells(partial(_count_within, self._features.names, dict(ranges)))
+        placed = with_parent_positions(cells, broadcast_if_small(open_cells, len(listed)), GROUPS)
+        return placed, all(cell.parts == 0 for cell in listed)
 
     def _unused(self, names: Sequence[str]) -> list[dict[int, str]]:
         return [
@@ -129,22 +137,30 @@ def _scan(
             counted = []
             for node_id, rows in chunk.route(dict(enumerate(paths)), np.arange(chunk.size)):
                 for columns in count(chunk, node_id, rows):
-                    group = dict(zip(GROUPS, (node_id, columns["position"])))
-                    filled = {name: np.full(len(columns["n"]), at) for name, at in group.items()}
-                    counted.append(pa.RecordBatch.from_pydict({**columns, **filled}, schema))
+                    size = len(columns["n"])
+                    group = {
+                        "node_id": np.full(size, node_id),
+                        "position": np.full(size, columns["position"]),
+                        "category_key": columns.get("category_key", pa.repeat("", size)),
+                    }
+                    counted.append(pa.RecordBatch.from_pydict({**columns, **group}, schema))
             if counted:
                 yield pa.concat_batches(counted)
 
     return blocks.mapInArrow(run, ddl)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(flags: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = [c if pa.types.is_primitive(c.type) else c.dictionary_encode() for c in batch]
         encoded, block = pa.record_batch(columns, batch.schema.names), pa.BufferOutputStream()
         with pa.ipc.new_stream(block, encoded.schema) as writer:
             writer.write_batch(encoded)
-        yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+        packed = {"block": [block.getvalue().to_pybytes()]}
+        for flag in flags:
+            packed[f"{flag}_n"] = [batch[flag].true_count]
+            packed[f"{flag}_frauds"] = [pc.and_(batch[flag], batch["_is_fraud"]).true_count]
+        yield pa.record_batch(packed)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator["_Chunk"]:
@@ -200,29 +216,33 @@ class _Chunk:
         return values == wanted
 
 
-def _count_rows(chunk: _Chunk, node_id: int, rows: np.ndarray) -> _Counts:
-    yield {"position": 0, "n": [len(rows)], "frauds": [len(chunk.frauds_among(rows))]}
-
-
-def _count_categories(
-    unused: Sequence[Mapping[int, str]], chunk: _Chunk, node_id: int, rows: np.ndarray
-) -> _Counts:
-    for position, name in unused[node_id].items():
-        n = np.bincount(chunk.columns[name][rows])
-        frauds = np.bincount(chunk.columns[name][chunk.frauds_among(rows)], minlength=len(n))
-        seen = np.flatnonzero(n)
-        category = chunk.categories[name].take(seen)
-        yield {"position": position, "category": category, "n": n[seen], "frauds": frauds[seen]}
-
-
-def _count_on_grid(
+def _count_features(
     unused: Sequence[Mapping[int, str]], grid: int, chunk: _Chunk, node_id: int, rows: np.ndarray
 ) -> _Counts:
-    frauds, no_parent = chunk.frauds_among(rows), np.zeros(len(rows), np.int8)
+    frauds = chunk.frauds_among(rows)
     for position, name in unused[node_id].items():
-        values = np.sort(chunk.columns[name][rows])
-        cells = {"parent_rows_below": no_parent, "cell": grid_cells(values, grid)}
-        yield {"position": position, **count_sorted(values, chunk.columns[name][frauds], cells)}
+        column = chunk.columns[name]
+        if name in chunk.categories:
+            cells = _count_categories(column[rows], column[frauds], chunk.categories[name])
+        else:
+            cells = _count_on_grid(np.sort(column[rows]), column[frauds], grid)
+        yield {"position": position, **cells}
+
+
+def _count_categories(values: np.ndarray, fraud_values: np.ndarray, known: pa.Array) -> _Columns:
+    """One cell for each of the ``known`` categories that occurs. Null is a category of its own."""
+    n = np.bincount(values)
+    frauds = np.bincount(fraud_values, minlength=len(n))
+    seen = np.flatnonzero(n)
+    cells = dict.fromkeys(("parent_rows_below", "cell", "low", "high"), np.zeros_like(seen))
+    keys = pc.binary_join_element_wise("=", known.take(seen).cast(pa.string()), "").fill_null("")
+    return {"category_key": keys, "n": n[seen], "frauds": frauds[seen], **cells}
+
+
+def _count_on_grid(ascending: np.ndarray, fraud_values: np.ndarray, grid: int) -> _Columns:
+    no_parent = np.zeros(len(ascending), np.int8)
+    cells = {"parent_rows_below": no_parent, "cell": grid_cells(ascending, grid)}
+    return count_sorted(ascending, fraud_values, cells)
 
 
 def _count_within(

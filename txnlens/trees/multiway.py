@@ -8,7 +8,7 @@ grown together. Only the branches of each node's best split leave the cluster.
 import math
 from collections import defaultdict, deque
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import islice, pairwise
 
@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Row
 
 from txnlens.functions.values import array_of
 from txnlens.operators.buckets import cuts_reached, hides_cut, merge_cells
-from txnlens.operators.frames import cached_compactly, name_features, project, union_all
+from txnlens.operators.frames import cached_compactly, name_features, project
 from txnlens.operators.histogram import first_parts_for, grid_for, refined_histogram
 from txnlens.operators.information import best_feature, gain_of_branches
 from txnlens.schema import TREE_FEATURES, Features
-from txnlens.trees.blocks import GROUPS, NodeRows
+from txnlens.trees.blocks import CATEGORY_OF_KEY, GROUPS, NodeRows
 from txnlens.trees.nodes import Node
 from txnlens.trees.training import TrainingSet, training_set
 
@@ -28,9 +28,8 @@ from txnlens.trees.training import TrainingSet, training_set
 # trees that differ in nothing but their limits share their splits.
 _SplitKey = tuple[str, int, str]
 
-_CATEGORY = "struct(category, n, frauds) AS branch"
+_CATEGORY = f"struct({CATEGORY_OF_KEY} AS category, n, frauds) AS branch"
 _BUCKET = "struct(observed_min, observed_max, n, frauds)"
-_NO_BUCKET = "CAST(NULL AS struct<observed_min double, observed_max double, n long, frauds long>)"
 
 
 @dataclass(frozen=True)
@@ -149,31 +148,28 @@ class _Level:
         cluster unless their split wins.
         """
         features, by = self.data.features, ["node_id", "feature"]
-        rows, options = self.data.rows_at(self.nodes), []
-        with ExitStack() as caches:
-            if features.categorical:
-                counted = caches.enter_context(cached_compactly(rows.categories()))
-                options.append(project(counted, "*", bucket=_NO_BUCKET))
-            if features.numeric:
-                options.append(self._buckets(rows, relative_error))
+        branches = self._buckets(self.data.rows_at(self.nodes), relative_error)
+        with cached_compactly(branches) if features.categorical else nullcontext():
             listed = "sort_array(collect_list(bucket))"
-            gains = gain_of_branches(union_all(options), by, term_digits, buckets=listed)
+            gains = gain_of_branches(branches, by, term_digits, buckets=listed)
             best = sorted(best_feature(gains, features, ["node_id"]).collect())
             winners, categories = [split.feature for split in best], defaultdict(list)
             if set(winners) & set(features.categorical):
-                won = counted.where(f"feature = get({array_of(winners)}, int(node_id))")
+                won = branches.where(f"feature = get({array_of(winners)}, int(node_id))")
                 for node_id, branch in project(won, "node_id", _CATEGORY).collect():
                     categories[node_id].append(branch)
         return [_Split(s.feature, s.gain, s.buckets or categories[s.node_id]) for s in best]
 
     def _buckets(self, rows: NodeRows, relative_error: float) -> DataFrame:
-        names, k = self.data.features.numeric, _per_node(self.buckets)
+        """A row per branch of every possible split: a number's ``bucket`` or a ``category``."""
+        features, k = self.data.features, _per_node(self.buckets)
         undecided = hides_cut(k, relative_error)
-        sizes = [node.n for node in self.nodes for _ in names]
+        sizes = [node.n for node in self.nodes for _ in features.numeric] or [0]
         grid, first_parts = grid_for(sizes), first_parts_for(sizes)
         cells = refined_histogram(rows, GROUPS, undecided, grid, relative_error, first_parts)
-        buckets = project(merge_cells(cells, GROUPS, cuts_reached(k)), "*", bucket=_BUCKET)
-        return name_features(buckets, names)
+        branches = name_features(merge_cells(cells, GROUPS, cuts_reached(k)), features.names)
+        is_numeric = f"array_contains({array_of(features.numeric)}, feature)"
+        return project(branches, "*", bucket=f"if({is_numeric}, {_BUCKET}, NULL)")
 
 
 def _per_node(constants: Sequence[int]) -> str:
