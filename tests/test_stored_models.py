@@ -1,18 +1,21 @@
 """Storing models by name, scoring with the stored copies, and pruning."""
 
 import math
+from dataclasses import asdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of
 from txnlens.operators.prepare import trainable_rows
 from txnlens.plans import stored_trees, training
-from txnlens.schema import MONEY, NUMERIC_FEATURES
+from txnlens.schema import MONEY, NUMERIC_FEATURES, Features
+from txnlens.sources.published import PublishedTable
 from txnlens.sources.tables import read_table, table_path
 from txnlens.trees.forest import forest_traffic
 from txnlens.trees.mllib import binary_tree, fit_classifiers, random_forest
+from txnlens.trees.nodes import Node, Ranges
 from txnlens.trees.store import ModelStore
 from txnlens.trees.structure import check_structure
 
@@ -95,6 +98,41 @@ def test_forest_traffic_is_the_same_beyond_the_size_limits(spark, hostile_dir, m
     assert rows_of(forest_traffic(nodes, "wide", log)) == expected
 
 
+def stump():
+    root = Node.from_counts(4, 1, split_feature="type")
+    root.add_child(Node.from_counts(3, 0, category="PAYMENT"), ".0000")
+    root.add_child(Node.from_counts(1, 1, category=None), ".0001")
+    return root
+
+
+@pytest.mark.parametrize("root", [stump(), Node.from_counts(0, 0)], ids=["trained", "untrained"])
+def test_a_tree_is_written_once_and_read_once(spark, hostile_dir, tmp_path, monkeypatch, root):
+    monkeypatch.setattr("txnlens.jobs.models.fit_multiway_tree", lambda *_: root)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        scored = training.train_and_score_new_txns(spark, hostile_dir, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert scored.isEmpty() == (root.n == 0)
+    assert len(context.statusTracker().getJobIdsForGroup(tmp_path.name)) == 2
+
+
+def test_odd_rows_score_alike_if_the_note_has_only_the_features(spark, tmp_path):
+    store, features = ModelStore(spark, str(tmp_path)), Features(("type",), ("type",))
+    odd = [(1, "PAYMENT"), (1, "PAYMENT"), (None, None), (2, "")]
+    rows = frame(spark, "txn_id long, type string", odd)
+    nodes = store.save("mine", [stump()], features)
+    with_full_note = store.score("mine", rows, Ranges.OBSERVED)
+    assert store.score("mine", rows.limit(0), Ranges.OBSERVED).isEmpty()
+
+    PublishedTable(spark, str(tmp_path / "mine")).publish(nodes, note=asdict(features))
+    assert (store.training_rows("mine", 0), store.training_rows("mine")) == ([4], None)
+    assert store.load("mine", 0)[0].schema == store.load("mine")[0].schema
+    for scored in (with_full_note, store.score("mine", rows, Ranges.OBSERVED)):
+        assert rows_of(scored, "txn_id", "prediction") == [(None, 1), (1, 0), (1, 0), (2, None)]
+
+
 def test_unknown_and_unsafe_names_are_refused(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

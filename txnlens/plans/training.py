@@ -58,7 +58,8 @@ def train_and_score_new_txns(
     """Store a tree grown on the log, and score with it the new transactions within its ranges."""
     store = ModelStore(spark, folder or new_run_folder(spark, "models"))
     log, feed = read_table(spark, data_dir, "txn_log"), read_table(spark, data_dir, "txn_feed")
-    untrained = models.train_tree(log, store, name, term_digits=5).where("n > 0").isEmpty()
+    models.train_tree(log, store, name, term_digits=5)
+    untrained = not any(store.training_rows(name))
     new = new_transactions(feed.limit(0) if untrained else feed, log, TREE_FEATURES.names)
     scored = store.score(name, new, Ranges.OBSERVED)
     return project(drop_unscored(scored), "txn_id", "prediction", "probability")

@@ -18,7 +18,11 @@ _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
 class ModelStore:
-    """One published node table per model under ``path``. Saving a name again adds a version."""
+    """One published node table per model under ``path``. Saving a name again adds a version.
+
+    What is known about a model when it is saved goes into the version's note, so that the nodes
+    are read only to score with them.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -28,31 +32,50 @@ class ModelStore:
         """Store trained trees as one model, numbered by ``tree_no``, and return its nodes."""
         nodes = node_table(self._spark, {str(number): root for number, root in enumerate(roots)})
         numbered = project(nodes, "*", tree_no="int(model)")
-        return self.save_nodes(name, numbered.coalesce(1), features)
+        return self.save_nodes(name, numbered.coalesce(1), features, [root.n for root in roots])
+
+    def save_nodes(
+        self,
+        name: str,
+        nodes: DataFrame,
+        features: Features,
+        training_rows: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """Store rows in the layout of ``tree_nodes`` as one model, and return them as read back.
 
-    def save_nodes(self, name: str, nodes: DataFrame, features: Features) -> DataFrame:
-        """Store rows in the layout of ``tree_nodes`` as one model, and return them as read back."""
+        ``training_rows``, if known, has for each tree the number of rows that it was grown on.
+        """
         columns = (f"{literal(name)} AS model" if c == "model" else c for c in nodes.columns)
-        return self._table(name).publish(project(nodes, *columns), note=asdict(features))
+        named = project(nodes, *columns)
+        note = {**asdict(features), "schema": named.schema.toDDL(), "training_rows": training_rows}
+        return self._table(name).publish(named, note=note)
 
-    def load(self, name: str) -> tuple[DataFrame, Features]:
-        """The nodes of a model's latest version, and the features that it was trained on."""
+    def load(self, name: str, version: int | None = None) -> tuple[DataFrame, Features]:
+        """A model's nodes, by default of its latest version, and the features it was trained on."""
         table = self._table(name)
-        version = table.latest_version()
+        if version is None:
+            version = table.latest_version()
         note = table.note(version)
         features = Features(tuple(note["names"]), tuple(note["categorical"]), note["label"])
-        return table.read(version), features
+        return self._table(name, note.get("schema")).read(version), features
+
+    def training_rows(self, name: str, version: int | None = None) -> list[int] | None:
+        """How many rows each tree of a model was grown on, or None if that was not saved."""
+        return self._table(name).note(version).get("training_rows")
 
     def score(self, name: str, rows: DataFrame, ranges: Ranges = Ranges.GAPLESS) -> DataFrame:
         """Set ``prediction`` and ``probability``; see ``predict_tree`` and ``predict_forest``."""
-        nodes, features = self.load(name)
-        if nodes.where("parent_id IS NULL").count() == 1:
+        version = self._table(name).latest_version()
+        nodes, features = self.load(name, version)
+        sizes = self.training_rows(name, version)
+        trees = nodes.where("parent_id IS NULL").count() if sizes is None else len(sizes)
+        if trees == 1:
             return predict_tree(nodes, name, rows, ranges, features)
         if ranges is not Ranges.GAPLESS:
             raise ValueError("a forest has no observed ranges")
         return predict_forest(nodes, name, rows, features)
 
-    def _table(self, name: str) -> PublishedTable:
+    def _table(self, name: str, schema: str | None = None) -> PublishedTable:
         if not _NAME.fullmatch(name):
             raise ValueError(f"a model's name must match {_NAME.pattern}, got {name!r}")
-        return PublishedTable(self._spark, f"{self._path}/{name}")
+        return PublishedTable(self._spark, f"{self._path}/{name}", schema)
